@@ -69,3 +69,21 @@ def lower_median(name: str) -> Column:
 def epoch_day(col) -> Column:
     """Days since 1970-01-01 of an instant's UTC date."""
     return F.unix_date(F.to_date(_c(col)))
+
+
+# Money is summed as a decimal with this scale, so sums are exact and do not
+# depend on the order in which partitions are merged.
+MONEY = "decimal(38,6)"
+
+
+def money(col) -> Column:
+    """An amount as an exact decimal."""
+    return _c(col).cast(MONEY)
+
+
+def money_sum(col, places: int | None = None) -> Column:
+    """Exact sum of amounts as a double, optionally rounded half-up to ``places``."""
+    total = F.sum(money(col))
+    if places is not None:
+        total = F.round(total, places)
+    return total.cast("double")

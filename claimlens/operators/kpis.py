@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.functions.measures import days, rate_pct, safe_corr
+from claimlens.functions.measures import days, money_sum, rate_pct, safe_corr
 
 SUMMARY_METRICS = (
     "total_claims", "avg_resolution_days", "avg_workflow_steps", "settled_rate_pct",
@@ -116,7 +116,7 @@ def summary_metrics(stuck_days: int = 14):
         F.round(F.avg("ops_total_steps_count"), 1).alias("avg_workflow_steps"),
         F.round(rate_pct("ops_reached_settled_flag"), 1).alias("settled_rate_pct"),
         F.round(rate_pct("fin_has_completed_payout_flag"), 1).alias("payout_rate_pct"),
-        F.round(F.sum("fin_total_payout_amount_usd"), 0).alias("total_payout_usd"),
+        money_sum("fin_total_payout_amount_usd", 0).alias("total_payout_usd"),
         F.round(F.avg("ops_days_in_latest_step"), 1).alias("avg_days_current_status"),
         F.round(F.avg("ops_cnt_doc_missing_status"), 1).alias("avg_doc_friction"),
         F.count_if(F.coalesce(stuck, F.lit(False))).alias("claims_stuck_14days"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions import rules
-from claimlens.functions.measures import epoch_day
+from claimlens.functions.measures import MONEY, epoch_day, money
 from claimlens.operators.facts import payout_facts
 
 WORKFLOW_COLUMNS = (
@@ -79,7 +79,7 @@ def payout_rollup(payouts_ranked: DataFrame) -> DataFrame:
     completed_with_time = completed & ts.isNotNull() & F.col("first_transaction_ts").isNotNull()
     per_payment = payouts_ranked.groupBy("claim_reference", "payment_reference").agg(
         F.max(rules.flag(completed)).alias("_completed"),
-        F.sum(F.when(completed, F.col("payout_amount_usd")).otherwise(F.lit(0.0))).alias("_amount"),
+        F.sum(F.when(completed, money("payout_amount_usd")).otherwise(F.lit(0).cast(MONEY))).alias("_amount"),
         F.sum(F.when(completed_with_time,
                      epoch_day(ts) - epoch_day("first_transaction_ts"))).alias("_days_sum"),
         F.count_if(completed_with_time).alias("_days_n"),
@@ -92,7 +92,7 @@ def payout_rollup(payouts_ranked: DataFrame) -> DataFrame:
     )
     ref = per_payment.groupBy("claim_reference").agg(
         F.max("_completed").alias("has_completed_payout_flag"),
-        F.sum("_amount").alias("total_payout_amount_usd"),
+        F.sum("_amount").cast("double").alias("total_payout_amount_usd"),
         F.count(F.when(F.col("_completed") == 1, F.col("payment_reference"))).alias("total_payouts"),
         F.count("payment_reference").alias("total_payout_attempts"),
         F.sum("_days_sum").alias("_days_sum"),
