@@ -110,3 +110,137 @@ def kpi_summary_dashboard_corrected(spark, folder):
 def kpi_summary_by_claim_type(spark, folder):
     from claimlens.operators.kpis import summary_by_claim_type
     return summary_by_claim_type(pipeline(spark, folder).master)
+
+
+# Data quality --------------------------------------------------------------
+
+def _raw(spark, folder):
+    return raw_tables(spark, folder)
+
+
+def policy_coverage_exceptions(spark, folder):
+    from claimlens.operators.quality import policy_coverage_exceptions as run
+    return run(pipeline(spark, folder).facts)
+
+
+def duplicate_completed_payments(spark, folder):
+    from claimlens.operators.quality import duplicate_completed_payments as run
+    return run(_raw(spark, folder)[PAYOUTS])
+
+
+def orphan_status_logs(spark, folder):
+    from claimlens.operators.quality import orphan_status_logs as run
+    raw = _raw(spark, folder)
+    return run(raw[CLAIMS], raw[STATUS_LOG])
+
+
+def orphan_payouts(spark, folder):
+    from claimlens.operators.quality import orphan_payouts as run
+    raw = _raw(spark, folder)
+    return run(raw[CLAIMS], raw[PAYOUTS])
+
+
+def claims_without_status_log(spark, folder):
+    from claimlens.operators.quality import claims_without_status_log as run
+    raw = _raw(spark, folder)
+    return run(raw[CLAIMS], raw[STATUS_LOG], raw[PAYOUTS])
+
+
+def tied_latest_transitions(spark, folder):
+    from claimlens.operators.quality import tied_latest_transitions as run
+    return run(_raw(spark, folder)[STATUS_LOG])
+
+
+def conflicting_claim_versions(spark, folder):
+    from claimlens.operators.quality import conflicting_claim_versions as run
+    return run(_raw(spark, folder)[CLAIMS])
+
+
+def late_arriving_transitions(spark, folder):
+    from claimlens.operators.quality import late_arriving_transitions as run
+    return run(_raw(spark, folder)[STATUS_LOG])
+
+
+def label_vocabulary_profile(spark, folder):
+    from claimlens.operators.quality import label_vocabulary_profile as run
+    return run(_raw(spark, folder)[STATUS_LOG])
+
+
+def raw_tables_profile(spark, folder):
+    from claimlens.operators.quality import raw_tables_profile as run
+    return run(_raw(spark, folder))
+
+
+# Reports ---------------------------------------------------------------------
+
+def stuck_claims_list(spark, folder):
+    from claimlens.operators.reports import stuck_claims_list as run
+    return run(pipeline(spark, folder).master)
+
+
+def settlement_payout_mismatches(spark, folder):
+    from claimlens.operators.reports import settlement_payout_mismatches as run
+    return run(pipeline(spark, folder).master)
+
+
+def status_transition_matrix(spark, folder):
+    from claimlens.operators.reports import status_transition_matrix as run
+    return run(pipeline(spark, folder, corrected=True).steps)
+
+
+def claim_path_variants(spark, folder):
+    from claimlens.operators.reports import claim_path_variants as run
+    return run(pipeline(spark, folder, corrected=True).steps)
+
+
+def payout_attempts_distribution(spark, folder):
+    from claimlens.operators.reports import payout_attempts_distribution as run
+    p = pipeline(spark, folder)
+    return run(p.facts, p.payments)
+
+
+def payout_retry_outcomes(spark, folder):
+    from claimlens.operators.reports import payout_retry_outcomes as run
+    return run(_raw(spark, folder)[PAYOUTS])
+
+
+def doc_friction_impact(spark, folder):
+    from claimlens.operators.reports import doc_friction_impact as run
+    return run(pipeline(spark, folder, corrected=True).master)
+
+
+def weekly_open_backlog(spark, folder):
+    from claimlens.operators.reports import weekly_open_backlog as run
+    raw = _raw(spark, folder)
+    return run(raw[CLAIMS], raw[STATUS_LOG])
+
+
+def monthly_claim_cohorts(spark, folder):
+    from claimlens.operators.reports import monthly_claim_cohorts as run
+    return run(pipeline(spark, folder, corrected=True).master)
+
+
+def settlement_to_payout_lag(spark, folder):
+    from claimlens.operators.reports import settlement_to_payout_lag as run
+    return run(pipeline(spark, folder, corrected=True).master)
+
+
+def coverage_outcome_rates(spark, folder):
+    from claimlens.operators.reports import coverage_outcome_rates as run
+    return run(pipeline(spark, folder, corrected=True).master)
+
+
+def step_timing_by_transition_type(spark, folder):
+    from claimlens.operators.reports import step_timing_by_transition_type as run
+    return run(pipeline(spark, folder, corrected=True).steps)
+
+
+def claim_status_disagreements(spark, folder):
+    from claimlens.operators.reports import claim_status_disagreements as run
+    return run(pipeline(spark, folder, corrected=True).master)
+
+
+def daily_payout_cashflow(spark, folder):
+    from claimlens.operators.reports import daily_payout_cashflow as run
+    raw = _raw(spark, folder)
+    return run(raw[CLAIMS], raw[PAYOUTS])

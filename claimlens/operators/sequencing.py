@@ -110,3 +110,44 @@ def sequence_within(df: DataFrame, key: str, time: str, tiebreak: Sequence[str]
         F.col(KEY_MIN), F.col(KEY_MAX), F.col(KEY_ROWS).cast("long").alias(KEY_ROWS),
     )
     return out
+
+
+def chunked(df: DataFrame, key: str, time: str, *, hot_rows: int = DEFAULT_HOT_ROWS,
+            chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """``df`` with ``_kk`` (the key as a one-field struct) and ``_chunk`` columns.
+
+    Keys with at least ``hot_rows`` rows are split into time chunks of
+    ``chunk_seconds``; other keys form one chunk.
+    """
+    base = df.withColumn("_kk", F.struct(F.col(key).alias("k")))
+    counts = base.groupBy("_kk").agg(F.count(F.lit(1)).alias("_n_all"))
+    hot = counts.filter(F.col("_n_all") >= F.lit(hot_rows)).select("_kk", F.lit(True).alias("_hot"))
+    chunk_us = int(chunk_seconds) * 1_000_000
+    chunk = (F.when(F.col("_hot").isNull(), F.lit(0).cast("long"))
+             .when(F.col(time).isNull(), F.lit(_NULL_CHUNK).cast("long"))
+             .otherwise(F.floor(F.unix_micros(F.col(time)) / F.lit(chunk_us)).cast("long")))
+    return base.join(hot, "_kk", "left").withColumn("_chunk", chunk).drop("_hot")
+
+
+def min_over_later(df: DataFrame, key: str, time: str, value: str, out: str, *,
+                   hot_rows: int = DEFAULT_HOT_ROWS,
+                   chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """Add ``out``: the least ``value`` among rows of the same key with a strictly later time.
+
+    Rows with a NULL time neither receive nor contribute a value. Computed
+    within time chunks plus a per-chunk suffix minimum, so a hot key is not
+    sorted in one task.
+    """
+    rows = chunked(df.filter(F.col(time).isNotNull()), key, time, hot_rows=hot_rows,
+                   chunk_seconds=chunk_seconds)
+    micros = F.unix_micros(F.col(time))
+    rows = rows.withColumn("_t", micros)
+    local = (Window.partitionBy("_kk", "_chunk").orderBy("_t")
+             .rangeBetween(1, Window.unboundedFollowing))
+    rows = rows.withColumn("_later_local", F.min(value).over(local))
+    chunks = rows.groupBy("_kk", "_chunk").agg(F.min(value).alias("_cmin_v"))
+    after = Window.partitionBy("_kk").orderBy("_chunk").rowsBetween(1, Window.unboundedFollowing)
+    chunks = chunks.select("_kk", "_chunk", F.min("_cmin_v").over(after).alias("_later_chunks"))
+    joined = rows.join(chunks, ["_kk", "_chunk"], "inner")
+    return joined.select(*[F.col(f"`{c}`") for c in df.columns],
+                         F.least("_later_local", "_later_chunks").alias(out))
