@@ -244,3 +244,58 @@ def daily_payout_cashflow(spark, folder):
     from claimlens.operators.reports import daily_payout_cashflow as run
     raw = _raw(spark, folder)
     return run(raw[CLAIMS], raw[PAYOUTS])
+
+
+# Ingest, merges and incremental upkeep ---------------------------------------
+
+def _validated(spark, folder, name, validator, columns):
+    from claimlens.sources.readers import read_table, table_path
+    raw = read_table(spark, name, table_path(folder, name), require_landing=(name != CLAIMS))
+    return validator(raw).select(*columns)
+
+
+def raw_claims_ingest_validate(spark, folder):
+    from claimlens.sources.ingest import validate_claims
+    return _validated(spark, folder, CLAIMS, validate_claims,
+                      [F.col("ClaimId").alias("claim_id"), "is_valid", "reason"])
+
+
+def raw_status_log_ingest_validate(spark, folder):
+    from claimlens.sources.ingest import validate_status_log
+    return _validated(spark, folder, STATUS_LOG, validate_status_log,
+                      [F.col("ClaimId").alias("claim_id"), F.col("TransitionDate").alias("transition_ts"),
+                       F.col("IngestedAt").alias("ingested_at"), "is_valid", "reason"])
+
+
+def raw_payouts_ingest_validate(spark, folder):
+    from claimlens.sources.ingest import validate_payouts
+    return _validated(spark, folder, PAYOUTS, validate_payouts,
+                      [F.col("ClaimReference").alias("claim_reference"),
+                       F.col("PaymentReference").alias("payment_reference"),
+                       F.col("TransactionDate").alias("transaction_ts"), "is_valid", "reason"])
+
+
+def status_log_dedup_merge(spark, folder):
+    from claimlens.plans.incremental import status_log_ledger
+    from claimlens.session import work_dir
+    return status_log_ledger(spark, _raw(spark, folder)[STATUS_LOG], work_dir(spark, "status-ledger"))
+
+
+def payout_ledger_dedup_merge(spark, folder):
+    from claimlens.plans.incremental import payout_ledger
+    from claimlens.session import work_dir
+    return payout_ledger(spark, _raw(spark, folder)[PAYOUTS], work_dir(spark, "payout-ledger"))
+
+
+def claim_master_incremental_upsert(spark, folder):
+    """Incremental master over quarterly landing batches (the final target does not depend on batch size)."""
+    from claimlens.plans.incremental import incremental_claim_master
+    from claimlens.session import work_dir
+    raw = _raw(spark, folder)
+    return incremental_claim_master(spark, raw[CLAIMS], raw[STATUS_LOG], raw[PAYOUTS],
+                                    work_dir(spark, "master-upsert"), as_of=AS_OF, unit="quarter")
+
+
+def claim_status_history_scd2(spark, folder):
+    from claimlens.plans.incremental import history_columns, status_history
+    return history_columns(status_history(_raw(spark, folder)[STATUS_LOG]))
