@@ -299,3 +299,125 @@ def claim_master_incremental_upsert(spark, folder):
 def claim_status_history_scd2(spark, folder):
     from claimlens.plans.incremental import history_columns, status_history
     return history_columns(status_history(_raw(spark, folder)[STATUS_LOG]))
+
+
+# Approximate summaries, sampling, graphs and chains --------------------------------
+
+def approx_distinct_claims_by_status(spark, folder):
+    from claimlens.operators.approx import approx_distinct_claims_by_status as run
+    return run(_raw(spark, folder)[STATUS_LOG])
+
+
+def approx_payout_amount_quantiles(spark, folder):
+    from claimlens.operators.approx import approx_payout_amount_quantiles as run
+    return run(pipeline(spark, folder, corrected=True).master)
+
+
+def approx_resolution_days_quantiles(spark, folder):
+    from claimlens.operators.approx import approx_resolution_days_quantiles as run
+    return run(pipeline(spark, folder, corrected=True).master)
+
+
+def approx_top_status_labels(spark, folder):
+    from claimlens.operators.approx import approx_top_status_labels as run
+    return run(_raw(spark, folder)[STATUS_LOG])
+
+
+def stratified_claim_audit_sample(spark, folder, seed: int = 2024):
+    from claimlens.operators.sampling import claim_audit_sample
+    return claim_audit_sample(_raw(spark, folder)[CLAIMS], fraction=0.01, seed=seed)
+
+
+def linked_claim_clusters(spark, folder):
+    from claimlens.operators.graph import linked_claim_clusters as run
+    return run(_raw(spark, folder)[CLAIMS])
+
+
+def status_absorption_probabilities(spark, folder):
+    from claimlens.operators.markov import absorption_probabilities, status_moves
+    return absorption_probabilities(status_moves(pipeline(spark, folder, corrected=True).steps))
+
+
+def expected_steps_to_terminal(spark, folder):
+    from claimlens.operators.markov import expected_steps_to_terminal as run
+    from claimlens.operators.markov import status_moves
+    return run(status_moves(pipeline(spark, folder, corrected=True).steps))
+
+
+def payout_amount_outliers(spark, folder):
+    from claimlens.operators.reports import payout_amount_outliers as run
+    return run(pipeline(spark, folder, corrected=True).master)
+
+
+# Whole runs, replays and drill-downs -------------------------------------------
+
+def claims_full_run(spark, folder):
+    """Publish all fourteen datasets as CSV under a fresh work folder; return their row counts."""
+    from claimlens.plans.runs import run_and_publish
+    from claimlens.session import work_dir
+    return run_and_publish(pipeline(spark, folder), work_dir(spark, "full-run"))
+
+
+def review_claim_ids(spark, folder) -> DataFrame:
+    """Claims worth a manual review: conflicting raw versions or tied latest transitions."""
+    from claimlens.operators.quality import conflicting_claim_versions as conflicts
+    from claimlens.operators.quality import tied_latest_transitions as ties
+    raw = _raw(spark, folder)
+    return (conflicts(raw[CLAIMS]).select(F.col("claim_id").alias("ClaimId"))
+            .union(ties(raw[STATUS_LOG]).select(F.col("claim_id").alias("ClaimId"))).distinct())
+
+
+def claim_spotcheck(spark, folder):
+    """Master rows of the review claims, rebuilt from their rows; the nine datasets are published."""
+    from claimlens.plans.runs import spot_check
+    from claimlens.session import work_dir
+    raw = _raw(spark, folder)
+    return spot_check(raw[CLAIMS], raw[STATUS_LOG], raw[PAYOUTS], review_claim_ids(spark, folder),
+                      work_dir(spark, "spot-check"), as_of=AS_OF)
+
+
+def claim_timeline_drilldown(spark, folder):
+    from claimlens.plans.runs import claim_timeline
+    raw = _raw(spark, folder)
+    return claim_timeline(raw[CLAIMS], raw[STATUS_LOG], raw[PAYOUTS], review_claim_ids(spark, folder))
+
+
+def kpi_summary_point_in_time(spark, folder):
+    from claimlens.plans.runs import point_in_time_summary
+    raw = _raw(spark, folder)
+    return point_in_time_summary(raw[CLAIMS], raw[STATUS_LOG], raw[PAYOUTS],
+                                 dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc),
+                                 as_of=dt.date(2023, 12, 31))
+
+
+# Learned models ------------------------------------------------------------------
+
+def settlement_outcome_model(spark, folder):
+    from claimlens.operators.models import settlement_outcome
+    return settlement_outcome(pipeline(spark, folder, corrected=True).master)
+
+
+def resolution_time_model(spark, folder):
+    from claimlens.operators.models import resolution_time
+    return resolution_time(pipeline(spark, folder, corrected=True).master)
+
+
+def payout_amount_model(spark, folder):
+    from claimlens.operators.models import payout_amount
+    return payout_amount(pipeline(spark, folder, corrected=True).master)
+
+
+def stuck_risk_scores(spark, folder):
+    from claimlens.operators.models import stuck_risk
+    p = pipeline(spark, folder, corrected=True)
+    return stuck_risk(p.steps, p.master)
+
+
+def claim_segments(spark, folder):
+    from claimlens.operators.models import claim_segments as run
+    return run(pipeline(spark, folder, corrected=True).master)
+
+
+def status_label_classifier(spark, folder):
+    from claimlens.operators.models import status_label_classifier as run
+    return run(_raw(spark, folder)[STATUS_LOG])

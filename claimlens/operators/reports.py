@@ -260,3 +260,26 @@ def weekly_open_backlog(claims: DataFrame, logs: DataFrame, *, first_week_end=dt
         .cast("long").alias("new_claims"))
     return out.filter((F.col("week_end") >= F.lit(first_week_end)) & (F.col("week_end") <= last)
                       & ((F.col("open_claims") > 0) | (F.col("new_claims") > 0)))
+
+
+def payout_amount_outliers(master: DataFrame, *, threshold: float = 3.5) -> DataFrame:
+    """Paid claims whose total payout is extreme for their vertical and claim type.
+
+    robust_z = (amount - median) / (1.4826 * MAD), with exact medians (the
+    mean of the two middle values for an even count). Spark's exact
+    percentile keeps one count per distinct amount of a group and merges
+    partial results, so memory follows the distinct amounts, not the rows.
+    Groups with a zero MAD give no rows.
+    """
+    paid = master.filter((F.col("fin_has_completed_payout_flag") == 1)
+                         & F.col("fin_total_payout_amount_usd").isNotNull()).select(
+        "claim_id", "claim_reference", "insurance_vertical", "claim_type_category",
+        F.col("fin_total_payout_amount_usd").alias("amount_usd"),
+        F.struct("insurance_vertical", "claim_type_category").alias("_g"))
+    med = paid.groupBy("_g").agg(F.percentile("amount_usd", 0.5).alias("_m"))
+    dev = paid.join(med, "_g").withColumn("_ad", F.abs(F.col("amount_usd") - F.col("_m")))
+    mad = dev.groupBy("_g").agg(F.percentile("_ad", 0.5).alias("_mad"))
+    scored = dev.join(mad.filter(F.col("_mad") > 0), "_g").withColumn(
+        "robust_z", (F.col("amount_usd") - F.col("_m")) / (F.lit(1.4826) * F.col("_mad")))
+    return scored.filter(F.abs("robust_z") > threshold).select(
+        "claim_id", "claim_reference", "insurance_vertical", "claim_type_category", "amount_usd", "robust_z")
