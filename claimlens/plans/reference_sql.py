@@ -40,7 +40,11 @@ def with_chain(final: str, *, corrected: bool = False, as_of: str = "2024-06-30"
         body_name = "fact_claim_status_corrected" if (corrected and name == "fact_claim_status") else name
         body = _fill(_strip_comments(sql_text(body_name)), corrected=corrected, as_of=as_of)
         ctes.append(f"{name} AS (\n{body}\n)")
-    return "WITH " + ",\n".join(ctes) + "\n" + _fill(final, corrected=corrected, as_of=as_of)
+    final = _fill(final, corrected=corrected, as_of=as_of)
+    if final.upper().startswith("WITH "):
+        # The final query's own common table expressions follow the chain's.
+        return "WITH " + ",\n".join(ctes) + ",\n" + final[len("WITH "):]
+    return "WITH " + ",\n".join(ctes) + "\n" + final
 
 
 def reference_sql(name: str, *, corrected: bool = False, as_of: str = "2024-06-30") -> str:
@@ -50,3 +54,32 @@ def reference_sql(name: str, *, corrected: bool = False, as_of: str = "2024-06-3
     else:
         final = _strip_comments(sql_text(name))
     return with_chain(final, corrected=corrected, as_of=as_of)
+
+
+# Datasets whose reference SQL reads the default chain.
+DEFAULT_CHAIN_QUERIES = (
+    "fact_claim", "fact_claim_status", "fact_claim_payout", "agg_logs", "agg_payout", "int_claim_master",
+    "kpi_step_timing", "kpi_workflow_efficiency", "kpi_bottleneck_analysis", "kpi_friction_correlation",
+    "kpi_summary_dashboard", "kpi_summary_by_claim_type", "policy_coverage_exceptions", "stuck_claims_list",
+    "duplicate_completed_payments", "orphan_status_logs", "orphan_payouts", "claims_without_status_log",
+    "tied_latest_transitions", "label_vocabulary_profile", "late_arriving_transitions",
+    "settlement_payout_mismatches", "payout_attempts_distribution", "payout_retry_outcomes",
+    "daily_payout_cashflow", "conflicting_claim_versions",
+)
+# Datasets whose reference SQL reads the corrected chain, published under their own names.
+CORRECTED_CHAIN_QUERIES = (
+    "status_transition_matrix", "claim_path_variants", "doc_friction_impact", "monthly_claim_cohorts",
+    "settlement_to_payout_lag", "coverage_outcome_rates", "step_timing_by_transition_type",
+    "claim_status_disagreements",
+)
+# Datasets with a corrected variant published as ``<name>_corrected``.
+CORRECTED_VARIANTS = ("fact_claim_status", "int_claim_master", "kpi_summary_dashboard", "kpi_step_timing",
+                      "kpi_workflow_efficiency", "kpi_friction_correlation", "kpi_bottleneck_analysis")
+
+
+def reference_queries() -> dict[str, str]:
+    """Reference SQL of every dataset that has one, by published name."""
+    out = {name: reference_sql(name) for name in DEFAULT_CHAIN_QUERIES}
+    out.update({name: reference_sql(name, corrected=True) for name in CORRECTED_CHAIN_QUERIES})
+    out.update({f"{name}_corrected": reference_sql(name, corrected=True) for name in CORRECTED_VARIANTS})
+    return out
