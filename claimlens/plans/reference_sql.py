@@ -64,7 +64,9 @@ DEFAULT_CHAIN_QUERIES = (
     "duplicate_completed_payments", "orphan_status_logs", "orphan_payouts", "claims_without_status_log",
     "tied_latest_transitions", "label_vocabulary_profile", "late_arriving_transitions",
     "settlement_payout_mismatches", "payout_attempts_distribution", "payout_retry_outcomes",
-    "daily_payout_cashflow", "conflicting_claim_versions",
+    "daily_payout_cashflow", "conflicting_claim_versions", "raw_claims_ingest_validate",
+    "raw_status_log_ingest_validate", "raw_payouts_ingest_validate", "status_log_dedup_merge",
+    "payout_ledger_dedup_merge", "claim_status_history_scd2", "claim_timeline_drilldown", "raw_tables_profile",
 )
 # Datasets whose reference SQL reads the corrected chain, published under their own names.
 CORRECTED_CHAIN_QUERIES = (
@@ -82,4 +84,16 @@ def reference_queries() -> dict[str, str]:
     out = {name: reference_sql(name) for name in DEFAULT_CHAIN_QUERIES}
     out.update({name: reference_sql(name, corrected=True) for name in CORRECTED_CHAIN_QUERIES})
     out.update({f"{name}_corrected": reference_sql(name, corrected=True) for name in CORRECTED_VARIANTS})
+    out["kpi_summary_point_in_time"] = point_in_time_sql()
     return out
+
+
+def point_in_time_sql(cutoff: str = "2024-01-01 00:00:00", as_of: str = "2023-12-31") -> str:
+    """The headline KPI report over rows landed before ``cutoff`` (UTC)."""
+    day = cutoff[:10]
+    restricted = (
+        f"raw_claims AS (SELECT * FROM raw_claims WHERE ReportedDate < DATE '{day}'),\n"
+        f"raw_claim_logs AS (SELECT * FROM raw_claim_logs WHERE IngestedAt < TIMESTAMPTZ '{cutoff}+00'),\n"
+        f"raw_claim_payouts AS (SELECT * FROM raw_claim_payouts WHERE IngestedAt < TIMESTAMPTZ '{cutoff}+00')")
+    chain = reference_sql("kpi_summary_dashboard", as_of=as_of)
+    return "WITH " + restricted + ",\n" + chain[len("WITH "):]
