@@ -20,7 +20,7 @@ from claimlens.sources.readers import load_raw
 AS_OF = dt.date(2024, 6, 30)
 
 
-def raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def raw_tables(spark: SparkSession, folder: str):
     """The three landing tables of ``folder``, conformed to their declared schemas."""
     return load_raw(spark, folder)
 

@@ -74,7 +74,8 @@ def _renamed_steps(logs: DataFrame) -> DataFrame:
 
 def status_steps(logs: DataFrame, *, corrected: bool = False, as_of=None,
                  hot_rows: int = seq.DEFAULT_HOT_ROWS,
-                 chunk_seconds: int = seq.DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                 chunk_seconds: int = seq.DEFAULT_CHUNK_SECONDS,
+                 max_listed_hot_keys: int = seq.DEFAULT_LISTED_HOT_KEYS) -> DataFrame:
     """Sequence each claim's status transitions in time.
 
     Default rules: ``days_in_step`` is the calendar days since the previous
@@ -86,9 +87,9 @@ def status_steps(logs: DataFrame, *, corrected: bool = False, as_of=None,
     status: calendar days to the next transition, or to ``as_of`` on the last.
     """
     steps = _renamed_steps(logs)
-    ordered = seq.sequence_within(steps, "claim_id", "transition_ts",
-                                  STEP_TIEBREAK,
-                                  hot_rows=hot_rows, chunk_seconds=chunk_seconds)
+    ordered = seq.sequence_within(steps, "claim_id", "transition_ts", STEP_TIEBREAK,
+                                  hot_rows=hot_rows, chunk_seconds=chunk_seconds,
+                                  max_listed_hot_keys=max_listed_hot_keys)
     if corrected:
         is_last = F.col(seq.SEQ) == F.col(seq.KEY_ROWS)
         days_in_step = F.when(is_last, days("transition_ts", as_of_date(as_of))) \

@@ -7,8 +7,9 @@ bulk or test claim can own a large share of the whole log. This operator
 splits such hot keys into time chunks:
 
 1. Keys with at least ``hot_rows`` rows are found with one partially
-   aggregated count; only that short list is joined back (AQE broadcasts it
-   when it is small, and falls back to a shuffle join when it is not).
+   aggregated count. With none, a single window over the key is used. A
+   short list of hot keys is applied as a literal ``isin``; a long one is
+   joined back (adaptive execution broadcasts it when small).
 2. Rows of a hot key are chunked by ``floor(time / chunk_seconds)``; every
    other key is one chunk. Rows with a NULL time form the first chunk, as
    NULL times sort first.
@@ -30,6 +31,8 @@ from pyspark.sql import functions as F
 
 # Keys with at least this many rows are split into time chunks.
 DEFAULT_HOT_ROWS = 100_000
+# Hot keys up to this many are marked by a literal list; beyond it, by a join.
+DEFAULT_LISTED_HOT_KEYS = 1000
 # Width of a time chunk of a hot key.
 DEFAULT_CHUNK_SECONDS = 3600
 # Chunk id of NULL times; sorts before every real chunk.
@@ -49,28 +52,77 @@ def _asc(col: str) -> Column:
     return F.col(col).asc_nulls_first()
 
 
+def hot_keys(df: DataFrame, key: str, hot_rows: int, limit: int):
+    """The keys with at least ``hot_rows`` rows, or None when there are more than ``limit``.
+
+    One partially aggregated count per key; only the (few) hot keys reach the
+    driver, and at most ``limit + 1`` of them.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    found = counts.filter(F.col("_n") >= F.lit(hot_rows)).select(key).limit(limit + 1).collect()
+    if len(found) > limit:
+        return None
+    return [r[0] for r in found]
+
+
+def _chunk_expr(is_hot, time: str, chunk_seconds: int):
+    chunk_us = int(chunk_seconds) * 1_000_000
+    return (F.when(~is_hot, F.lit(0).cast("long"))
+            .when(F.col(time).isNull(), F.lit(_NULL_CHUNK).cast("long"))
+            .otherwise(F.floor(F.unix_micros(F.col(time)) / F.lit(chunk_us)).cast("long")))
+
+
+def _plain(df: DataFrame, key: str, time: str, tiebreak: Sequence[str]) -> DataFrame:
+    """One window over the key: used when no key is hot."""
+    kk = F.struct(F.col(key).alias("k"))
+    base = df.withColumn("_kk", kk)
+    ordered = Window.partitionBy("_kk").orderBy(_asc(time), *[_asc(c) for c in tiebreak])
+    whole = Window.partitionBy("_kk")
+    numbered = base.select(
+        "*",
+        F.row_number().over(ordered).alias(SEQ),
+        F.lag(time).over(ordered).alias(PREV),
+        F.lead(time).over(ordered).alias(NEXT),
+        F.min(time).over(whole).alias(KEY_MIN),
+        F.max(time).over(whole).alias(KEY_MAX),
+        F.count(F.lit(1)).over(whole).alias(KEY_ROWS),
+    ).withColumn(RANK, F.min(SEQ).over(Window.partitionBy("_kk", time)))
+    return numbered.select(*[F.col(f"`{c}`") for c in df.columns], F.col(SEQ).cast("int").alias(SEQ),
+                           PREV, NEXT, F.col(RANK).cast("int").alias(RANK), KEY_MIN, KEY_MAX,
+                           F.col(KEY_ROWS).cast("long").alias(KEY_ROWS))
+
+
 def sequence_within(df: DataFrame, key: str, time: str, tiebreak: Sequence[str] = (), *,
                     hot_rows: int = DEFAULT_HOT_ROWS,
-                    chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+                    max_listed_hot_keys: int = DEFAULT_LISTED_HOT_KEYS) -> DataFrame:
     """Add the sequencing columns of :data:`HELPER_COLUMNS` to ``df``.
 
     Rows are ordered within ``key`` (NULL keys form one group) by ``time``
     ascending with NULL first, then by ``tiebreak`` columns ascending with
     NULL first. Rows equal in all of these take consecutive places in an
     arbitrary order.
+
+    The hot keys are measured first. Without any, one window over the key is
+    used. Up to ``max_listed_hot_keys`` hot keys are marked with a literal
+    ``isin``; more than that are marked by a join with the hot-key table.
     """
-    # A one-field struct groups and joins NULL keys like any other value,
-    # so the window, the chunk table and their join share one partitioning.
+    listed = hot_keys(df, key, hot_rows, max_listed_hot_keys)
+    if listed is not None and not listed:
+        return _plain(df, key, time, tiebreak)
     base = df.withColumn("_kk", F.struct(F.col(key).alias("k")))
-    counts = base.groupBy("_kk").agg(F.count(F.lit(1)).alias("_n_all"))
-    hot = counts.filter(F.col("_n_all") >= F.lit(hot_rows)).select(
-        "_kk", F.lit(True).alias("_hot"))
-    marked = base.join(hot, "_kk", "left")
-    chunk_us = int(chunk_seconds) * 1_000_000
-    chunk = (F.when(F.col("_hot").isNull(), F.lit(0).cast("long"))
-             .when(F.col(time).isNull(), F.lit(_NULL_CHUNK).cast("long"))
-             .otherwise(F.floor(F.unix_micros(F.col(time)) / F.lit(chunk_us)).cast("long")))
-    rows = marked.withColumn("_chunk", chunk).drop("_hot")
+    if listed is not None:
+        values = [v for v in listed if v is not None]
+        is_hot = F.coalesce(F.col(key).isin(values), F.lit(False)) if values else F.lit(False)
+        if len(values) < len(listed):
+            is_hot = is_hot | F.col(key).isNull()
+        rows = base.withColumn("_chunk", _chunk_expr(is_hot, time, chunk_seconds))
+    else:
+        counts = base.groupBy("_kk").agg(F.count(F.lit(1)).alias("_n_all"))
+        hot = counts.filter(F.col("_n_all") >= F.lit(hot_rows)).select("_kk", F.lit(True).alias("_hot"))
+        rows = (base.join(hot, "_kk", "left")
+                .withColumn("_chunk", _chunk_expr(F.col("_hot").isNotNull(), time, chunk_seconds))
+                .drop("_hot"))
 
     # Per-chunk boundaries and offsets: one row per (key, chunk).
     chunks = rows.groupBy("_kk", "_chunk").agg(
@@ -101,7 +153,7 @@ def sequence_within(df: DataFrame, key: str, time: str, tiebreak: Sequence[str]
     ).withColumn("_lrank", F.min("_lrn").over(same_time))
 
     joined = numbered.join(chunks, ["_kk", "_chunk"], "inner")
-    out = joined.select(
+    return joined.select(
         *[F.col(f"`{c}`") for c in df.columns],
         (F.col("_off") + F.col("_lrn")).cast("int").alias(SEQ),
         F.when(F.col("_lrn") == 1, F.col("_prev_last")).otherwise(F.col("_lprev")).alias(PREV),
@@ -109,7 +161,6 @@ def sequence_within(df: DataFrame, key: str, time: str, tiebreak: Sequence[str]
         (F.col("_off") + F.col("_lrank")).cast("int").alias(RANK),
         F.col(KEY_MIN), F.col(KEY_MAX), F.col(KEY_ROWS).cast("long").alias(KEY_ROWS),
     )
-    return out
 
 
 def chunked(df: DataFrame, key: str, time: str, *, hot_rows: int = DEFAULT_HOT_ROWS,

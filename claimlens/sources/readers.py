@@ -10,6 +10,7 @@ in which case a bad value raises.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,14 +96,31 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def load_raw(spark: SparkSession, folder: str, *, with_landing: bool = True) -> dict[str, DataFrame]:
-    """The three landing tables of ``folder`` as conformed DataFrames by name."""
-    return {
-        name: read_table(spark, name, table_path(folder, name), require_landing=False)
-        if not with_landing or name == CLAIMS
-        else read_table(spark, name, table_path(folder, name), require_landing=True)
-        for name in (CLAIMS, STATUS_LOG, PAYOUTS)
-    }
+class LandingTables(Mapping):
+    """The three landing tables of a folder, each read (and its schema checked) on first use."""
+
+    def __init__(self, spark: SparkSession, folder: str, *, with_landing: bool = True):
+        self.spark, self.folder, self.with_landing = spark, folder, with_landing
+        self._frames: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in (CLAIMS, STATUS_LOG, PAYOUTS):
+            raise KeyError(name)
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, name, table_path(self.folder, name),
+                                            require_landing=self.with_landing and name != CLAIMS)
+        return self._frames[name]
+
+    def __iter__(self):
+        return iter((CLAIMS, STATUS_LOG, PAYOUTS))
+
+    def __len__(self) -> int:
+        return 3
+
+
+def load_raw(spark: SparkSession, folder: str, *, with_landing: bool = True) -> LandingTables:
+    """The three landing tables of ``folder`` as conformed DataFrames by name, read lazily."""
+    return LandingTables(spark, folder, with_landing=with_landing)
 
 
 def register_views(datasets: dict[str, DataFrame]) -> list[str]:

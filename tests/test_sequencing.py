@@ -14,12 +14,18 @@ def raw(spark, sf001):
     return raw_tables(spark, sf001)
 
 
+# (hot_rows, max_listed_hot_keys): many hot keys marked by a join; one hot key (the bulk
+# claim) marked by a literal list; many hot keys marked by a literal list.
+PATHS = [(3, 1000), (200, 1000), (3, 10**6)]
+
+
 @pytest.mark.parametrize("corrected", [False, True])
-def test_chunked_steps_equal_plain_steps(raw, corrected):
+@pytest.mark.parametrize("hot_rows,listed", PATHS)
+def test_chunked_steps_equal_plain_steps(raw, corrected, hot_rows, listed):
     logs = raw["raw_claim_logs"]
     plain = status_steps(logs, corrected=corrected, as_of="2024-06-30", hot_rows=10**12)
-    # Every claim with 3+ rows is hot and split into 6-hour chunks.
-    chunked = status_steps(logs, corrected=corrected, as_of="2024-06-30", hot_rows=3, chunk_seconds=6 * 3600)
+    chunked = status_steps(logs, corrected=corrected, as_of="2024-06-30", hot_rows=hot_rows,
+                           chunk_seconds=6 * 3600, max_listed_hot_keys=listed)
     same_rows(plain.collect(), chunked.collect())
 
 
