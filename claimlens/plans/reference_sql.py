@@ -67,12 +67,15 @@ DEFAULT_CHAIN_QUERIES = (
     "daily_payout_cashflow", "conflicting_claim_versions", "raw_claims_ingest_validate",
     "raw_status_log_ingest_validate", "raw_payouts_ingest_validate", "status_log_dedup_merge",
     "payout_ledger_dedup_merge", "claim_status_history_scd2", "claim_timeline_drilldown", "raw_tables_profile",
+    "weekly_open_backlog", "approx_top_status_labels", "claims_full_run", "claim_spotcheck",
+    "current_status_stream", "transitions_per_day_stream", "payout_totals_stream",
 )
 # Datasets whose reference SQL reads the corrected chain, published under their own names.
 CORRECTED_CHAIN_QUERIES = (
     "status_transition_matrix", "claim_path_variants", "doc_friction_impact", "monthly_claim_cohorts",
     "settlement_to_payout_lag", "coverage_outcome_rates", "step_timing_by_transition_type",
-    "claim_status_disagreements",
+    "claim_status_disagreements", "approx_payout_amount_quantiles", "approx_resolution_days_quantiles",
+    "payout_amount_outliers", "claim_master_incremental_upsert",
 )
 # Datasets with a corrected variant published as ``<name>_corrected``.
 CORRECTED_VARIANTS = ("fact_claim_status", "int_claim_master", "kpi_summary_dashboard", "kpi_step_timing",
