@@ -3,8 +3,8 @@
 Three left joins keyed by claim: the workflow rollup and the current step on
 ``claim_id`` (one shuffle of each side on the same key), then the payout
 rollup on ``claim_reference``. Claims whose reference is NULL can never match
-a payout, so they bypass that join instead of piling into the single shuffle
-partition that NULL keys hash to.
+a payout; they are spread over the join's partitions by a row hash instead of
+piling into the single partition that NULL keys hash to.
 """
 
 from __future__ import annotations
@@ -41,14 +41,18 @@ _PAYMENT_FIELDS = (
 def left_join_non_null(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """``left`` left-joined to ``right`` on ``key``, NULL keys never matching.
 
-    Rows of ``left`` with a NULL key skip the shuffle join and get NULL right
-    columns, so they cannot skew one join partition.
+    NULL keys all hash to one shuffle partition. Here a left row with a NULL
+    key joins on a stand-in value (a hash of the row) together with a flag
+    that no right row carries, so it still cannot match, and NULL-key rows
+    spread over all partitions instead of one. One join, no second pass.
     """
-    right_cols = [c for c in right.columns if c != key]
-    matched = left.filter(F.col(key).isNotNull()).join(right.filter(F.col(key).isNotNull()), key, "left")
-    nulls = left.filter(F.col(key).isNull()).select(
-        "*", *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols])
-    return matched.unionByName(nulls)
+    is_null = F.col(key).isNull()
+    spread = F.xxhash64(*[F.col(f"`{c}`") for c in left.columns]).cast("string")
+    keyed_left = left.withColumn("_jk", F.when(is_null, spread).otherwise(F.col(key))) \
+        .withColumn("_jn", is_null)
+    keyed_right = (right.filter(F.col(key).isNotNull()).withColumnRenamed(key, "_jk")
+                   .withColumn("_jn", F.lit(False)))
+    return keyed_left.join(keyed_right, ["_jk", "_jn"], "left").drop("_jk", "_jn")
 
 
 def claim_master(facts: DataFrame, steps: DataFrame, workflow: DataFrame, payments: DataFrame,
