@@ -18,11 +18,26 @@ SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Coalesce shuffle partitions to the advisory size rather than keeping every core busy
+    # with tiny tasks; splits skewed join partitions above the same size.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
 
+def shuffle_partitions_for(shuffle_bytes: int, partition_bytes: int = 128 * 1024 ** 2) -> int:
+    """Initial shuffle partitions for a stage moving ``shuffle_bytes``.
+
+    Adaptive execution only coalesces partitions, never splits a non-skewed
+    one, so the initial number must be large enough for the biggest shuffle:
+    at 100 TB of log data that is in the order of 10^5 to 10^6 partitions.
+    """
+    return max(1, -(-int(shuffle_bytes) // int(partition_bytes)))
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs rely on to an existing session."""
     for key, value in SESSION_CONF.items():

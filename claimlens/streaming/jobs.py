@@ -7,9 +7,9 @@ resumes where it stopped), and publishes changed rows through
 after a failure replaces exactly the partition it wrote before, so the
 published table never double counts. Readers take the newest row per key.
 
-No watermark is set: the contracts require late rows, however late, to
-update past results, so state is kept for every key (use the RocksDB state
-store provider on a cluster).
+No watermark is set: late rows, however late, must update past results, so
+state is kept for every key. It lives in the RocksDB state store provider,
+off the JVM heap and checkpointed incrementally.
 """
 
 from __future__ import annotations
@@ -33,7 +33,12 @@ def _publish(snapshots: KeyedSnapshots):
     return write
 
 
+# State lives in RocksDB, off the JVM heap, so per-key state can outgrow executor memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _run(updates: DataFrame, snapshots: KeyedSnapshots, checkpoint: str, *, name: str) -> None:
+    updates.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     query = (updates.writeStream.outputMode("update").foreachBatch(_publish(snapshots))
              .option("checkpointLocation", checkpoint).queryName(name)
              .trigger(availableNow=True).start())
