@@ -421,3 +421,11 @@ def claim_segments(spark, folder):
 def status_label_classifier(spark, folder):
     from claimlens.operators.models import status_label_classifier as run
     return run(_raw(spark, folder)[STATUS_LOG])
+
+
+# Added analyses -----------------------------------------------------------------
+
+def claim_reopen_cycles(spark, folder):
+    """Claims reopened after a terminal status, per claim (over corrected steps)."""
+    from claimlens.operators.reports import claim_reopen_cycles as run
+    return run(pipeline(spark, folder, corrected=True).steps, _raw(spark, folder)[CLAIMS])

@@ -283,3 +283,39 @@ def payout_amount_outliers(master: DataFrame, *, threshold: float = 3.5) -> Data
         "robust_z", (F.col("amount_usd") - F.col("_m")) / (F.lit(1.4826) * F.col("_mad")))
     return scored.filter(F.abs("robust_z") > threshold).select(
         "claim_id", "claim_reference", "insurance_vertical", "claim_type_category", "amount_usd", "robust_z")
+
+
+def claim_reopen_cycles(steps: DataFrame, claims: DataFrame, **seq_options) -> DataFrame:
+    """Claims whose workflow left a terminal status for an active one, and how often.
+
+    Over steps with a claim id and a category, in step order. A reopen is a
+    move from a terminal category (lower-cased, trimmed) to a non-terminal
+    one. One row per claim with at least one reopen: the number of reopens,
+    the time of the first, the calendar days it followed the terminal step,
+    the claim's final category and its vertical (smallest non-NULL of its
+    claim rows).
+    """
+    from claimlens.functions.rules import TERMINAL_CATEGORIES
+    from claimlens.operators import sequencing as seq
+    from claimlens.operators.facts import STEP_TIEBREAK
+    kept = steps.filter(F.col("claim_id").isNotNull() & F.col("status_category").isNotNull())
+    ordered = seq.sequence_within(kept, "claim_id", "transition_ts", STEP_TIEBREAK, **seq_options)
+    rows = ordered.select("claim_id", F.col(seq.SEQ).alias("n"), F.col(seq.KEY_ROWS).alias("rows"),
+                          "transition_ts", "status_category")
+    prev = rows.select("claim_id", (F.col("n") + 1).alias("n"),
+                       F.col("status_category").alias("prev_category"), F.col("transition_ts").alias("prev_ts"))
+    def terminal(c):
+        return F.lower(F.trim(c)).isin(*TERMINAL_CATEGORIES)
+
+    moves = rows.join(prev, ["claim_id", "n"])
+    reopened = moves.filter(terminal("prev_category") & ~terminal("status_category"))
+    per_claim = reopened.groupBy("claim_id").agg(
+        F.count(F.lit(1)).alias("reopens"),
+        F.min_by(F.struct("transition_ts", "prev_ts"), "n").alias("first"))
+    final = rows.filter(F.col("n") == F.col("rows")).select("claim_id", F.col("status_category").alias("final_category"))
+    verticals = claim_vertical(claims, "ClaimId").withColumnRenamed("ClaimId", "claim_id")
+    return (per_claim.join(final, "claim_id", "left").join(verticals, "claim_id", "left")
+            .select("claim_id", "insurance_vertical", "reopens",
+                    F.col("first.transition_ts").alias("first_reopen_ts"),
+                    days(F.col("first.prev_ts"), F.col("first.transition_ts")).alias("days_closed_before_reopen"),
+                    "final_category"))
