@@ -55,7 +55,9 @@ def conform(df: DataFrame, schema: T.StructType, *, strict: bool = False,
 def _read(spark: SparkSession, path: str, fmt: str | None, infer_schema: bool) -> DataFrame:
     fmt = fmt or ("csv" if path.lower().rstrip("/").endswith(".csv") else "parquet")
     if fmt == "csv":
-        reader = spark.read.option("header", True)
+        # Text keeps its spaces, and quoted fields may span lines (long free-text labels).
+        reader = (spark.read.option("header", True).option("multiLine", True)
+                  .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
         if infer_schema:
             reader = reader.option("inferSchema", True)
         return reader.csv(path)
