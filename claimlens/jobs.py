@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from claimlens.plans.pipeline import Pipeline
 from claimlens.schemas import CLAIMS, PAYOUTS, STATUS_LOG
+from claimlens.session import configure
 from claimlens.sources.readers import load_raw
 
 # Reporting date of the landed data: every duration "to date" ends here.
@@ -21,7 +22,12 @@ AS_OF = dt.date(2024, 6, 30)
 
 
 def raw_tables(spark: SparkSession, folder: str):
-    """The three landing tables of ``folder``, conformed to their declared schemas."""
+    """The three landing tables of ``folder``, conformed to their declared schemas.
+
+    Also pins the session settings the jobs rely on (UTC calendar days,
+    adaptive execution); see :mod:`claimlens.session`.
+    """
+    configure(spark)
     return load_raw(spark, folder)
 
 
