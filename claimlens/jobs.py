@@ -254,31 +254,34 @@ def daily_payout_cashflow(spark, folder):
 
 # Ingest, merges and incremental upkeep ---------------------------------------
 
-def _validated(spark, folder, name, validator, columns):
-    from claimlens.sources.readers import read_table, table_path
-    raw = read_table(spark, name, table_path(folder, name), require_landing=(name != CLAIMS))
-    return validator(raw).select(*columns)
+def _ingested(spark, folder, name, columns):
+    """Run the ingest of one landing table into clean and quarantine tables under a work folder."""
+    import os
+    from claimlens.session import work_dir
+    from claimlens.sources.ingest import ingest
+    from claimlens.sources.readers import table_path
+    configure(spark)
+    base = work_dir(spark, f"ingest-{name}")
+    checked = ingest(spark, name, table_path(folder, name), os.path.join(base, "clean"),
+                     os.path.join(base, "quarantine"))
+    return checked.select(*columns)
 
 
 def raw_claims_ingest_validate(spark, folder):
-    from claimlens.sources.ingest import validate_claims
-    return _validated(spark, folder, CLAIMS, validate_claims,
-                      [F.col("ClaimId").alias("claim_id"), "is_valid", "reason"])
+    return _ingested(spark, folder, CLAIMS, [F.col("ClaimId").alias("claim_id"), "is_valid", "reason"])
 
 
 def raw_status_log_ingest_validate(spark, folder):
-    from claimlens.sources.ingest import validate_status_log
-    return _validated(spark, folder, STATUS_LOG, validate_status_log,
-                      [F.col("ClaimId").alias("claim_id"), F.col("TransitionDate").alias("transition_ts"),
-                       F.col("IngestedAt").alias("ingested_at"), "is_valid", "reason"])
+    return _ingested(spark, folder, STATUS_LOG,
+                     [F.col("ClaimId").alias("claim_id"), F.col("TransitionDate").alias("transition_ts"),
+                      F.col("IngestedAt").alias("ingested_at"), "is_valid", "reason"])
 
 
 def raw_payouts_ingest_validate(spark, folder):
-    from claimlens.sources.ingest import validate_payouts
-    return _validated(spark, folder, PAYOUTS, validate_payouts,
-                      [F.col("ClaimReference").alias("claim_reference"),
-                       F.col("PaymentReference").alias("payment_reference"),
-                       F.col("TransactionDate").alias("transaction_ts"), "is_valid", "reason"])
+    return _ingested(spark, folder, PAYOUTS,
+                     [F.col("ClaimReference").alias("claim_reference"),
+                      F.col("PaymentReference").alias("payment_reference"),
+                      F.col("TransactionDate").alias("transaction_ts"), "is_valid", "reason"])
 
 
 def status_log_dedup_merge(spark, folder):

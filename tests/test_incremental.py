@@ -56,3 +56,21 @@ def test_history_merge_equals_full_build(spark, raw):
     bad = (history_columns(full).groupBy("claim_id").agg(F.count_if("is_current").alias("c"))
            .filter(F.col("c") != 1))
     assert bad.count() == 0
+
+
+def test_ingest_writes_and_replaces_both_tables(spark, sf0001):
+    import os
+    from claimlens.sources.ingest import ingest
+    from claimlens.sources.readers import MissingColumnError, table_path
+    base = work_dir(spark, "t-ingest")
+    clean, bad = os.path.join(base, "clean"), os.path.join(base, "bad")
+    first = ingest(spark, "raw_claim_logs", table_path(sf0001, "raw_claim_logs"), clean, bad).count()
+    n_clean, n_bad = spark.read.parquet(clean).count(), spark.read.parquet(bad).count()
+    again = ingest(spark, "raw_claim_logs", table_path(sf0001, "raw_claim_logs"), clean, bad)
+    assert (spark.read.parquet(clean).count(), spark.read.parquet(bad).count()) == (n_clean, n_bad)
+    assert first == again.count() == raw_tables(spark, sf0001)["raw_claim_logs"].count()
+    # A table missing a declared column is refused before anything is written.
+    partial = os.path.join(base, "partial.parquet")
+    raw_tables(spark, sf0001)["raw_claim_logs"].drop("TransitionType").write.parquet(partial)
+    with pytest.raises(MissingColumnError):
+        ingest(spark, "raw_claim_logs", partial, os.path.join(base, "c2"), os.path.join(base, "b2"))
