@@ -135,3 +135,39 @@ def test_approximations_within_bounds(spark, sf001):
     for label, approx in top.items():
         assert abs(approx - truth[label]) <= 0.001 * n
         assert truth[label] >= c20 - 0.002 * n
+
+
+def test_clusters_on_built_rows(spark):
+    # Invented claims: A-B share a reference, B-C share a quote (chain A-B-C), D repeats itself
+    # with NULL keys, E shares nothing, F-G share a quote and F appears twice.
+    rows = [("A", "R1", "Q1"), ("B", "R1", "Q2"), ("C", "R3", "Q2"), ("D", None, None), ("D", None, None),
+            ("E", "R5", "Q5"), ("F", "R6", "Q6"), ("F", "R6", "Q6"), ("G", "R7", "Q6")]
+    claims = spark.createDataFrame(rows, "ClaimId string, ClaimReference string, QuoteId string")
+    got = sorted(tuple(r) for r in linked_claim_clusters(claims).collect())
+    assert got == [("A", "A", 3), ("B", "A", 3), ("C", "A", 3), ("F", "F", 2), ("G", "F", 2)]
+
+
+def test_chain_on_built_moves(spark):
+    # Invented chain: from "a", half the moves go to "settled", half to "b"; from "b" all go back to
+    # "a" once and to "declined" three times; moves out of terminal states are ignored.
+    moves = spark.createDataFrame(
+        [("a", "settled", 2), ("a", "b", 2), ("b", "a", 1), ("b", "declined", 3), ("settled", "a", 5)],
+        "from_state string, to_state string, moves bigint")
+    got = {(r.from_state, r.absorbing_state): r.probability for r in absorption_probabilities(moves).collect()}
+    # h(a) = 1/2 + 1/2 h(b), h(b) = 1/4 h(a) for settled: h(a) = 4/7.
+    assert got[("a", "settled")] == pytest.approx(4 / 7)
+    assert got[("a", "declined")] == pytest.approx(3 / 7)
+    assert got[("b", "settled")] == pytest.approx(1 / 7)
+    steps = {r.from_state: r.expected_moves for r in expected_steps_to_terminal(moves).collect()}
+    # t(a) = 1 + 1/2 t(b), t(b) = 1 + 1/4 t(a): t(a) = 12/7, t(b) = 10/7.
+    assert steps["a"] == pytest.approx(12 / 7) and steps["b"] == pytest.approx(10 / 7)
+
+
+def test_chain_with_a_closed_loop_has_no_certain_absorption(spark):
+    # Invented chain where "x" and "y" only move between each other.
+    moves = spark.createDataFrame([("x", "y", 1), ("y", "x", 1), ("a", "x", 1), ("a", "closed", 1)],
+                                  "from_state string, to_state string, moves bigint")
+    got = {(r.from_state, r.absorbing_state): r.probability for r in absorption_probabilities(moves).collect()}
+    assert got == {("a", "closed"): pytest.approx(0.5)}
+    steps = {r.from_state: r.expected_moves for r in expected_steps_to_terminal(moves).collect()}
+    assert steps == {"a": None, "x": None, "y": None}
