@@ -44,7 +44,9 @@ def workflow_rollup(steps: DataFrame) -> DataFrame:
     paid = rules.is_paid()
     has_gap = (F.col("step_sequence") > 1) & F.col("prev_transition_ts").isNotNull() & ts.isNotNull()
     gap_seconds = F.unix_timestamp(ts) - F.unix_timestamp(F.col("prev_transition_ts"))
-    agg = steps.groupBy("claim_id").agg(
+    # Grouping by the window's own partitioning key (when present) avoids a shuffle.
+    key = "_kk" if "_kk" in steps.columns else "claim_id"
+    agg = steps.groupBy(key).agg(
         F.min(ts).alias("first_transition_ts"),
         F.max(ts).alias("last_transition_ts"),
         F.max(rules.flag(approved)).alias("reached_approved_flag"),
@@ -61,6 +63,8 @@ def workflow_rollup(steps: DataFrame) -> DataFrame:
     )
     avg_gap = F.round(F.try_divide(F.col("_gap_seconds").cast("double"),
                                    F.col("_gaps") * F.lit(86400.0)), 2)
+    if key == "_kk":
+        agg = agg.withColumn("claim_id", F.col("_kk.k"))
     return agg.withColumn("avg_days_between_steps", avg_gap).select(*WORKFLOW_COLUMNS)
 
 
@@ -77,7 +81,8 @@ def payout_rollup(payouts_ranked: DataFrame) -> DataFrame:
     completed = rules.is_completed_payout()
     ts = F.col("transaction_ts")
     completed_with_time = completed & ts.isNotNull() & F.col("first_transaction_ts").isNotNull()
-    per_payment = payouts_ranked.groupBy("claim_reference", "payment_reference").agg(
+    # Grouping by the window's own partitioning key avoids two shuffles when no reference is hot.
+    per_payment = payouts_ranked.groupBy("_kk", "payment_reference").agg(
         F.max(rules.flag(completed)).alias("_completed"),
         F.sum(F.when(completed, money("payout_amount_usd")).otherwise(F.lit(0).cast(MONEY))).alias("_amount"),
         F.sum(F.when(completed_with_time,
@@ -90,7 +95,7 @@ def payout_rollup(payouts_ranked: DataFrame) -> DataFrame:
         F.min(F.when(completed, ts)).alias("_first_paid"),
         F.max(F.when(completed, ts)).alias("_last_paid"),
     )
-    ref = per_payment.groupBy("claim_reference").agg(
+    ref = per_payment.groupBy("_kk").agg(
         F.max("_completed").alias("has_completed_payout_flag"),
         F.sum("_amount").cast("double").alias("total_payout_amount_usd"),
         F.count(F.when(F.col("_completed") == 1, F.col("payment_reference"))).alias("total_payouts"),
@@ -105,7 +110,7 @@ def payout_rollup(payouts_ranked: DataFrame) -> DataFrame:
         F.max("_last_paid").alias("last_payout_ts"),
     )
     return ref.select(
-        "claim_reference",
+        F.col("_kk.k").alias("claim_reference"),
         F.lit(1).alias("has_any_payout_flag"),
         "has_completed_payout_flag",
         "total_payout_amount_usd",

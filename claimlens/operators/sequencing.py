@@ -72,7 +72,7 @@ def _chunk_expr(is_hot, time: str, chunk_seconds: int):
             .otherwise(F.floor(F.unix_micros(F.col(time)) / F.lit(chunk_us)).cast("long")))
 
 
-def _plain(df: DataFrame, key: str, time: str, tiebreak: Sequence[str]) -> DataFrame:
+def _plain(df: DataFrame, key: str, time: str, tiebreak: Sequence[str], keep_key: bool) -> DataFrame:
     """One window over the key: used when no key is hot."""
     kk = F.struct(F.col(key).alias("k"))
     base = df.withColumn("_kk", kk)
@@ -89,13 +89,14 @@ def _plain(df: DataFrame, key: str, time: str, tiebreak: Sequence[str]) -> DataF
     ).withColumn(RANK, F.min(SEQ).over(Window.partitionBy("_kk", time)))
     return numbered.select(*[F.col(f"`{c}`") for c in df.columns], F.col(SEQ).cast("int").alias(SEQ),
                            PREV, NEXT, F.col(RANK).cast("int").alias(RANK), KEY_MIN, KEY_MAX,
-                           F.col(KEY_ROWS).cast("long").alias(KEY_ROWS))
+                           F.col(KEY_ROWS).cast("long").alias(KEY_ROWS), *(["_kk"] if keep_key else []))
 
 
 def sequence_within(df: DataFrame, key: str, time: str, tiebreak: Sequence[str] = (), *,
                     hot_rows: int = DEFAULT_HOT_ROWS,
                     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
-                    max_listed_hot_keys: int = DEFAULT_LISTED_HOT_KEYS) -> DataFrame:
+                    max_listed_hot_keys: int = DEFAULT_LISTED_HOT_KEYS,
+                    keep_key: bool = False) -> DataFrame:
     """Add the sequencing columns of :data:`HELPER_COLUMNS` to ``df``.
 
     Rows are ordered within ``key`` (NULL keys form one group) by ``time``
@@ -106,10 +107,14 @@ def sequence_within(df: DataFrame, key: str, time: str, tiebreak: Sequence[str]
     The hot keys are measured first. Without any, one window over the key is
     used. Up to ``max_listed_hot_keys`` hot keys are marked with a literal
     ``isin``; more than that are marked by a join with the hot-key table.
+
+    With ``keep_key`` the output also carries ``_kk``, the key as a one-field
+    struct on which the rows are already partitioned when no key is hot, so
+    a following aggregation by ``_kk`` needs no further shuffle.
     """
     listed = hot_keys(df, key, hot_rows, max_listed_hot_keys)
     if listed is not None and not listed:
-        return _plain(df, key, time, tiebreak)
+        return _plain(df, key, time, tiebreak, keep_key)
     base = df.withColumn("_kk", F.struct(F.col(key).alias("k")))
     if listed is not None:
         values = [v for v in listed if v is not None]
@@ -160,6 +165,7 @@ def sequence_within(df: DataFrame, key: str, time: str, tiebreak: Sequence[str]
         F.when(F.col("_lrn") == F.col("_cn"), F.col("_next_first")).otherwise(F.col("_lnext")).alias(NEXT),
         (F.col("_off") + F.col("_lrank")).cast("int").alias(RANK),
         F.col(KEY_MIN), F.col(KEY_MAX), F.col(KEY_ROWS).cast("long").alias(KEY_ROWS),
+        *(["_kk"] if keep_key else []),
     )
 
 

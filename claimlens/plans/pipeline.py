@@ -50,10 +50,15 @@ class Pipeline:
     def facts(self) -> DataFrame:
         return self._memo("facts", lambda: claim_facts(self.claims, self.as_of))
 
+    @property
+    def keyed_steps(self) -> DataFrame:
+        """Steps with the window's partitioning key, for the per-claim rollup."""
+        return self._memo("keyed_steps", lambda: status_steps(
+            self.logs, corrected=self.corrected, as_of=self.as_of, keep_key=True, **self.seq_options))
+
     @property
     def steps(self) -> DataFrame:
-        return self._memo("steps", lambda: status_steps(
-            self.logs, corrected=self.corrected, as_of=self.as_of, **self.seq_options))
+        return self._memo("steps", lambda: self.keyed_steps.drop("_kk"))
 
     @property
     def payout_rows(self) -> DataFrame:
@@ -63,11 +68,11 @@ class Pipeline:
     @property
     def payout_facts(self) -> DataFrame:
         return self.payout_rows.drop("payment_status_rank", "first_transaction_ts",
-                                     "last_transaction_ts")
+                                     "last_transaction_ts", "_kk")
 
     @property
     def workflow(self) -> DataFrame:
-        return self._memo("workflow", lambda: workflow_rollup(self.steps))
+        return self._memo("workflow", lambda: workflow_rollup(self.keyed_steps))
 
     @property
     def payments(self) -> DataFrame:
