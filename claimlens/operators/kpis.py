@@ -42,7 +42,7 @@ def step_timing(master: DataFrame, steps: DataFrame, *, corrected: bool = False)
     """Days per status by vertical, status and current flag, with payout completion.
 
     ``payout_completion_rate_pct`` is the share of distinct claims with a
-    completed payout times 0.1 (so 0 to 0.1, as the published report reads);
+    completed payout times 0.1 (so 0 to 0.1, as the established report defines it);
     with ``corrected`` it is times 100.
     """
     factor = 100.0 if corrected else 0.1
