@@ -110,7 +110,20 @@ class KeyedSnapshots:
         return None if row is None else row["m"]
 
     def read(self) -> DataFrame:
+        """The current rows: for every key, those of the newest batch that wrote it."""
         parts = self.spark.read.parquet(self.path)
         newest = Window.partitionBy(F.struct(*[F.col(k) for k in self.keys]))
         return (parts.withColumn("_newest", F.max(BATCH).over(newest))
                 .filter(F.col(BATCH) == F.col("_newest")).drop("_newest", BATCH))
+
+    def compact(self, batch_id: int) -> None:
+        """Keep only the current rows, all under batch ``batch_id`` (the newest committed one).
+
+        Staged in a sibling folder made by this call, which replaces the table
+        and is then removed.
+        """
+        staged = self.path.rstrip("/") + f"_compact_{int(batch_id)}"
+        write_batch(self.read(), staged, batch_id)
+        (self.spark.read.parquet(staged).write.mode("overwrite").partitionBy(BATCH)
+         .parquet(self.path))
+        _remove(self.spark, staged)

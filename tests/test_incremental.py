@@ -74,3 +74,16 @@ def test_ingest_writes_and_replaces_both_tables(spark, sf0001):
     raw_tables(spark, sf0001)["raw_claim_logs"].drop("TransitionType").write.parquet(partial)
     with pytest.raises(MissingColumnError):
         ingest(spark, "raw_claim_logs", partial, os.path.join(base, "c2"), os.path.join(base, "b2"))
+
+
+def test_snapshot_compaction_keeps_current_rows(spark):
+    from claimlens.plans.merge import KeyedSnapshots
+    # Invented upserts: key "a" rewritten by batch 2, key "b" only in batch 1.
+    snaps = KeyedSnapshots(spark, work_dir(spark, "t-snap"), "k")
+    snaps.upsert(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int"), 1)
+    snaps.upsert(spark.createDataFrame([("a", 2), ("a", 3)], "k string, v int"), 2)
+    before = sorted(tuple(r) for r in snaps.read().collect())
+    assert before == [("a", 2), ("a", 3), ("b", 1)]
+    snaps.compact(2)
+    assert sorted(tuple(r) for r in snaps.read().collect()) == before
+    assert snaps.last_batch() == 2
