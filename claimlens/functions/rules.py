@@ -16,6 +16,18 @@ from pyspark.sql import functions as F
 # Terminal workflow categories, lower-case, compared untrimmed.
 TERMINAL_CATEGORIES = ("closed", "declined", "settled", "withdrawn", "invalid", "duplicate complaint")
 
+# Texts the milestone rules look for: label substring for approval, category substring for
+# settlement, category substring or label substring for payment, exact category for action
+# required, label substrings for document friction, upper-case status substrings for payouts.
+APPROVED_IN_LABEL = "approve"
+SETTLED_IN_CATEGORY = "settled"
+PAID_IN_CATEGORY = "payment complete"
+PAID_IN_LABEL = "paid"
+ACTION_REQUIRED_CATEGORY = "action required"
+DOCUMENT_FRICTION_IN_LABEL = ("document", "missing")
+COMPLETED_IN_PAYOUT_STATUS = "COMPLETED"
+FAILED_IN_PAYOUT_STATUS = "FAIL"
+
 # Active workflow categories as the workflow system names them.
 ACTIVE_CATEGORIES = ("Submitted", "Under Assessment", "Action Required", "Processing",
                      "Payment Processing", "Payment Complete")
@@ -32,39 +44,43 @@ def _true(pred: Column) -> Column:
 
 def is_approved(label="status_label") -> Column:
     """The status label mentions an approval."""
-    return _true(F.lower(_c(label)).contains("approve"))
+    return _true(F.lower(_c(label)).contains(APPROVED_IN_LABEL))
 
 
 def is_settled(category="status_category") -> Column:
     """The status category mentions settlement."""
-    return _true(F.lower(_c(category)).contains("settled"))
+    return _true(F.lower(_c(category)).contains(SETTLED_IN_CATEGORY))
 
 
 def is_paid(category="status_category", label="status_label") -> Column:
     """The category says payment complete or the label mentions payment."""
-    return _true(F.lower(_c(category)).contains("payment complete")
-                 | F.lower(_c(label)).contains("paid"))
+    return _true(F.lower(_c(category)).contains(PAID_IN_CATEGORY)
+                 | F.lower(_c(label)).contains(PAID_IN_LABEL))
 
 
 def is_action_required(category="status_category") -> Column:
     """The category is exactly 'action required', ignoring case only."""
-    return _true(F.lower(_c(category)) == F.lit("action required"))
+    return _true(F.lower(_c(category)) == F.lit(ACTION_REQUIRED_CATEGORY))
 
 
 def is_document_friction(label="status_label") -> Column:
     """The label mentions a document or something missing."""
     lowered = F.lower(_c(label))
-    return _true(lowered.contains("document") | lowered.contains("missing"))
+    first, *rest = DOCUMENT_FRICTION_IN_LABEL
+    pred = lowered.contains(first)
+    for word in rest:
+        pred = pred | lowered.contains(word)
+    return _true(pred)
 
 
 def is_completed_payout(status="payout_status") -> Column:
     """The payout status mentions completion (upper-cased substring rule)."""
-    return _true(F.upper(_c(status)).contains("COMPLETED"))
+    return _true(F.upper(_c(status)).contains(COMPLETED_IN_PAYOUT_STATUS))
 
 
 def is_failed_payout(status="payout_status") -> Column:
     """The payout status mentions a failure."""
-    return _true(F.upper(_c(status)).contains("FAIL"))
+    return _true(F.upper(_c(status)).contains(FAILED_IN_PAYOUT_STATUS))
 
 
 def is_terminal(category="status_category") -> Column:
