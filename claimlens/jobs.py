@@ -34,7 +34,8 @@ def raw_tables(spark: SparkSession, folder: str):
 def pipeline(spark: SparkSession, folder: str, *, corrected: bool = False, as_of=AS_OF) -> Pipeline:
     """A pipeline over the landing tables of ``folder``."""
     raw = raw_tables(spark, folder)
-    return Pipeline(raw[CLAIMS], raw[STATUS_LOG], raw[PAYOUTS], as_of=as_of, corrected=corrected)
+    return Pipeline(lambda: raw[CLAIMS], lambda: raw[STATUS_LOG], lambda: raw[PAYOUTS],
+                    as_of=as_of, corrected=corrected)
 
 
 # Facts, rollups and master ---------------------------------------------------

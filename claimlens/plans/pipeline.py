@@ -35,12 +35,30 @@ class Pipeline:
     master, the step-timing and the bottleneck reports are one plan.
     """
 
-    def __init__(self, claims: DataFrame, logs: DataFrame, payouts: DataFrame | None,
-                 *, as_of=None, corrected: bool = False, **seq_options):
-        self.claims, self.logs, self.payouts = claims, logs, payouts
+    def __init__(self, claims, logs, payouts, *, as_of=None, corrected: bool = False, **seq_options):
+        # Inputs may be DataFrames or zero-argument callables returning one, read on first use.
+        self._inputs = {"claims": claims, "logs": logs, "payouts": payouts}
         self.as_of, self.corrected, self.seq_options = as_of, corrected, seq_options
         self._cache: dict[str, DataFrame] = {}
 
+    def _input(self, name: str):
+        value = self._inputs[name]
+        if callable(value) and not isinstance(value, DataFrame):
+            value = self._inputs[name] = value()
+        return value
+
+    @property
+    def claims(self) -> DataFrame:
+        return self._input("claims")
+
+    @property
+    def logs(self) -> DataFrame:
+        return self._input("logs")
+
+    @property
+    def payouts(self) -> DataFrame | None:
+        return self._input("payouts")
+
     def _memo(self, name, make):
         if name not in self._cache:
             self._cache[name] = make()
