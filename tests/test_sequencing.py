@@ -55,3 +55,38 @@ def test_steps_law(raw):
                                          F.count_distinct("step_sequence").alias("d"))
            .filter((F.col("n") != F.col("mx")) | (F.col("n") != F.col("d"))))
     assert bad.count() == 0
+
+
+def test_dominant_key_with_nulls_and_ties_matches_brute_force(spark):
+    import datetime as dt
+    import random
+    from claimlens.operators.sequencing import KEY_MAX, KEY_MIN, KEY_ROWS, NEXT, PREV, RANK, SEQ, sequence_within
+    rnd = random.Random(7)
+    base = dt.datetime(2024, 1, 1)
+    # Invented rows: claim "hot" owns most rows (spread over many hours, with NULL times and
+    # repeated instants), "cold" a few, and a NULL claim id a few more.
+    rows = []
+    for i in range(600):
+        t = None if i % 97 == 0 else base + dt.timedelta(minutes=rnd.randrange(0, 5000, 7))
+        rows.append(("hot", t, f"c{i % 5}"))
+    rows += [("cold", base + dt.timedelta(hours=h), "x") for h in (3, 1, 2, 2)]
+    rows += [(None, base, "n"), (None, None, "n")]
+    df = spark.createDataFrame(rows, "k string, t timestamp, tb string")
+    by_key = {}
+    for k, t, tb in rows:
+        by_key.setdefault(k, []).append((t, tb))
+    expected = []
+    for k, items in by_key.items():
+        items.sort(key=lambda x: (x[0] is not None, x[0] or base, x[1]))
+        times = [t for t, _ in items]
+        present = [t for t in times if t is not None]
+        for i, (t, tb) in enumerate(items):
+            rank = 1 + sum(1 for u in times if (u is None and t is not None) or (u is not None and t is not None and u < t))
+            expected.append((k, t, tb, i + 1, times[i - 1] if i else None, times[i + 1] if i + 1 < len(times) else None,
+                             rank, min(present) if present else None, max(present) if present else None, len(items)))
+    cols = ["k", "t", "tb", SEQ, PREV, NEXT, RANK, KEY_MIN, KEY_MAX, KEY_ROWS]
+    # Plain window, hot key marked by a literal list, and hot keys marked by a join.
+    for hot_rows, listed in ((10**9, 1000), (50, 1000), (3, 0)):
+        got = sequence_within(df, "k", "t", ["tb"], hot_rows=hot_rows, chunk_seconds=3600,
+                              max_listed_hot_keys=listed).collect()
+        same_rows([tuple(r[c] for c in cols) for r in got], expected)
