@@ -55,7 +55,7 @@ def left_join_non_null(left: DataFrame, right: DataFrame, key: str) -> DataFrame
     return keyed_left.join(keyed_right, ["_jk", "_jn"], "left").drop("_jk", "_jn")
 
 
-def claim_master(facts: DataFrame, steps: DataFrame, workflow: DataFrame, payments: DataFrame,
+def claim_master(facts: DataFrame, steps: DataFrame, workflow: DataFrame, payments: DataFrame | None,
                  *, corrected: bool = False) -> DataFrame:
     """One row per claim fact and current step (claims without a log keep one row).
 
@@ -63,6 +63,7 @@ def claim_master(facts: DataFrame, steps: DataFrame, workflow: DataFrame, paymen
     so such claims repeat. Steps from ``status_steps(..., corrected=True)``
     have exactly one current step per claim. With ``corrected`` the two
     ``biz_`` lags are signed forward: positive when the payout comes later.
+    Without ``payments`` every claim is treated as having no payout.
     """
     current = steps.filter(F.col("is_current_step")).select(
         "claim_id",
@@ -82,11 +83,17 @@ def claim_master(facts: DataFrame, steps: DataFrame, workflow: DataFrame, paymen
         F.col("cnt_doc_missing_status").alias("_docs"),
         F.col("reached_settled_flag_first_ts").alias("_settled_ts"),
     )
-    pay = payments.select("claim_reference", *[F.col(c).alias(f"_p_{c}") for c in _PAYMENT_FIELDS])
-
     base = facts.select(*CLAIM_COLUMNS)
     joined = base.join(wf, "claim_id", "left").join(current, "claim_id", "left")
-    joined = left_join_non_null(joined, pay, "claim_reference")
+    if payments is not None:
+        pay = payments.select("claim_reference", *[F.col(c).alias(f"_p_{c}") for c in _PAYMENT_FIELDS])
+        joined = left_join_non_null(joined, pay, "claim_reference")
+    else:
+        absent = {"first_payout_ts": "timestamp", "last_payout_ts": "timestamp",
+                  "total_payout_amount_usd": "double", "avg_payout_days": "double",
+                  "total_payouts": "long"}
+        joined = joined.select("*", *[F.lit(None).cast(absent.get(c, "int")).alias(f"_p_{c}")
+                                      for c in _PAYMENT_FIELDS])
 
     def fin(name):
         return F.coalesce(F.col(f"_p_{name}"), F.lit(0))

@@ -101,6 +101,16 @@ class Pipeline:
         return self._memo("master", lambda: claim_master(
             self.facts, self.steps, self.workflow, self.payments, corrected=self.corrected))
 
+    @property
+    def ops_master(self) -> DataFrame:
+        """The master without the payout join, for reports that read no ``fin_`` column.
+
+        The payout rollup has one row per reference, so leaving it out changes
+        no row and no ``ops_`` column; it saves scanning and rolling up payouts.
+        """
+        return self._memo("ops_master", lambda: claim_master(
+            self.facts, self.steps, self.workflow, None, corrected=self.corrected))
+
     def _payouts(self) -> DataFrame:
         if self.payouts is not None:
             return self.payouts
@@ -112,10 +122,10 @@ class Pipeline:
         return kpis.step_timing(self.master, self.steps, corrected=self.corrected)
 
     def workflow_efficiency(self) -> DataFrame:
-        return kpis.workflow_efficiency(self.master, corrected=self.corrected)
+        return kpis.workflow_efficiency(self.ops_master, corrected=self.corrected)
 
     def bottlenecks(self) -> DataFrame:
-        return kpis.bottlenecks(self.steps, self.master)
+        return kpis.bottlenecks(self.steps, self.ops_master)
 
     def friction_correlation(self) -> DataFrame:
         return kpis.friction_correlation(self.master)
