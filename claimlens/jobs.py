@@ -182,7 +182,7 @@ def raw_tables_profile(spark, folder):
 
 def stuck_claims_list(spark, folder):
     from claimlens.operators.reports import stuck_claims_list as run
-    return run(pipeline(spark, folder).master)
+    return run(pipeline(spark, folder).ops_master)
 
 
 def settlement_payout_mismatches(spark, folder):
@@ -244,7 +244,7 @@ def step_timing_by_transition_type(spark, folder):
 
 def claim_status_disagreements(spark, folder):
     from claimlens.operators.reports import claim_status_disagreements as run
-    return run(pipeline(spark, folder, corrected=True).master)
+    return run(pipeline(spark, folder, corrected=True).ops_master)
 
 
 def daily_payout_cashflow(spark, folder):
@@ -325,7 +325,7 @@ def approx_payout_amount_quantiles(spark, folder):
 
 def approx_resolution_days_quantiles(spark, folder):
     from claimlens.operators.approx import approx_resolution_days_quantiles as run
-    return run(pipeline(spark, folder, corrected=True).master)
+    return run(pipeline(spark, folder, corrected=True).ops_master)
 
 
 def approx_top_status_labels(spark, folder):
