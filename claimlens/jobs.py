@@ -439,3 +439,10 @@ def claim_reopen_cycles(spark, folder):
     """Claims reopened after a terminal status, per claim (over corrected steps)."""
     from claimlens.operators.reports import claim_reopen_cycles as run
     return run(pipeline(spark, folder, corrected=True).steps, _raw(spark, folder)[CLAIMS])
+
+
+def payout_sla_breaches(spark, folder):
+    """First payment within 14 days of settlement, per vertical and settlement month (corrected master)."""
+    from claimlens.operators.reports import payout_sla_breaches as run
+    p = pipeline(spark, folder, corrected=True)
+    return run(p.master, p.workflow)

@@ -319,3 +319,25 @@ def claim_reopen_cycles(steps: DataFrame, claims: DataFrame, **seq_options) -> D
                     F.col("first.transition_ts").alias("first_reopen_ts"),
                     days(F.col("first.prev_ts"), F.col("first.transition_ts")).alias("days_closed_before_reopen"),
                     "final_category"))
+
+
+def payout_sla_breaches(master: DataFrame, workflow: DataFrame, *, sla_days: int = 14) -> DataFrame:
+    """Timeliness of the first payment after settlement, per vertical and settlement month.
+
+    Over master rows whose claim reached settlement: ``paid_on_time`` when the
+    first completed payout came no more than ``sla_days`` calendar days after
+    the first settled transition (earlier payments count as on time),
+    ``paid_late`` when it came later, ``unpaid`` when none completed.
+    """
+    settled = workflow.select("claim_id", F.col("reached_settled_flag_first_ts").alias("_settled_ts"))
+    rows = (master.select("claim_id", "insurance_vertical", "fin_first_payout_ts")
+            .join(settled, "claim_id").filter(F.col("_settled_ts").isNotNull()))
+    lag = days("_settled_ts", "fin_first_payout_ts")
+    on_time = F.col("fin_first_payout_ts").isNotNull() & (lag <= sla_days)
+    late = F.col("fin_first_payout_ts").isNotNull() & (lag > sla_days)
+    return rows.groupBy(F.trunc(F.to_date("_settled_ts"), "month").alias("settled_month"), "insurance_vertical").agg(
+        F.count(F.lit(1)).alias("settled_claims"),
+        F.count_if(on_time).alias("paid_on_time"),
+        F.count_if(late).alias("paid_late"),
+        F.count_if(F.col("fin_first_payout_ts").isNull()).alias("unpaid"),
+        F.round(rate_pct(on_time.cast("int")), 1).alias("on_time_rate_pct"))

@@ -75,7 +75,7 @@ CORRECTED_CHAIN_QUERIES = (
     "status_transition_matrix", "claim_path_variants", "doc_friction_impact", "monthly_claim_cohorts",
     "settlement_to_payout_lag", "coverage_outcome_rates", "step_timing_by_transition_type",
     "claim_status_disagreements", "approx_payout_amount_quantiles", "approx_resolution_days_quantiles",
-    "payout_amount_outliers", "claim_master_incremental_upsert", "claim_reopen_cycles",
+    "payout_amount_outliers", "claim_master_incremental_upsert", "claim_reopen_cycles", "payout_sla_breaches",
 )
 # Datasets with a corrected variant published as ``<name>_corrected``.
 CORRECTED_VARIANTS = ("fact_claim_status", "int_claim_master", "kpi_summary_dashboard", "kpi_step_timing",
