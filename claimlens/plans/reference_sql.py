@@ -1,8 +1,9 @@
 """Reference SQL of the published datasets, for cross-checking with DuckDB.
 
-The ``.sql`` files in ``claimlens/operators/sql`` state what each dataset
-computes in plain SQL over the three landing tables registered as views
-(``raw_claims``, ``raw_claim_logs``, ``raw_claim_payouts``). They are not
+The ``.sql`` files in the ``sql`` folder beside each query's code
+(``claimlens/operators/sql``, ``claimlens/plans/sql``, ``claimlens/sources/sql``)
+state what each dataset computes in plain SQL over the three landing tables
+registered as views (``raw_claims``, ``raw_claim_logs``, ``raw_claim_payouts``). They are not
 used to compute anything in Spark; the tests run them in DuckDB and compare
 the results with the DataFrame operators.
 """
@@ -16,9 +17,16 @@ CHAIN = ("fact_claim", "status_base", "fact_claim_status", "fact_claim_payout",
          "agg_payout", "int_claim_master")
 
 
+SQL_PACKAGES = ("claimlens.operators", "claimlens.plans", "claimlens.sources")
+
+
 def sql_text(name: str) -> str:
     """The text of one reference SQL file."""
-    return resources.files("claimlens.operators").joinpath("sql", f"{name}.sql").read_text()
+    for package in SQL_PACKAGES:
+        path = resources.files(package).joinpath("sql", f"{name}.sql")
+        if path.is_file():
+            return path.read_text()
+    raise FileNotFoundError(f"no reference SQL named {name!r}")
 
 
 def _strip_comments(text: str) -> str:
@@ -68,7 +76,6 @@ DEFAULT_CHAIN_QUERIES = (
     "raw_status_log_ingest_validate", "raw_payouts_ingest_validate", "status_log_dedup_merge",
     "payout_ledger_dedup_merge", "claim_status_history_scd2", "claim_timeline_drilldown", "raw_tables_profile",
     "weekly_open_backlog", "approx_top_status_labels", "claims_full_run", "claim_spotcheck",
-    "current_status_stream", "transitions_per_day_stream", "payout_totals_stream",
 )
 # Datasets whose reference SQL reads the corrected chain, published under their own names.
 CORRECTED_CHAIN_QUERIES = (
