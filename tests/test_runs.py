@@ -68,3 +68,19 @@ def test_models_score_every_open_claim(spark, sf0001, name):
     for col in ("settle_probability", "stuck_probability"):
         if col in df.columns:
             assert all(0.0 <= r[col] <= 1.0 for r in rows)
+
+
+def test_published_content_equals_query_results(spark, sf0001):
+    from claimlens.plans.runs import run_and_publish
+    root = work_dir(spark, "t-publish")
+    pipe = jobs.pipeline(spark, sf0001)
+    run_and_publish(pipe, root).collect()
+    for name, df in (("kpi_summary_dashboard", pipe.summary()), ("agg_logs", pipe.workflow),
+                     ("fact_claim", pipe.facts)):
+        path = os.path.join(root, f"{name}.csv")
+        header = spark.read.text(path).first()[0]
+        assert header.split(",") == df.columns
+        back = (spark.read.option("header", True).option("multiLine", True)
+                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+                .schema(df.schema).csv(path))
+        same_rows(back.collect(), df.collect())
