@@ -1,14 +1,11 @@
-"""Connected components of claims linked through shared references or quotes.
-
-Claims and the keys they carry (a claim reference or a quote id) form a
-bipartite graph. Components are found by minimum-label propagation: every
-claim starts with its own id as label; each round a key takes the least
-label of its claims and each claim the least label of its keys. Both steps
-are partially aggregated group-bys, so a key shared by very many claims is
-reduced on each task before it is shuffled. The loop stops when no label
-changes (one scalar count per round); the labels are checkpointed to the
-session's reliable checkpoint folder each round so the lineage stays short
-and a lost executor only repeats the current round.
+"""Connected components, and claims linked through shared references or quotes.
+
+Components are found by contracting stars. In each round every node's larger
+neighbours, then every node's smaller ones, are linked to the least node in
+reach. The number of rounds grows with the logarithm of a component's size,
+also for long chains, and the number of edges never grows. Each round is
+checkpointed to the session's shared folder, so lineage stays short and a lost
+executor only repeats the current round.
 """
 
 from __future__ import annotations
@@ -16,7 +13,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
+from claimlens.session import checkpoint_dir
+
+
+def _link_to_least(edges: DataFrame) -> DataFrame:
+    """Link each node's neighbours ``b`` to the least of them and the node ``a``."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("least"))
+    return edges.join(least, "a")
+
+
+def connected_components(edges: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
+    """Each node of ``edges`` with its ``component``: the least node that can be reached.
+
+    ``left`` and ``right`` hold the two ends (of one sortable type). Direction, repeated
+    edges and loops make no difference; an edge with a null end is ignored.
+    """
+    checkpoint_dir(edges.sparkSession)
+    given = edges.select(F.col(left).alias("a"), F.col(right).alias("b")).filter("a IS NOT NULL AND b IS NOT NULL")
+    nodes = given.select(F.explode(F.array("a", "b")).alias("node")).distinct().checkpoint()
+    links = given.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    state = None
+    while True:
+        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        links = _link_to_least(both).filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        near = _link_to_least(links)
+        links = (near.select(F.explode(F.array(F.struct("b", "least"), F.struct(F.col("a").alias("b"), "least"))).alias("e"))
+                 .select(F.col("e.b").alias("a"), F.col("e.least").alias("b")).filter("a <> b").distinct().checkpoint())
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state = now
+    return (nodes.join(links.withColumnRenamed("a", "node"), "node", "left")
+            .select("node", F.coalesce("b", "node").alias("component")))
 
 
 def claim_links(claims: DataFrame) -> DataFrame:
@@ -27,30 +55,12 @@ def claim_links(claims: DataFrame) -> DataFrame:
             .distinct())
 
 
-def connected_components(members: DataFrame, node: str = "ClaimId", key: str = "key",
-                         *, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label every node with the least node id of its component (nodes with a key only)."""
-    from claimlens.session import checkpoint_dir
-    checkpoint_dir(members.sparkSession)
-    labels = members.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
-    for _ in range(max_rounds):
-        key_label = members.join(labels, node).groupBy(key).agg(F.min("label").alias("key_label"))
-        proposed = members.join(key_label, key).groupBy(node).agg(F.min("key_label").alias("proposed"))
-        updated = (labels.join(proposed, node, "left")
-                   .select(node, F.least("label", "proposed").alias("label"),
-                           (F.col("proposed") < F.col("label")).alias("_changed"))
-                   .checkpoint())
-        changed = updated.filter("_changed").count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-
-
 def linked_claim_clusters(claims: DataFrame) -> DataFrame:
     """Claims in clusters of two or more, with the cluster's least claim id and size."""
-    labels = connected_components(claim_links(claims))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (labels.join(sizes.filter(F.col("cluster_size") >= 2), "label")
-            .select(F.col("ClaimId").alias("claim_id"), F.col("label").alias("cluster_id"),
-                    "cluster_size"))
+    # tagged, so that no claim id equals a key
+    ends = claim_links(claims).select(F.concat(F.lit("claim:"), F.col("ClaimId")).alias("claim"), "key")
+    members = (connected_components(ends, "claim", "key").filter(F.col("node").startswith("claim:"))
+               .select(F.expr("substring(node, 7)").alias("claim_id"), "component"))
+    clusters = (members.groupBy("component").agg(F.min("claim_id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"))
+                .filter("cluster_size >= 2"))
+    return members.join(clusters, "component").select("claim_id", "cluster_id", "cluster_size")
