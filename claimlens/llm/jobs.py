@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlens.llm.decontamination import benchmark_matches, hit_words
 from claimlens.llm.hilbert import hilbert_shards
 from claimlens.llm.mixing import mix_sources
+from claimlens.llm.quality_rules import MEASURES, measures, quality_verdicts
+from claimlens.llm.simhash import near_duplicates
 from claimlens.llm.warc import read_archives, resolve_revisits, write_archives
 from claimlens.session import work_dir
 
@@ -50,3 +53,28 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     held = resolve_revisits(read_archives(spark, path))
     return held.select(F.col("page").cast("long").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
                        "record_type", F.when(F.col("record_type") == "revisit", F.col("response_page").cast("long")).alias("refers_to"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats ten words in a row of a benchmark item, and which items."""
+    found = benchmark_matches(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark"))
+    matches = F.col("matches")
+    return found.select("doc_id", matches["n_words"].cast("long").alias("n_words"), hit_words(matches).alias("n_hit"),
+                        F.size(matches["items"]).cast("long").alias("n_items"),
+                        F.sha2(F.array_join(matches["items"], ","), 256).alias("items_sha256"),
+                        (F.size(matches["spans"]) > 0).alias("contaminated"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of what speaks against each document, and whether the cascade of quality rules keeps it."""
+    judged = quality_verdicts(_table(spark, folder, "documents").select("doc_id", "text"))
+    judged = judged.withColumn("m", measures(F.col("text")))
+    failed = (F.col("m.n_words") < 50) | (100 * F.col("m.n_repeat_words") > 50 * F.col("m.n_words"))
+    return judged.select("doc_id", *(F.col(f"m.{m}").alias(m) for m in MEASURES), failed.alias("base_failed"),
+                         F.col("rejected_by").isNull().alias("kept"), "rejected_by")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the group of near duplicates that it belongs to."""
+    grouped = near_duplicates(_table(spark, folder, "documents").select("doc_id", "text"))
+    return grouped.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

@@ -21,3 +21,12 @@ def unpacked(rows: DataFrame, columns: list[str], **added: Column) -> DataFrame:
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
+
+
+def bounded_sample(rows: DataFrame, size: int, *identity: str) -> DataFrame:
+    """About ``size`` rows, at most twice as many, picked by a hash of the ``identity`` columns.
+
+    Reruns pick the same rows, except where more than twice ``size`` rows share one identity.
+    """
+    share = min(1.0, size / max(rows.count(), 1))
+    return rows.filter(F.pmod(F.xxhash64(F.lit("sample"), *identity), F.lit(1 << 30)) <= int(share * (1 << 30))).limit(2 * size)

@@ -8,7 +8,7 @@ longest text), not the batch.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -56,6 +56,7 @@ class Block:
     first: int
     data: np.ndarray
     bounds: np.ndarray
+    _words: dict = field(default_factory=dict)
 
     @property
     def rows(self) -> int:
@@ -63,6 +64,11 @@ class Block:
 
     def words(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start and end of each word, and each row's first word (with the number of words at the end)."""
+        if id(letters) not in self._words:
+            self._words[id(letters)] = self._find_words(letters)
+        return self._words[id(letters)]
+
+    def _find_words(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         inside = letters[self.data]
         edge = np.zeros(len(inside) + 1, bool)  # where a text ends, a word ends
         edge[self.bounds] = True
