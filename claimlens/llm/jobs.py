@@ -6,24 +6,38 @@ or page.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.llm.decontamination import benchmark_matches, hit_words
 from claimlens.llm.hilbert import hilbert_shards
+from claimlens.llm.language import identify_languages, learn_languages
+from claimlens.llm.language_model import score_texts, train
 from claimlens.llm.mixing import mix_sources
 from claimlens.llm.quality_rules import MEASURES, measures, quality_verdicts
 from claimlens.llm.simhash import near_duplicates
+from claimlens.llm.toxicity import learn_toxicity, score_toxicity
 from claimlens.llm.warc import read_archives, resolve_revisits, write_archives
 from claimlens.session import work_dir
 
 SHARDS = 24
+#: Texts scored this high or higher count as toxic.
+TOXIC = 0.7
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _fold(folds: int) -> Column:
+    """The fold from 0 that a document id falls into; null for a null id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    return F.coalesce(_fold(folds) == fold, F.lit(False)).alias("held_out")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, at weights 5, 2 and 1 in turn."""
     mixed = mix_sources(_table(spark, folder, "documents").select("doc_id", "text", "source"))
@@ -78,3 +92,32 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and the group of near duplicates that it belongs to."""
     grouped = near_duplicates(_table(spark, folder, "documents").select("doc_id", "text"))
     return grouped.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned from the documents of two folds in three."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = learn_languages(documents.filter(_fold(3) != 1))
+    found = identify_languages(documents.select("doc_id", "text"), model)
+    return found.select("doc_id", _held_out(3, 1), F.col("language.lang").alias("lang_pred"), F.col("language.score").alias("score"))
+
+
+def toxicity_model(spark: SparkSession, folder: str):
+    """The toxicity classifier, learned from the labels of two folds in three."""
+    return learn_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels").filter(_fold(3) != 1))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score, and whether it is high enough to reject the document."""
+    scored = score_toxicity(_table(spark, folder, "documents").select("doc_id", "text"), toxicity_model(spark, folder))
+    return scored.select("doc_id", _held_out(3, 1), F.col("toxicity").alias("score"), (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"))
+
+
+def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a language model of the documents of six folds in seven."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    model = train(documents.filter(F.coalesce(_fold(7) != 2, F.lit(True))))
+    lm = F.col("lm")
+    return score_texts(documents, model).select(
+        "doc_id", _held_out(7, 2), lm["n_tokens"].alias("n_tokens"), lm["n_known"].alias("n_known"), F.lit(model.tokens).cast("long").alias("train_tokens"),
+        lm["base_score"].alias("base_score"), lm["score"].alias("score"), F.pow(F.lit(10.0), -lm["score"] / lm["n_tokens"]).alias("perplexity"))

@@ -29,74 +29,90 @@ UNKNOWN = "und"
 
 @dataclass
 class Tagger:
-    """Parameters: by direction, the gates' input for each byte, their recurrent weights, and the output weights."""
+    """Parameters: by direction, the gates' input for each byte, their recurrent weights, and the output weights.
+
+    Gates are stacked as update, reset, candidate. Arrays hold units before pieces, so
+    that each gate is one contiguous run.
+    """
 
     languages: list[str]
-    inputs: np.ndarray  # 2 x 256 x 3 units: update gate, reset gate, candidate
-    recurrent: np.ndarray  # 2 x units x 3 units
-    output: np.ndarray  # 2 x units x languages
-    bias: np.ndarray
+    inputs: np.ndarray  # 2 x 3 units x 256
+    recurrent: np.ndarray  # 2 x 3 units x units
+    output: np.ndarray  # 2 x languages x units
+    bias: np.ndarray  # languages x 1
 
     @property
     def parameters(self) -> list[np.ndarray]:
         return [self.inputs, self.recurrent, self.output, self.bias]
 
-    def states(self, pieces: np.ndarray, keep: list | None = None) -> np.ndarray:
-        """Both directions' memory after each byte: 2 x length x pieces x units, in the text's order."""
-        units = self.recurrent.shape[1]
-        count, length = pieces.shape
-        out = np.empty((2, length, count, units), np.float32)
-        memory = np.zeros((2, count, units), np.float32)
-        for t in range(length):
-            given = np.stack([self.inputs[0][pieces[:, t]], self.inputs[1][pieces[:, length - 1 - t]]])
-            own = memory @ self.recurrent
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (given[..., : 2 * units] + own[..., : 2 * units]))
-            update, reset = gates[..., :units], gates[..., units:]
-            candidate = np.tanh(given[..., 2 * units:] + reset * own[..., 2 * units:])
+    def states(self, pieces: np.ndarray, direction: int, keep: list | None = None) -> list[np.ndarray]:
+        """The memory (units x pieces) after each byte of the pieces (length x pieces), in the text's order."""
+        units = self.recurrent.shape[2]
+        length, count = pieces.shape
+        out: list = [None] * length
+        memory = np.zeros((units, count), self.inputs.dtype)
+        for t in range(length)[:: -1 if direction else 1]:
+            own = self.recurrent[direction] @ memory
+            given = self.inputs[direction].take(pieces[t], axis=1)
+            gates = own[: 2 * units] + given[: 2 * units]
+            gates *= 0.5
+            np.tanh(gates, out=gates)
+            gates *= 0.5
+            gates += 0.5
+            update, reset, recalled = gates[:units], gates[units:], own[2 * units:]
+            candidate = reset * recalled
+            candidate += given[2 * units:]
+            np.tanh(candidate, out=candidate)
             if keep is not None:
-                keep.append((memory, update, reset, candidate, own[..., 2 * units:]))
-            memory = candidate + update * (memory - candidate)
-            out[0, t], out[1, length - 1 - t] = memory
+                keep.append((t, memory, update, reset, candidate, recalled))
+            memory = memory - candidate
+            memory *= update
+            memory += candidate
+            out[t] = memory
         return out
 
-    def labels(self, states: np.ndarray) -> np.ndarray:
-        """Probability of each language at each position: length x pieces x languages."""
-        scores = states[0] @ self.output[0] + states[1] @ self.output[1] + self.bias
-        scores = np.exp(scores - scores.max(axis=-1, keepdims=True))
-        return scores / scores.sum(axis=-1, keepdims=True)
+    def labels(self, forwards: np.ndarray, backwards: np.ndarray) -> np.ndarray:
+        """Probability of each language (languages x pieces) at a position."""
+        scores = self.output[0] @ forwards
+        scores += self.output[1] @ backwards
+        scores += self.bias
+        scores -= scores.max(axis=0)
+        np.exp(scores, out=scores)
+        scores /= scores.sum(axis=0)
+        return scores
 
     def gradients(self, pieces: np.ndarray, language: np.ndarray) -> tuple[float, list[np.ndarray]]:
         """Mean cross-entropy of the positions' labels, and its gradient for each parameter."""
-        kept: list = []
-        states = self.states(pieces, kept)
-        probabilities = self.labels(states)
-        count, length, units = *pieces.shape, self.recurrent.shape[1]
-        each = np.arange(count)
-        loss = -np.log(probabilities[:, each, language] + 1e-9).mean()
-        error = probabilities
-        error[:, each, language] -= 1
-        error /= count * length
-        output = np.einsum("dtmu,tml->dul", states, error)
-        recurrent = np.zeros_like(self.recurrent)
-        from_output = np.einsum("tml,dul->dtmu", error, self.output)
-        later = np.zeros((2, count, units), np.float32)
-        at_inputs = np.empty((2, length, count, 3 * units), np.float32)
-        for t in range(length - 1, -1, -1):
-            memory, update, reset, candidate, own = kept[t]
-            later = later + np.stack([from_output[0, t], from_output[1, length - 1 - t]])
-            at_update = later * (memory - candidate) * update * (1 - update)
-            at_candidate = later * (1 - update) * (1 - candidate * candidate)
-            at_reset = at_candidate * own * reset * (1 - reset)
-            at_own = np.concatenate([at_update, at_reset, at_candidate * reset], axis=-1)
-            at_inputs[0, t], at_inputs[1, length - 1 - t] = np.concatenate([at_update, at_reset, at_candidate], axis=-1)
-            recurrent += memory.transpose(0, 2, 1) @ at_own
-            later = later * update + at_own @ self.recurrent.transpose(0, 2, 1)
-        inputs = np.zeros_like(self.inputs)
-        byte = pieces.T.ravel()
-        order = np.argsort(byte, kind="stable")
-        present, first = np.unique(byte[order], return_index=True)
-        inputs[:, present] = np.add.reduceat(at_inputs.reshape(2, -1, 3 * units)[:, order], first, axis=1)
-        return float(loss), [inputs, recurrent, output, error.sum(axis=(0, 1))]
+        length, count = pieces.shape
+        units, each = self.recurrent.shape[2], np.arange(count)
+        kept: tuple[list, list] = ([], [])
+        states = [self.states(pieces, d, kept[d]) for d in (0, 1)]
+        errors, loss = [], 0.0
+        for forwards, backwards in zip(*states):
+            error = self.labels(forwards, backwards)
+            loss -= float(np.log(error[language, each] + 1e-9).mean()) / length
+            error[language, each] -= 1
+            errors.append(error / (count * length))
+        found = [np.zeros_like(p) for p in self.parameters]
+        found[3][:] = sum(errors).sum(axis=1, keepdims=True)
+        order = np.argsort(pieces.ravel(), kind="stable")
+        present, first = np.unique(pieces.ravel()[order], return_index=True)
+        for direction in (0, 1):
+            later = np.zeros((units, count), self.inputs.dtype)
+            at_inputs = np.empty((3 * units, length, count), self.inputs.dtype)
+            for t, memory, update, reset, candidate, recalled in reversed(kept[direction]):
+                found[2][direction] += errors[t] @ states[direction][t].T
+                later = later + self.output[direction].T @ errors[t]
+                at_candidate = later * (1 - update) * (1 - candidate * candidate)
+                at_inputs[:units, t] = later * (memory - candidate) * update * (1 - update)
+                at_inputs[units: 2 * units, t] = at_candidate * recalled * reset * (1 - reset)
+                at_inputs[2 * units:, t] = at_candidate
+                at_own = at_inputs[:, t].copy()
+                at_own[2 * units:] *= reset
+                found[1][direction] += at_own @ memory.T
+                later = later * update + self.recurrent[direction].T @ at_own
+            found[0][direction][:, present] = np.add.reduceat(at_inputs.reshape(3 * units, -1)[:, order], first, axis=1)
+        return loss, found
 
 
 def train(texts: list[str], languages: list[str], *, units: int = UNITS, steps: int = 250, batch: int = 256,
@@ -105,8 +121,8 @@ def train(texts: list[str], languages: list[str], *, units: int = UNITS, steps:
     rng = np.random.default_rng(seed)
     names = sorted(set(languages))
     normal = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
-    model = Tagger(names, normal(2, 256, 3 * units), normal(2, units, 3 * units), normal(2, units, len(names)),
-                   np.zeros(len(names), np.float32))
+    model = Tagger(names, normal(2, 3 * units, 256), normal(2, 3 * units, units), normal(2, len(names), units),
+                   np.zeros((len(names), 1), np.float32))
     if len(names) < 2:
         return model
     data = {n: np.frombuffer(" ".join(t for t, own in zip(texts, languages) if own == n).ljust(PIECE + 1).encode(), np.uint8) for n in names}
@@ -114,7 +130,7 @@ def train(texts: list[str], languages: list[str], *, units: int = UNITS, steps:
     for step in range(1, steps + 1):
         language = rng.integers(0, len(names), batch)
         pieces = np.stack([data[names[k]][at: at + PIECE] for k, at in zip(language, (
-            rng.random(batch) * np.array([len(data[names[k]]) - PIECE for k in language])).astype(int))])
+            rng.random(batch) * np.array([len(data[names[k]]) - PIECE for k in language])).astype(int))], axis=1)
         _, gradients = model.gradients(pieces, language)
         now = rate * min(1.0, 2 * (1 - step / (steps + 1)))
         for value, gradient, (mean, square) in zip(model.parameters, gradients, moments):
@@ -130,16 +146,18 @@ def probabilities(model: Tagger, block: Block, pieces_at_once: int = 2048) -> np
     counts = -(-lengths // PIECE)
     row = np.repeat(np.arange(block.rows), counts)
     start = block.bounds[row] + PIECE * (np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts))
-    total = np.zeros((block.rows, len(model.languages)))
+    total = np.zeros((len(model.languages), block.rows))
     for first in range(0, len(row), pieces_at_once):
         own = slice(first, first + pieces_at_once)
-        place = start[own, None] + np.arange(PIECE)
-        inside = place < block.bounds[row[own] + 1][:, None]
+        place = start[own] + np.arange(PIECE)[:, None]
+        inside = place < block.bounds[row[own] + 1]
         pieces = np.where(inside, block.data[np.minimum(place, len(block.data) - 1)], 0x20)
-        labelled = np.einsum("tml,mt->ml", model.labels(model.states(pieces)), inside.astype(np.float32))
-        for language in range(total.shape[1]):
-            total[:, language] += np.bincount(row[own], labelled[:, language], block.rows)
-    return total / np.maximum(lengths, 1)[:, None]
+        found = np.zeros((len(total), pieces.shape[1]), np.float32)
+        for forwards, backwards, counted in zip(model.states(pieces, 0), model.states(pieces, 1), inside):
+            found += model.labels(forwards, backwards) * counted
+        for language, sums in enumerate(found):
+            total[language] += np.bincount(row[own], sums, block.rows)
+    return (total / np.maximum(lengths, 1)).T
 
 
 def learn_languages(documents: DataFrame, *, text: str = "text", language: str = "lang", key: str = "doc_id",
