@@ -16,6 +16,7 @@ from claimlens.llm.language_model import score_texts, train
 from claimlens.llm.mixing import mix_sources
 from claimlens.llm.quality_rules import MEASURES, measures, quality_verdicts
 from claimlens.llm.simhash import near_duplicates
+from claimlens.llm.substring_dedup import remove_repeats
 from claimlens.llm.toxicity import learn_toxicity, score_toxicity
 from claimlens.llm.warc import read_archives, resolve_revisits, write_archives
 from claimlens.session import work_dir
@@ -121,3 +122,11 @@ def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
     return score_texts(documents, model).select(
         "doc_id", _held_out(7, 2), lm["n_tokens"].alias("n_tokens"), lm["n_known"].alias("n_known"), F.lit(model.tokens).cast("long").alias("train_tokens"),
         lm["base_score"].alias("base_score"), lm["score"].alias("score"), F.pow(F.lit(10.0), -lm["score"] / lm["n_tokens"]).alias("perplexity"))
+
+
+def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats 100 bytes or more of earlier text, and a digest of what is left."""
+    cleaned = remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    removed = F.aggregate("repeats.spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cleaned.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), removed.alias("n_removed"),
+                          F.size("repeats.spans").cast("long").alias("n_spans"), F.sha2("repeats.kept", 256).alias("kept_sha256"))

@@ -14,21 +14,17 @@ pages it needs. Words are told apart by 48-bit hashes.
 
 from __future__ import annotations
 
-import re
-import tempfile
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.llm.arrays import mapped_array, shared_parts, summed, write_array
 from claimlens.llm.texts import SPACED, Block, blocks, mixed
-from claimlens.session import work_dir
 
 #: Pairs that a task gathers before it sums and sends them.
 PAIRS_AT_ONCE = 2_000_000
@@ -59,14 +55,6 @@ def _pair_hash(before: np.ndarray, token: np.ndarray) -> np.ndarray:
     return mixed(mixed(before) + token)
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted distinct keys, where each first stands, and the sum of its counts (last axis)."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-    return keys[first], order[first], np.add.reduceat(counts[..., order], first, axis=-1) if len(first) else counts
-
-
 def _packed(*ids: np.ndarray) -> np.ndarray:
     return np.concatenate([i.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :ID_BYTES] for i in ids], axis=1)
 
@@ -87,30 +75,6 @@ def _chunks(part: np.ndarray, ids: np.ndarray, counts: np.ndarray, dtype) -> pa.
                      "counts": pa.array([np.ascontiguousarray(counts[..., a:b].astype(dtype)).tobytes() for a, b in zip(first, ends)], pa.binary())})
 
 
-def _write(folder: str, name: str, values: np.ndarray) -> None:
-    """Put an array into the shared folder; a repeated task replaces its file by an equal one."""
-    store, path = fs.FileSystem.from_uri(folder)
-    attempt = f"{path}/{name}.{uuid.uuid4().hex}"
-    with store.open_output_stream(attempt) as out:
-        out.write(np.ascontiguousarray(values).data)
-    store.move(attempt, f"{path}/{name}")
-
-
-def _mapped(folder: str, name: str, dtype) -> np.ndarray:
-    """An array of the shared folder, mapped into memory (from an unnamed local copy if the store has no local path)."""
-    store, path = fs.FileSystem.from_uri(folder)
-    found = store.get_file_info(f"{path}/{name}")
-    if not found.size:  # no such part, or nothing in it
-        return np.zeros(0, dtype)
-    if isinstance(store, fs.LocalFileSystem):
-        return np.memmap(found.path, dtype, "r")
-    copy = tempfile.TemporaryFile()
-    with store.open_input_stream(found.path) as source:
-        while data := source.read(1 << 24):
-            copy.write(data)
-    return np.memmap(copy, dtype, "r")
-
-
 @dataclass(frozen=True)
 class LanguageModel:
     """A trained model: where its arrays are, and the corpus-wide counts.
@@ -164,8 +128,8 @@ class LanguageModel:
 
 @lru_cache(maxsize=None)
 def _arrays(folder: str, kind: str, part: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    hashes = _mapped(folder, f"{kind}-{part}.hashes", np.uint64)
-    return hashes, _mapped(folder, f"{kind}-{part}.counts", np.uint32 if width == 1 else np.int64).reshape(width, len(hashes))
+    hashes = mapped_array(folder, f"{kind}-{part}.hashes", np.uint64)
+    return hashes, mapped_array(folder, f"{kind}-{part}.counts", np.uint32 if width == 1 else np.int64).reshape(width, len(hashes))
 
 
 def discounts(counts: tuple[int, ...]) -> np.ndarray:
@@ -190,18 +154,15 @@ def train(documents: DataFrame, *, text: str = "text") -> LanguageModel:
     task holds, follows ``spark.sql.shuffle.partitions``.
     """
     spark = documents.sparkSession
-    part_bits = max(1, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(work_dir(spark, "language-model"))
-    qualified = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
-    folder = re.sub("^file:/+", "file:///", qualified)
+    part_bits, folder = shared_parts(spark, "language-model")
     pair_shift, word_shift = np.uint64(64 - part_bits), np.uint64(ID_BITS - part_bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
-        def summed():
+        def chunks():
             token, before = (np.concatenate(x) for x in zip(*held))
-            keys, first, counts = _summed(_pair_hash(before, token), np.ones(len(token), np.int64))
+            keys, first, counts = summed(_pair_hash(before, token), np.ones(len(token), np.int64))
             return _chunks(keys >> pair_shift, _packed(before[first], token[first]), counts, np.uint32).to_batches()
         for batch in batches:
             for block in blocks(batch.column(0), lower=True):
@@ -209,22 +170,22 @@ def train(documents: DataFrame, *, text: str = "text") -> LanguageModel:
                 held.append((token, before))
                 size += len(token)
                 if size >= PAIRS_AT_ONCE:
-                    yield from summed()
+                    yield from chunks()
                     held, size = [], 0
         if held:
-            yield from summed()
+            yield from chunks()
 
     def merge_pairs(part: pa.Table) -> pa.Table:
         before, token = _unpacked(part.column("ids"), 2)
         counts = np.frombuffer(b"".join(c.as_py() for c in part.column("counts")), np.uint32).astype(np.int64)
-        keys, first, counts = _summed(_pair_hash(before, token), counts)
+        keys, first, counts = summed(_pair_hash(before, token), counts)
         number = part.column("part")[0].as_py()
-        _write(folder, f"pairs-{number}.hashes", keys)
-        _write(folder, f"pairs-{number}.counts", np.minimum(counts, (1 << 32) - 1).astype(np.uint32))
+        write_array(folder, f"pairs-{number}.hashes", keys)
+        write_array(folder, f"pairs-{number}.counts", np.minimum(counts, (1 << 32) - 1).astype(np.uint32))
         none = np.zeros_like(counts)
         said = np.concatenate([[counts, none + 1, none, none, none],
                                [none, none, counts == 1, counts == 2, counts > 2]], axis=1)
-        words, _, said = _summed(np.concatenate([token[first], before[first]]), said)
+        words, _, said = summed(np.concatenate([token[first], before[first]]), said)
         # the corpus-wide counts ride along as a part of their own
         totals = [[int((counts == k).sum()) for k in (1, 2, 3, 4)] + [len(counts)]]
         chunks = _chunks(words >> word_shift, _packed(words), said, np.int64)
@@ -238,9 +199,9 @@ def train(documents: DataFrame, *, text: str = "text") -> LanguageModel:
         if number < 0:
             totals = [0, 0, *counts.sum(axis=1).tolist(), 0, 0, 0, 0]
         else:
-            keys, _, counts = _summed(_unpacked(part.column("ids"), 1)[0], counts)
-            _write(folder, f"words-{number}.hashes", keys)
-            _write(folder, f"words-{number}.counts", counts)
+            keys, _, counts = summed(_unpacked(part.column("ids"), 1)[0], counts)
+            write_array(folder, f"words-{number}.hashes", keys)
+            write_array(folder, f"words-{number}.counts", counts)
             totals = [int(counts[0].sum()), int((counts[0] > 0).sum()), 0, 0, 0, 0, 0, *(int((counts[1] == k).sum()) for k in (1, 2, 3, 4))]
         return pa.table({"totals": pa.array([totals], pa.list_(pa.int64()))})
 
