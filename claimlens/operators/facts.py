@@ -61,7 +61,8 @@ def claim_facts(claims: DataFrame, as_of=None) -> DataFrame:
     )
 
 
-def _renamed_steps(logs: DataFrame) -> DataFrame:
+def renamed_steps(logs: DataFrame) -> DataFrame:
+    """The log's transitions under their analytic names, not yet in order."""
     return logs.select(
         F.col("ClaimId").alias("claim_id"),
         F.col("ClaimReference").alias("claim_reference"),
@@ -73,10 +74,7 @@ def _renamed_steps(logs: DataFrame) -> DataFrame:
 
 
 def status_steps(logs: DataFrame, *, corrected: bool = False, as_of=None,
-                 hot_rows: int = seq.DEFAULT_HOT_ROWS,
-                 chunk_seconds: int = seq.DEFAULT_CHUNK_SECONDS,
-                 max_listed_hot_keys: int = seq.DEFAULT_LISTED_HOT_KEYS,
-                 keep_key: bool = False) -> DataFrame:
+                 chunk_seconds: int = seq.DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Sequence each claim's status transitions in time.
 
     Default rules: ``days_in_step`` is the calendar days since the previous
@@ -86,14 +84,10 @@ def status_steps(logs: DataFrame, *, corrected: bool = False, as_of=None,
     With ``corrected`` the tie order is fixed by :data:`STEP_TIEBREAK`, only
     the last row is current, and ``days_in_step`` is the time spent in the
     status: calendar days to the next transition, or to ``as_of`` on the last.
-
-    With ``keep_key`` a ``_kk`` column (the claim id as a struct) follows, for
-    aggregations that can reuse the window's partitioning.
     """
-    steps = _renamed_steps(logs)
+    steps = renamed_steps(logs)
     ordered = seq.sequence_within(steps, "claim_id", "transition_ts", STEP_TIEBREAK,
-                                  hot_rows=hot_rows, chunk_seconds=chunk_seconds,
-                                  max_listed_hot_keys=max_listed_hot_keys, keep_key=keep_key)
+                                  chunk_seconds=chunk_seconds)
     if corrected:
         is_last = F.col(seq.SEQ) == F.col(seq.KEY_ROWS)
         days_in_step = F.when(is_last, days("transition_ts", as_of_date(as_of))) \
@@ -109,18 +103,16 @@ def status_steps(logs: DataFrame, *, corrected: bool = False, as_of=None,
         F.col(seq.PREV).alias("prev_transition_ts"),
         days_in_step.cast("int").alias("days_in_step"),
         current.alias("is_current_step"),
-        *(["_kk"] if keep_key else []),
     )
 
 
 def payout_facts(payouts: DataFrame, *, with_rank: bool = False,
-                 hot_rows: int = seq.DEFAULT_HOT_ROWS,
                  chunk_seconds: int = seq.DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Payout transactions numbered by time within each claim reference.
 
     With ``with_rank`` helper columns follow: ``payment_status_rank`` (1 plus
     the reference's rows with an earlier time, NULL earliest), the reference's
-    first and last transaction time, and ``_kk``, the reference as a struct.
+    first and last transaction time.
     """
     renamed = payouts.select(
         F.col("ClaimReference").alias("claim_reference"),
@@ -131,10 +123,10 @@ def payout_facts(payouts: DataFrame, *, with_rank: bool = False,
         F.col("PayoutAmount").cast("double").alias("payout_amount_usd"),
     )
     ordered = seq.sequence_within(renamed, "claim_reference", "transaction_ts", PAYOUT_TIEBREAK,
-                                  hot_rows=hot_rows, chunk_seconds=chunk_seconds, keep_key=with_rank)
+                                  chunk_seconds=chunk_seconds)
     cols = [*PAYOUT_COLUMNS[:-1], F.col(seq.SEQ).alias("payment_sequence")]
     if with_rank:
         cols += [F.col(seq.RANK).alias("payment_status_rank"),
                  F.col(seq.KEY_MIN).alias("first_transaction_ts"),
-                 F.col(seq.KEY_MAX).alias("last_transaction_ts"), "_kk"]
+                 F.col(seq.KEY_MAX).alias("last_transaction_ts")]
     return ordered.select(*cols)

@@ -1,16 +1,19 @@
 """KPI reports over the claim master and the status steps.
 
 Every report is a grouped aggregation with map-side partial aggregation.
-Quantiles use ``percentile_approx`` (a mergeable sketch, rank error at most
-1/10000 of the group), never an exact sort of a whole group.
+Reports over single steps first count equal steps of a claim, so a claim with
+very many transitions joins the master as a few rows. Quantiles of days are
+exact: they come from the number of steps for each number of days, a table
+that does not grow with the log.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions.measures import days, money_sum, rate_pct, safe_corr
+from claimlens.operators.master import left_join_non_null
 
 SUMMARY_METRICS = (
     "total_claims", "avg_resolution_days", "avg_workflow_steps", "settled_rate_pct",
@@ -19,23 +22,26 @@ SUMMARY_METRICS = (
 )
 
 
-def _steps_with_master(master: DataFrame, steps: DataFrame) -> DataFrame:
-    """Every master row paired with each step of its claim, or with NULL step columns.
+def _days_and_claims(pairs: DataFrame, keys: list[str], percents: dict[str, int],
+                     claims: dict[str, Column]) -> DataFrame:
+    """Mean and quantiles of ``days_in_step`` and numbers of distinct claims for each group.
 
-    Written as an inner join plus the master rows of claims without a log
-    (``ops_total_steps_count`` is NULL exactly then), because the inner join
-    lets adaptive execution split a claim with very many steps across tasks,
-    which it cannot do for the right side of a left outer join.
+    ``pairs`` has one row for each distinct (group, claim, days) with its number of steps
+    ``n``. A quantile is the least number of days that so many percent of the steps do not
+    exceed. ``claims`` are conditions; a claim counts once if any of its rows meets one.
     """
-    m = master.select("claim_id", "insurance_vertical", "fin_has_completed_payout_flag",
-                      "ops_total_steps_count")
-    s = steps.select("claim_id", "status_category", "is_current_step", "days_in_step")
-    paired = m.join(s, "claim_id", "inner")
-    alone = m.filter(F.col("ops_total_steps_count").isNull()).select(
-        "*", F.lit(None).cast("string").alias("status_category"),
-        F.lit(None).cast("boolean").alias("is_current_step"),
-        F.lit(None).cast("int").alias("days_in_step"))
-    return paired.unionByName(alone)
+    grouped = pairs.withColumn("group", F.struct(*keys))
+    order = Window.partitionBy("group").orderBy("days_in_step")
+    by_days = (grouped.filter(F.col("days_in_step").isNotNull()).groupBy("group", "days_in_step").agg(F.sum("n").alias("n"))
+               .withColumn("up_to", F.sum("n").over(order)).withColumn("all", F.sum("n").over(Window.partitionBy("group"))))
+    spread = by_days.groupBy("group").agg(
+        (F.sum(F.col("days_in_step") * F.col("n")) / F.sum("n")).alias("avg_days"),
+        *(F.min(F.when(100 * F.col("up_to") >= percent * F.col("all"), F.col("days_in_step"))).alias(name)
+          for name, percent in percents.items()))
+    per_claim = grouped.groupBy("group", "claim_id").agg(
+        *(F.max(F.coalesce(condition, F.lit(False))).alias(name) for name, condition in claims.items()))
+    counts = per_claim.groupBy("group").agg(*(F.count_if(name).alias(name) for name in claims))
+    return counts.join(spread, "group", "left").select("group.*", "avg_days", *percents, *claims)
 
 
 def step_timing(master: DataFrame, steps: DataFrame, *, corrected: bool = False) -> DataFrame:
@@ -46,17 +52,19 @@ def step_timing(master: DataFrame, steps: DataFrame, *, corrected: bool = False)
     with ``corrected`` it is times 100.
     """
     factor = 100.0 if corrected else 0.1
-    pairs = _steps_with_master(master, steps)
-    claims = F.count_distinct("claim_id")
-    paid_claims = F.count_distinct(F.when(F.col("fin_has_completed_payout_flag") == 1, F.col("claim_id")))
-    return pairs.groupBy("insurance_vertical", "status_category", "is_current_step").agg(
-        F.avg("days_in_step").alias("avg_days_in_status"),
-        F.percentile_approx("days_in_step", 0.5).alias("median_days_in_status"),
-        F.percentile_approx("days_in_step", 0.95).alias("p95_days_in_status"),
-        claims.alias("claims_in_status"),
-        F.try_divide(paid_claims.cast("double") * F.lit(factor), claims.cast("double"))
-        .alias("payout_completion_rate_pct"),
-    )
+    alike = steps.groupBy("claim_id", "status_category", "is_current_step", "days_in_step").agg(F.count(F.lit(1)).alias("_steps"))
+    rows = master.groupBy("claim_id", "insurance_vertical").agg(
+        F.count(F.lit(1)).alias("_rows"), F.max("fin_has_completed_payout_flag").alias("_paid"))
+    pairs = rows.join(alike, "claim_id", "left").withColumn("n", F.col("_rows") * F.coalesce("_steps", F.lit(1)))
+    found = _days_and_claims(
+        pairs, ["insurance_vertical", "status_category", "is_current_step"],
+        {"median_days_in_status": 50, "p95_days_in_status": 95},
+        {"claims_in_status": F.col("claim_id").isNotNull(), "_paid": F.col("claim_id").isNotNull() & (F.col("_paid") == 1)})
+    return found.select(
+        "insurance_vertical", "status_category", "is_current_step", F.col("avg_days").alias("avg_days_in_status"),
+        "median_days_in_status", "p95_days_in_status", "claims_in_status",
+        F.try_divide(F.col("_paid").cast("double") * F.lit(factor), F.col("claims_in_status").cast("double"))
+        .alias("payout_completion_rate_pct"))
 
 
 def workflow_efficiency(master: DataFrame, *, corrected: bool = False) -> DataFrame:
@@ -84,16 +92,18 @@ def bottlenecks(steps: DataFrame, master: DataFrame, *, slow_days: int = 7) -> D
     Log rows without a claim group under a NULL vertical and flag. Rows come
     ordered by ``avg_days_stuck`` descending, NULL last.
     """
-    s = steps.select("claim_id", "status_category", "days_in_step")
-    m = master.select("claim_id", "insurance_vertical", "ops_reached_settled_flag")
-    pairs = s.join(m, "claim_id", "left")
-    return (pairs.groupBy("insurance_vertical", "status_category", "ops_reached_settled_flag").agg(
-        F.round(F.avg("days_in_step"), 1).alias("avg_days_stuck"),
-        F.percentile_approx("days_in_step", 0.9).alias("p90_days_stuck"),
-        F.count_distinct("claim_id").alias("claims_stuck"),
-        F.count_distinct(F.when(F.col("days_in_step") >= slow_days, F.col("claim_id")))
-        .alias("claims_stuck_7plus_days"),
-    ).orderBy(F.desc_nulls_last("avg_days_stuck")))
+    alike = steps.groupBy("claim_id", "status_category", "days_in_step").agg(F.count(F.lit(1)).alias("_steps"))
+    rows = (master.groupBy("claim_id", "insurance_vertical", "ops_reached_settled_flag")
+            .agg(F.count(F.lit(1)).alias("_rows")))
+    pairs = (left_join_non_null(alike, rows, "claim_id")
+             .withColumn("n", F.col("_steps") * F.coalesce("_rows", F.lit(1))))
+    known = F.col("claim_id").isNotNull()
+    found = _days_and_claims(
+        pairs, ["insurance_vertical", "status_category", "ops_reached_settled_flag"], {"p90_days_stuck": 90},
+        {"claims_stuck": known, "claims_stuck_7plus_days": known & (F.col("days_in_step") >= slow_days)})
+    return found.select(
+        "insurance_vertical", "status_category", "ops_reached_settled_flag", F.round("avg_days", 1).alias("avg_days_stuck"),
+        "p90_days_stuck", "claims_stuck", "claims_stuck_7plus_days").orderBy(F.desc_nulls_last("avg_days_stuck"))
 
 
 def friction_correlation(master: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions import rules
-from claimlens.functions.measures import days
+from claimlens.functions.measures import as_of_date, days
 from claimlens.operators.facts import CLAIM_COLUMNS
 
 MASTER_COLUMNS = (
@@ -55,22 +55,17 @@ def left_join_non_null(left: DataFrame, right: DataFrame, key: str) -> DataFrame
     return keyed_left.join(keyed_right, ["_jk", "_jn"], "left").drop("_jk", "_jn")
 
 
-def claim_master(facts: DataFrame, steps: DataFrame, workflow: DataFrame, payments: DataFrame | None,
-                 *, corrected: bool = False) -> DataFrame:
+def claim_master(facts: DataFrame, steps: DataFrame | None, workflow: DataFrame, payments: DataFrame | None,
+                 *, corrected: bool = False, as_of=None) -> DataFrame:
     """One row per claim fact and current step (claims without a log keep one row).
 
     With the default rules every step tied at a claim's latest time is current,
-    so such claims repeat. Steps from ``status_steps(..., corrected=True)``
-    have exactly one current step per claim. With ``corrected`` the two
+    so such claims repeat. With ``corrected`` the current step is the rollup's
+    ``last_step`` (``steps`` is not read), held until ``as_of``, and the two
     ``biz_`` lags are signed forward: positive when the payout comes later.
     Without ``payments`` every claim is treated as having no payout.
     """
-    current = steps.filter(F.col("is_current_step")).select(
-        "claim_id",
-        F.col("status_category").alias("ops_latest_status_category"),
-        F.col("status_label").alias("ops_latest_status_label"),
-        F.col("days_in_step").alias("ops_days_in_latest_step"),
-    )
+    latest = {"ops_latest_status_category": "status_category", "ops_latest_status_label": "status_label"}
     wf = workflow.select(
         "claim_id",
         F.col("first_transition_ts").alias("ops_first_transition_ts"),
@@ -82,9 +77,15 @@ def claim_master(facts: DataFrame, steps: DataFrame, workflow: DataFrame, paymen
         F.col("cnt_action_required_status").alias("_actions"),
         F.col("cnt_doc_missing_status").alias("_docs"),
         F.col("reached_settled_flag_first_ts").alias("_settled_ts"),
+        *([*(F.col(f"last_step.{c}").alias(n) for n, c in latest.items()),
+           days("last_step.transition_ts", as_of_date(as_of)).cast("int").alias("ops_days_in_latest_step")] if corrected else []),
     )
-    base = facts.select(*CLAIM_COLUMNS)
-    joined = base.join(wf, "claim_id", "left").join(current, "claim_id", "left")
+    joined = facts.select(*CLAIM_COLUMNS).join(wf, "claim_id", "left")
+    if not corrected:
+        current = steps.filter(F.col("is_current_step")).select(
+            "claim_id", *(F.col(c).alias(n) for n, c in latest.items()),
+            F.col("days_in_step").alias("ops_days_in_latest_step"))
+        joined = joined.join(current, "claim_id", "left")
     if payments is not None:
         pay = payments.select("claim_reference", *[F.col(c).alias(f"_p_{c}") for c in _PAYMENT_FIELDS])
         joined = left_join_non_null(joined, pay, "claim_reference")

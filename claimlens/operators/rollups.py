@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimlens.functions import rules
 from claimlens.functions.measures import MONEY, epoch_day, money
-from claimlens.operators.facts import payout_facts
+from claimlens.operators.facts import STEP_TIEBREAK, payout_facts
 
 WORKFLOW_COLUMNS = (
     "claim_id", "first_transition_ts", "last_transition_ts", "reached_approved_flag",
@@ -31,22 +31,23 @@ PAYMENT_COLUMNS = (
 )
 
 
-def workflow_rollup(steps: DataFrame) -> DataFrame:
+def workflow_rollup(transitions: DataFrame, *, last_step: bool = False) -> DataFrame:
     """One row per claim: first and last transition, milestones, pace and friction.
 
-    ``avg_days_between_steps`` is the mean gap between consecutive transitions
-    in whole elapsed seconds divided by 86400, rounded to 2 places; it is
-    computed as one division of summed seconds by the number of gaps.
+    Takes transitions in any order. ``avg_days_between_steps`` is the mean gap
+    between consecutive transitions in whole elapsed seconds divided by 86400,
+    rounded to 2 places; the gaps of ordered times add up to last minus first,
+    so nothing needs sorting.
+
+    With ``last_step`` a struct of that name follows: the transition with the
+    greatest time, ties broken by :data:`~claimlens.operators.facts.STEP_TIEBREAK`.
     """
     ts = F.col("transition_ts")
     approved = rules.is_approved()
     settled = rules.is_settled()
     paid = rules.is_paid()
-    has_gap = (F.col("step_sequence") > 1) & F.col("prev_transition_ts").isNotNull() & ts.isNotNull()
-    gap_seconds = F.unix_timestamp(ts) - F.unix_timestamp(F.col("prev_transition_ts"))
-    # Grouping by the window's own partitioning key (when present) avoids a shuffle.
-    key = "_kk" if "_kk" in steps.columns else "claim_id"
-    agg = steps.groupBy(key).agg(
+    latest = [F.max(F.struct("transition_ts", *STEP_TIEBREAK)).alias("last_step")] if last_step else []
+    agg = transitions.groupBy("claim_id").agg(
         F.min(ts).alias("first_transition_ts"),
         F.max(ts).alias("last_transition_ts"),
         F.max(rules.flag(approved)).alias("reached_approved_flag"),
@@ -55,17 +56,16 @@ def workflow_rollup(steps: DataFrame) -> DataFrame:
         F.min(F.when(settled, ts)).alias("reached_settled_flag_first_ts"),
         F.max(rules.flag(paid)).alias("reached_payment_complete_flag"),
         F.min(F.when(paid, ts)).alias("reached_payment_complete_flag_first_ts"),
-        F.sum(F.when(has_gap, gap_seconds)).alias("_gap_seconds"),
-        F.count_if(has_gap).alias("_gaps"),
-        F.max("step_sequence").alias("total_steps_count"),
+        F.count(ts).alias("_timed"),
+        F.count(F.lit(1)).cast("int").alias("total_steps_count"),
         F.count_if(rules.is_action_required()).alias("cnt_action_required_status"),
         F.count_if(rules.is_document_friction()).alias("cnt_doc_missing_status"),
+        *latest,
     )
-    avg_gap = F.round(F.try_divide(F.col("_gap_seconds").cast("double"),
-                                   F.col("_gaps") * F.lit(86400.0)), 2)
-    if key == "_kk":
-        agg = agg.withColumn("claim_id", F.col("_kk.k"))
-    return agg.withColumn("avg_days_between_steps", avg_gap).select(*WORKFLOW_COLUMNS)
+    elapsed = F.unix_timestamp("last_transition_ts") - F.unix_timestamp("first_transition_ts")
+    avg_gap = F.round(F.try_divide(elapsed.cast("double"), (F.col("_timed") - 1) * F.lit(86400.0)), 2)
+    return agg.withColumn("avg_days_between_steps", avg_gap).select(
+        *WORKFLOW_COLUMNS, *(["last_step"] if last_step else []))
 
 
 def payout_rollup(payouts_ranked: DataFrame) -> DataFrame:
@@ -81,8 +81,7 @@ def payout_rollup(payouts_ranked: DataFrame) -> DataFrame:
     completed = rules.is_completed_payout()
     ts = F.col("transaction_ts")
     completed_with_time = completed & ts.isNotNull() & F.col("first_transaction_ts").isNotNull()
-    # Grouping by the window's own partitioning key avoids two shuffles when no reference is hot.
-    per_payment = payouts_ranked.groupBy("_kk", "payment_reference").agg(
+    per_payment = payouts_ranked.groupBy("claim_reference", "payment_reference").agg(
         F.max(rules.flag(completed)).alias("_completed"),
         F.sum(F.when(completed, money("payout_amount_usd")).otherwise(F.lit(0).cast(MONEY))).alias("_amount"),
         F.sum(F.when(completed_with_time,
@@ -95,7 +94,7 @@ def payout_rollup(payouts_ranked: DataFrame) -> DataFrame:
         F.min(F.when(completed, ts)).alias("_first_paid"),
         F.max(F.when(completed, ts)).alias("_last_paid"),
     )
-    ref = per_payment.groupBy("_kk").agg(
+    ref = per_payment.groupBy("claim_reference").agg(
         F.max("_completed").alias("has_completed_payout_flag"),
         F.sum("_amount").cast("double").alias("total_payout_amount_usd"),
         F.count(F.when(F.col("_completed") == 1, F.col("payment_reference"))).alias("total_payouts"),
@@ -110,7 +109,7 @@ def payout_rollup(payouts_ranked: DataFrame) -> DataFrame:
         F.max("_last_paid").alias("last_payout_ts"),
     )
     return ref.select(
-        F.col("_kk.k").alias("claim_reference"),
+        "claim_reference",
         F.lit(1).alias("has_any_payout_flag"),
         "has_completed_payout_flag",
         "total_payout_amount_usd",

@@ -3,23 +3,17 @@
 Numbering the transitions of a claim (row number, previous and next time,
 rank, the claim's first and last time) is a window over the claim. A plain
 ``Window.partitionBy(claim)`` sorts every row of a claim in one task, and one
-bulk or test claim can own a large share of the whole log. This operator
-splits such hot keys into time chunks:
-
-1. Keys with at least ``hot_rows`` rows are found with one partially
-   aggregated count. With none, a single window over the key is used. A
-   short list of hot keys is applied as a literal ``isin``; a long one is
-   joined back (adaptive execution broadcasts it when small).
-2. Rows of a hot key are chunked by ``floor(time / chunk_seconds)``; every
-   other key is one chunk. Rows with a NULL time form the first chunk, as
-   NULL times sort first.
-3. A window over ``(key, chunk)`` numbers rows locally; a small per-chunk
-   table (row count, first and last time) gives each chunk its offset and its
-   neighbours' boundary times through a window over the key, whose size is
-   the number of chunks, not rows.
+bulk or test claim can own a large share of the whole log. So every claim is
+cut into chunks of time, whatever its size:
+
+1. A window over ``(key, chunk)`` numbers rows locally.
+2. A small per-chunk table (row count, first and last time) gives each chunk
+   its offset and its neighbours' boundary times through a window over the
+   key, whose size is the number of chunks, not rows.
 
 Because equal times always fall in the same chunk, ranks and tie orders are
-the same as those of a single window over the key.
+the same as those of a single window over the key. Rows with a NULL time form
+the first chunk, as NULL times sort first.
 """
 
 from __future__ import annotations
@@ -29,12 +23,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Keys with at least this many rows are split into time chunks.
-DEFAULT_HOT_ROWS = 100_000
-# Hot keys up to this many are marked by a literal list; beyond it, by a join.
-DEFAULT_LISTED_HOT_KEYS = 1000
-# Width of a time chunk of a hot key.
-DEFAULT_CHUNK_SECONDS = 3600
+# Width of a time chunk. Most claims live in one or two; set it so that the largest
+# claim's rows of one chunk fit a task.
+DEFAULT_CHUNK_SECONDS = 30 * 86_400
 # Chunk id of NULL times; sorts before every real chunk.
 _NULL_CHUNK = -(2 ** 62)
 
@@ -52,82 +43,23 @@ def _asc(col: str) -> Column:
     return F.col(col).asc_nulls_first()
 
 
-def hot_keys(df: DataFrame, key: str, hot_rows: int, limit: int):
-    """The keys with at least ``hot_rows`` rows, or None when there are more than ``limit``.
-
-    One partially aggregated count per key; only the (few) hot keys reach the
-    driver, and at most ``limit + 1`` of them.
-    """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    found = counts.filter(F.col("_n") >= F.lit(hot_rows)).select(key).limit(limit + 1).collect()
-    if len(found) > limit:
-        return None
-    return [r[0] for r in found]
-
-
-def _chunk_expr(is_hot, time: str, chunk_seconds: int):
-    chunk_us = int(chunk_seconds) * 1_000_000
-    return (F.when(~is_hot, F.lit(0).cast("long"))
-            .when(F.col(time).isNull(), F.lit(_NULL_CHUNK).cast("long"))
-            .otherwise(F.floor(F.unix_micros(F.col(time)) / F.lit(chunk_us)).cast("long")))
-
-
-def _plain(df: DataFrame, key: str, time: str, tiebreak: Sequence[str], keep_key: bool) -> DataFrame:
-    """One window over the key: used when no key is hot."""
-    kk = F.struct(F.col(key).alias("k"))
-    base = df.withColumn("_kk", kk)
-    ordered = Window.partitionBy("_kk").orderBy(_asc(time), *[_asc(c) for c in tiebreak])
-    whole = Window.partitionBy("_kk")
-    numbered = base.select(
-        "*",
-        F.row_number().over(ordered).alias(SEQ),
-        F.lag(time).over(ordered).alias(PREV),
-        F.lead(time).over(ordered).alias(NEXT),
-        F.min(time).over(whole).alias(KEY_MIN),
-        F.max(time).over(whole).alias(KEY_MAX),
-        F.count(F.lit(1)).over(whole).alias(KEY_ROWS),
-    ).withColumn(RANK, F.min(SEQ).over(Window.partitionBy("_kk", time)))
-    return numbered.select(*[F.col(f"`{c}`") for c in df.columns], F.col(SEQ).cast("int").alias(SEQ),
-                           PREV, NEXT, F.col(RANK).cast("int").alias(RANK), KEY_MIN, KEY_MAX,
-                           F.col(KEY_ROWS).cast("long").alias(KEY_ROWS), *(["_kk"] if keep_key else []))
+def chunked(df: DataFrame, key: str, time: str, chunk_seconds: int) -> DataFrame:
+    """``df`` with ``_kk`` (the key as a one-field struct) and ``_chunk`` (the time's chunk)."""
+    chunk = F.floor(F.unix_micros(F.col(time)) / F.lit(int(chunk_seconds) * 1_000_000))
+    return (df.withColumn("_kk", F.struct(F.col(key).alias("k")))
+            .withColumn("_chunk", F.coalesce(chunk, F.lit(_NULL_CHUNK)).cast("long")))
 
 
 def sequence_within(df: DataFrame, key: str, time: str, tiebreak: Sequence[str] = (), *,
-                    hot_rows: int = DEFAULT_HOT_ROWS,
-                    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
-                    max_listed_hot_keys: int = DEFAULT_LISTED_HOT_KEYS,
-                    keep_key: bool = False) -> DataFrame:
+                    chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Add the sequencing columns of :data:`HELPER_COLUMNS` to ``df``.
 
     Rows are ordered within ``key`` (NULL keys form one group) by ``time``
     ascending with NULL first, then by ``tiebreak`` columns ascending with
     NULL first. Rows equal in all of these take consecutive places in an
     arbitrary order.
-
-    The hot keys are measured first. Without any, one window over the key is
-    used. Up to ``max_listed_hot_keys`` hot keys are marked with a literal
-    ``isin``; more than that are marked by a join with the hot-key table.
-
-    With ``keep_key`` the output also carries ``_kk``, the key as a one-field
-    struct on which the rows are already partitioned when no key is hot, so
-    a following aggregation by ``_kk`` needs no further shuffle.
     """
-    listed = hot_keys(df, key, hot_rows, max_listed_hot_keys)
-    if listed is not None and not listed:
-        return _plain(df, key, time, tiebreak, keep_key)
-    base = df.withColumn("_kk", F.struct(F.col(key).alias("k")))
-    if listed is not None:
-        values = [v for v in listed if v is not None]
-        is_hot = F.coalesce(F.col(key).isin(values), F.lit(False)) if values else F.lit(False)
-        if len(values) < len(listed):
-            is_hot = is_hot | F.col(key).isNull()
-        rows = base.withColumn("_chunk", _chunk_expr(is_hot, time, chunk_seconds))
-    else:
-        counts = base.groupBy("_kk").agg(F.count(F.lit(1)).alias("_n_all"))
-        hot = counts.filter(F.col("_n_all") >= F.lit(hot_rows)).select("_kk", F.lit(True).alias("_hot"))
-        rows = (base.join(hot, "_kk", "left")
-                .withColumn("_chunk", _chunk_expr(F.col("_hot").isNotNull(), time, chunk_seconds))
-                .drop("_hot"))
+    rows = chunked(df, key, time, chunk_seconds)
 
     # Per-chunk boundaries and offsets: one row per (key, chunk).
     chunks = rows.groupBy("_kk", "_chunk").agg(
@@ -165,46 +97,23 @@ def sequence_within(df: DataFrame, key: str, time: str, tiebreak: Sequence[str]
         F.when(F.col("_lrn") == F.col("_cn"), F.col("_next_first")).otherwise(F.col("_lnext")).alias(NEXT),
         (F.col("_off") + F.col("_lrank")).cast("int").alias(RANK),
         F.col(KEY_MIN), F.col(KEY_MAX), F.col(KEY_ROWS).cast("long").alias(KEY_ROWS),
-        *(["_kk"] if keep_key else []),
     )
 
 
-def chunked(df: DataFrame, key: str, time: str, *, hot_rows: int = DEFAULT_HOT_ROWS,
-            chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    """``df`` with ``_kk`` (the key as a one-field struct) and ``_chunk`` columns.
-
-    Keys with at least ``hot_rows`` rows are split into time chunks of
-    ``chunk_seconds``; other keys form one chunk.
-    """
-    base = df.withColumn("_kk", F.struct(F.col(key).alias("k")))
-    counts = base.groupBy("_kk").agg(F.count(F.lit(1)).alias("_n_all"))
-    hot = counts.filter(F.col("_n_all") >= F.lit(hot_rows)).select("_kk", F.lit(True).alias("_hot"))
-    chunk_us = int(chunk_seconds) * 1_000_000
-    chunk = (F.when(F.col("_hot").isNull(), F.lit(0).cast("long"))
-             .when(F.col(time).isNull(), F.lit(_NULL_CHUNK).cast("long"))
-             .otherwise(F.floor(F.unix_micros(F.col(time)) / F.lit(chunk_us)).cast("long")))
-    return base.join(hot, "_kk", "left").withColumn("_chunk", chunk).drop("_hot")
-
-
 def min_over_later(df: DataFrame, key: str, time: str, value: str, out: str, *,
-                   hot_rows: int = DEFAULT_HOT_ROWS,
                    chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Add ``out``: the least ``value`` among rows of the same key with a strictly later time.
 
-    Rows with a NULL time neither receive nor contribute a value. Computed
-    within time chunks plus a per-chunk suffix minimum, so a hot key is not
-    sorted in one task.
+    Rows with a NULL time neither receive nor contribute a value. Time runs
+    backwards in both windows, so that each keeps one running minimum.
     """
-    rows = chunked(df.filter(F.col(time).isNotNull()), key, time, hot_rows=hot_rows,
-                   chunk_seconds=chunk_seconds)
-    micros = F.unix_micros(F.col(time))
-    rows = rows.withColumn("_t", micros)
-    local = (Window.partitionBy("_kk", "_chunk").orderBy("_t")
-             .rangeBetween(1, Window.unboundedFollowing))
-    rows = rows.withColumn("_later_local", F.min(value).over(local))
-    chunks = rows.groupBy("_kk", "_chunk").agg(F.min(value).alias("_cmin_v"))
-    after = Window.partitionBy("_kk").orderBy("_chunk").rowsBetween(1, Window.unboundedFollowing)
-    chunks = chunks.select("_kk", "_chunk", F.min("_cmin_v").over(after).alias("_later_chunks"))
-    joined = rows.join(chunks, ["_kk", "_chunk"], "inner")
-    return joined.select(*[F.col(f"`{c}`") for c in df.columns],
-                         F.least("_later_local", "_later_chunks").alias(out))
+    rows = chunked(df.filter(F.col(time).isNotNull()), key, time, chunk_seconds)
+    rows = rows.withColumn("_t", -F.unix_micros(F.col(time)))
+    later = Window.partitionBy("_kk", "_chunk").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_later_local", F.min(value).over(later))
+    after = (Window.partitionBy("_kk").orderBy(F.desc("_chunk"))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    chunks = (rows.groupBy("_kk", "_chunk").agg(F.min(value).alias("_least"))
+              .select("_kk", "_chunk", F.min("_least").over(after).alias("_later_chunks")))
+    return rows.join(chunks, ["_kk", "_chunk"]).select(
+        *[F.col(f"`{c}`") for c in df.columns], F.least("_later_local", "_later_chunks").alias(out))

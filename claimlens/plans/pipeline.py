@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.operators import kpis
-from claimlens.operators.facts import claim_facts, payout_facts, status_steps
+from claimlens.operators.facts import claim_facts, payout_facts, renamed_steps, status_steps
 from claimlens.operators.master import claim_master
 from claimlens.operators.rollups import payout_rollup, workflow_rollup
 from claimlens.schemas import CLAIMS, PAYOUTS, STATUS_LOG
@@ -68,15 +68,10 @@ class Pipeline:
     def facts(self) -> DataFrame:
         return self._memo("facts", lambda: claim_facts(self.claims, self.as_of))
 
-    @property
-    def keyed_steps(self) -> DataFrame:
-        """Steps with the window's partitioning key, for the per-claim rollup."""
-        return self._memo("keyed_steps", lambda: status_steps(
-            self.logs, corrected=self.corrected, as_of=self.as_of, keep_key=True, **self.seq_options))
-
     @property
     def steps(self) -> DataFrame:
-        return self._memo("steps", lambda: self.keyed_steps.drop("_kk"))
+        return self._memo("steps", lambda: status_steps(
+            self.logs, corrected=self.corrected, as_of=self.as_of, **self.seq_options))
 
     @property
     def payout_rows(self) -> DataFrame:
@@ -86,11 +81,15 @@ class Pipeline:
     @property
     def payout_facts(self) -> DataFrame:
         return self.payout_rows.drop("payment_status_rank", "first_transaction_ts",
-                                     "last_transaction_ts", "_kk")
+                                     "last_transaction_ts")
 
     @property
     def workflow(self) -> DataFrame:
-        return self._memo("workflow", lambda: workflow_rollup(self.keyed_steps))
+        return self._claims_log.drop("last_step")
+
+    @property
+    def _claims_log(self) -> DataFrame:
+        return self._memo("claims_log", lambda: workflow_rollup(renamed_steps(self.logs), last_step=self.corrected))
 
     @property
     def payments(self) -> DataFrame:
@@ -99,7 +98,8 @@ class Pipeline:
     @property
     def master(self) -> DataFrame:
         return self._memo("master", lambda: claim_master(
-            self.facts, self.steps, self.workflow, self.payments, corrected=self.corrected))
+            self.facts, None if self.corrected else self.steps, self._claims_log, self.payments,
+            corrected=self.corrected, as_of=self.as_of))
 
     @property
     def ops_master(self) -> DataFrame:
@@ -109,7 +109,8 @@ class Pipeline:
         no row and no ``ops_`` column; it saves scanning and rolling up payouts.
         """
         return self._memo("ops_master", lambda: claim_master(
-            self.facts, self.steps, self.workflow, None, corrected=self.corrected))
+            self.facts, None if self.corrected else self.steps, self._claims_log, None,
+            corrected=self.corrected, as_of=self.as_of))
 
     def _payouts(self) -> DataFrame:
         if self.payouts is not None:

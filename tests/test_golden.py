@@ -48,7 +48,7 @@ def pipe(spark):
     claims = spark.createDataFrame(CLAIMS, CLAIMS_SCHEMA)
     logs = spark.createDataFrame(LOGS, Ty.StructType([STATUS_LOG_SCHEMA[c] for c in logs_schema]))
     payouts = spark.createDataFrame(PAYOUTS, Ty.StructType([PAYOUTS_SCHEMA[c] for c in pay_schema]))
-    return Pipeline(claims, logs, payouts, as_of="2024-06-30", hot_rows=2, chunk_seconds=3600)
+    return Pipeline(claims, logs, payouts, as_of="2024-06-30", chunk_seconds=3600)
 
 
 def by(rows, key):

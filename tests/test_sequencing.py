@@ -1,4 +1,6 @@
-"""The hot-key (time-chunked) sequencing path gives the same result as the single-window path."""
+"""Sequencing gives the same result however a claim's time is cut into chunks."""
+
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,32 +16,27 @@ def raw(spark, sf001):
     return raw_tables(spark, sf001)
 
 
-# (hot_rows, max_listed_hot_keys): many hot keys marked by a join; one hot key (the bulk
-# claim) marked by a literal list; many hot keys marked by a literal list.
-PATHS = [(3, 1000), (200, 1000), (3, 10**6)]
+LONG = 10**10  # seconds; all rows of a key in one chunk
 
 
 @pytest.mark.parametrize("corrected", [False, True])
-@pytest.mark.parametrize("hot_rows,listed", PATHS)
-def test_chunked_steps_equal_plain_steps(raw, corrected, hot_rows, listed):
+def test_steps_do_not_depend_on_the_chunks(raw, corrected):
     logs = raw["raw_claim_logs"]
-    plain = status_steps(logs, corrected=corrected, as_of="2024-06-30", hot_rows=10**12)
-    chunked = status_steps(logs, corrected=corrected, as_of="2024-06-30", hot_rows=hot_rows,
-                           chunk_seconds=6 * 3600, max_listed_hot_keys=listed)
-    same_rows(plain.collect(), chunked.collect())
+    whole = status_steps(logs, corrected=corrected, as_of="2024-06-30", chunk_seconds=LONG)
+    for seconds in (6 * 3600, seq.DEFAULT_CHUNK_SECONDS):
+        same_rows(whole.collect(), status_steps(logs, corrected=corrected, as_of="2024-06-30", chunk_seconds=seconds).collect())
 
 
-def test_chunked_payout_ranks_equal_plain(raw):
+def test_payout_ranks_do_not_depend_on_the_chunks(raw):
     p = raw["raw_claim_payouts"]
-    plain = payout_facts(p, with_rank=True, hot_rows=10**12)
-    chunked = payout_facts(p, with_rank=True, hot_rows=2, chunk_seconds=3600)
-    same_rows(plain.collect(), chunked.collect())
+    same_rows(payout_facts(p, with_rank=True, chunk_seconds=LONG).collect(),
+              payout_facts(p, with_rank=True, chunk_seconds=3600).collect())
 
 
 def test_later_minimum_equals_brute_force(spark, raw):
     logs = raw["raw_claim_logs"].filter(F.col("ClaimId").isNotNull() & F.col("TransitionDate").isNotNull())
     got = seq.min_over_later(logs.select("ClaimId", "TransitionDate", "IngestedAt"), "ClaimId",
-                             "TransitionDate", "IngestedAt", "later", hot_rows=3, chunk_seconds=3600)
+                             "TransitionDate", "IngestedAt", "later", chunk_seconds=3600)
     a, b = logs.alias("a"), logs.alias("b")
     brute = (a.join(b, (F.col("a.ClaimId") == F.col("b.ClaimId"))
                     & (F.col("b.TransitionDate") > F.col("a.TransitionDate")), "left")
@@ -50,7 +47,7 @@ def test_later_minimum_equals_brute_force(spark, raw):
 
 
 def test_steps_law(raw):
-    steps = status_steps(raw["raw_claim_logs"], hot_rows=3, chunk_seconds=3600)
+    steps = status_steps(raw["raw_claim_logs"], chunk_seconds=3600)
     bad = (steps.groupBy("claim_id").agg(F.count(F.lit(1)).alias("n"), F.max("step_sequence").alias("mx"),
                                          F.count_distinct("step_sequence").alias("d"))
            .filter((F.col("n") != F.col("mx")) | (F.col("n") != F.col("d"))))
@@ -85,8 +82,20 @@ def test_dominant_key_with_nulls_and_ties_matches_brute_force(spark):
             expected.append((k, t, tb, i + 1, times[i - 1] if i else None, times[i + 1] if i + 1 < len(times) else None,
                              rank, min(present) if present else None, max(present) if present else None, len(items)))
     cols = ["k", "t", "tb", SEQ, PREV, NEXT, RANK, KEY_MIN, KEY_MAX, KEY_ROWS]
-    # Plain window, hot key marked by a literal list, and hot keys marked by a join.
-    for hot_rows, listed in ((10**9, 1000), (50, 1000), (3, 0)):
-        got = sequence_within(df, "k", "t", ["tb"], hot_rows=hot_rows, chunk_seconds=3600,
-                              max_listed_hot_keys=listed).collect()
+    for seconds in (LONG, 3600, 60):
+        got = sequence_within(df, "k", "t", ["tb"], chunk_seconds=seconds).collect()
         same_rows([tuple(r[c] for c in cols) for r in got], expected)
+
+
+def test_later_minimum_of_a_very_large_claim(spark):
+    n = 90_000
+    rows = spark.range(n).select(F.lit("one").alias("k"), F.timestamp_seconds(F.col("id") + 1_700_000_000).alias("t"),
+                                 ((F.col("id") * 7919) % n).alias("v"))
+    started = time.monotonic()
+    least = seq.min_over_later(rows, "k", "t", "v", "later").agg(F.sum("later"), F.count("later")).first()
+    assert time.monotonic() - started < 30
+    expected, running = 0, n
+    for i in range(n - 1, 0, -1):
+        running = min(running, i * 7919 % n)
+        expected += running
+    assert tuple(least) == (expected, n - 1)
