@@ -192,7 +192,7 @@ def settlement_payout_mismatches(spark, folder):
 
 def status_transition_matrix(spark, folder):
     from claimlens.operators.reports import status_transition_matrix as run
-    return run(pipeline(spark, folder, corrected=True).steps)
+    return run(pipeline(spark, folder).transitions)
 
 
 def claim_path_variants(spark, folder):
@@ -307,8 +307,11 @@ def claim_master_incremental_upsert(spark, folder):
 
 
 def claim_status_history_scd2(spark, folder):
-    from claimlens.plans.incremental import history_columns, status_history
-    return history_columns(status_history(_raw(spark, folder)[STATUS_LOG]))
+    """Status history merged into a stored table from quarterly landing batches."""
+    from claimlens.plans.incremental import history_columns, incremental_status_history
+    from claimlens.session import work_dir
+    return history_columns(incremental_status_history(
+        spark, _raw(spark, folder)[STATUS_LOG], work_dir(spark, "status-history"), unit="quarter"))
 
 
 # Approximate summaries, sampling, graphs and chains --------------------------------
@@ -345,13 +348,13 @@ def linked_claim_clusters(spark, folder):
 
 def status_absorption_probabilities(spark, folder):
     from claimlens.operators.markov import absorption_probabilities, status_moves
-    return absorption_probabilities(status_moves(pipeline(spark, folder, corrected=True).steps))
+    return absorption_probabilities(status_moves(pipeline(spark, folder).transitions))
 
 
 def expected_steps_to_terminal(spark, folder):
     from claimlens.operators.markov import expected_steps_to_terminal as run
     from claimlens.operators.markov import status_moves
-    return run(status_moves(pipeline(spark, folder, corrected=True).steps))
+    return run(status_moves(pipeline(spark, folder).transitions))
 
 
 def payout_amount_outliers(spark, folder):
@@ -436,9 +439,9 @@ def status_label_classifier(spark, folder):
 # Added analyses -----------------------------------------------------------------
 
 def claim_reopen_cycles(spark, folder):
-    """Claims reopened after a terminal status, per claim (over corrected steps)."""
+    """Claims reopened after a terminal status, per claim."""
     from claimlens.operators.reports import claim_reopen_cycles as run
-    return run(pipeline(spark, folder, corrected=True).steps, _raw(spark, folder)[CLAIMS])
+    return run(pipeline(spark, folder).transitions, _raw(spark, folder)[CLAIMS])
 
 
 def payout_sla_breaches(spark, folder):

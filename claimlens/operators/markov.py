@@ -19,7 +19,6 @@ from claimlens.functions.rules import TERMINAL_CATEGORIES
 from claimlens.operators import sequencing as seq
 from claimlens.operators.facts import STEP_TIEBREAK
 
-MAX_STATES = 5000
 ABSORPTION_FLOOR = 1e-12
 CERTAIN = 1 - 1e-9
 
@@ -31,11 +30,9 @@ def status_moves(steps: DataFrame, **seq_options) -> DataFrame:
     keep the steps' order (time, then the fixed tie-breakers).
     """
     kept = steps.filter(F.col("claim_id").isNotNull() & F.col("status_category").isNotNull())
-    ordered = seq.sequence_within(kept, "claim_id", "transition_ts", STEP_TIEBREAK, **seq_options)
-    states = ordered.select("claim_id", F.col(seq.SEQ).alias("n"),
-                            F.lower(F.trim("status_category")).alias("state"))
-    prev = states.select("claim_id", (F.col("n") + 1).alias("n"), F.col("state").alias("from_state"))
-    return (states.join(prev, ["claim_id", "n"]).groupBy("from_state", F.col("state").alias("to_state"))
+    ordered = seq.sequence_within(kept, "claim_id", "transition_ts", STEP_TIEBREAK, carry="status_category", **seq_options)
+    return (ordered.filter(F.col(seq.SEQ) > 1)
+            .groupBy(F.lower(F.trim(seq.PREV_VALUE)).alias("from_state"), F.lower(F.trim("status_category")).alias("to_state"))
             .agg(F.count(F.lit(1)).alias("moves")))
 
 
@@ -43,8 +40,6 @@ def _solve(moves: pd.DataFrame):
     """Transient states, absorbing states, absorption matrix B and expected moves t."""
     terminal = set(TERMINAL_CATEGORIES)
     states = sorted(set(moves["from_state"]) | set(moves["to_state"]))
-    if len(states) > MAX_STATES:
-        raise ValueError(f"{len(states)} workflow states exceed the limit of {MAX_STATES}")
     live = moves[~moves["from_state"].isin(terminal)]
     has_out = set(live["from_state"])
     transient = [s for s in states if s in has_out and s not in terminal]

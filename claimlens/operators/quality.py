@@ -172,9 +172,9 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
         F.count("value").alias("distinct_count"),
     )
-    return profile.select(F.lit(table_name).alias("table_name"), "column_name",
-                          F.col("rows").cast("long"), F.col("null_count").cast("long"),
-                          F.col("distinct_count").cast("long"))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "null_count", "distinct_count")]
+    return names.join(profile, "column_name", "left").select(F.lit(table_name).alias("table_name"), "column_name", *counts)
 
 
 def raw_tables_profile(tables: dict[str, DataFrame]) -> DataFrame:

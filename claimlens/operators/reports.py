@@ -35,24 +35,23 @@ def settlement_payout_mismatches(master: DataFrame) -> DataFrame:
                     F.when(settled, F.lit("settled_unpaid")).otherwise(F.lit("paid_unsettled")).alias("mismatch")))
 
 
-def status_transition_matrix(steps: DataFrame) -> DataFrame:
+def status_transition_matrix(transitions: DataFrame) -> DataFrame:
     """Moves between consecutive status categories of a claim, with the days between.
 
-    Uses corrected steps; the previous row's category comes from a lag over
-    the same (skew-safe) sequencing as the steps, here re-derived by joining
-    each step to its predecessor on (claim, step number).
+    Takes transitions in any order. Moves are counted per claim first, so that
+    distinct claims need no second pass over the moves.
     """
-    s = steps.filter(F.col("claim_id").isNotNull()).select(
-        "claim_id", "step_sequence", "status_category", "transition_ts")
-    prev = s.select("claim_id", (F.col("step_sequence") + 1).alias("step_sequence"),
-                    F.col("status_category").alias("from_category"),
-                    F.col("transition_ts").alias("from_ts"))
-    pairs = s.join(prev, ["claim_id", "step_sequence"], "inner")
-    return pairs.groupBy("from_category", F.col("status_category").alias("to_category")).agg(
-        F.count(F.lit(1)).alias("transitions"),
-        F.count_distinct("claim_id").alias("claims"),
-        F.avg(days("from_ts", "transition_ts")).alias("avg_days"),
-    )
+    from claimlens.operators import sequencing as seq
+    from claimlens.operators.facts import STEP_TIEBREAK
+    moves = seq.sequence_within(transitions.filter(F.col("claim_id").isNotNull()), "claim_id", "transition_ts",
+                                STEP_TIEBREAK, carry="status_category").filter(F.col(seq.SEQ) > 1)
+    between = days(F.col(seq.PREV), "transition_ts")
+    per_claim = moves.groupBy("claim_id", F.col(seq.PREV_VALUE).alias("from_category"),
+                              F.col("status_category").alias("to_category")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(between).alias("days"), F.count(between).alias("timed"))
+    return per_claim.groupBy("from_category", "to_category").agg(
+        F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("claims"),
+        F.try_divide(F.sum("days").cast("double"), F.sum("timed")).alias("avg_days"))
 
 
 def claim_path_variants(steps: DataFrame) -> DataFrame:
@@ -299,16 +298,13 @@ def claim_reopen_cycles(steps: DataFrame, claims: DataFrame, **seq_options) -> D
     from claimlens.operators import sequencing as seq
     from claimlens.operators.facts import STEP_TIEBREAK
     kept = steps.filter(F.col("claim_id").isNotNull() & F.col("status_category").isNotNull())
-    ordered = seq.sequence_within(kept, "claim_id", "transition_ts", STEP_TIEBREAK, **seq_options)
-    rows = ordered.select("claim_id", F.col(seq.SEQ).alias("n"), F.col(seq.KEY_ROWS).alias("rows"),
-                          "transition_ts", "status_category")
-    prev = rows.select("claim_id", (F.col("n") + 1).alias("n"),
-                       F.col("status_category").alias("prev_category"), F.col("transition_ts").alias("prev_ts"))
+    ordered = seq.sequence_within(kept, "claim_id", "transition_ts", STEP_TIEBREAK, carry="status_category", **seq_options)
+    rows = ordered.select("claim_id", F.col(seq.SEQ).alias("n"), F.col(seq.KEY_ROWS).alias("rows"), "transition_ts",
+                          "status_category", F.col(seq.PREV).alias("prev_ts"), F.col(seq.PREV_VALUE).alias("prev_category"))
     def terminal(c):
         return F.lower(F.trim(c)).isin(*TERMINAL_CATEGORIES)
 
-    moves = rows.join(prev, ["claim_id", "n"])
-    reopened = moves.filter(terminal("prev_category") & ~terminal("status_category"))
+    reopened = rows.filter(F.col("n") > 1).filter(terminal("prev_category") & ~terminal("status_category"))
     per_claim = reopened.groupBy("claim_id").agg(
         F.count(F.lit(1)).alias("reopens"),
         F.min_by(F.struct("transition_ts", "prev_ts"), "n").alias("first"))
@@ -324,13 +320,14 @@ def claim_reopen_cycles(steps: DataFrame, claims: DataFrame, **seq_options) -> D
 def payout_sla_breaches(master: DataFrame, workflow: DataFrame, *, sla_days: int = 14) -> DataFrame:
     """Timeliness of the first payment after settlement, per vertical and settlement month.
 
-    Over master rows whose claim reached settlement: ``paid_on_time`` when the
+    Over claims that reached settlement: ``paid_on_time`` when the
     first completed payout came no more than ``sla_days`` calendar days after
     the first settled transition (earlier payments count as on time),
     ``paid_late`` when it came later, ``unpaid`` when none completed.
     """
     settled = workflow.select("claim_id", F.col("reached_settled_flag_first_ts").alias("_settled_ts"))
-    rows = (master.select("claim_id", "insurance_vertical", "fin_first_payout_ts")
+    # a claim that was exported twice counts once in each vertical
+    rows = (master.groupBy("claim_id", "insurance_vertical").agg(F.min("fin_first_payout_ts").alias("fin_first_payout_ts"))
             .join(settled, "claim_id").filter(F.col("_settled_ts").isNotNull()))
     lag = days("_settled_ts", "fin_first_payout_ts")
     on_time = F.col("fin_first_payout_ts").isNotNull() & (lag <= sla_days)

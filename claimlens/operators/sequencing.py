@@ -37,6 +37,7 @@ KEY_MIN = "_key_min"    # earliest time of the key
 KEY_MAX = "_key_max"    # latest time of the key
 KEY_ROWS = "_key_rows"  # rows of the key
 HELPER_COLUMNS = (SEQ, PREV, NEXT, RANK, KEY_MIN, KEY_MAX, KEY_ROWS)
+PREV_VALUE = "_prev_value"  # what the preceding row has in the column named by ``carry``
 
 
 def _asc(col: str) -> Column:
@@ -51,21 +52,24 @@ def chunked(df: DataFrame, key: str, time: str, chunk_seconds: int) -> DataFrame
 
 
 def sequence_within(df: DataFrame, key: str, time: str, tiebreak: Sequence[str] = (), *,
-                    chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                    carry: str | None = None, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Add the sequencing columns of :data:`HELPER_COLUMNS` to ``df``.
 
     Rows are ordered within ``key`` (NULL keys form one group) by ``time``
     ascending with NULL first, then by ``tiebreak`` columns ascending with
     NULL first. Rows equal in all of these take consecutive places in an
-    arbitrary order.
+    arbitrary order. With ``carry`` the preceding row's value of that column
+    follows as :data:`PREV_VALUE`.
     """
     rows = chunked(df, key, time, chunk_seconds)
+    carried = F.col(carry) if carry else F.lit(None).cast("string")
 
     # Per-chunk boundaries and offsets: one row per (key, chunk).
     chunks = rows.groupBy("_kk", "_chunk").agg(
         F.count(F.lit(1)).alias("_cn"),
         F.min(time).alias("_cmin"),
         F.max(time).alias("_cmax"),
+        F.max_by(F.struct(carried.alias("v")), F.struct(time, *tiebreak)).alias("_clast"),
     )
     by_chunk = Window.partitionBy("_kk").orderBy("_chunk")
     whole_key = Window.partitionBy("_kk")
@@ -75,6 +79,7 @@ def sequence_within(df: DataFrame, key: str, time: str, tiebreak: Sequence[str]
                    F.lit(0)).alias("_off"),
         F.lag("_cmax").over(by_chunk).alias("_prev_last"),
         F.lead("_cmin").over(by_chunk).alias("_next_first"),
+        F.lag("_clast.v").over(by_chunk).alias("_prev_last_value"),
         F.min("_cmin").over(whole_key).alias(KEY_MIN),
         F.max("_cmax").over(whole_key).alias(KEY_MAX),
         F.sum("_cn").over(whole_key).alias(KEY_ROWS),
@@ -87,6 +92,7 @@ def sequence_within(df: DataFrame, key: str, time: str, tiebreak: Sequence[str]
         F.row_number().over(local).alias("_lrn"),
         F.lag(time).over(local).alias("_lprev"),
         F.lead(time).over(local).alias("_lnext"),
+        F.lag(carried).over(local).alias("_lvalue"),
     ).withColumn("_lrank", F.min("_lrn").over(same_time))
 
     joined = numbered.join(chunks, ["_kk", "_chunk"], "inner")
@@ -97,6 +103,7 @@ def sequence_within(df: DataFrame, key: str, time: str, tiebreak: Sequence[str]
         F.when(F.col("_lrn") == F.col("_cn"), F.col("_next_first")).otherwise(F.col("_lnext")).alias(NEXT),
         (F.col("_off") + F.col("_lrank")).cast("int").alias(RANK),
         F.col(KEY_MIN), F.col(KEY_MAX), F.col(KEY_ROWS).cast("long").alias(KEY_ROWS),
+        *([F.when(F.col("_lrn") == 1, F.col("_prev_last_value")).otherwise(F.col("_lvalue")).alias(PREV_VALUE)] if carry else []),
     )
 
 

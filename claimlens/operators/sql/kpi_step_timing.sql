@@ -1,13 +1,14 @@
--- Days per status by vertical, status and current flag; quantiles at rank ceil(q*n).
-SELECT insurance_vertical, status_category, is_current_step,
-  avg(days_in_step) AS avg_days_in_status,
-  CAST(CASE WHEN count(days_in_step) > 0 THEN list_sort(list(days_in_step) FILTER (WHERE days_in_step IS NOT NULL))[CAST(ceil(0.5 * count(days_in_step)) AS BIGINT)] END AS INTEGER) AS median_days_in_status,
-  CAST(CASE WHEN count(days_in_step) > 0 THEN list_sort(list(days_in_step) FILTER (WHERE days_in_step IS NOT NULL))[CAST(ceil(0.95 * count(days_in_step)) AS BIGINT)] END AS INTEGER) AS p95_days_in_status,
-  count(DISTINCT claim_id) AS claims_in_status,
-  CAST(count(DISTINCT CASE WHEN fin_has_completed_payout_flag = 1 THEN claim_id END) AS DOUBLE) * CAST(@RATE@ AS DOUBLE)
-    / CAST(count(DISTINCT claim_id) AS DOUBLE) AS payout_completion_rate_pct
-FROM (
-  SELECT icm.insurance_vertical, fcs.status_category, fcs.is_current_step, fcs.days_in_step,
-    icm.claim_id, icm.fin_has_completed_payout_flag
-  FROM int_claim_master icm LEFT JOIN fact_claim_status fcs ON icm.claim_id = fcs.claim_id) p
-GROUP BY insurance_vertical, status_category, is_current_step
+-- Days in each status and how many of its claims were paid, one list of days per group.
+WITH paired AS (
+  FROM int_claim_master LEFT JOIN fact_claim_status USING (claim_id)
+  SELECT insurance_vertical, status_category, is_current_step, claim_id, days_in_step, fin_has_completed_payout_flag = 1 AS paid
+), pooled AS (
+  SELECT insurance_vertical, status_category, is_current_step, list(days_in_step) AS days,
+    count(DISTINCT claim_id) AS claims, count(DISTINCT claim_id) FILTER (paid) AS paid_claims
+  FROM paired GROUP BY ALL
+)
+SELECT insurance_vertical, status_category, is_current_step, list_avg(days) AS avg_days_in_status,
+  list_aggregate(days, 'quantile_disc', 0.5)::INTEGER AS median_days_in_status,
+  list_aggregate(days, 'quantile_disc', 0.95)::INTEGER AS p95_days_in_status,
+  claims AS claims_in_status, paid_claims::DOUBLE * @RATE@::DOUBLE / claims::DOUBLE AS payout_completion_rate_pct
+FROM pooled

@@ -9,7 +9,9 @@ loses nothing and a replayed batch changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.operators import sequencing as seq
@@ -33,6 +35,24 @@ def batch_of(landed_at: str, unit: str = "day"):
     raise ValueError(f"unknown batch unit {unit!r}")
 
 
+def landed_in(landed_at: str, batch: int, unit: str) -> tuple[Column, Column]:
+    """Whether a row landed in a batch, and whether it landed before the batch's end.
+
+    Written as ranges of the landing time, which reach the scan.
+    """
+    if unit == "day":
+        start = dt.datetime.strptime(str(batch), "%Y%m%d")
+        end = start + dt.timedelta(days=1)
+    else:
+        year, part = (batch // 100, batch % 100) if unit == "month" else (batch // 10, batch % 10 * 3 - 2)
+        start = dt.datetime(year, part, 1)
+        month = part + (1 if unit == "month" else 3)
+        end = dt.datetime(year + (month > 12), (month - 1) % 12 + 1, 1)
+    at = F.col(landed_at)
+    before = at < F.lit(end.replace(tzinfo=dt.timezone.utc))
+    return (at >= F.lit(start.replace(tzinfo=dt.timezone.utc))) & before, before
+
+
 def batch_ids(*frames_and_cols, unit: str = "day") -> list[int]:
     """Distinct batch ids of the given (frame, landing column) pairs, ascending.
 
@@ -51,7 +71,8 @@ def merge_landed(ledger: DedupLedger, landed: DataFrame, landed_at: str = "Inges
     for b in batch_ids((landed, landed_at), unit=unit):
         if resume_after is not None and b <= resume_after:
             continue
-        ledger.merge(landed.filter(batch_of(landed_at, unit) == F.lit(b)), b)
+        ledger.merge(landed.filter(landed_in(landed_at, b, unit)[0]), b)
+    ledger.compact()
     return ledger
 
 
@@ -104,16 +125,17 @@ def incremental_claim_master(spark: SparkSession, claims: DataFrame, logs: DataF
     if last is None:
         target.upsert(Pipeline(claims, no_logs, no_payouts, as_of=as_of, corrected=True).master, 0)
         last = 0
-    log_batch, pay_batch = batch_of("IngestedAt", unit), batch_of("IngestedAt", unit)
     for b in batch_ids((logs, "IngestedAt"), (payouts, "IngestedAt"), unit=unit):
         if b <= last:
             continue
-        touched = (logs.filter(log_batch == b).select("ClaimId")
-                   .union(claims.join(payouts.filter(pay_batch == b).select("ClaimReference").distinct(),
+        now, so_far = landed_in("IngestedAt", b, unit)
+        touched = (logs.filter(now).select("ClaimId")
+                   .union(claims.join(payouts.filter(now).select("ClaimReference").distinct(),
                                       "ClaimReference", "left_semi").select("ClaimId")))
-        c, lg, p = restrict_to_claim_ids(claims, logs.filter(log_batch <= b),
-                                         payouts.filter(pay_batch <= b), touched)
+        c, lg, p = restrict_to_claim_ids(claims, logs.filter(so_far),
+                                         payouts.filter(so_far), touched)
         target.upsert(Pipeline(c, lg, p, as_of=as_of, corrected=True).master, b)
+    target.compact()
     return target.read().distinct()
 
 
@@ -150,15 +172,44 @@ def merge_status_history(history: DataFrame, new_logs: DataFrame, **seq_options)
     (repeats collapse), and re-sequenced, which closes the open interval or
     splits the one a late transition falls in. Other claims keep their rows.
     """
-    touched = (new_logs.filter(F.col("ClaimId").isNotNull()).select(F.col("ClaimId").alias("claim_id"))
-               .distinct())
-    kept = history.join(touched, "claim_id", "left_anti")
+    touched = _claims_of(new_logs)
+    return (history.join(touched, "claim_id", "left_anti")
+            .unionByName(rebuilt_histories(history, new_logs, **seq_options)))
+
+
+def _claims_of(logs: DataFrame) -> DataFrame:
+    return logs.filter(F.col("ClaimId").isNotNull()).select(F.col("ClaimId").alias("claim_id")).distinct()
+
+
+def rebuilt_histories(history: DataFrame, new_logs: DataFrame, **seq_options) -> DataFrame:
+    """The histories of the claims that occur in ``new_logs``, with these transitions merged in."""
+    touched = _claims_of(new_logs)
     old = history.join(touched, "claim_id", "left_semi").select(
         F.col("claim_id").alias("ClaimId"), "ClaimReference", F.col("valid_from").alias("TransitionDate"),
         "TransitionType", F.col("status_category").alias("CurrentStatusCategory"),
         F.col("status_label").alias("CurrentStatusLabel"))
-    rebuilt = status_history(old.unionByName(new_logs.select(*STATUS_KEYS)), **seq_options)
-    return kept.unionByName(rebuilt)
+    return status_history(old.unionByName(new_logs.select(*STATUS_KEYS)), **seq_options)
+
+
+def incremental_status_history(spark: SparkSession, logs: DataFrame, path: str, *, unit: str = "day") -> DataFrame:
+    """Keep the status history in a stored table, merging landed transitions batch by batch.
+
+    Each batch replaces the histories of the claims it touches; a run resumes after the
+    last batch that was stored.
+    """
+    target = KeyedSnapshots(spark, path, "claim_id")
+    last = target.last_batch()
+    for b in batch_ids((logs, "IngestedAt"), unit=unit):
+        new = logs.filter(landed_in("IngestedAt", b, unit)[0])
+        if last is None:
+            target.upsert(status_history(new), b)
+        elif b > last:
+            target.upsert(rebuilt_histories(target.read(), new), b)
+        last = max(b, last or b)
+    if last is None:
+        return status_history(logs)
+    target.compact()
+    return target.read()
 
 
 def history_columns(history: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Idempotent merges of landed batches into keyed tables.
 
-Without a transactional table format, a merge is made safe under replays
-and restarts by writing each batch's contribution to its own partition
-(``batch=<id>``) with dynamic partition overwrite: writing the same batch
-again replaces exactly what it wrote before. Readers see the merged table:
+Without a transactional table format, a merge is made safe under replays and
+restarts by writing each batch's contribution to its own partition
+(``batch=<id>``) with dynamic partition overwrite: writing the same batch again
+replaces exactly what it wrote before. ``compact`` folds all batches so far into
+a base that holds every key once:
 
 * :class:`DedupLedger` keeps one row per distinct business key with the
   earliest landing time and the number of copies (sums and minimums, so the
@@ -11,9 +12,9 @@ again replaces exactly what it wrote before. Readers see the merged table:
 * :class:`KeyedSnapshots` keeps, per key, the rows written by the latest
   batch that touched the key (an upsert).
 
-``compact`` folds all batch partitions into one, to bound the number of
-files a reader opens. Only folders created under the table's own path are
-ever replaced.
+A base counts only once Spark has marked it as complete, and readers then take
+it and the batches after it. So a stop during compaction loses nothing, and a
+batch that is already in the base is not merged again.
 """
 
 from __future__ import annotations
@@ -26,104 +27,91 @@ from pyspark.sql import functions as F
 BATCH = "batch"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds at least one batch partition."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return False
-    return any(st.getPath().getName().startswith(f"{BATCH}=") for st in fs.listStatus(hpath))
+def _names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if it does not exist."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in store.listStatus(folder)] if store.exists(folder) else []
 
 
-def _remove(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+class BatchedTable:
+    """A table of batch partitions and the newest complete base that earlier ones were folded into."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
 
-def committed_batches(spark: SparkSession, path: str) -> DataFrame:
-    """The batch ids present in a batch-partitioned table (empty if none)."""
-    if not _exists(spark, path):
-        return spark.createDataFrame([], f"{BATCH} long")
-    return spark.read.parquet(path).select(BATCH).distinct()
+    def base(self) -> int | None:
+        """The last batch in the newest complete base."""
+        found = [int(n) for n in _names(self.spark, f"{self.path}/bases") if "_SUCCESS" in _names(self.spark, f"{self.path}/bases/{n}")]
+        return max(found, default=None)
 
+    def last_batch(self) -> int | None:
+        """The highest batch id written so far, or None."""
+        written = [int(n.split("=")[1]) for n in _names(self.spark, f"{self.path}/batches") if n.startswith(f"{BATCH}=")]
+        base = self.base()
+        return max(written if base is None else [*written, base], default=None)
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write (or rewrite) one batch partition of a table."""
-    (df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH).parquet(path))
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Write (or rewrite) one batch, unless it is in the base already."""
+        base = self.base()
+        if base is None or batch_id > base:
+            (rows.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(BATCH).parquet(f"{self.path}/batches"))
+
+    def parts(self) -> DataFrame:
+        """The base's rows and those of later batches, with their batch id."""
+        base, last = self.base(), self.last_batch()
+        if last is None:
+            raise FileNotFoundError(self.path)
+        folded = None if base is None else self.spark.read.parquet(f"{self.path}/bases/{base}").withColumn(BATCH, F.lit(base).cast("long"))
+        if last == base:
+            return folded
+        later = self.spark.read.parquet(f"{self.path}/batches").withColumn(BATCH, F.col(BATCH).cast("long"))
+        return later if folded is None else folded.unionByName(later.filter(F.col(BATCH) > base))
+
+    def read(self) -> DataFrame:
+        """The merged table."""
+        raise NotImplementedError
+
+    def compact(self) -> None:
+        """Fold everything written so far into a new base, each key once."""
+        last = self.last_batch()
+        if last is not None and last != self.base():
+            self.read().write.mode("overwrite").parquet(f"{self.path}/bases/{last}")
 
 
-class DedupLedger:
+class DedupLedger(BatchedTable):
     """A table holding each distinct business row once, with first landing time and copies."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], landed_at: str):
-        self.spark, self.path, self.keys, self.landed_at = spark, path, list(keys), landed_at
+        super().__init__(spark, path)
+        self.keys, self.landed_at = list(keys), landed_at
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one landed batch; merging the same batch id again changes nothing."""
-        part = batch.groupBy(*self.keys).agg(
+        self.write_batch(batch.groupBy(*self.keys).agg(
             F.min(self.landed_at).alias("first_ingested_at"),
-            F.count(F.lit(1)).alias("copies"))
-        write_batch(part, self.path, batch_id)
+            F.count(F.lit(1)).alias("copies")), batch_id)
 
     def read(self) -> DataFrame:
-        """The merged table: one row per distinct business key."""
-        if not _exists(self.spark, self.path):
-            raise FileNotFoundError(self.path)
-        parts = self.spark.read.parquet(self.path)
-        return parts.groupBy(*self.keys).agg(
+        return self.parts().groupBy(*self.keys).agg(
             F.min("first_ingested_at").alias("first_ingested_at"),
             F.sum("copies").cast("long").alias("copies"))
 
-    def compact(self, batch_id: int) -> None:
-        """Fold every batch up to now into batch ``batch_id`` and drop the others.
-
-        The merged rows are staged in a sibling folder first, then replace the
-        whole table; the staging folder, made by this call, is removed.
-        """
-        staged = self.path.rstrip("/") + f"_compact_{int(batch_id)}"
-        write_batch(self.read(), staged, batch_id)
-        (self.spark.read.parquet(staged).write.mode("overwrite").partitionBy(BATCH)
-         .parquet(self.path))
-        _remove(self.spark, staged)
-
 
-class KeyedSnapshots:
+class KeyedSnapshots(BatchedTable):
     """Per key, the rows written by the latest batch that touched the key."""
 
     def __init__(self, spark: SparkSession, path: str, key):
-        self.spark, self.path = spark, path
+        super().__init__(spark, path)
         self.keys = [key] if isinstance(key, str) else list(key)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Replace the rows of every key present in ``rows``; idempotent per batch id."""
-        write_batch(rows, self.path, batch_id)
-
-    def last_batch(self):
-        """The highest committed batch id, or None (one scalar read from storage)."""
-        if not _exists(self.spark, self.path):
-            return None
-        row = committed_batches(self.spark, self.path).agg(F.max(BATCH).alias("m")).first()
-        return None if row is None else row["m"]
+        self.write_batch(rows, batch_id)
 
     def read(self) -> DataFrame:
-        """The current rows: for every key, those of the newest batch that wrote it."""
-        parts = self.spark.read.parquet(self.path)
         newest = Window.partitionBy(F.struct(*[F.col(k) for k in self.keys]))
-        return (parts.withColumn("_newest", F.max(BATCH).over(newest))
+        return (self.parts().withColumn("_newest", F.max(BATCH).over(newest))
                 .filter(F.col(BATCH) == F.col("_newest")).drop("_newest", BATCH))
-
-    def compact(self, batch_id: int) -> None:
-        """Keep only the current rows, all under batch ``batch_id`` (the newest committed one).
-
-        Staged in a sibling folder made by this call, which replaces the table
-        and is then removed.
-        """
-        staged = self.path.rstrip("/") + f"_compact_{int(batch_id)}"
-        write_batch(self.read(), staged, batch_id)
-        (self.spark.read.parquet(staged).write.mode("overwrite").partitionBy(BATCH)
-         .parquet(self.path))
-        _remove(self.spark, staged)

@@ -68,6 +68,11 @@ class Pipeline:
     def facts(self) -> DataFrame:
         return self._memo("facts", lambda: claim_facts(self.claims, self.as_of))
 
+    @property
+    def transitions(self) -> DataFrame:
+        """The log under its analytic names, not yet in order."""
+        return renamed_steps(self.logs)
+
     @property
     def steps(self) -> DataFrame:
         return self._memo("steps", lambda: status_steps(
@@ -89,7 +94,7 @@ class Pipeline:
 
     @property
     def _claims_log(self) -> DataFrame:
-        return self._memo("claims_log", lambda: workflow_rollup(renamed_steps(self.logs), last_step=self.corrected))
+        return self._memo("claims_log", lambda: workflow_rollup(self.transitions, last_step=self.corrected))
 
     @property
     def payments(self) -> DataFrame:

@@ -18,7 +18,7 @@ from claimlens.schemas import CLAIMS, PAYOUTS, STATUS_LOG
 from claimlens.sources.readers import read_table
 from claimlens.sources.sinks import write_parquet_table
 
-HEX64 = r"^[0-9a-f]{64}$"
+HEX64 = r"\A[0-9a-f]{64}\z"
 # Copies of one row are generated in blocks of this size.
 COPY_BLOCK = 4096
 

@@ -52,12 +52,14 @@ def conform(df: DataFrame, schema: T.StructType, *, strict: bool = False,
     return df.select(*cols)
 
 
-def _read(spark: SparkSession, path: str, fmt: str | None, infer_schema: bool) -> DataFrame:
+# Text keeps its spaces, and a quote inside a quoted field is doubled.
+CSV_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "quote": '"', "escape": '"'}
+
+
+def _read(spark: SparkSession, path: str, fmt: str | None, infer_schema: bool, multi_line: bool) -> DataFrame:
     fmt = fmt or ("csv" if path.lower().rstrip("/").endswith(".csv") else "parquet")
     if fmt == "csv":
-        # Text keeps its spaces, and quoted fields may span lines (long free-text labels).
-        reader = (spark.read.option("header", True).option("multiLine", True)
-                  .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+        reader = spark.read.options(header=True, multiLine=multi_line, **CSV_TEXT)
         if infer_schema:
             reader = reader.option("inferSchema", True)
         return reader.csv(path)
@@ -66,14 +68,15 @@ def _read(spark: SparkSession, path: str, fmt: str | None, infer_schema: bool) -
 
 def read_table(spark: SparkSession, name: str, path: str, *, fmt: str | None = None,
                strict: bool = False, infer_schema: bool = False,
-               require_landing: bool = False) -> DataFrame:
+               require_landing: bool = False, multi_line: bool = False) -> DataFrame:
     """Read one landing table from ``path`` (Parquet, or CSV with a header).
 
     With ``infer_schema`` (CSV only) column types are inferred and extra
     columns are kept, as a schema-on-read loader would; this costs one more
-    pass over the file.
+    pass over the file. Fields that span lines need ``multi_line``; a file is
+    then read by one task, while others are split.
     """
-    raw = _read(spark, path, fmt, infer_schema)
+    raw = _read(spark, path, fmt, infer_schema, multi_line)
     return conform(raw, SCHEMAS[name], strict=strict,
                    require_landing=require_landing, keep_extra=infer_schema)
 

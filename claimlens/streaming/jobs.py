@@ -27,9 +27,15 @@ def _landing_stream(spark: SparkSession, folder: str, schema, files_per_batch: i
             .parquet(folder))
 
 
+# Micro-batches after which a published table is folded into one row set per key.
+COMPACT_EVERY = 50
+
+
 def _publish(snapshots: KeyedSnapshots):
     def write(batch: DataFrame, batch_id: int) -> None:
         snapshots.upsert(batch, batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            snapshots.compact()
     return write
 
 

@@ -29,7 +29,10 @@ def test_ledger_replay_and_batch_size(spark, raw):
     quarterly = merge_landed(DedupLedger(spark, work_dir(spark, "t-ledger-q"), STATUS_KEYS, "IngestedAt"),
                              logs, unit="quarter")
     same_rows(before, quarterly.read().collect())
-    monthly.compact(999999)
+    # The base holds each transition once, and a batch that it contains is not merged again.
+    stored = spark.read.parquet(f"{monthly.path}/bases/{monthly.base()}")
+    same_rows(before, stored.collect())
+    monthly.merge(logs, first)
     same_rows(before, monthly.read().collect())
 
 
@@ -84,6 +87,32 @@ def test_snapshot_compaction_keeps_current_rows(spark):
     snaps.upsert(spark.createDataFrame([("a", 2), ("a", 3)], "k string, v int"), 2)
     before = sorted(tuple(r) for r in snaps.read().collect())
     assert before == [("a", 2), ("a", 3), ("b", 1)]
-    snaps.compact(2)
+    snaps.compact()
     assert sorted(tuple(r) for r in snaps.read().collect()) == before
     assert snaps.last_batch() == 2
+
+
+def test_a_stop_during_compaction_loses_nothing(spark):
+    # Made-up upserts; the second base lacks the marker of a finished write.
+    from claimlens.plans.merge import KeyedSnapshots
+    snaps = KeyedSnapshots(spark, work_dir(spark, "t-stop"), "k")
+    snaps.upsert(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int"), 1)
+    snaps.compact()
+    snaps.upsert(spark.createDataFrame([("a", 2)], "k string, v int"), 2)
+    (spark.createDataFrame([("a", 2)], "k string, v int").write
+     .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{snaps.path}/bases/2"))
+    assert snaps.base() == 1
+    assert sorted(tuple(r) for r in snaps.read().collect()) == [("a", 2), ("b", 1)]
+    snaps.compact()
+    assert snaps.base() == 2
+    assert sorted(tuple(r) for r in snaps.read().collect()) == [("a", 2), ("b", 1)]
+
+
+def test_stored_history_equals_full_build(spark, raw):
+    from claimlens.plans.incremental import incremental_status_history
+    logs, path = raw["raw_claim_logs"], work_dir(spark, "t-history")
+    full = history_columns(status_history(logs)).collect()
+    early = logs.filter(F.col("IngestedAt") < F.lit("2023-10-01").cast("timestamp"))
+    incremental_status_history(spark, early, path, unit="quarter")
+    for _ in range(2):
+        same_rows(history_columns(incremental_status_history(spark, logs, path, unit="quarter")).collect(), full)
