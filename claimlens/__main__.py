@@ -1,11 +1,12 @@
 """Command line: run one job over a folder of landing tables.
 
-    python -m claimlens <job> <folder> [--out PATH] [--show N]
+    python -m claimlens <job> <folder> [--claim-ids ID,ID] [--out PATH] [--show N]
 
 ``job`` is any function name of :mod:`claimlens.jobs` (for example
 ``kpi_summary_dashboard`` or ``claims_full_run``). With ``--out`` the result
-is written as headered CSV to PATH, replacing earlier output; otherwise the
-first rows are shown.
+is written as headered CSV to PATH, replacing earlier output; jobs that publish
+several datasets write them there instead. Otherwise the first rows are shown.
+Under ``spark-submit`` the job runs on the master that was submitted to.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import SparkSession
+
 from claimlens import jobs
-from claimlens.session import local_session
+from claimlens.session import configure
 from claimlens.sources.sinks import write_csv
 
 
@@ -31,11 +34,16 @@ def main(argv=None) -> None:
     parser.add_argument("folder", help="folder holding the landing tables")
     parser.add_argument("--out", help="write the result as CSV here")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
-    parser.add_argument("--master", default="*", help="local cores when no cluster session exists")
+    parser.add_argument("--claim-ids", type=lambda x: x.split(","), help="claims to trace, for jobs that trace claims")
     args = parser.parse_args(argv)
-    spark = local_session(cores=args.master)
-    result = getattr(jobs, args.job)(spark, args.folder)
-    if args.out:
+    job = getattr(jobs, args.job)
+    known = inspect.signature(job).parameters
+    if args.claim_ids is not None and "claim_ids" not in known:
+        parser.error(f"{args.job} takes no claim ids")
+    chosen = {name: value for name, value in (("claim_ids", args.claim_ids), ("out", args.out)) if name in known and value is not None}
+    spark = configure(SparkSession.builder.appName("claimlens").getOrCreate())
+    result = job(spark, args.folder, **chosen)
+    if args.out and "out" not in known:
         write_csv(result, args.out)
     else:
         result.show(args.show, truncate=False)

@@ -364,11 +364,14 @@ def payout_amount_outliers(spark, folder):
 
 # Whole runs, replays and drill-downs -------------------------------------------
 
-def claims_full_run(spark, folder):
-    """Publish all fourteen datasets as CSV under a fresh work folder; return their row counts."""
+def claims_full_run(spark, folder, out: str | None = None, single_file: bool = True):
+    """Publish all fourteen datasets as ``<out>/<dataset>.csv``; return their row counts.
+
+    Without ``out`` they go to a fresh folder under the session's checkpoint folder.
+    """
     from claimlens.plans.runs import run_and_publish
     from claimlens.session import work_dir
-    return run_and_publish(pipeline(spark, folder), work_dir(spark, "full-run"))
+    return run_and_publish(pipeline(spark, folder), out or work_dir(spark, "full-run"), single_file=single_file)
 
 
 def review_claim_ids(spark, folder) -> DataFrame:
@@ -380,19 +383,25 @@ def review_claim_ids(spark, folder) -> DataFrame:
             .union(ties(raw[STATUS_LOG]).select(F.col("claim_id").alias("ClaimId"))).distinct())
 
 
-def claim_spotcheck(spark, folder):
-    """Master rows of the review claims, rebuilt from their rows; the nine datasets are published."""
+def claim_spotcheck(spark, folder, claim_ids: list[str] | None = None, out: str | None = None):
+    """Master rows of chosen claims, rebuilt from their rows; the nine datasets are published to ``out``.
+
+    Without ``claim_ids`` the claims worth a manual review are taken.
+    """
     from claimlens.plans.runs import spot_check
     from claimlens.session import work_dir
     raw = _raw(spark, folder)
-    return spot_check(raw[CLAIMS], raw[STATUS_LOG], raw[PAYOUTS], review_claim_ids(spark, folder),
-                      work_dir(spark, "spot-check"), as_of=AS_OF)
+    return spot_check(raw[CLAIMS], raw[STATUS_LOG], raw[PAYOUTS],
+                      review_claim_ids(spark, folder) if claim_ids is None else claim_ids,
+                      out or work_dir(spark, "spot-check"), as_of=AS_OF)
 
 
-def claim_timeline_drilldown(spark, folder):
+def claim_timeline_drilldown(spark, folder, claim_ids: list[str] | None = None):
+    """Transitions and payouts of chosen claims (or those worth a manual review) on one time line."""
     from claimlens.plans.runs import claim_timeline
     raw = _raw(spark, folder)
-    return claim_timeline(raw[CLAIMS], raw[STATUS_LOG], raw[PAYOUTS], review_claim_ids(spark, folder))
+    return claim_timeline(raw[CLAIMS], raw[STATUS_LOG], raw[PAYOUTS],
+                          review_claim_ids(spark, folder) if claim_ids is None else claim_ids)
 
 
 def kpi_summary_point_in_time(spark, folder):

@@ -24,6 +24,26 @@ def test_full_run_counts_match_queries(spark, sf0001):
     assert counts["raw_claim_logs"] == raw["raw_claim_logs"].count()
 
 
+def test_command_line_traces_claims_to_a_folder(spark, sf0001, tmp_path, capsys):
+    from claimlens.__main__ import main
+    claim = raw_tables(spark, sf0001)["raw_claims"].first().ClaimId
+    main(["claim_spotcheck", sf0001, "--claim-ids", claim, "--out", str(tmp_path)])
+    assert claim[:20] in capsys.readouterr().out
+    assert spark.read.option("header", True).csv(str(tmp_path / "fact_claim.csv")).select("claim_id").distinct().count() == 1
+    with pytest.raises(SystemExit):
+        main(["fact_claim", sf0001, "--claim-ids", claim])
+
+
+def test_published_text_keeps_quotes(spark, tmp_path):
+    # Made-up text with what CSV treats specially.
+    rows = spark.createDataFrame([('say "no", \\ ', 1), ("", 2), (" x", 3)], "t string, n int")
+    for single in (False, True):
+        path = write_csv(rows, str(tmp_path / f"{single}.csv"), single_file=single)
+        assert os.path.isfile(path) == single
+        from claimlens.sources.readers import CSV_TEXT
+        same_rows(spark.read.options(header=True, **CSV_TEXT).schema(rows.schema).csv(path).fillna("").collect(), rows.collect())
+
+
 def test_csv_round_trip_and_overwrite(spark, sf0001):
     claims = raw_tables(spark, sf0001)["raw_claims"]
     path = os.path.join(work_dir(spark, "t-csv"), "claims.csv")
@@ -74,7 +94,8 @@ def test_published_content_equals_query_results(spark, sf0001):
     from claimlens.plans.runs import run_and_publish
     root = work_dir(spark, "t-publish")
     pipe = jobs.pipeline(spark, sf0001)
-    run_and_publish(pipe, root).collect()
+    run_and_publish(pipe, root, single_file=True).collect()
+    assert os.path.isfile(os.path.join(root, "agg_logs.csv"))
     for name, df in (("kpi_summary_dashboard", pipe.summary()), ("agg_logs", pipe.workflow),
                      ("fact_claim", pipe.facts)):
         path = os.path.join(root, f"{name}.csv")
