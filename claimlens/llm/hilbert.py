@@ -102,7 +102,8 @@ def hilbert_shards(documents: DataFrame, dimensions: Sequence[Column], shards: i
     placed = cells
     for name in names:
         placed = placed.join(_steps(cells, name, bits), F.struct(F.col("cell")[name].alias("value")) == F.col(f"value_{name}"))
-    placed = placed.select("cell", "n", hilbert_index([F.col(n) for n in names], bits).alias("curve"))
+    placed.select("cell", "n", hilbert_index([F.col(n) for n in names], bits).alias("curve")).write.parquet(f"{folder}/cells")
+    placed = spark.read.parquet(f"{folder}/cells")
     along = placed.groupBy("curve").agg(F.sum("n").alias("on_curve"))  # at most 2 ** (bits * dimensions) rows
     along = along.select("curve", (F.sum("on_curve").over(Window.orderBy("curve")) - F.col("on_curve")).alias("curve_start"))
     in_curve = F.sum("n").over(Window.partitionBy("curve").orderBy("cell")) - F.col("n")

@@ -11,7 +11,7 @@ every difference in score between the two (counterfactual regularisation).
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -53,14 +53,19 @@ def _features(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(found) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64), np.tile(row, len(found))
 
 
-def _present(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (row, feature) pairs of the texts, as two arrays."""
-    keys = [np.zeros(0, np.int64)]
+def _present(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct (row, feature) pairs of the texts, as two arrays for each block of texts."""
     for block in blocks(pa.array(texts, pa.string()), lower=True):
         feature, row = _features(block)
-        keys.append(np.unique((block.first + row) << FEATURE_BITS | feature))
-    keys = np.concatenate(keys)
-    return keys >> FEATURE_BITS, keys & ((1 << FEATURE_BITS) - 1)
+        keys = np.unique((block.first + row) << FEATURE_BITS | feature)
+        yield keys >> FEATURE_BITS, keys & ((1 << FEATURE_BITS) - 1)
+
+
+def _numbered(texts: Sequence[str | None], support: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' (row, feature) pairs with a feature of the ``support``, numbered within it."""
+    number = (np.cumsum(support) - 1).astype(np.int32)
+    parts = [(row[kept], number[feature[kept]]) for row, feature in _present(texts) for kept in [support[feature]]]
+    return tuple(np.concatenate([np.zeros(0, int), *x]) for x in zip(*parts)) if parts else (np.zeros(0, int),) * 2
 
 
 def counterfactuals(texts: Sequence[str | None], terms: str = IDENTITY_TERMS) -> list[tuple[str, str]]:
@@ -96,10 +101,12 @@ class Classifier:
         return 1 / (1 + np.exp(-np.clip(total, -500, 500)))
 
 
-def _telling(row: np.ndarray, feature: np.ndarray, label: np.ndarray) -> np.ndarray:
+def _telling(texts: Sequence[str | None], label: np.ndarray) -> np.ndarray:
     """Features whose share among toxic and other texts differs by more than chance explains."""
-    toxic = np.bincount(feature, label[row], 1 << FEATURE_BITS)
-    every = np.bincount(feature, minlength=1 << FEATURE_BITS)
+    toxic, every = np.zeros(1 << FEATURE_BITS), np.zeros(1 << FEATURE_BITS)
+    for row, feature in _present(texts):
+        np.add.at(every, feature, 1)
+        np.add.at(toxic, feature, label[row])
     n, n_toxic = len(label), label.sum()
     share = every / n
     spread = np.sqrt(share * (1 - share) * (1 / n_toxic + 1 / (n - n_toxic)))
@@ -117,16 +124,12 @@ def train(texts: Sequence[str | None], toxic: Sequence[int], *, swap_penalty: fl
     label = np.asarray(toxic, float)
     if len(set(toxic)) < 2:
         return Classifier(np.zeros(1 << FEATURE_BITS), 500.0 * (2 * label.mean() - 1) if len(label) else -500.0)
-    row, feature = _present(texts)
+    support = _telling(texts, label)
+    row, feature = _numbered(texts, support)
     pairs = counterfactuals(texts, terms)
-    sides = [_present([p[side] for p in pairs]) for side in (0, 1)]
-    support = _telling(row, feature, label)
-    number = np.cumsum(support) - 1
-    used = support[feature]
-    row, feature = row[used], number[feature[used]]
-    pair_row = np.concatenate([r[support[f]] for r, f in sides])
-    pair_feature = np.concatenate([number[f[support[f]]] for _, f in sides])
-    sign = np.repeat([1.0, -1.0], [support[f].sum() for _, f in sides])
+    sides = [_numbered([p[side] for p in pairs], support) for side in (0, 1)]
+    pair_row, pair_feature = (np.concatenate(x) for x in zip(*sides))
+    sign = np.repeat([1.0, -1.0], [len(r) for r, _ in sides])
     share = np.where(label == 1, 0.5 / label.sum(), 0.5 / (1 - label).sum())
     weights, bias = np.zeros(int(support.sum())), 0.0
     mean, square = np.zeros(len(weights) + 1), np.zeros(len(weights) + 1)
