@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.llm.rows import packed, unpacked
@@ -184,31 +184,38 @@ def fingerprint_links(fingerprints: DataFrame, bits: int) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, *, length: int = 3, bits: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Add ``fingerprint`` (a signed long) and ``component_id``: the smallest id that a chain of links reaches.
+    """Each document's id with its ``fingerprint`` (a signed long) and ``component_id``.
 
-    Texts are linked if their fingerprints differ in ``bits`` bits or fewer; texts without
-    words, null included, share fingerprint 0. Null ids are never the smallest; a group
-    of none but null ids has a null component. An empty table gives an empty result.
+    That is the smallest id that a chain of links reaches. Texts are linked if their
+    fingerprints differ in ``bits`` bits or fewer; texts without words, null included, share
+    fingerprint 0. Null ids are never the smallest; a group of none but null ids has a null
+    component. An empty table gives an empty result.
     """
     spark = documents.sparkSession
     folder = work_dir(spark, "simhash")
-    packed(documents, key=F.col(key), fingerprint=simhash(F.col(text), length)).write.parquet(f"{folder}/fingerprints")
+    documents.select(F.col(key), simhash(F.col(text), length).alias("fingerprint")).write.parquet(f"{folder}/fingerprints")
     rows = spark.read.parquet(f"{folder}/fingerprints")
-    classes = rows.groupBy("fingerprint").agg(F.min("key").alias("least"))
+    classes = rows.groupBy("fingerprint").agg(F.min(key).alias("least"))
     members = connected_components(fingerprint_links(rows, bits))
     joined = classes.join(members, classes.fingerprint == members.node, "left").select(
         "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
     least = joined.groupBy("component").agg(F.min("least").alias("component_id"))
-    groups = joined.join(least, "component").select("fingerprint", "component_id")
-    return unpacked(rows.join(groups, "fingerprint"), documents.columns, fingerprint=F.col("fingerprint"),
-                    component_id=F.col("component_id"))
-
-
-def representatives(documents: DataFrame, *, key: str = "doc_id", **options) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    from pyspark.sql import Window
-    rows = near_duplicates(packed(documents, key=F.col(key), text=F.col(options.pop("text", "text"))), key="key", **options)
-    first = rows.filter(F.col("key").eqNullSafe(F.col("component_id")))
-    # ids may repeat, and null ids form a group of their own for each fingerprint
-    group = Window.partitionBy("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")))
-    return unpacked(first.withColumn("nth", F.row_number().over(group.orderBy("fingerprint"))).filter("nth = 1"), documents.columns)
+    return rows.join(joined.join(least, "component").select("fingerprint", "component_id"), "fingerprint").select(key, "fingerprint", "component_id")
+
+
+def representatives(documents: DataFrame, *, length: int = 3, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Of repeated rows one is kept. Documents without an id are kept once for each fingerprint,
+    unless one with an id is in their group.
+    """
+    spark = documents.sparkSession
+    groups = near_duplicates(documents.select(F.col(key).alias("key"), F.col(text).alias("text")), length=length, key="key", **options)
+    alone = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
+    first = groups.filter(F.col("key").eqNullSafe(F.col("component_id"))).groupBy("component_id", alone).agg(F.min("fingerprint").alias("fingerprint"))
+    path = f"{work_dir(spark, 'representatives')}/first"
+    first.select(F.struct(F.col("component_id").alias("key"), "fingerprint").alias("id")).write.parquet(path)
+    # the fingerprint is computed again, which is cheaper than storing all texts beside it
+    rows = packed(documents, id=F.struct(F.col(key).alias("key"), simhash(F.col(text), length).alias("fingerprint")))
+    nth = F.row_number().over(Window.partitionBy("id").orderBy(F.lit(1)))
+    return unpacked(rows.join(spark.read.parquet(path), "id").withColumn("nth", nth).filter("nth = 1"), documents.columns)
