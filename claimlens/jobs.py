@@ -414,19 +414,25 @@ def kpi_summary_point_in_time(spark, folder):
 
 # Learned models ------------------------------------------------------------------
 
+def _landmark_claims(spark, folder):
+    from claimlens.operators.models import landmark_claims
+    p = pipeline(spark, folder, corrected=True)
+    return landmark_claims(p.master, p.transitions)
+
+
 def settlement_outcome_model(spark, folder):
     from claimlens.operators.models import settlement_outcome
-    return settlement_outcome(pipeline(spark, folder, corrected=True).master)
+    return settlement_outcome(_landmark_claims(spark, folder))
 
 
 def resolution_time_model(spark, folder):
     from claimlens.operators.models import resolution_time
-    return resolution_time(pipeline(spark, folder, corrected=True).master)
+    return resolution_time(_landmark_claims(spark, folder))
 
 
 def payout_amount_model(spark, folder):
     from claimlens.operators.models import payout_amount
-    return payout_amount(pipeline(spark, folder, corrected=True).master)
+    return payout_amount(_landmark_claims(spark, folder))
 
 
 def stuck_risk_scores(spark, folder):

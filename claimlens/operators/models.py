@@ -16,13 +16,19 @@ from pyspark.ml.feature import (HashingTF, IDF, NGram, OneHotEncoder, RegexToken
                                 StringIndexer, VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.functions import rules
+from claimlens.functions.measures import days
 from claimlens.functions.rules import ACTIVE_CATEGORIES, TERMINAL_CATEGORIES
 
-CLAIM_CATEGORICAL = ("insurance_vertical", "claim_type_category")
 SEED = 7
+# Claims are compared as they stood so many days after their first transition, a point
+# that open claims have reached too.
+LANDMARK_DAYS = 7
+CATEGORICAL = ("insurance_vertical", "claim_type_category", "early_state")
+NUMERIC = ("report_in_policy", "loss_in_policy", "steps", "actions", "documents")
 
 
 def _in_policy(d: str):
@@ -30,23 +36,30 @@ def _in_policy(d: str):
                       F.lit(False)).cast("double")
 
 
-def claim_features(master: DataFrame) -> DataFrame:
-    """Numeric features of each master row, next to its categorical columns."""
-    return master.select(
-        "claim_id", *CLAIM_CATEGORICAL, "ops_is_terminal_status", "ops_reached_settled_flag",
-        "fin_has_completed_payout_flag",
-        F.col("fin_total_payout_amount_usd").alias("paid_usd"),
-        F.col("ops_time_to_latest_status").cast("double").alias("resolution_days"),
-        _in_policy("reported_date").alias("report_in_policy"),
-        _in_policy("loss_date").alias("loss_in_policy"),
-        F.coalesce(F.col("ops_total_steps_count"), F.lit(0)).cast("double").alias("steps"),
-        F.col("ops_cnt_action_required_status").cast("double").alias("actions"),
-        F.col("ops_cnt_doc_missing_status").cast("double").alias("documents"),
-        F.col("fin_has_any_payout_flag").cast("double").alias("any_payout"),
-    )
-
+def landmark_claims(master: DataFrame, transitions: DataFrame, *, landmark_days: int = LANDMARK_DAYS) -> DataFrame:
+    """One row per claim with a log: features at the landmark, and what became of it.
 
-NUMERIC = ("report_in_policy", "loss_in_policy", "steps", "actions", "documents")
+    The features count only transitions up to ``landmark_days`` after the first one.
+    ``resolved_ts`` is the first terminal transition; ``comparable`` tells whether the claim
+    was still undecided at the landmark, as the open claims to be scored were.
+    """
+    at = F.col("transition_ts")
+    state = F.lower(F.trim("status_category"))
+    timed = transitions.filter(F.col("claim_id").isNotNull() & at.isNotNull())
+    lives = timed.groupBy("claim_id").agg(F.min(at).alias("first_ts"), F.max(at).alias("last_ts"),
+                                          F.min(F.when(state.isin(*TERMINAL_CATEGORIES), at)).alias("resolved_ts"))
+    cut = F.col("first_ts") + F.make_dt_interval(F.lit(landmark_days))
+    early = timed.join(lives, "claim_id").filter(at <= cut).groupBy("claim_id").agg(
+        F.count(F.lit(1)).cast("double").alias("steps"),
+        F.count_if(rules.is_action_required()).cast("double").alias("actions"),
+        F.count_if(rules.is_document_friction()).cast("double").alias("documents"),
+        F.max(F.struct(at, state.alias("state")))["state"].alias("early_state"))
+    claims = master.dropDuplicates(["claim_id"]).select(
+        "claim_id", "insurance_vertical", "claim_type_category", "ops_is_terminal_status", "ops_reached_settled_flag",
+        F.coalesce("fin_total_payout_amount_usd", F.lit(0.0)).alias("paid_usd"),
+        _in_policy("reported_date").alias("report_in_policy"), _in_policy("loss_date").alias("loss_in_policy"))
+    return (claims.join(lives, "claim_id").join(early, "claim_id").fillna({c: "(none)" for c in CATEGORICAL})
+            .withColumn("comparable", F.col("resolved_ts").isNull() | (F.col("resolved_ts") > cut)))
 
 
 def _encoder(categorical, numeric):
@@ -59,87 +72,104 @@ def _encoder(categorical, numeric):
     return stages
 
 
-def _filled(df: DataFrame, categorical) -> DataFrame:
-    return df.fillna({c: "(none)" for c in categorical})
-
-
-def settlement_outcome(master: DataFrame) -> DataFrame:
-    """Probability that each open claim settles, learned from claims with a terminal outcome."""
-    feats = _filled(claim_features(master), CLAIM_CATEGORICAL)
-    train = feats.filter(F.col("ops_is_terminal_status") == 1).withColumn(
-        "label", F.col("ops_reached_settled_flag").cast("double"))
-    model = MLPipeline(stages=_encoder(CLAIM_CATEGORICAL, NUMERIC) + [
-        LogisticRegression(maxIter=50, regParam=0.01)]).fit(train)
-    scored = model.transform(feats.filter(F.col("ops_is_terminal_status") == 0))
-    return scored.select("claim_id", "insurance_vertical",
-                         vector_to_array("probability")[1].alias("settle_probability"),
-                         (F.col("prediction") == 1).alias("predicted_to_settle"))
-
-
-def resolution_time(master: DataFrame) -> DataFrame:
-    """Predicted days from first transition to a terminal status for open claims."""
-    feats = _filled(claim_features(master), CLAIM_CATEGORICAL)
-    train = feats.filter((F.col("ops_is_terminal_status") == 1) & F.col("resolution_days").isNotNull()) \
-        .withColumn("label", F.col("resolution_days"))
-    model = MLPipeline(stages=_encoder(CLAIM_CATEGORICAL, NUMERIC) + [
-        LinearRegression(maxIter=50, regParam=0.1, elasticNetParam=0.0)]).fit(train)
-    scored = model.transform(feats.filter(F.col("ops_is_terminal_status") == 0))
-    return scored.select("claim_id", "insurance_vertical", "resolution_days",
-                         F.greatest(F.col("prediction"), F.col("resolution_days"), F.lit(0.0))
-                         .alias("predicted_resolution_days"))
-
-
-def payout_amount(master: DataFrame) -> DataFrame:
-    """Expected paid amount for open claims, learned from claims with a completed payout."""
-    feats = _filled(claim_features(master), CLAIM_CATEGORICAL)
-    train = feats.filter((F.col("fin_has_completed_payout_flag") == 1) & F.col("paid_usd").isNotNull()) \
-        .withColumn("label", F.col("paid_usd"))
-    model = MLPipeline(stages=_encoder(CLAIM_CATEGORICAL, NUMERIC) + [
-        LinearRegression(maxIter=50, regParam=0.1)]).fit(train)
-    scored = model.transform(feats.filter(F.col("ops_is_terminal_status") == 0))
-    return scored.select("claim_id", "insurance_vertical", "claim_type_category",
-                         F.greatest(F.col("prediction"), F.lit(0.0)).alias("expected_payout_usd"))
+def fit(rows: DataFrame, label: Column, learner, *, categorical=CATEGORICAL, numeric=NUMERIC):
+    """A fitted pipeline of encoders and ``learner``; the rows are kept while it learns, and then released."""
+    rows = rows.withColumn("label", label.cast("double")).filter(F.col("label").isNotNull()).persist()
+    try:
+        return MLPipeline(stages=[*_encoder(categorical, numeric), learner]).fit(rows)
+    finally:
+        rows.unpersist()
 
 
-def stuck_risk(steps: DataFrame, master: DataFrame, *, idle_days: int = 14) -> DataFrame:
-    """Probability that each open claim stays idle beyond ``idle_days`` in its current status.
+def finished(claims: DataFrame) -> DataFrame:
+    """Claims to learn from: decided by now, but not yet at the landmark."""
+    return claims.filter((F.col("ops_is_terminal_status") == 1) & F.col("comparable"))
 
-    Trained on past steps, whose time in status is known (every step but the
-    claim's last): label is whether the claim waited more than ``idle_days``
-    before its next transition. Open claims are scored at their current step.
-    """
-    verticals = master.select("claim_id", "insurance_vertical", "ops_is_terminal_status").dropDuplicates(["claim_id"])
-    rows = (steps.filter(F.col("claim_id").isNotNull()).join(verticals, "claim_id")
-            .select("claim_id", "insurance_vertical", "ops_is_terminal_status", "is_current_step",
-                    F.lower(F.trim("status_category")).alias("state"),
-                    F.lower(F.trim("TransitionType")).alias("entry"),
-                    F.col("step_sequence").cast("double").alias("step"),
-                    F.col("days_in_step")))
-    categorical = ("insurance_vertical", "state", "entry")
-    rows = _filled(rows, categorical)
-    train = rows.filter(~F.col("is_current_step") & F.col("days_in_step").isNotNull()).withColumn(
-        "label", (F.col("days_in_step") > idle_days).cast("double"))
-    model = MLPipeline(stages=_encoder(categorical, ("step",)) + [
-        LogisticRegression(maxIter=50, regParam=0.01)]).fit(train)
-    current = rows.filter(F.col("is_current_step") & (F.col("ops_is_terminal_status") == 0))
-    return model.transform(current).select(
-        "claim_id", "insurance_vertical", "state",
-        vector_to_array("probability")[1].alias("stuck_probability"))
+
+def fit_settlement(claims: DataFrame):
+    """Learns whether a claim settles."""
+    return fit(finished(claims), F.col("ops_reached_settled_flag"), LogisticRegression(maxIter=50, regParam=0.01))
+
+
+def fit_resolution(claims: DataFrame):
+    """Learns the days from a claim's first transition to its first terminal one."""
+    return fit(finished(claims), days("first_ts", "resolved_ts"), LinearRegression(maxIter=50, regParam=0.1))
+
+
+def fit_payout(claims: DataFrame):
+    """Learns what a claim pays in the mean, counting claims without a payment as 0."""
+    return fit(finished(claims), F.col("paid_usd"), LinearRegression(maxIter=50, regParam=0.1))
+
+
+def _open(claims: DataFrame) -> DataFrame:
+    return claims.filter(F.col("ops_is_terminal_status") == 0)
+
+
+def settlement_outcome(claims: DataFrame) -> DataFrame:
+    """Probability that each open claim settles, from :func:`landmark_claims`."""
+    return fit_settlement(claims).transform(_open(claims)).select(
+        "claim_id", "insurance_vertical", vector_to_array("probability")[1].alias("settle_probability"),
+        (F.col("prediction") == 1).alias("predicted_to_settle"))
+
+
+def resolution_time(claims: DataFrame) -> DataFrame:
+    """Predicted days from first transition to a decision for open claims, at least those that have passed."""
+    passed = days("first_ts", "last_ts")
+    return fit_resolution(claims).transform(_open(claims)).select(
+        "claim_id", "insurance_vertical", passed.alias("days_so_far"),
+        F.greatest(F.col("prediction"), passed.cast("double")).alias("predicted_resolution_days"))
+
+
+def payout_amount(claims: DataFrame) -> DataFrame:
+    """What each open claim is expected to pay, the chance that it pays nothing included."""
+    return fit_payout(claims).transform(_open(claims)).select(
+        "claim_id", "insurance_vertical", "claim_type_category",
+        F.greatest(F.col("prediction"), F.lit(0.0)).alias("expected_payout_usd"))
+
+
+STEP_CATEGORICAL = ("insurance_vertical", "state", "entry")
+
+
+def waiting_steps(steps: DataFrame, master: DataFrame) -> DataFrame:
+    """Steps in active statuses with what is known on entering them; each claim weighs 1 in all."""
+    claims = master.select("claim_id", "insurance_vertical").dropDuplicates(["claim_id"])
+    state = F.lower(F.trim("status_category"))
+    rows = (steps.filter(F.col("claim_id").isNotNull() & ~state.isin(*TERMINAL_CATEGORIES)).join(claims, "claim_id")
+            .select("claim_id", "insurance_vertical", "is_current_step", state.alias("state"),
+                    F.lower(F.trim("TransitionType")).alias("entry"), F.log1p("step_sequence").alias("step"), "days_in_step"))
+    weights = rows.groupBy("claim_id").agg((1 / F.count(F.lit(1))).alias("weight"))
+    return rows.join(weights, "claim_id").fillna({c: "(none)" for c in STEP_CATEGORICAL})
+
+
+def fit_stuck(rows: DataFrame, *, idle_days: int = 14):
+    """Learns from past steps whether a claim waits more than ``idle_days`` before it moves on."""
+    past = rows.filter(~F.col("is_current_step") & F.col("days_in_step").isNotNull())
+    return fit(past, F.col("days_in_step") > idle_days, LogisticRegression(maxIter=50, regParam=0.001, weightCol="weight"),
+               categorical=STEP_CATEGORICAL, numeric=("step",))
+
+
+def stuck_risk(steps: DataFrame, master: DataFrame, *, idle_days: int = 14) -> DataFrame:
+    """Probability that each open claim stays idle beyond ``idle_days`` in its current status."""
+    rows = waiting_steps(steps, master)
+    return fit_stuck(rows, idle_days=idle_days).transform(rows.filter("is_current_step")).select(
+        "claim_id", "insurance_vertical", "state", vector_to_array("probability")[1].alias("stuck_probability"))
 
 
 def claim_segments(master: DataFrame, *, k: int = 5) -> DataFrame:
-    """Workflow segments of claims by steps, friction, resolution days and payout (k-means)."""
-    feats = claim_features(master).select(
-        "claim_id", "steps", "actions", "documents",
-        F.coalesce("resolution_days", F.lit(0.0)).alias("resolution_days"),
-        F.coalesce("paid_usd", F.lit(0.0)).alias("paid_usd"),
-        F.col("fin_has_completed_payout_flag").cast("double").alias("paid"))
-    cols = ["steps", "actions", "documents", "resolution_days", "paid_usd", "paid"]
+    """Workflow segments of claims by steps, friction, resolution days and payout (k-means until the centres settle)."""
+    number = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("double")
+    feats = master.select(
+        "claim_id", number("ops_total_steps_count").alias("steps"), number("ops_cnt_action_required_status").alias("actions"),
+        number("ops_cnt_doc_missing_status").alias("documents"), number("ops_time_to_latest_status").alias("resolution_days"),
+        number("fin_total_payout_amount_usd").alias("paid_usd"), number("fin_has_completed_payout_flag").alias("paid")).persist()
+    cols = feats.columns[1:]
     model = MLPipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        KMeans(k=k, seed=SEED, maxIter=50, tol=1e-6, featuresCol="features", predictionCol="segment"),
+        # ends when no centre moves by more than tol
+        KMeans(k=k, seed=SEED, maxIter=2**31 - 1, tol=1e-6, featuresCol="features", predictionCol="segment"),
     ]).fit(feats)
+    feats.unpersist()
     return model.transform(feats).select("claim_id", "segment", *cols)
 
 

@@ -3,9 +3,11 @@
 import os
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from claimlens import jobs
+from claimlens.functions.measures import days
 from claimlens.jobs import AS_OF, raw_tables
 from claimlens.operators.models import fit_label_classifier, label_training_rows
 from claimlens.plans.runs import spot_check
@@ -90,6 +92,36 @@ def test_models_score_every_open_claim(spark, sf0001, name):
             assert all(0.0 <= r[col] <= 1.0 for r in rows)
 
 
+def test_models_beat_simple_guesses_on_held_out_claims(spark, data_root):
+    from claimlens.operators import models
+    folder = os.path.join(data_root, "sf0.1")
+    p = jobs.pipeline(spark, folder, corrected=True)
+    claims = models.landmark_claims(p.master, p.transitions).persist()
+    fold = F.pmod(F.xxhash64("claim_id"), F.lit(4)) == 0
+    learned, held = claims.filter(~fold), models.finished(claims).filter(fold)
+
+    def errors(model, label, predicted):
+        """Mean squared errors of the model and of always guessing the mean."""
+        known = models.finished(learned).agg(F.avg(label.cast("double"))).first()[0]
+        rows = model.transform(held).filter(label.isNotNull())
+        return rows.agg(F.avg((label.cast("double") - predicted) ** 2), F.avg((label.cast("double") - known) ** 2)).first()
+
+    chance = vector_to_array("probability")[1]
+    for model, label, predicted in (
+            (models.fit_settlement(learned), F.col("ops_reached_settled_flag"), chance),
+            (models.fit_resolution(learned), days("first_ts", "resolved_ts"), F.col("prediction")),
+            (models.fit_payout(learned), F.col("paid_usd"), F.col("prediction"))):
+        own, simple = errors(model, label, predicted)
+        assert own < simple, (label, own, simple)
+    rows = models.waiting_steps(p.steps, p.master).withColumn("late", (F.col("days_in_step") > 14).cast("double"))
+    past = rows.filter(~F.col("is_current_step") & F.col("late").isNotNull())
+    share = past.filter(~fold).agg(F.sum(F.col("late") * F.col("weight")) / F.sum("weight")).first()[0]
+    own, simple = models.fit_stuck(rows.filter(~fold)).transform(past.filter(fold)).agg(
+        F.sum((F.col("late") - chance) ** 2 * F.col("weight")), F.sum((F.col("late") - share) ** 2 * F.col("weight"))).first()
+    assert own < simple
+    claims.unpersist()
+
+
 def test_published_content_equals_query_results(spark, sf0001):
     from claimlens.plans.runs import run_and_publish
     root = work_dir(spark, "t-publish")
