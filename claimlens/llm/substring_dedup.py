@@ -31,7 +31,7 @@ from claimlens.llm.texts import Block, blocks, lists, mixed
 
 LENGTH, ANCHOR = 100, 37
 #: Segments that a task gathers before it collapses and sends them.
-SEGMENTS_AT_ONCE = 500_000
+SEGMENTS_AT_ONCE = 200_000
 #: What is sent of a segment: the hashes of its anchor, its bytes and its document, the
 #: document's id (null ids come last), where it starts in the text, and its size.
 SEGMENT = np.dtype([("anchor", "u8"), ("content", "u8"), ("document", "u8"), ("id", "i8"), ("start", "i8"), ("size", "i8")])
@@ -71,10 +71,16 @@ def _ids(column: pa.Array) -> np.ndarray:
     return column.cast(pa.int64()).fill_null(np.iinfo(np.int64).max).to_numpy(zero_copy_only=False)
 
 
-def _joined(texts: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _joined(texts: np.ndarray, starts: np.ndarray, sizes: np.ndarray, at_once: int = 1 << 20) -> np.ndarray:
     """The given stretches of ``texts`` one after the other."""
-    shift = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
-    return texts[np.arange(len(shift)) + shift]
+    ends = np.cumsum(sizes)
+    out = np.empty(int(sizes.sum()), np.uint8)
+    cuts = np.unique(np.append(np.searchsorted(ends, np.arange(0, len(out), at_once)), len(sizes)))
+    for low, high in zip(cuts[:-1], cuts[1:]):
+        shift = np.repeat(starts[low:high] - (ends[low:high] - sizes[low:high]), sizes[low:high])
+        place = slice(ends[low] - sizes[low], ends[high - 1])
+        out[place] = texts[np.arange(place.start, place.stop) + shift]
+    return out
 
 
 def _collapsed(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

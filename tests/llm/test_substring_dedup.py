@@ -50,7 +50,7 @@ def brute(rows, length):
     return kept
 
 
-@pytest.mark.parametrize("at_once", [500_000, 40])
+@pytest.mark.parametrize("at_once", [200_000, 40])
 def test_equals_brute_force(spark, monkeypatch, at_once):
     monkeypatch.setattr(substring_dedup, "SEGMENTS_AT_ONCE", at_once)
     pick = random.Random(4)
