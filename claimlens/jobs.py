@@ -464,3 +464,57 @@ def payout_sla_breaches(spark, folder):
     from claimlens.operators.reports import payout_sla_breaches as run
     p = pipeline(spark, folder, corrected=True)
     return run(p.master, p.workflow)
+
+
+def handler_note_profile(spark, folder):
+    from claimlens.operators.outcomes import handler_notes
+    return handler_notes(_raw(spark, folder)[STATUS_LOG])
+
+
+def milestone_funnel(spark, folder):
+    from claimlens.operators.outcomes import milestone_funnel as run
+    p = pipeline(spark, folder)
+    return run(p.facts, p.workflow)
+
+
+def resolution_survival_curve(spark, folder):
+    from claimlens.operators.outcomes import resolution_survival
+    raw = _raw(spark, folder)
+    return resolution_survival(raw[CLAIMS], raw[STATUS_LOG], as_of=AS_OF)
+
+
+def payout_ledger_reconciliation(spark, folder):
+    from claimlens.operators.finance import reconciled_payouts
+    return reconciled_payouts(_raw(spark, folder)[PAYOUTS])
+
+
+def orphan_payout_rematch(spark, folder):
+    from claimlens.operators.finance import rematched_orphans
+    raw = _raw(spark, folder)
+    return rematched_orphans(raw[CLAIMS], raw[STATUS_LOG], raw[PAYOUTS])
+
+
+def chain_ladder_reserves(spark, folder, out: str | None = None):
+    """Reserves per loss quarter; the triangle and the development factors are written to ``out``."""
+    from claimlens.operators import finance
+    from claimlens.session import work_dir
+    raw, root = _raw(spark, folder), out or work_dir(spark, "reserves")
+    finance.paid_triangle(raw[CLAIMS], raw[PAYOUTS], as_of=AS_OF).write.mode("overwrite").parquet(f"{root}/triangle.parquet")
+    triangle = spark.read.parquet(f"{root}/triangle.parquet")
+    finance.development_factors(triangle).write.mode("overwrite").parquet(f"{root}/factors.parquet")
+    return finance.chain_ladder(triangle, spark.read.parquet(f"{root}/factors.parquet"))
+
+
+def canonical_tables_rebuild(spark, folder, out: str | None = None):
+    """Rewrite the raw tables to ``out`` with one spelling per value; return the spellings."""
+    from claimlens.plans.canonical import rebuild_canonical
+    from claimlens.session import work_dir
+    return rebuild_canonical(_raw(spark, folder), out or work_dir(spark, "canonical"))
+
+
+def claim_master_change_report(spark, folder):
+    """What changed in the corrected master during the second quarter of 2024."""
+    from claimlens.plans.canonical import master_changes
+    raw = _raw(spark, folder)
+    start, end = (dt.datetime(2024, month, 1, tzinfo=dt.timezone.utc) for month in (4, 7))
+    return master_changes(raw[CLAIMS], raw[STATUS_LOG], raw[PAYOUTS], start, end, as_of=AS_OF)
