@@ -59,7 +59,8 @@ def segments(block: Block, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
         return np.zeros(0, np.uint64), string, string
     anchor = (least[string] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     new = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (string[1:] != string[:-1] + 1)))
-    return hashes[anchor[new]], string[new], string[np.append(new[1:], len(string)) - 1] + length
+    # least hashes are small numbers; mixed again, they spread evenly over the parts
+    return mixed(hashes[anchor[new]]), string[new], string[np.append(new[1:], len(string)) - 1] + length
 
 
 def _documents(block: Block, ids: np.ndarray) -> np.ndarray:
