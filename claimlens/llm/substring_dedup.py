@@ -8,8 +8,12 @@ sorting: text that occurs once has no equal. So suffixes meet by content:
    least twice in the corpus can repeat. One shuffle of hashes finds these anchors.
 2. The text around each repeated anchor (a segment: all strings with this anchor) goes to
    the shard of the anchor's hash. Equal segments are collapsed in each task beforehand,
-   so a passage that a third of all documents share costs a shard one copy for each task.
-3. A shard sorts the suffixes of its segments by external induced sorting
+   so a passage that many documents share costs a shard one copy for each task. Where it
+   begins and ends, segments also hold each document's own text and differ. So the
+   segments of very frequent anchors are split into their strings, each of which goes to
+   the shard of its own hash and needs no sorting: no anchor can fill a shard.
+3. A shard is dealt out on disk by further bits of the anchors until a group fits into
+   memory. The suffixes of a group's segments are sorted by induction
    (:mod:`claimlens.llm.suffix_sort`). Neighbours with ``length`` bytes in common are
    equal strings; all but the earliest are repeats.
 4. Repeats are stored by document, and each task cuts those of its own documents.
@@ -18,6 +22,7 @@ sorting: text that occurs once has no equal. So suffixes meet by content:
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,8 +37,15 @@ from claimlens.llm.texts import Block, blocks, lists, mixed
 LENGTH, ANCHOR = 100, 37
 #: Segments that a task gathers before it collapses and sends them.
 SEGMENTS_AT_ONCE = 200_000
+#: Anchors that occur more often have their segments split into strings.
+FREQUENT = 10_000
+#: Bytes of segments that a shard sorts at once; sorting takes some 20 times as much memory.
+SORTED_AT_ONCE = 1 << 24
+#: Bits of the anchor by which a larger group is dealt out.
+DEALT_BITS = 4
 #: What is sent of a segment: the hashes of its anchor, its bytes and its document, the
-#: document's id (null ids come last), where it starts in the text, and its size.
+#: document's id (null ids come last), where it starts in the text, and its size. A
+#: single string of a frequent anchor has its content for an anchor, and no text is sent.
 SEGMENT = np.dtype([("anchor", "u8"), ("content", "u8"), ("document", "u8"), ("id", "i8"), ("start", "i8"), ("size", "i8")])
 SPAN = np.dtype([("document", "u8"), ("start", "i8"), ("end", "i8")])
 CHUNK = "part long, segments binary, texts binary, spans binary"
@@ -84,6 +96,68 @@ def _joined(texts: np.ndarray, starts: np.ndarray, sizes: np.ndarray, at_once: i
     return out
 
 
+def split_frequent(block: Block, anchor: np.ndarray, start: np.ndarray, end: np.ndarray, frequent: np.ndarray,
+                   length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, content, start and end of the segments, with each ``frequent`` one replaced by its strings."""
+    pieces = np.where(frequent, end - start - length + 1, 1)
+    of = np.repeat(np.arange(len(anchor)), pieces)
+    start = start[of] + np.arange(len(of)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    end = np.where(frequent[of], start + length, end[of])
+    content = block.hashes(start, end)
+    return np.where(frequent[of], content, anchor[of]), content, start, end
+
+
+def _text_sizes(found: np.ndarray) -> np.ndarray:
+    """How many bytes of text are sent with each segment."""
+    return np.where(found["anchor"] == found["content"], 0, found["size"])
+
+
+def _part_of(found: np.ndarray, texts: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Some of the segments with their texts."""
+    sizes = _text_sizes(found)
+    return found[own], _joined(texts, (np.cumsum(sizes) - sizes)[own], sizes[own])
+
+
+def anchor_groups(pieces: Iterator[tuple[np.ndarray, np.ndarray]], used: int, at_once: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Segments and their texts in groups of up to ``at_once`` bytes; those with equal anchors stay together.
+
+    What does not fit is dealt to unnamed temporary files by the bits of the anchor that
+    follow the ``used`` first ones, and each file is grouped in turn.
+    """
+    held, size, files = [], 0, []
+
+    def deal() -> None:
+        found, texts = (np.concatenate(x) for x in zip(*held))
+        number = found["anchor"] << np.uint64(used) >> np.uint64(64 - DEALT_BITS)
+        for k in np.unique(number).tolist():
+            own, text = _part_of(found, texts, np.flatnonzero(number == k))
+            files[k].write(np.array([len(own), len(text)]).tobytes() + own.tobytes())
+            files[k].write(text.data)
+        held.clear()
+
+    for piece in pieces:
+        held.append(piece)
+        size += piece[0].nbytes + piece[1].nbytes
+        if size > at_once and used + DEALT_BITS <= 64:
+            files = files or [tempfile.TemporaryFile() for _ in range(1 << DEALT_BITS)]
+            deal()
+            size = 0
+    if held and files:
+        deal()
+    elif held:
+        yield tuple(np.concatenate(x) for x in zip(*held))
+    for file in files:
+        with file:
+            file.seek(0)
+            yield from anchor_groups(_stored(file), used + DEALT_BITS, at_once)
+
+
+def _stored(file) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    while head := file.read(16):
+        rows, size = np.frombuffer(head, np.int64).tolist()
+        yield np.frombuffer(file.read(rows * SEGMENT.itemsize), SEGMENT), np.frombuffer(file.read(size), np.uint8)
+
+
 def _collapsed(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which segments are the earliest of their content, and which repeat one that starts earlier.
 
@@ -107,15 +181,15 @@ def _spans(found: np.ndarray) -> np.ndarray:
 
 def _repeats(found: np.ndarray, texts: np.ndarray, length: int) -> np.ndarray:
     """Spans of the strings in a shard's segments that also stand in an earlier segment."""
-    first = np.cumsum(found["size"]) - found["size"]
-    # segments that are alone with their anchor have nothing to be compared with
-    several = np.flatnonzero(np.isin(found["anchor"], _twice(found["anchor"])))
-    own, sizes = found[several], found["size"][several]
+    # segments that are alone with their anchor have nothing to be compared with, and single strings are compared already
+    several = np.flatnonzero(np.isin(found["anchor"], _twice(found["anchor"])) & (found["anchor"] != found["content"]))
+    own, texts = _part_of(found, texts, several)
+    sizes = own["size"]
     ends = np.cumsum(sizes + 1) - 1
     data = np.zeros(int(ends[-1]) + 1 if len(ends) else 0, np.uint8)
     kept = np.ones(len(data), bool)
     kept[ends] = False
-    data[kept] = _joined(texts, first[several], sizes)
+    data[kept] = texts
     spans = [np.empty(0, SPAN)]
     for position, common in sorted_suffixes(data, ends, length):
         segment = np.searchsorted(ends, position)
@@ -197,16 +271,17 @@ def remove_repeats(documents: DataFrame, *, length: int = LENGTH, key: str = "do
     def hashes(held: list[np.ndarray]) -> list[pa.RecordBatch]:
         found = np.concatenate(held)
         once, _, counts = summed(found, np.ones(len(found), np.int64))
-        # twice in one task is as good as in two
-        return _table(once >> shift, hashes=((np.repeat(once, np.minimum(counts, 2))), np.repeat(once, np.minimum(counts, 2)) >> shift)).to_batches()
+        return _table(once >> shift, hashes=(once, once >> shift), counts=(counts.astype(np.uint32), once >> shift)).to_batches()
 
     def repeated(rows: pa.Table) -> pa.Table:
         number = rows.column("part")[0].as_py()
-        found = _twice(_column(rows, "hashes", np.uint64))
+        found, _, counts = summed(_column(rows, "hashes", np.uint64), _column(rows, "counts", np.uint32).astype(np.int64))
+        write_array(folder, f"frequent-{number}", found[counts > FREQUENT])
+        found = found[counts > 1]
         write_array(folder, f"anchors-{number}", found)
         return pa.table({"n": pa.array([len(found)])})
 
-    (documents.select(text).mapInArrow(anchors, "part long, hashes binary").groupBy("part").applyInArrow(repeated, "n long")
+    (documents.select(text).mapInArrow(anchors, "part long, hashes binary, counts binary").groupBy("part").applyInArrow(repeated, "n long")
      .agg(F.sum("n")).collect())
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,14 +290,17 @@ def remove_repeats(documents: DataFrame, *, length: int = LENGTH, key: str = "do
             ids = _ids(batch.column(0))
             for block in blocks(batch.column(1)):
                 anchor, start, end = segments(block, length)
-                known = _known(folder, anchor, shift, kept)
+                known = _known(folder, "anchors", anchor, shift, kept)
                 anchor, start, end = anchor[known], start[known], end[known]
+                frequent = np.zeros(len(anchor), bool)
+                frequent[_known(folder, "frequent", anchor, shift, kept)] = True
+                anchor, content, start, end = split_frequent(block, anchor, start, end, frequent, length)
                 row = np.searchsorted(block.bounds, start, "right") - 1
                 found = np.empty(len(anchor), SEGMENT)
                 own = ids[block.first: block.first + block.rows]
-                found["anchor"], found["content"], found["size"] = anchor, block.hashes(start, end), end - start
+                found["anchor"], found["content"], found["size"] = anchor, content, end - start
                 found["document"], found["id"], found["start"] = _documents(block, own)[row], own[row], start - block.bounds[row]
-                held.append((found, _joined(block.data, start, end - start)))
+                held.append((found, _joined(block.data, start, _text_sizes(found))))
                 size += len(found)
                 if size > SEGMENTS_AT_ONCE:
                     yield from collapse(held)
@@ -232,22 +310,30 @@ def remove_repeats(documents: DataFrame, *, length: int = LENGTH, key: str = "do
 
     def collapse(held: list) -> list[pa.RecordBatch]:
         found, texts = (np.concatenate(x) for x in zip(*held))
-        first = np.cumsum(found["size"]) - found["size"]
         early, late = _collapsed(found)
         early = early[np.argsort(found["anchor"][early] >> shift, kind="stable")]
         done = merged(_spans(found[late]))
-        sent, part = found[early], found["anchor"][early] >> shift
+        sent, texts = _part_of(found, texts, early)
+        part = sent["anchor"] >> shift
         return _table(np.append(part, done["document"] >> shift), segments=(sent, part), spans=(done, done["document"] >> shift),
-                      texts=(_joined(texts, first[early], sent["size"]), np.repeat(part, sent["size"]))).select(
+                      texts=(texts, np.repeat(part, _text_sizes(sent)))).select(
                           ["part", "segments", "texts", "spans"]).to_batches()
 
-    def sort(rows: pa.Table) -> pa.Table:
-        found, texts = _column(rows, "segments", SEGMENT), _column(rows, "texts", np.uint8)
-        early, late = _collapsed(found)
-        first = np.cumsum(found["size"]) - found["size"]
-        spans = merged(np.concatenate([_column(rows, "spans", SPAN), _spans(found[late]),
-                                       _repeats(found[early], _joined(texts, first[early], found["size"][early]), length)]))
-        return _table(spans["document"] >> shift, spans=(spans, spans["document"] >> shift))
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = []
+
+        def pieces() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for batch in batches:
+                for row in range(batch.num_rows):
+                    one = batch.slice(row, 1)
+                    done.append(_column(one, "spans", SPAN))
+                    yield _column(one, "segments", SEGMENT), _column(one, "texts", np.uint8)
+        for found, texts in anchor_groups(pieces(), bits, SORTED_AT_ONCE):
+            early, late = _collapsed(found)
+            done += [_spans(found[late]), _repeats(*_part_of(found, texts, early), length)]
+            spans = merged(np.concatenate(done))
+            done.clear()
+            yield from _table(spans["document"] >> shift, spans=(spans, spans["document"] >> shift)).to_batches()
 
     def store(rows: pa.Table) -> pa.Table:
         spans = merged(_column(rows, "spans", SPAN))
@@ -279,16 +365,17 @@ def remove_repeats(documents: DataFrame, *, length: int = LENGTH, key: str = "do
     return documents.withColumn(out, cut(F.col(key).cast("long"), F.col(text)))
 
 
-def _known(folder: str, hashes: np.ndarray, shift: np.uint64, kept: dict) -> np.ndarray:
-    """Where the given anchors are among the repeated ones."""
+def _known(folder: str, name: str, hashes: np.ndarray, shift: np.uint64, kept: dict) -> np.ndarray:
+    """Where the given anchors are among those stored under a name."""
     order = np.argsort(hashes)
     wanted = hashes[order]
     parts, first = np.unique(wanted >> shift, return_index=True)
     known = np.zeros(len(hashes), bool)
     for part, a, b in zip(parts.tolist(), first, np.append(first[1:], len(wanted))):
-        if part not in kept:
-            kept[part] = mapped_array(folder, f"anchors-{part}", np.uint64)
-        if len(kept[part]):
-            at = np.minimum(np.searchsorted(kept[part], wanted[a:b]), len(kept[part]) - 1)
-            known[order[a:b]] = kept[part][at] == wanted[a:b]
+        if (name, part) not in kept:
+            kept[name, part] = mapped_array(folder, f"{name}-{part}", np.uint64)
+        stored = kept[name, part]
+        if len(stored):
+            at = np.minimum(np.searchsorted(stored, wanted[a:b]), len(stored) - 1)
+            known[order[a:b]] = stored[at] == wanted[a:b]
     return np.flatnonzero(known)

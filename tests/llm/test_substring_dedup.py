@@ -1,11 +1,14 @@
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from claimlens.llm import substring_dedup, suffix_sort
-from claimlens.llm.substring_dedup import remove_repeats
+from claimlens.llm.substring_dedup import SEGMENT, anchor_groups, remove_repeats, segments, split_frequent
 from claimlens.llm.suffix_sort import sorted_suffixes
+from claimlens.llm.texts import blocks
 
 SCHEMA = "doc_id long, text string, repeats string, part int"
 
@@ -50,9 +53,11 @@ def brute(rows, length):
     return kept
 
 
-@pytest.mark.parametrize("at_once", [200_000, 40])
-def test_equals_brute_force(spark, monkeypatch, at_once):
+@pytest.mark.parametrize("at_once, frequent, sorted_at_once", [(200_000, 10_000, 1 << 24), (40, 10_000, 1 << 24), (200_000, 4, 3000), (40, 1, 500)])
+def test_equals_brute_force(spark, monkeypatch, at_once, frequent, sorted_at_once):
     monkeypatch.setattr(substring_dedup, "SEGMENTS_AT_ONCE", at_once)
+    monkeypatch.setattr(substring_dedup, "FREQUENT", frequent)
+    monkeypatch.setattr(substring_dedup, "SORTED_AT_ONCE", sorted_at_once)
     pick = random.Random(4)
     line = lambda n: "".join(pick.choices("abcdefgh é日\n", k=n))
     passages = [line(n) for n in (50, 90, 99, 100, 101, 160, 700)]
@@ -71,5 +76,35 @@ def test_equals_brute_force(spark, monkeypatch, at_once):
         assert len(r["repeats"]["spans"]) == spans
 
 
+def test_a_passage_between_different_texts_does_not_fill_one_shard():
+    pick = random.Random(2)
+    line = lambda n: "".join(pick.choices("abcdefgh ", k=n))
+    passage = line(300)
+    block = next(blocks(pa.array([line(200) + passage + line(200) for _ in range(300)])))
+    anchor, start, end = segments(block, 100)
+    contents = lambda anchor, content: max(Counter(a for a, _ in set(zip(anchor.tolist(), content.tolist()))).values())
+    assert contents(anchor, block.hashes(start, end)) > 250
+    values, counts = np.unique(anchor, return_counts=True)
+    split, content, first, last = split_frequent(block, anchor, start, end, np.isin(anchor, values[counts > 20]), 100)
+    assert contents(split, content) <= 20
+    strings = lambda start, end: sorted(at for a, b in zip(start, end) for at in range(a, b - 99))
+    assert strings(first, last) == strings(start, end)
+
+
+def test_a_shard_is_sorted_in_groups_of_bounded_size():
+    pick = np.random.default_rng(3)
+    found = np.zeros(4000, SEGMENT)
+    found["anchor"] = pick.integers(0, 1 << 63, 1000, dtype=np.uint64)[pick.integers(0, 1000, 4000)]
+    found["content"], found["start"], found["size"] = np.arange(4000), np.arange(4000), 5
+    texts = np.repeat(np.arange(4000) % 251, 5).astype(np.uint8)
+    pieces = ((found[i: i + 50], texts[5 * i: 5 * i + 250]) for i in range(0, 4000, 50))
+    groups = list(anchor_groups(pieces, 1, 20_000))
+    assert max(own.nbytes + text.nbytes for own, text in groups) <= 20_000
+    assert sorted(np.concatenate([own["start"] for own, _ in groups])) == list(range(4000))
+    assert sum(len(np.unique(own["anchor"])) for own, _ in groups) == len(np.unique(found["anchor"]))
+    for own, text in groups:
+        assert (text == np.repeat(own["start"] % 251, 5)).all()
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
