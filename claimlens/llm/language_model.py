@@ -1,10 +1,11 @@
-"""An interpolated modified Kneser-Ney bigram model, counted in Spark and mapped into memory by its users.
+"""An interpolated modified Kneser-Ney model, counted in Spark and mapped into memory by its users.
 
-Counting takes two shuffles of packed arrays. The first brings equal word pairs
-together, already summed in each task, by a hash of the pair; so a word that starts
-a third of all pairs is spread over all tasks. The second adds up, for each word,
-what the pairs say about it: how often it occurs, after how many different words, and
-how many different words follow it once, twice or more often.
+Counting takes one shuffle of packed arrays for each order. The first brings equal
+n-grams of the highest order together, already summed in each task, by a hash of all
+their words; so a word that starts a third of all n-grams is spread over all tasks. Each
+further one adds up what they say about the n-grams that are a word shorter: after how
+many different words each occurs, and how many different words follow it once, twice or
+more often.
 
 The model is a folder of sorted arrays of hashes with their counts, cut by the
 hashes' first bits. Tasks that score texts map the arrays into memory and search
@@ -26,19 +27,23 @@ from pyspark.sql import functions as F
 from claimlens.llm.arrays import mapped_array, shared_parts, summed, write_array
 from claimlens.llm.texts import SPACED, Block, blocks, mixed
 
-#: Pairs that a task gathers before it sums and sends them.
-PAIRS_AT_ONCE = 2_000_000
+#: Words that a probability depends on at most, with the word itself.
+ORDER = 3
+#: N-grams that a task gathers before it sums and sends them.
+GRAMS_AT_ONCE = 2_000_000
 ID_BITS, ID_BYTES = 48, 6
 #: The token that ends every text, and what stands before its first word.
 END, START = np.uint64(1), np.uint64(2)
-#: Counts kept for each word: occurrences, different words before it, and different
-#: words that follow it once, twice, and more often.
-WORD_COUNTS = 5
+#: Counts of an n-gram below the highest order: occurrences of its last word in it, different
+#: words before it, different words that follow it once, twice, and more often, and the sum
+#: of these words' counts. N-grams at the start of a text, which no word precedes, count by
+#: occurrences instead of words before. Occurrences are stored for single words only.
+COUNTS = 6
 CHUNK = "part long, ids binary, counts binary"
 
 
-def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's id, the id before it, and the number of tokens of each text (its words and an end)."""
+def _tokens(block: Block, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram of ids that ends at each token (in columns), and the number of tokens of each text (its words and an end)."""
     starts, ends, bounds = block.words(SPACED)
     sizes = np.diff(bounds) + 1
     last = np.cumsum(sizes) - 1
@@ -46,24 +51,36 @@ def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inner = np.ones(len(token), bool)
     inner[last] = False
     token[inner] = np.maximum(block.hashes(starts, ends) >> np.uint64(64 - ID_BITS), START + np.uint64(1))
-    before = np.append(START, token[:-1]) if len(token) else token.copy()
-    before[last - sizes + 1] = START
-    return token, before, sizes
+    place = np.arange(len(token)) - np.repeat(last - sizes + 1, sizes)
+    return np.stack([np.where(place >= back, np.roll(token, back), START) for back in range(order - 1, -1, -1)]), sizes
 
 
-def _pair_hash(before: np.ndarray, token: np.ndarray) -> np.ndarray:
-    return mixed(mixed(before) + token)
+def _gram_hash(grams: np.ndarray) -> np.ndarray:
+    out = mixed(grams[0])
+    for ids in grams[1:]:
+        out = mixed(out + ids)
+    return out
 
 
-def _packed(*ids: np.ndarray) -> np.ndarray:
+def _packed(ids: np.ndarray) -> np.ndarray:
     return np.concatenate([i.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :ID_BYTES] for i in ids], axis=1)
 
 
-def _unpacked(chunks: pa.ChunkedArray, width: int) -> list[np.ndarray]:
+def _unpacked(chunks: pa.ChunkedArray, width: int) -> np.ndarray:
     data = np.frombuffer(b"".join(c.as_py() for c in chunks), np.uint8).reshape(-1, width, ID_BYTES)
     whole = np.zeros((*data.shape[:2], 8), np.uint8)
     whole[..., :ID_BYTES] = data
-    return list(np.ascontiguousarray(whole.view("<u8")[..., 0].T))
+    return np.ascontiguousarray(whole.view("<u8")[..., 0].T)
+
+
+def _byte_planes(counts: np.ndarray) -> bytes:
+    """Counts as all their lowest bytes, then all the next: most are small, and zeros compress well."""
+    return np.ascontiguousarray(counts).view(np.uint8).reshape(-1, counts.itemsize).T.tobytes()
+
+
+def _counts(chunks: pa.ChunkedArray, dtype, width: int) -> np.ndarray:
+    planes = (np.frombuffer(c.as_py(), np.uint8).reshape(np.dtype(dtype).itemsize, -1) for c in chunks)
+    return np.concatenate([np.ascontiguousarray(p.T).view(dtype).reshape(width, -1) for p in planes], axis=1).astype(np.int64)
 
 
 def _chunks(part: np.ndarray, ids: np.ndarray, counts: np.ndarray, dtype) -> pa.Table:
@@ -72,15 +89,15 @@ def _chunks(part: np.ndarray, ids: np.ndarray, counts: np.ndarray, dtype) -> pa.
     ends = np.append(first[1:], len(part))
     return pa.table({"part": pa.array(parts.astype(np.int64)),
                      "ids": pa.array([ids[a:b].tobytes() for a, b in zip(first, ends)], pa.binary()),
-                     "counts": pa.array([np.ascontiguousarray(counts[..., a:b].astype(dtype)).tobytes() for a, b in zip(first, ends)], pa.binary())})
+                     "counts": pa.array([_byte_planes(counts[..., a:b].astype(dtype)) for a, b in zip(first, ends)], pa.binary())})
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """A trained model: where its arrays are, and the corpus-wide counts.
 
-    ``pair_counts`` and ``word_counts`` say how many pairs occur once to four times, and
-    how many words occur after one to four different words.
+    ``counts`` says for each order, from single words on, how many n-grams have counts 1 to 4;
+    ``pairs`` is how many different pairs of words there are.
     """
 
     folder: str
@@ -88,16 +105,16 @@ class LanguageModel:
     tokens: int
     vocabulary: int
     pairs: int
-    pair_counts: tuple[int, ...]
-    word_counts: tuple[int, ...]
+    counts: tuple[tuple[int, ...], ...]
 
-    def search(self, kind: str, keys: np.ndarray, bits: int, width: int) -> np.ndarray:
-        """The ``width`` counts of each key, 0 where the model lacks it."""
+    def search(self, order: int, keys: np.ndarray) -> np.ndarray:
+        """The stored counts of each n-gram, 0 where the model lacks it."""
+        width = _width(order, len(self.counts))
         wanted, back = np.unique(keys, return_inverse=True)
         out = np.zeros((width, len(wanted)), np.int64)
-        parts, first = np.unique(wanted >> np.uint64(bits - self.part_bits), return_index=True)
+        parts, first = np.unique(wanted >> np.uint64(64 - self.part_bits), return_index=True)
         for part, a, b in zip(parts.tolist(), first, np.append(first[1:], len(wanted))):
-            hashes, counts = _arrays(self.folder, kind, part, width)
+            hashes, counts = _arrays(self.folder, order, part, width)
             if len(hashes):
                 at = np.minimum(np.searchsorted(hashes, wanted[a:b]), len(hashes) - 1)
                 out[:, a:b] = np.where(hashes[at] == wanted[a:b], counts[:, at], 0)
@@ -105,31 +122,38 @@ class LanguageModel:
 
     def scores(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """For each text: tokens, known tokens, and log10 of its probability by add-one counts and by the model."""
-        token, before, sizes = _tokens(block)
-        of_token, of_before = np.split(self.search("words", np.append(token, before), ID_BITS, WORD_COUNTS), 2, axis=1)
-        pair = self.search("pairs", _pair_hash(before, token), 64, 1)[0]
-        by_word, by_pair = discounts(self.word_counts), discounts(self.pair_counts)
-        new = 1 / (self.vocabulary + 1)  # lowest order: every word and one unseen are as likely
+        highest = len(self.counts)
+        grams, sizes = _tokens(block, highest)
+        of_token, context = np.split(self.search(1, _gram_hash(np.append(grams[-1:], grams[-2:-1], axis=1))), 2, axis=1)
+        probability = np.full(grams.shape[1], 1 / (self.vocabulary + 1))  # lowest order: every word and one unseen are as likely
         if self.pairs:
-            n = self.word_counts
-            left = (by_word[1:] * [n[0], n[1], self.vocabulary - n[0] - n[1]]).sum() / self.pairs
-            probability = (of_token[1] - by_word[np.minimum(of_token[1], 3)]) / self.pairs + left * new
-        else:
-            probability = np.full(len(token), new)
-        # how often a word is followed by another is how often it occurs; the start comes before each text
-        follows = of_before[2:]
-        total = np.where(before == START, self.search("words", np.array([END]), ID_BITS, WORD_COUNTS)[0, 0], of_before[0])
-        seen = np.maximum(total, 1)
-        probability = np.where(total > 0, (pair - by_pair[np.minimum(pair, 3)]) / seen + by_pair[1:] @ follows / seen * probability, probability)
+            n, taken = self.counts[0], discounts(self.counts[0])
+            left = (taken[1:] * [n[0], n[1], self.vocabulary - n[0] - n[1]]).sum() / self.pairs
+            probability = (of_token[1] - taken[np.minimum(of_token[1], 3)]) / self.pairs + left * probability
+        for order in range(2, highest + 1):
+            keys = _gram_hash(grams[-order:])
+            if order < highest:
+                found, following = np.split(self.search(order, np.append(keys, _gram_hash(grams[-order - 1: -1]))), 2, axis=1)
+            else:
+                found, following = self.search(order, keys), None
+            count, taken, total = found[0], discounts(self.counts[order - 1]), context[-1]
+            seen = np.maximum(total, 1)
+            probability = np.where(total > 0, (count - taken[np.minimum(count, 3)]) / seen + taken[1:] @ context[-4:-1] / seen * probability, probability)
+            context = following
         add_one = np.log10((of_token[0] + 1) / (self.tokens + self.vocabulary + 1))
         first = np.cumsum(sizes) - sizes
         return (sizes, *(np.add.reduceat(x, first) for x in ((of_token[0] > 0).astype(np.int64), add_one, np.log10(probability))))
 
 
+def _width(order: int, highest: int) -> int:
+    """How many counts are stored for n-grams of an order."""
+    return COUNTS if order == 1 else COUNTS - 1 if order < highest else 1
+
+
 @lru_cache(maxsize=None)
-def _arrays(folder: str, kind: str, part: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    hashes = mapped_array(folder, f"{kind}-{part}.hashes", np.uint64)
-    return hashes, mapped_array(folder, f"{kind}-{part}.counts", np.uint32 if width == 1 else np.int64).reshape(width, len(hashes))
+def _arrays(folder: str, order: int, part: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    hashes = mapped_array(folder, f"{order}-{part}.hashes", np.uint64)
+    return hashes, mapped_array(folder, f"{order}-{part}.counts", np.int64 if order == 1 else np.uint32).reshape(width, len(hashes))
 
 
 def discounts(counts: tuple[int, ...]) -> np.ndarray:
@@ -146,69 +170,80 @@ def discounts(counts: tuple[int, ...]) -> np.ndarray:
     return np.array(found)
 
 
-def train(documents: DataFrame, *, text: str = "text") -> LanguageModel:
+def train(documents: DataFrame, *, text: str = "text", order: int = ORDER) -> LanguageModel:
     """Count the model over all of ``documents`` and store it in the session's shared folder.
 
     A-Z is lower-cased, words stand between whitespace, and each text ends with an end
-    token. A null text is empty: an end alone. The number of parts, which bounds what a
-    task holds, follows ``spark.sql.shuffle.partitions``.
+    token. A null text is empty: an end alone. A word's probability depends on the
+    ``order - 1`` words before it. The number of parts, which bounds what a task holds,
+    follows ``spark.sql.shuffle.partitions``.
     """
+    if order < 2:
+        raise ValueError("order must be 2 or more")
     spark = documents.sparkSession
     part_bits, folder = shared_parts(spark, "language-model")
-    pair_shift, word_shift = np.uint64(64 - part_bits), np.uint64(ID_BITS - part_bits)
+    shift = np.uint64(64 - part_bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def chunks():
-            token, before = (np.concatenate(x) for x in zip(*held))
-            keys, first, counts = summed(_pair_hash(before, token), np.ones(len(token), np.int64))
-            return _chunks(keys >> pair_shift, _packed(before[first], token[first]), counts, np.uint32).to_batches()
+            grams = np.concatenate(held, axis=1)
+            keys, first, counts = summed(_gram_hash(grams), np.ones(grams.shape[1], np.int64))
+            return _chunks(keys >> shift, _packed(grams[:, first]), counts, np.uint32).to_batches()
         for batch in batches:
             for block in blocks(batch.column(0), lower=True):
-                token, before, _ = _tokens(block)
-                held.append((token, before))
-                size += len(token)
-                if size >= PAIRS_AT_ONCE:
+                held.append(_tokens(block, order)[0])
+                size += held[-1].shape[1]
+                if size >= GRAMS_AT_ONCE:
                     yield from chunks()
                     held, size = [], 0
         if held:
             yield from chunks()
 
-    def merge_pairs(part: pa.Table) -> pa.Table:
-        before, token = _unpacked(part.column("ids"), 2)
-        counts = np.frombuffer(b"".join(c.as_py() for c in part.column("counts")), np.uint32).astype(np.int64)
-        keys, first, counts = summed(_pair_hash(before, token), counts)
-        number = part.column("part")[0].as_py()
-        write_array(folder, f"pairs-{number}.hashes", keys)
-        write_array(folder, f"pairs-{number}.counts", np.minimum(counts, (1 << 32) - 1).astype(np.uint32))
-        none = np.zeros_like(counts)
-        said = np.concatenate([[counts, none + 1, none, none, none],
-                               [none, none, counts == 1, counts == 2, counts > 2]], axis=1)
-        words, _, said = summed(np.concatenate([token[first], before[first]]), said)
-        # the corpus-wide counts ride along as a part of their own
-        totals = [[int((counts == k).sum()) for k in (1, 2, 3, 4)] + [len(counts)]]
-        chunks = _chunks(words >> word_shift, _packed(words), said, np.int64)
-        return pa.concat_tables([chunks, pa.table({"part": pa.array([-1]), "ids": pa.array([b""], pa.binary()),
-                                                   "counts": pa.array([np.array(totals, np.int64).tobytes()], pa.binary())})])
+    def merge(level: int):
+        """Store the n-grams of a level, and say what they mean for those that are a word shorter."""
+        def merge_part(part: pa.Table) -> pa.Table:
+            number = part.column("part")[0].as_py()
+            if number < 0:
+                return part
+            grams = _unpacked(part.column("ids"), level)
+            width, dtype = (1, np.uint32) if level == order else (COUNTS, np.int64)
+            keys, first, counts = summed(_gram_hash(grams), _counts(part.column("counts"), dtype, width))
+            write_array(folder, f"{level}-{number}.hashes", keys)
+            write_array(folder, f"{level}-{number}.counts", np.minimum(counts[-_width(level, order):], (1 << 32) - 1).astype(np.uint32))
+            count = counts[min(1, width - 1)]
+            real = np.flatnonzero(count)  # what stands before a text is followed by words, but does not occur
+            grams, occurrences, count = grams[:, first[real]], counts[0][real], count[real]
+            none = np.zeros_like(count)
+            said = np.concatenate([[occurrences, np.where(grams[1] == START, count, 1), none, none, none, none],
+                                   [none, none, count == 1, count == 2, count > 2, count]], axis=1)
+            shorter = np.concatenate([grams[1:], grams[:-1]], axis=1)
+            keys, first, said = summed(_gram_hash(shorter), said)
+            # the corpus-wide counts ride along as a part of their own
+            totals = np.array([*((count == k).sum() for k in (1, 2, 3, 4)), len(count)], np.int64)
+            return pa.concat_tables([_chunks(keys >> shift, _packed(shorter[:, first]), said, np.int64),
+                                     pa.table({"part": pa.array([-level]), "ids": pa.array([b""], pa.binary()), "counts": pa.array([totals.tobytes()], pa.binary())})])
+        return merge_part
 
     def merge_words(part: pa.Table) -> pa.Table:
         number = part.column("part")[0].as_py()
-        rows = [np.frombuffer(c.as_py(), np.int64).reshape(WORD_COUNTS, -1) for c in part.column("counts")]
-        counts = np.concatenate(rows, axis=1)
         if number < 0:
-            totals = [0, 0, *counts.sum(axis=1).tolist(), 0, 0, 0, 0]
+            totals = np.sum([np.frombuffer(c.as_py(), np.int64) for c in part.column("counts")], axis=0).tolist() + [0]
         else:
-            keys, _, counts = summed(_unpacked(part.column("ids"), 1)[0], counts)
-            write_array(folder, f"words-{number}.hashes", keys)
-            write_array(folder, f"words-{number}.counts", counts)
-            totals = [int(counts[0].sum()), int((counts[0] > 0).sum()), 0, 0, 0, 0, 0, *(int((counts[1] == k).sum()) for k in (1, 2, 3, 4))]
-        return pa.table({"totals": pa.array([totals], pa.list_(pa.int64()))})
-
-    counted = (documents.select(text).mapInArrow(count, CHUNK).groupBy("part").applyInArrow(merge_pairs, CHUNK)
-               .groupBy("part").applyInArrow(merge_words, "totals array<long>"))
-    totals = [sum(t) for t in zip(*(r[0] for r in counted.collect()))] or [0] * 11
-    return LanguageModel(folder, part_bits, totals[0], totals[1], totals[6], tuple(totals[2:6]), tuple(totals[7:]))
+            keys, _, counts = summed(_gram_hash(_unpacked(part.column("ids"), 1)), _counts(part.column("counts"), np.int64, COUNTS))
+            write_array(folder, f"1-{number}.hashes", keys)
+            write_array(folder, f"1-{number}.counts", counts)
+            totals = [*(int((counts[1] == k).sum()) for k in (1, 2, 3, 4)), int((counts[0] > 0).sum()), int(counts[0].sum())]
+        return pa.table({"level": pa.array([max(-number, 1)]), "totals": pa.array([totals], pa.list_(pa.int64()))})
+
+    counted = documents.select(text).mapInArrow(count, CHUNK)
+    for level in range(order, 1, -1):
+        counted = counted.groupBy("part").applyInArrow(merge(level), CHUNK)
+    totals = np.zeros((order, 6), np.int64)
+    for level, found in counted.groupBy("part").applyInArrow(merge_words, "level long, totals array<long>").collect():
+        totals[level - 1] += found
+    return LanguageModel(folder, part_bits, int(totals[0, 5]), int(totals[0, 4]), int(totals[1, 4]), tuple(map(tuple, totals[:, :4].tolist())))
 
 
 def score_texts(documents: DataFrame, model: LanguageModel, *, text: str = "text", out: str = "lm") -> DataFrame:

@@ -27,49 +27,56 @@ def tokens(text):
 class Plain:
     """The same model counted with dictionaries."""
 
-    def __init__(self, texts):
-        self.pairs, self.counts = Counter(), Counter()
+    def __init__(self, texts, order=2):
+        self.counts, highest = Counter(), Counter()
         for t in texts:
             own = tokens(t)
             self.counts.update(own)
-            self.pairs.update(zip(["<start>", *own], own))
+            padded = ["<start>"] * (order - 1) + own
+            highest.update(zip(*(padded[i:] for i in range(order))))
         self.total, self.distinct = sum(self.counts.values()), len(self.counts)
-        self.before = Counter(w for _, w in self.pairs)
-        of = lambda c: discounts(tuple(Counter(c.values())[k] for k in (1, 2, 3, 4)))
-        self.d1, self.d2 = of(self.before), of(self.pairs)
+        self.grams = {order: highest}
+        for k in range(order - 1, 0, -1):
+            self.grams[k] = Counter()
+            for gram, c in self.grams[k + 1].items():
+                self.grams[k][gram[1:]] += c if gram[1] == "<start>" else 1
+        self.taken = {k: discounts(tuple(Counter(c.values())[n] for n in (1, 2, 3, 4))) for k, c in self.grams.items()}
         self.context, self.left = Counter(), Counter()
-        for (v, _), c in self.pairs.items():
-            self.context[v] += c
-            self.left[v] += self.d2[min(c, 3)]
-
-    def probability(self, v, w):
-        unseen = sum(self.d1[min(c, 3)] for c in self.before.values()) / len(self.pairs) / (self.distinct + 1)
-        low = (self.before[w] - self.d1[min(self.before[w], 3)]) / len(self.pairs) + unseen
-        if not self.context[v]:
+        for k, grams in self.grams.items():
+            for gram, c in grams.items():
+                self.context[gram[:-1]] += c
+                self.left[gram[:-1]] += self.taken[k][min(c, 3)]
+
+    def probability(self, *gram):
+        low = self.probability(*gram[1:]) if len(gram) > 1 else 1 / (self.distinct + 1)
+        before, c = gram[:-1], self.grams[len(gram)][gram]
+        if not self.context[before]:
             return low
-        c = self.pairs[v, w]
-        return (c - self.d2[min(c, 3)]) / self.context[v] + self.left[v] / self.context[v] * low
+        return (c - self.taken[len(gram)][min(c, 3)]) / self.context[before] + self.left[before] / self.context[before] * low
 
 
-@pytest.mark.parametrize("at_once", [2_000_000, 500])
-def test_equals_a_model_of_dictionaries(spark, monkeypatch, at_once):
-    monkeypatch.setattr(language_model, "PAIRS_AT_ONCE", at_once)
+@pytest.mark.parametrize("order, at_once", [(2, 2_000_000), (2, 500), (3, 2_000_000), (3, 500), (4, 500)])
+def test_equals_a_model_of_dictionaries(spark, monkeypatch, order, at_once):
+    monkeypatch.setattr(language_model, "GRAMS_AT_ONCE", at_once)
     learned, held = corpus(), corpus(40, 1) + ["unknown words only", "w1 unknown The"]
-    model = train(spark.createDataFrame([(i, t, "mine", 1) for i, t in enumerate(learned)], SCHEMA).repartition(5))
-    plain = Plain(learned)
-    assert (model.tokens, model.vocabulary, model.pairs) == (plain.total, plain.distinct, len(plain.pairs))
+    model = train(spark.createDataFrame([(i, t, "mine", 1) for i, t in enumerate(learned)], SCHEMA).repartition(5), order=order)
+    plain = Plain(learned, order)
+    assert (model.tokens, model.vocabulary, model.pairs) == (plain.total, plain.distinct, len(plain.grams[2]))
     for r in score_texts(spark.createDataFrame([(i, t, "mine", 1) for i, t in enumerate(held)], SCHEMA), model).collect():
         own = tokens(r["text"])
         base = sum(math.log10((plain.counts[w] + 1) / (plain.total + plain.distinct + 1)) for w in own)
-        score = sum(math.log10(plain.probability(v, w)) for v, w in zip(["<start>", *own], own))
+        padded = ["<start>"] * (order - 1) + own
+        score = sum(math.log10(plain.probability(*gram)) for gram in zip(*(padded[i:] for i in range(order))))
         assert (r["lm"]["n_tokens"], r["lm"]["n_known"]) == (len(own), sum(plain.counts[w] > 0 for w in own))
         assert math.isclose(r["lm"]["base_score"], base, rel_tol=1e-9) and math.isclose(r["lm"]["score"], score, rel_tol=1e-9)
 
 
 def test_probabilities_of_all_next_words_add_up_to_one():
-    plain = Plain(corpus())
-    for v in ("the", "w3", "<start>", "never seen"):
-        assert math.isclose(sum(plain.probability(v, w) for w in [*plain.counts, "one unseen"]), 1, rel_tol=1e-9)
+    for order in (2, 3):
+        plain = Plain(corpus(), order)
+        for v in ("the", "w3", "<start>", "never seen"):
+            before = ["<start>", v][1 - order:]
+            assert math.isclose(sum(plain.probability(*before, w) for w in [*plain.counts, "one unseen"]), 1, rel_tol=1e-9)
 
 
 def test_nothing_to_learn_from(spark):
