@@ -5,7 +5,8 @@ characters, so that inflected forms count as one. It is fitted in numpy on a bou
 number of labelled documents. Neutral mentions of a group tend to occur in abuse of
 that group, and a plain fit learns to punish them. So each labelled sentence that
 names a group is copied with another group's name in its place, and the fit pays for
-every difference in score between the two (counterfactual regularisation).
+every difference in score between the two (counterfactual regularisation). Tasks read the
+labelled texts, whole, and send only their features to the fit.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 from claimlens.llm.rows import bounded_sample
 from claimlens.llm.texts import LETTERS, Block, blocks
 
-#: Labelled documents to learn from at most, and how many characters of each.
-SAMPLE, SNIPPET = 5_000, 20_000
+#: Labelled documents to learn from at most.
+SAMPLE = 5_000
 FEATURE_BITS = 20
 PREFIXES = (4, 5, 6)
 #: A feature must occur in so many of the documents to get a weight.
@@ -61,13 +62,6 @@ def _present(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarr
         yield keys >> FEATURE_BITS, keys & ((1 << FEATURE_BITS) - 1)
 
 
-def _numbered(texts: Sequence[str | None], support: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' (row, feature) pairs with a feature of the ``support``, numbered within it."""
-    number = (np.cumsum(support) - 1).astype(np.int32)
-    parts = [(row[kept], number[feature[kept]]) for row, feature in _present(texts) for kept in [support[feature]]]
-    return tuple(np.concatenate([np.zeros(0, int), *x]) for x in zip(*parts)) if parts else (np.zeros(0, int),) * 2
-
-
 def counterfactuals(texts: Sequence[str | None], terms: str = IDENTITY_TERMS) -> list[tuple[str, str]]:
     """Each sentence that names a group, with its copy that names the next group of the same line."""
     other = {}
@@ -101,12 +95,31 @@ class Classifier:
         return 1 / (1 + np.exp(-np.clip(total, -500, 500)))
 
 
-def _telling(texts: Sequence[str | None], label: np.ndarray) -> np.ndarray:
+def evidence(texts: Sequence[str | None], terms: str = IDENTITY_TERMS) -> list[tuple[bytes, bytes, int]]:
+    """What each text teaches: its distinct features, what swapped names change, and how many sentences have one.
+
+    A change is the sentence's number in the text, the feature, and a last bit that is 1
+    for a feature of the copy. Features that both have cancel out and are left out.
+    """
+    out = []
+    for text in texts:
+        features = np.concatenate([np.zeros(0, np.int64), *(feature for _, feature in _present([text]))])
+        pairs = counterfactuals([text], terms)
+        sides = []
+        for side in (0, 1):
+            keys = [np.zeros(0, np.int64)]
+            for row, feature in _present([p[side] for p in pairs]):
+                keys.append(row << FEATURE_BITS | feature)
+            sides.append(np.concatenate(keys))
+        changes = np.concatenate([np.setdiff1d(*sides) << 1, np.setdiff1d(*sides[::-1]) << 1 | 1])
+        out.append((features.astype(np.int32).tobytes(), changes.tobytes(), len(pairs)))
+    return out
+
+
+def _telling(row: np.ndarray, feature: np.ndarray, label: np.ndarray) -> np.ndarray:
     """Features whose share among toxic and other texts differs by more than chance explains."""
-    toxic, every = np.zeros(1 << FEATURE_BITS), np.zeros(1 << FEATURE_BITS)
-    for row, feature in _present(texts):
-        np.add.at(every, feature, 1)
-        np.add.at(toxic, feature, label[row])
+    every = np.bincount(feature, minlength=1 << FEATURE_BITS)
+    toxic = np.bincount(feature, label[row], 1 << FEATURE_BITS)
     n, n_toxic = len(label), label.sum()
     share = every / n
     spread = np.sqrt(share * (1 - share) * (1 / n_toxic + 1 / (n - n_toxic)))
@@ -114,22 +127,35 @@ def _telling(texts: Sequence[str | None], label: np.ndarray) -> np.ndarray:
     return (every >= min(SUPPORT, n // 4 + 1)) & (gap > DEVIATIONS * spread)
 
 
-def train(texts: Sequence[str | None], toxic: Sequence[int], *, swap_penalty: float = 1.0, sparsity: float = 2e-4,
-          steps: int = 300, rate: float = 0.05, terms: str = IDENTITY_TERMS) -> Classifier:
-    """Fit the classifier by proximal gradient steps; ``sparsity`` clears weights that explain little.
+def train(texts: Sequence[str | None], toxic: Sequence[int], *, terms: str = IDENTITY_TERMS, **options) -> Classifier:
+    """Fit the classifier on labelled texts."""
+    return fit(evidence(texts, terms), toxic, **options)
+
 
-    Both labels count the same in total, however rare one is. With fewer than two labels
+def fit(found: Sequence[tuple[bytes, bytes, int]], toxic: Sequence[int], *, swap_penalty: float = 1.0, sparsity: float = 2e-4,
+        steps: int = 300, rate: float = 0.05) -> Classifier:
+    """Fit the classifier on the :func:`evidence` of labelled texts by proximal gradient steps.
+
+    ``sparsity`` clears weights that explain little. Both labels count the same in total, however rare one is. With fewer than two labels
     nothing can be learned, and every score is the share of toxic texts.
     """
     label = np.asarray(toxic, float)
     if len(set(toxic)) < 2:
         return Classifier(np.zeros(1 << FEATURE_BITS), 500.0 * (2 * label.mean() - 1) if len(label) else -500.0)
-    support = _telling(texts, label)
-    row, feature = _numbered(texts, support)
-    pairs = counterfactuals(texts, terms)
-    sides = [_numbered([p[side] for p in pairs], support) for side in (0, 1)]
-    pair_row, pair_feature = (np.concatenate(x) for x in zip(*sides))
-    sign = np.repeat([1.0, -1.0], [len(r) for r, _ in sides])
+    features = [np.frombuffer(f, np.int32) for f, _, _ in found]
+    row, feature = np.repeat(np.arange(len(found)), [len(f) for f in features]), np.concatenate(features)
+    support = _telling(row, feature, label)
+    number = np.cumsum(support) - 1
+    row, feature = row[support[feature]], number[feature[support[feature]]]
+    sentences = np.array([n for _, _, n in found])
+    pairs = int(sentences.sum())
+    changes = [np.frombuffer(c, np.int64) for _, c, _ in found]
+    pair_row = np.repeat(np.cumsum(sentences) - sentences, [len(c) for c in changes])
+    changes = np.concatenate(changes)
+    pair_feature = changes >> 1 & ((1 << FEATURE_BITS) - 1)
+    kept = support[pair_feature]
+    pair_row, pair_feature = (pair_row + (changes >> FEATURE_BITS + 1))[kept], number[pair_feature[kept]]
+    sign = 1.0 - 2 * (changes[kept] & 1)
     share = np.where(label == 1, 0.5 / label.sum(), 0.5 / (1 - label).sum())
     weights, bias = np.zeros(int(support.sum())), 0.0
     mean, square = np.zeros(len(weights) + 1), np.zeros(len(weights) + 1)
@@ -138,8 +164,8 @@ def train(texts: Sequence[str | None], toxic: Sequence[int], *, swap_penalty: fl
         error = share * (score - label)
         gradient = np.append(np.bincount(feature, error[row], len(weights)), error.sum())
         if pairs:
-            gap = np.bincount(pair_row, sign * weights[pair_feature], len(pairs))
-            gradient[:-1] += 2 * swap_penalty / len(pairs) * np.bincount(pair_feature, sign * gap[pair_row], len(weights))
+            gap = np.bincount(pair_row, sign * weights[pair_feature], pairs)
+            gradient[:-1] += 2 * swap_penalty / pairs * np.bincount(pair_feature, sign * gap[pair_row], len(weights))
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient ** 2 - square)
         pace = rate / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-6)
@@ -152,14 +178,20 @@ def train(texts: Sequence[str | None], toxic: Sequence[int], *, swap_penalty: fl
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame, *, text: str = "text", key: str = "doc_id", label: str = "toxic",
-                   sample: int = SAMPLE, **options) -> Classifier:
+                   sample: int = SAMPLE, terms: str = IDENTITY_TERMS, **options) -> Classifier:
     """Fit on about ``sample`` labelled documents. Rows with a null id, text or label teach nothing."""
     known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).filter("key IS NOT NULL AND label IS NOT NULL")
     picked = bounded_sample(known, sample, "key")
-    rows = (documents.select(F.col(key).alias("key"), F.substring(F.col(text), 1, SNIPPET).alias("text")).filter("text IS NOT NULL")
-            .join(picked, "key").limit(2 * sample).collect())
-    rows = sorted((r["text"], r["label"]) for r in rows)
-    return train([t for t, _ in rows], [n for _, n in rows], **options)
+
+    @F.arrow_udf("struct<features: binary, changes: binary, sentences: int>")
+    def taught(texts: pa.Array) -> pa.Array:
+        columns = zip(*evidence(texts.to_pylist(), terms)) if len(texts) else ((), (), ())
+        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.binary(), pa.int32()))],
+                                          ["features", "changes", "sentences"])
+    rows = (documents.select(F.col(key).alias("key"), F.col(text).alias("text")).filter("text IS NOT NULL")
+            .join(picked, "key").select(taught("text").alias("taught"), "label").limit(2 * sample).collect())
+    rows = sorted((*map(bytes, r["taught"][:2]), r["taught"][2], r["label"]) for r in rows)
+    return fit([r[:3] for r in rows], [r[3] for r in rows], **options)
 
 
 def score_toxicity(documents: DataFrame, model: Classifier, *, text: str = "text", out: str = "toxicity") -> DataFrame:

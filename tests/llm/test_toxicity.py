@@ -58,6 +58,14 @@ def test_scores_in_spark_with_odd_rows(spark):
     assert len({r["toxicity"] for r in scored if not r["text"]}) == 1
 
 
+def test_learns_from_the_end_of_long_texts(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, text(rng, False, n=4_000) + " " + text(rng, i % 4 == 0), "mine", int(i % 4 == 0)) for i in range(120)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    model = learn_toxicity(table, table.select("doc_id", "toxic"))
+    assert ((model.scores(pa.array([r[1] for r in rows])) > 0.7) == [r[3] == 1 for r in rows]).mean() > 0.95
+
+
 def test_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], SCHEMA)
     model = learn_toxicity(empty, spark.createDataFrame([], "doc_id long, toxic int"))
