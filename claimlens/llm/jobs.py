@@ -6,9 +6,13 @@ or page.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlens.llm.byte_pairs import Vocabulary
+from claimlens.llm.collocations import collocations
 from claimlens.llm.decontamination import benchmark_matches, hit_words
 from claimlens.llm.hilbert import hilbert_shards
 from claimlens.llm.language import identify_languages, learn_languages
@@ -130,3 +134,19 @@ def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("repeats.spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return cleaned.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), removed.alias("n_removed"),
                           F.size("repeats.spans").cast("long").alias("n_spans"), F.sha2("repeats.kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most unexpectedly often."""
+    return collocations(_table(spark, folder, "documents").select("text", "lang"))
+
+
+def document_tokens(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
+    """How many byte-level BPE tokens each document takes, with digests of the ids and of the text decoded from them.
+
+    Without ``rank_file`` the vocabulary is ``byte_bpe_50k.tiktoken`` of the folder TOKENIZER_DIR.
+    """
+    vocabulary = Vocabulary(spark, rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = _table(spark, folder, "documents").select("doc_id", vocabulary.encode(F.col("text")).alias("ids"))
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(vocabulary.decode(F.col("ids")), 256).alias("decoded_sha256"))
