@@ -26,7 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Characters of a text that are cut into pieces at once.
 STRETCH = 1 << 20
 #: Pieces whose tokens a worker remembers, and their greatest length in characters.
-REMEMBERED, REMEMBERED_LENGTH = 1 << 18, 64
+REMEMBERED, REMEMBERED_LENGTH = 1 << 19, 64
 
 _NO_PAIR = 1 << 62
 
@@ -45,7 +45,7 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     following = list(range(1, size + 2))  # where the token after the one at a position starts
     preceding = list(range(-1, size))
     leaves = 1 << (size - 1).bit_length()
-    tree = [_NO_PAIR] * (2 * leaves)  # rank and position of the least pair below each node
+    tree = [_NO_PAIR] * (2 * leaves)  # rank and position of the least pair below each node; the root is node 1
 
     def pair(start: int) -> int:
         """Rank and position of the token at ``start`` merged with the next one."""
@@ -55,17 +55,19 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
     def update(start: int, value: int) -> None:
         node = leaves + start
-        tree[node] = value
-        while node > 1:
-            least = min(tree[node], tree[node ^ 1])
+        while node and tree[node] != value:
+            tree[node] = value
+            other = tree[node ^ 1]
+            if other < value:
+                value = other
             node >>= 1
-            if tree[node] == least:
-                return
-            tree[node] = least
 
-    tree[leaves: leaves + size] = map(pair, range(size))
+    for start in range(size - 1):
+        if (rank := ranks.get(piece[start: start + 2])) is not None:
+            tree[leaves + start] = rank << 32 | start
     for node in range(leaves - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        left, right = tree[2 * node], tree[2 * node + 1]
+        tree[node] = left if left < right else right
     while tree[1] != _NO_PAIR:
         start = tree[1] & 0xFFFFFFFF
         gone = following[start]
@@ -83,15 +85,20 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class _Pieces(dict):
-    """The packed tokens of pieces, worked out when first asked for."""
+    """The packed tokens of pieces, worked out when first asked for.
+
+    When it is full, what was not asked for since it was last full is forgotten.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        packed = np.array(merge_bytes(piece.encode(), self.ranks), "<u4").tobytes()
+        packed = self.older.get(piece) or np.array(merge_bytes(piece.encode(), self.ranks), "<u4").tobytes()
         if len(piece) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED:
+            if len(self) >= REMEMBERED // 2:
+                self.older = dict(self)
                 self.clear()
             self[piece] = packed
         return packed
@@ -114,7 +121,8 @@ class Vocabulary:
     """A vocabulary that tasks encode and decode with; the driver reads its file once."""
 
     def __init__(self, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN):
-        self._ranks = spark.sparkContext.broadcast(read_ranks(path))
+        # each worker process keeps its copy, with the pieces it has met, from task to task
+        self._pieces = spark.sparkContext.broadcast(_Pieces(read_ranks(path)))
         self._pattern = pattern
 
     def encode(self, text: Column) -> Column:
@@ -122,11 +130,11 @@ class Vocabulary:
 
         Texts that look like special tokens are encoded as ordinary text.
         """
-        shared, pattern = self._ranks, self._pattern
+        shared, pattern = self._pieces, self._pattern
 
         @F.arrow_udf("binary")
         def encoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            split, pieces = regex.compile(pattern).findall, _Pieces(shared.value)
+            split, pieces = regex.compile(pattern).findall, shared.value
             for batch in texts:
                 whole = (value.as_py() or "" for value in batch)
                 yield pa.array([b"".join(b"".join(map(pieces.__getitem__, split(text, *ends))) for ends in _stretches(text))
@@ -135,12 +143,15 @@ class Vocabulary:
 
     def decode(self, tokens: Column) -> Column:
         """The bytes that packed token ids stand for; null for null."""
-        shared = self._ranks
+        shared = self._pieces
 
         @F.arrow_udf("binary")
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            texts = dict(map(reversed, shared.value.items())).__getitem__
+            ranks = shared.value.ranks
+            texts = np.empty(max(ranks.values(), default=-1) + 1, object)
+            for token, rank in ranks.items():
+                texts[rank] = token
             for batch in batches:
                 ids = (value.as_py() for value in batch)
-                yield pa.array([None if i is None else b"".join(map(texts, np.frombuffer(i, "<u4").tolist())) for i in ids], pa.binary())
+                yield pa.array([None if i is None else b"".join(texts[np.frombuffer(i, "<u4")]) for i in ids], pa.binary())
         return decoded(tokens)

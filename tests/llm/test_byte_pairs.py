@@ -49,7 +49,7 @@ def test_merging_equals_the_reference_on_random_pieces(reference, rank_file):
 
 def test_long_texts_are_cut_between_pieces(monkeypatch, reference, rank_file):
     monkeypatch.setattr(module, "STRETCH", 5)
-    monkeypatch.setattr(module, "REMEMBERED", 3)
+    monkeypatch.setattr(module, "REMEMBERED", 6)
     pieces, split = module._Pieces(read_ranks(rank_file)), regex.compile(SPLIT_PATTERN)
     for text in filter(None, texts()):
         cut = [piece for ends in module._stretches(text) for piece in split.findall(text, *ends)]
