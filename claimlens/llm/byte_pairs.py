@@ -26,7 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Characters of a text that are cut into pieces at once.
 STRETCH = 1 << 20
 #: Pieces whose tokens a worker remembers, and their greatest length in characters.
-REMEMBERED, REMEMBERED_LENGTH = 1 << 19, 64
+REMEMBERED, REMEMBERED_LENGTH = 3 << 17, 64
 
 _NO_PAIR = 1 << 62
 
