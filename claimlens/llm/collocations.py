@@ -30,9 +30,9 @@ FILTER_BITS = 25
 #: A stripe is merged in so many parts, so that no task gets all that follows a common word.
 PARTS = 16
 #: Distinct phrases that a task adds up before it passes them on.
-PENDING = 1 << 20
+PENDING = 1 << 19
 #: Bytes of text that a task looks at together.
-STRETCH = 1 << 22
+STRETCH = 1 << 20
 
 _WORD = np.ones(256, bool)
 _BREAK = np.zeros(256, bool)
