@@ -28,20 +28,20 @@ def _days_and_claims(pairs: DataFrame, keys: list[str], percents: dict[str, int]
 
     ``pairs`` has one row for each distinct (group, claim, days) with its number of steps
     ``n``. A quantile is the least number of days that so many percent of the steps do not
-    exceed. ``claims`` are conditions; a claim counts once if any of its rows meets one.
+    exceed. ``claims`` are conditions on a claim's row of most days in the group; each counts
+    the claims that meet it. Everything comes from one pass over ``pairs``.
     """
-    grouped = pairs.withColumn("group", F.struct(*keys))
-    order = Window.partitionBy("group").orderBy("days_in_step")
-    by_days = (grouped.filter(F.col("days_in_step").isNotNull()).groupBy("group", "days_in_step").agg(F.sum("n").alias("n"))
-               .withColumn("up_to", F.sum("n").over(order)).withColumn("all", F.sum("n").over(Window.partitionBy("group"))))
-    spread = by_days.groupBy("group").agg(
+    slowest = F.row_number().over(Window.partitionBy("claim_id", *keys).orderBy(F.desc_nulls_last("days_in_step"))) == 1
+    timed = F.when(F.col("days_in_step").isNotNull(), F.col("n"))
+    by_days = pairs.withColumn("slowest", slowest).groupBy(F.struct(*keys).alias("group"), "days_in_step").agg(
+        F.sum(timed).alias("n"), *(F.count_if(F.col("slowest") & condition).alias(name) for name, condition in claims.items()))
+    group = Window.partitionBy("group")
+    by_days = by_days.withColumn("up_to", F.sum("n").over(group.orderBy("days_in_step"))).withColumn("all", F.sum("n").over(group))
+    return by_days.groupBy("group").agg(
         (F.sum(F.col("days_in_step") * F.col("n")) / F.sum("n")).alias("avg_days"),
         *(F.min(F.when(100 * F.col("up_to") >= percent * F.col("all"), F.col("days_in_step"))).alias(name)
-          for name, percent in percents.items()))
-    per_claim = grouped.groupBy("group", "claim_id").agg(
-        *(F.max(F.coalesce(condition, F.lit(False))).alias(name) for name, condition in claims.items()))
-    counts = per_claim.groupBy("group").agg(*(F.count_if(name).alias(name) for name in claims))
-    return counts.join(spread, "group", "left").select("group.*", "avg_days", *percents, *claims)
+          for name, percent in percents.items()),
+        *(F.sum(name).alias(name) for name in claims)).select("group.*", "avg_days", *percents, *claims)
 
 
 def step_timing(master: DataFrame, steps: DataFrame, *, corrected: bool = False) -> DataFrame:

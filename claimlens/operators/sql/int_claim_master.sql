@@ -1,34 +1,22 @@
--- A claim's facts beside what its log and its payouts add up to; a claim repeats for tied latest steps.
-WITH standing AS (
-  SELECT claim_id, status_category AS now_category, status_label AS now_label, days_in_step AS now_days
+-- Each source is brought under its prefix first; what a claim lacks then counts as 0, except for times.
+WITH current_step AS (
+  SELECT claim_id, status_category AS ops_latest_status_category, status_label AS ops_latest_status_label,
+    days_in_step AS ops_days_in_latest_step
   FROM fact_claim_status WHERE is_current_step
-), operations AS (
-  SELECT *, last_transition_ts::DATE - first_transition_ts::DATE AS span_days
-  FROM agg_logs LEFT JOIN standing USING (claim_id)
-), finance AS (
-  SELECT * RENAME (first_transaction_ts AS first_seen_ts, last_transaction_ts AS last_seen_ts) FROM agg_payout
+), log AS (
+  SELECT claim_id, reached_settled_flag_first_ts AS settled,
+    COLUMNS('^(first_transition|last_transition|avg_days|total_steps|reached_settled_flag$|reached_payment_complete_flag$|cnt_).*') AS 'ops_\0'
+  FROM agg_logs
+), money AS (
+  SELECT claim_reference, COLUMNS('^(has|total_payout_amount|total_payouts|avg|min|max|time|first_payout|last_payout).*') AS 'fin_\0'
+  FROM agg_payout
 )
-SELECT claim_id, claim_reference, quote_id, insurance_vertical, claim_status, claim_type_category,
-  reported_date, loss_date, policy_start_date, policy_end_date,
-  now_category AS ops_latest_status_category, now_label AS ops_latest_status_label, now_days AS ops_days_in_latest_step,
-  (list_contains(['closed', 'declined', 'duplicate complaint', 'invalid', 'settled', 'withdrawn'], lower(now_category)) IS TRUE)::INTEGER
-    AS ops_is_terminal_status,
-  first_transition_ts AS ops_first_transition_ts, last_transition_ts AS ops_last_transition_ts,
-  avg_days_between_steps AS ops_avg_days_between_steps, total_steps_count AS ops_total_steps_count,
-  span_days::INTEGER AS ops_time_to_latest_status,
-  ifnull(reached_settled_flag, 0) AS ops_reached_settled_flag,
-  ifnull(reached_payment_complete_flag, 0) AS ops_reached_payment_complete_flag,
-  ifnull(cnt_action_required_status, 0) AS ops_cnt_action_required_status,
-  ifnull(cnt_doc_missing_status, 0) AS ops_cnt_doc_missing_status,
-  ifnull(has_any_payout_flag, 0) AS fin_has_any_payout_flag,
-  ifnull(has_completed_payout_flag, 0) AS fin_has_completed_payout_flag,
-  ifnull(total_payout_amount_usd, 0) AS fin_total_payout_amount_usd,
-  ifnull(total_payouts, 0) AS fin_total_payouts,
-  ifnull(avg_payout_days, 0) AS fin_avg_payout_days,
-  ifnull(min_payout_steps_to_first_payout, 0) AS fin_min_payout_steps_to_first_payout,
-  ifnull(max_payout_steps_to_last_payout, 0) AS fin_max_payout_steps_to_last_payout,
-  ifnull(time_to_latest_payout, 0) AS fin_time_to_latest_payout,
-  first_payout_ts AS fin_first_payout_ts, last_payout_ts AS fin_last_payout_ts,
-  (@SIGN@ (reached_settled_flag_first_ts::DATE - last_payout_ts::DATE))::INTEGER AS biz_time_to_latest_payout_from_settled,
-  (@SIGN@ (first_transition_ts::DATE - last_payout_ts::DATE))::INTEGER AS biz_time_to_latest_payout_from_claim_start
-FROM fact_claim LEFT JOIN operations USING (claim_id) LEFT JOIN finance USING (claim_reference)
+SELECT COLUMNS('^(claim_|quote_|insurance_|reported_date$|loss_date$|policy_.*_date$)'), COLUMNS('^ops_(latest|days)'),
+  CASE WHEN regexp_full_match(lower(ops_latest_status_category), 'settled|closed|declined|withdrawn|invalid|duplicate complaint')
+    THEN 1 ELSE 0 END AS ops_is_terminal_status,
+  COLUMNS('^ops_(first|last|avg|total)_.*'),
+  abs(date_diff('day', ops_first_transition_ts::DATE, ops_last_transition_ts::DATE))::INTEGER AS ops_time_to_latest_status,
+  coalesce(COLUMNS('^ops_(reached|cnt)'), 0), coalesce(COLUMNS('^fin_(has|total|avg|min|max|time)'), 0), COLUMNS('^fin_(first|last)'),
+  (@SIGN@ date_diff('day', fin_last_payout_ts::DATE, settled::DATE))::INTEGER AS biz_time_to_latest_payout_from_settled,
+  (@SIGN@ date_diff('day', fin_last_payout_ts::DATE, ops_first_transition_ts::DATE))::INTEGER AS biz_time_to_latest_payout_from_claim_start
+FROM fact_claim LEFT JOIN current_step USING (claim_id) LEFT JOIN log USING (claim_id) LEFT JOIN money USING (claim_reference)
