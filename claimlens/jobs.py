@@ -518,3 +518,39 @@ def claim_master_change_report(spark, folder):
     raw = _raw(spark, folder)
     start, end = (dt.datetime(2024, month, 1, tzinfo=dt.timezone.utc) for month in (4, 7))
     return master_changes(raw[CLAIMS], raw[STATUS_LOG], raw[PAYOUTS], start, end, as_of=AS_OF)
+
+
+def payout_status_in_force(spark, folder):
+    from claimlens.operators.as_of import payout_status_in_force as run
+    raw = _raw(spark, folder)
+    return run(raw[CLAIMS], raw[STATUS_LOG], raw[PAYOUTS])
+
+
+def workflow_conformance(spark, folder):
+    from claimlens.operators.conformance import workflow_conformance as run
+    from claimlens.plans.incremental import distinct_transitions
+    return run(distinct_transitions(_raw(spark, folder)[STATUS_LOG]))
+
+
+def claimant_record_linkage(spark, folder, out: str | None = None):
+    """Pairs of claims that one person may have made; the model and groups of claims are written to ``out``."""
+    from claimlens.operators.linkage import FIELDS, candidate_pairs, claimant_groups, linked_claimants
+    from claimlens.session import work_dir
+    from claimlens.sources.readers import table_path
+    configure(spark)
+    root = out or work_dir(spark, "claimants")
+    candidate_pairs(spark.read.parquet(table_path(folder, "raw_claimants"))).write.mode("overwrite").parquet(f"{root}/candidates.parquet")
+    pairs, model = linked_claimants(spark.read.parquet(f"{root}/candidates.parquet"))
+    rates = [(f, model.share, model.in_matches[f], model.in_others[f]) for f in FIELDS]
+    spark.createDataFrame(rates, "field string, match_share double, agrees_in_matches double, agrees_in_others double").write.mode(
+        "overwrite").parquet(f"{root}/model.parquet")
+    claimant_groups(pairs).write.mode("overwrite").parquet(f"{root}/groups.parquet")
+    return pairs
+
+
+def active_claims_by_period(spark, folder, store: str | None = None, unit: str = "quarter"):
+    """Active claims of every period from the daily summaries in ``store``, which landed rows are added to first."""
+    from claimlens.plans.activity import active_claims_by_period as run
+    from claimlens.plans.activity import update_activity
+    from claimlens.session import work_dir
+    return run(update_activity(spark, _raw(spark, folder)[STATUS_LOG], store or work_dir(spark, "activity"), unit=unit))

@@ -142,6 +142,11 @@ def incremental_claim_master(spark: SparkSession, claims: DataFrame, logs: DataF
 HISTORY_TIEBREAK = ("CurrentStatusCategory", "CurrentStatusLabel", "TransitionType", "ClaimReference")
 
 
+def distinct_transitions(logs: DataFrame) -> DataFrame:
+    """The transitions that make up the claims' histories: with a claim and a time, redeliveries dropped."""
+    return logs.filter(F.col("ClaimId").isNotNull() & F.col("TransitionDate").isNotNull()).select(*STATUS_KEYS).distinct()
+
+
 def status_history(logs: DataFrame, **seq_options) -> DataFrame:
     """Type-2 history of each claim's workflow status.
 
@@ -149,9 +154,7 @@ def status_history(logs: DataFrame, **seq_options) -> DataFrame:
     time, ordered per claim by time and the tie-breakers; each holds from its
     own time until the next one's, the last being current.
     """
-    rows = (logs.filter(F.col("ClaimId").isNotNull() & F.col("TransitionDate").isNotNull())
-            .select(*STATUS_KEYS).distinct())
-    ordered = seq.sequence_within(rows, "ClaimId", "TransitionDate", HISTORY_TIEBREAK, **seq_options)
+    ordered = seq.sequence_within(distinct_transitions(logs), "ClaimId", "TransitionDate", HISTORY_TIEBREAK, **seq_options)
     return ordered.select(
         F.col("ClaimId").alias("claim_id"),
         F.col("CurrentStatusCategory").alias("status_category"),
