@@ -554,3 +554,21 @@ def active_claims_by_period(spark, folder, store: str | None = None, unit: str =
     from claimlens.plans.activity import update_activity
     from claimlens.session import work_dir
     return run(update_activity(spark, _raw(spark, folder)[STATUS_LOG], store or work_dir(spark, "activity"), unit=unit))
+
+
+def reserve_range_bootstrap(spark, folder):
+    from claimlens.operators.reserve_range import reserve_range
+    raw = _raw(spark, folder)
+    return reserve_range(raw[CLAIMS], raw[PAYOUTS], as_of=AS_OF)
+
+
+def settlement_speed_factors(spark, folder):
+    from claimlens.operators.hazards import settlement_speed_factors as run
+    raw = _raw(spark, folder)
+    return run(raw[CLAIMS], raw[STATUS_LOG], as_of=AS_OF)
+
+
+def frequent_status_sequences(spark, folder):
+    from claimlens.operators.sequences import frequent_status_sequences as run
+    from claimlens.plans.incremental import distinct_transitions
+    return run(distinct_transitions(_raw(spark, folder)[STATUS_LOG]))

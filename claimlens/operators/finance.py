@@ -32,35 +32,58 @@ def _quarter(date: Column) -> Column:
     return F.year(date) * 4 + F.quarter(date) - 1
 
 
-def paid_triangle(claims: DataFrame, payouts: DataFrame, *, as_of: dt.date) -> DataFrame:
-    """Amount paid for each loss quarter ``q`` up to each age ``a`` in quarters that is known at ``as_of``."""
-    last = as_of.year * 4 + (as_of.month - 1) // 3
+def _last_quarter(as_of: dt.date) -> int:
+    return as_of.year * 4 + (as_of.month - 1) // 3
+
+
+def paid_losses(claims: DataFrame, payouts: DataFrame, *, as_of: dt.date) -> DataFrame:
+    """Each completed payout's amount ``usd`` with its loss quarter ``q`` and its age ``a`` in quarters."""
+    last = _last_quarter(as_of)
     losses = claims.filter(F.col("ClaimReference").isNotNull()).groupBy("ClaimReference").agg(F.min("LossDate").alias("loss"))
-    paid = (payouts.filter(rules.is_completed_payout("PayoutStatus") & F.col("PayoutAmount").isNotNull() & F.col("TransactionDate").isNotNull())
+    return (payouts.filter(rules.is_completed_payout("PayoutStatus") & F.col("PayoutAmount").isNotNull() & F.col("TransactionDate").isNotNull())
             .join(losses.filter(F.col("loss").isNotNull()), "ClaimReference")
             .select(_quarter(F.col("loss")).alias("q"), _quarter(F.to_date("TransactionDate")).alias("p"), money("PayoutAmount").alias("usd"))
-            .filter((F.col("q") <= last) & (F.col("p") <= last)))
-    by_age = paid.groupBy("q", F.greatest(F.col("p") - F.col("q"), F.lit(0)).alias("a")).agg(F.sum("usd").alias("usd"))
-    known = by_age.select("q").distinct().select("q", F.explode(F.sequence(F.lit(0), F.lit(last) - F.col("q"))).alias("a"))
-    up_to = F.sum(F.coalesce("usd", F.lit(0))).over(Window.partitionBy("q").orderBy("a"))
-    return known.join(by_age, ["q", "a"], "left").select("q", "a", up_to.alias("paid"))
+            .filter((F.col("q") <= last) & (F.col("p") <= last))
+            .select("q", F.greatest(F.col("p") - F.col("q"), F.lit(0)).alias("a"), "usd"))
+
+
+def cumulated(by_age: DataFrame, *by: str, as_of: dt.date) -> DataFrame:
+    """Amount paid up to each age that is known at ``as_of``, from the amounts ``usd`` at each age (separately for each ``by``)."""
+    ages = F.explode(F.sequence(F.lit(0), F.lit(_last_quarter(as_of)) - F.col("q"))).alias("a")
+    known = by_age.select(*by, "q").distinct().select(*by, "q", ages)
+    up_to = F.sum(F.coalesce("usd", F.lit(0))).over(Window.partitionBy(*by, "q").orderBy("a"))
+    return known.join(by_age, [*by, "q", "a"], "left").select(*by, "q", "a", up_to.alias("paid"))
+
+
+def paid_triangle(claims: DataFrame, payouts: DataFrame, *, as_of: dt.date) -> DataFrame:
+    """Amount paid for each loss quarter ``q`` up to each age ``a`` in quarters that is known at ``as_of``."""
+    return cumulated(paid_losses(claims, payouts, as_of=as_of).groupBy("q", "a").agg(F.sum("usd").alias("usd")), as_of=as_of)
 
 
-def development_factors(triangle: DataFrame) -> DataFrame:
+def development_factors(triangle: DataFrame, *by: str) -> DataFrame:
     """By how much paid losses grow from each age to the next, over the quarters where both are known."""
-    later = F.lead("paid").over(Window.partitionBy("q").orderBy("a"))
+    later = F.lead("paid").over(Window.partitionBy(*by, "q").orderBy("a"))
     pairs = triangle.withColumn("later", later).filter(F.col("later").isNotNull())
-    return pairs.groupBy("a").agg(F.coalesce(F.try_divide(F.sum("later").cast("double"), F.sum("paid").cast("double")), F.lit(1.0)).alias("f"))
+    return pairs.groupBy(*by, "a").agg(F.coalesce(F.try_divide(F.sum("later").cast("double"), F.sum("paid").cast("double")), F.lit(1.0)).alias("f"))
+
+
+def projected(triangle: DataFrame, factors: DataFrame, *by: str) -> DataFrame:
+    """Each loss quarter's ``paid`` amount, factor ``to_ultimate`` and ``ultimate`` cost, unrounded."""
+    to_ultimate = F.product("f").over(Window.partitionBy(*by).orderBy(F.desc("a")))  # one row per age in quarters
+    latest = triangle.groupBy(*by, "q").agg(F.max("a").alias("a"), F.max_by("paid", "a").cast("double").alias("paid"))
+    return latest.join(factors.select(*by, "a", to_ultimate.alias("to_ultimate")), [*by, "a"], "left").withColumn(
+        "to_ultimate", F.coalesce("to_ultimate", F.lit(1.0))).withColumn("ultimate", F.col("paid") * F.col("to_ultimate"))
+
+
+def first_day(quarter: str) -> Column:
+    """The first day of a numbered quarter."""
+    return F.make_date(F.floor(F.col(quarter) / 4).cast("int"), (F.col(quarter) % 4 * 3 + 1).cast("int"), F.lit(1))
 
 
 def chain_ladder(triangle: DataFrame, factors: DataFrame) -> DataFrame:
     """Final cost and outstanding reserve of each loss quarter by the chain-ladder method."""
-    to_ultimate = F.product("f").over(Window.orderBy(F.desc("a")))  # one row per age in quarters
-    latest = triangle.groupBy("q").agg(F.max("a").alias("a"), F.max_by("paid", "a").cast("double").alias("paid"))
-    rows = latest.join(factors.select("a", to_ultimate.alias("to_ultimate")), "a", "left").withColumn(
-        "to_ultimate", F.coalesce("to_ultimate", F.lit(1.0))).withColumn("ultimate", F.col("paid") * F.col("to_ultimate"))
-    first_day = F.make_date(F.floor(F.col("q") / 4).cast("int"), (F.col("q") % 4 * 3 + 1).cast("int"), F.lit(1))
-    return rows.select(first_day.alias("loss_quarter"), F.round("paid", 2).alias("paid_usd"), F.col("to_ultimate").alias("factor_to_ultimate"),
+    rows = projected(triangle, factors)
+    return rows.select(first_day("q").alias("loss_quarter"), F.round("paid", 2).alias("paid_usd"), F.col("to_ultimate").alias("factor_to_ultimate"),
                        F.round("ultimate", 2).alias("ultimate_usd"), F.round(F.col("ultimate") - F.col("paid"), 2).alias("reserve_usd"))
 
 

@@ -45,17 +45,26 @@ def milestone_funnel(facts: DataFrame, workflow: DataFrame) -> DataFrame:
         rate_pct("flag").alias("reached_rate_pct"), F.avg("days").alias("avg_days"), lower_median("days").cast("int").alias("median_days"))
 
 
+def claim_lives(logs: DataFrame, *, as_of: dt.date) -> DataFrame:
+    """Days from each claim's start to its resolution, or to ``as_of`` while it is open.
+
+    ``resolved`` is the first terminal transition, and ``settled`` says whether one of that
+    moment is a settlement.
+    """
+    at = F.col("TransitionDate")
+    ended = F.min(F.when(rules.is_terminal("CurrentStatusCategory"), F.struct(at.alias("at"), (F.lower("CurrentStatusCategory") != "settled").alias("otherwise"))))
+    lives = logs.filter(F.col("ClaimId").isNotNull() & (F.to_date(at) <= as_of_date(as_of))).groupBy("ClaimId").agg(F.min(at).alias("started"), ended.alias("ended"))
+    return lives.select("ClaimId", F.col("ended.at").alias("resolved"), F.coalesce(~F.col("ended.otherwise"), F.lit(False)).alias("settled"),
+                        days("started", F.coalesce(F.to_date("ended.at"), as_of_date(as_of))).alias("days"))
+
+
 def resolution_survival(claims: DataFrame, logs: DataFrame, *, as_of: dt.date) -> DataFrame:
     """Kaplan-Meier estimate per vertical of the share of claims unresolved after so many days.
 
     An open claim counts for as long as it was observed, up to ``as_of``.
     """
-    at = F.col("TransitionDate")
-    lives = logs.filter(F.col("ClaimId").isNotNull() & (F.to_date(at) <= as_of_date(as_of))).groupBy("ClaimId").agg(
-        F.min(at).alias("started"), F.min(F.when(rules.is_terminal("CurrentStatusCategory"), at)).alias("resolved"))
-    until = F.coalesce(F.to_date("resolved"), as_of_date(as_of))
-    by_days = (lives.join(claim_vertical(claims, "ClaimId"), "ClaimId", "left")
-               .groupBy("insurance_vertical", days("started", until).alias("days"))
+    by_days = (claim_lives(logs, as_of=as_of).join(claim_vertical(claims, "ClaimId"), "ClaimId", "left")
+               .groupBy("insurance_vertical", "days")
                .agg(F.count(F.lit(1)).alias("claims"), F.count("resolved").alias("resolved")))
     vertical = Window.partitionBy("insurance_vertical")
     at_risk = F.sum("claims").over(vertical.orderBy(F.desc("days")))
