@@ -536,10 +536,8 @@ def claimant_record_linkage(spark, folder, out: str | None = None):
     """Pairs of claims that one person may have made; the model and groups of claims are written to ``out``."""
     from claimlens.operators.linkage import FIELDS, candidate_pairs, claimant_groups, linked_claimants
     from claimlens.session import work_dir
-    from claimlens.sources.readers import table_path
-    configure(spark)
     root = out or work_dir(spark, "claimants")
-    candidate_pairs(spark.read.parquet(table_path(folder, "raw_claimants"))).write.mode("overwrite").parquet(f"{root}/candidates.parquet")
+    candidate_pairs(_table(spark, folder, "raw_claimants")).write.mode("overwrite").parquet(f"{root}/candidates.parquet")
     pairs, model = linked_claimants(spark.read.parquet(f"{root}/candidates.parquet"))
     rates = [(f, model.share, model.in_matches[f], model.in_others[f]) for f in FIELDS]
     spark.createDataFrame(rates, "field string, match_share double, agrees_in_matches double, agrees_in_others double").write.mode(
@@ -572,3 +570,27 @@ def frequent_status_sequences(spark, folder):
     from claimlens.operators.sequences import frequent_status_sequences as run
     from claimlens.plans.incremental import distinct_transitions
     return run(distinct_transitions(_raw(spark, folder)[STATUS_LOG]))
+
+
+def _table(spark, folder, name: str) -> DataFrame:
+    """A table without a declared schema."""
+    from claimlens.sources.readers import table_path
+    configure(spark)
+    return spark.read.parquet(table_path(folder, name))
+
+
+def team_bottleneck_report(spark, folder):
+    from claimlens.operators.teams import team_bottlenecks
+    return team_bottlenecks(_raw(spark, folder)[STATUS_LOG], _table(spark, folder, "raw_claim_assignments"), as_of=AS_OF)
+
+
+def team_weekly_workload(spark, folder):
+    """Each team's open claims at the end of every week since the start of 2023."""
+    from claimlens.operators.teams import team_workload
+    return team_workload(_raw(spark, folder)[STATUS_LOG], _table(spark, folder, "raw_claim_assignments"), first=dt.date(2023, 1, 1), last=AS_OF)
+
+
+def reserve_adequacy_report(spark, folder):
+    from claimlens.operators.finance import reserve_adequacy
+    raw = _raw(spark, folder)
+    return reserve_adequacy(pipeline(spark, folder, corrected=True).ops_master, raw[CLAIMS], raw[PAYOUTS], _table(spark, folder, "raw_claim_estimates"))

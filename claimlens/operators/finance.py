@@ -114,3 +114,26 @@ def rematched_orphans(claims: DataFrame, logs: DataFrame, payouts: DataFrame) ->
             .select(F.col("ClaimReference").alias("claim_reference"), F.col("QuoteId").alias("quote_id"), F.col("m.by.rule").alias("matched_by"),
                     F.coalesce("m.candidates", F.lit(0)).cast("long").alias("candidates"),
                     F.when(F.col("m.candidates") == 1, F.col("m.claim")).alias("claim_id"), "rows", "completed_amount_usd"))
+
+
+def reserve_adequacy(master: DataFrame, claims: DataFrame, payouts: DataFrame, estimates: DataFrame) -> DataFrame:
+    """What customers claimed and what was first reserved for finished claims, against what was paid, per vertical.
+
+    A claim counts its latest claimed amount, its earliest reserve and the net payments of
+    all its references; ties in time go to the greater amount.
+    """
+    finished = master.filter("ops_is_terminal_status = 1").select(F.col("claim_id").alias("ClaimId")).distinct()
+    at = F.col("EstimatedAt")
+    told = estimates.filter(at.isNotNull()).groupBy("ClaimId").agg(
+        F.max(F.when(F.col("ClaimedAmount").isNotNull(), F.struct(at, money("ClaimedAmount").alias("usd")))).alias("claimed"),
+        F.min(F.when(F.col("ReserveAmount").isNotNull(), F.struct(at, (-money("ReserveAmount")).alias("usd")))).alias("reserved"))
+    told = told.filter("claimed is not null and reserved is not null").select("ClaimId", F.col("claimed.usd").alias("claimed"), (-F.col("reserved.usd")).alias("reserved"))
+    references = claims.filter(F.col("ClaimReference").isNotNull()).select("ClaimId", F.lower("ClaimReference").alias("claim_reference")).distinct()
+    paid = references.join(reconciled_payouts(payouts), "claim_reference").groupBy("ClaimId").agg(F.sum(money("net_usd")).alias("paid"))
+    verticals = claims.groupBy("ClaimId").agg(F.min("InsuranceVertical").alias("insurance_vertical"))
+    rows = finished.join(told, "ClaimId").join(verticals, "ClaimId", "left").join(paid, "ClaimId", "left").withColumn("paid", F.coalesce("paid", F.lit(0)))
+    sums = rows.groupBy("insurance_vertical").agg(
+        F.count("*").alias("claims"), *(F.sum(c).cast("double").alias(f"{c}_usd") for c in ("claimed", "reserved", "paid")),
+        F.count_if(F.round("paid", 2) > F.round("reserved", 2)).alias("under_reserved_claims"))
+    return sums.select("insurance_vertical", "claims", "claimed_usd", "reserved_usd", "paid_usd", F.try_divide("paid_usd", "claimed_usd").alias("paid_to_claimed"),
+                       F.try_divide("paid_usd", "reserved_usd").alias("paid_to_reserved"), "under_reserved_claims")

@@ -206,7 +206,7 @@ def daily_payout_cashflow(claims: DataFrame, payouts: DataFrame) -> DataFrame:
         F.count_distinct("ClaimReference").alias("claim_references"))
 
 
-def _week_end(ts_col):
+def week_end(ts_col):
     """The Sunday ending the week that contains a time's UTC date."""
     return F.next_day(F.date_sub(F.to_date(ts_col), 1), "Sun")
 
@@ -228,8 +228,8 @@ def weekly_open_backlog(claims: DataFrame, logs: DataFrame, *, first_week_end=dt
         F.max(rules.is_terminal("CurrentStatusCategory").cast("int")).alias("_term"))
     states = seq.sequence_within(per_time, "ClaimId", "TransitionDate", **seq_options)
     states = states.select("ClaimId", (F.col("_term") == 0).alias("_open"),
-                           _week_end("TransitionDate").alias("_from"),
-                           _week_end(F.col(seq.NEXT)).alias("_until"))
+                           week_end("TransitionDate").alias("_from"),
+                           week_end(F.col(seq.NEXT)).alias("_until"))
     spells = states.filter(F.col("_open") & (F.col("_until").isNull() | (F.col("_until") > F.col("_from"))))
     verticals = claim_vertical(claims, "ClaimId")
     changes = (spells.select("ClaimId", F.col("_from").alias("week_end"), F.lit(1).alias("d"),
@@ -238,7 +238,7 @@ def weekly_open_backlog(claims: DataFrame, logs: DataFrame, *, first_week_end=dt
                             .select("ClaimId", F.col("_until").alias("week_end"), F.lit(-1).alias("d"),
                                     F.lit(0).alias("n")))
                .unionByName(rows.groupBy("ClaimId").agg(F.min("TransitionDate").alias("_start"))
-                            .select("ClaimId", _week_end("_start").alias("week_end"), F.lit(0).alias("d"),
+                            .select("ClaimId", week_end("_start").alias("week_end"), F.lit(0).alias("d"),
                                     F.lit(1).alias("n"))))
     weekly = (changes.join(verticals, "ClaimId", "left")
               .groupBy("insurance_vertical", "week_end").agg(F.sum("d").alias("d"), F.sum("n").alias("n")))

@@ -3,7 +3,7 @@
 The ``.sql`` files in the ``sql`` folder beside each query's code
 (``claimlens/operators/sql``, ``claimlens/plans/sql``, ``claimlens/sources/sql``)
 state what each dataset computes in plain SQL over the three landing tables
-registered as views (``raw_claims``, ``raw_claim_logs``, ``raw_claim_payouts``). They are not
+registered as views under their names. They are not
 used to compute anything in Spark; the tests run them in DuckDB and compare
 the results with the DataFrame operators.
 """
@@ -76,6 +76,7 @@ DEFAULT_CHAIN_QUERIES = (
     "raw_status_log_ingest_validate", "raw_payouts_ingest_validate", "status_log_dedup_merge",
     "payout_ledger_dedup_merge", "claim_status_history_scd2", "claim_timeline_drilldown", "raw_tables_profile",
     "weekly_open_backlog", "approx_top_status_labels", "claims_full_run", "claim_spotcheck",
+    "payout_status_in_force", "team_bottleneck_report", "team_weekly_workload",
 )
 # Datasets whose reference SQL reads the corrected chain, published under their own names.
 CORRECTED_CHAIN_QUERIES = (
@@ -83,6 +84,7 @@ CORRECTED_CHAIN_QUERIES = (
     "settlement_to_payout_lag", "coverage_outcome_rates", "step_timing_by_transition_type",
     "claim_status_disagreements", "approx_payout_amount_quantiles", "approx_resolution_days_quantiles",
     "payout_amount_outliers", "claim_master_incremental_upsert", "claim_reopen_cycles", "payout_sla_breaches",
+    "reserve_adequacy_report",
 )
 # Datasets with a corrected variant published as ``<name>_corrected``.
 CORRECTED_VARIANTS = ("fact_claim_status", "int_claim_master", "kpi_summary_dashboard", "kpi_step_timing",

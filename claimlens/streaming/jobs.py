@@ -14,11 +14,14 @@ off the JVM heap and checkpointed incrementally.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.functions import rules
-from claimlens.plans.merge import KeyedSnapshots
+from claimlens.operators import sequencing as seq
+from claimlens.plans.merge import BATCH, KeyedSnapshots
 from claimlens.schemas import PAYOUTS_SCHEMA, STATUS_LOG_SCHEMA
 
 
@@ -34,18 +37,23 @@ COMPACT_EVERY = 50
 def _publish(snapshots: KeyedSnapshots):
     def write(batch: DataFrame, batch_id: int) -> None:
         snapshots.upsert(batch, batch_id)
-        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-            snapshots.compact()
+        _compact_at_times(batch_id, snapshots)
     return write
 
 
+def _compact_at_times(batch_id: int, *tables: KeyedSnapshots) -> None:
+    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+        for table in tables:
+            table.compact()
+
+
 # State lives in RocksDB, off the JVM heap, so per-key state can outgrow executor memory.
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _run(updates: DataFrame, snapshots: KeyedSnapshots, checkpoint: str, *, name: str) -> None:
+def _run(updates: DataFrame, write, checkpoint: str, *, name: str) -> None:
     updates.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    query = (updates.writeStream.outputMode("update").foreachBatch(_publish(snapshots))
+    query = (updates.writeStream.outputMode("update").foreachBatch(write)
              .option("checkpointLocation", checkpoint).queryName(name)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -65,7 +73,7 @@ def current_status(spark: SparkSession, landing: str, table: str, checkpoint: st
     """Follow the status log and keep every claim's current workflow status."""
     snaps = KeyedSnapshots(spark, table, "ClaimId")
     stream = _landing_stream(spark, landing, STATUS_LOG_SCHEMA, files_per_batch)
-    _run(current_status_updates(stream), snaps, checkpoint, name="current_status")
+    _run(current_status_updates(stream), _publish(snaps), checkpoint, name="current_status")
     return snaps.read().select(
         F.col("ClaimId").alias("claim_id"),
         F.col("latest.CurrentStatusCategory").alias("status_category"),
@@ -87,7 +95,7 @@ def transitions_per_day(spark: SparkSession, landing: str, table: str, checkpoin
     """Count transitions per day and status as the log lands; late rows update past days."""
     snaps = KeyedSnapshots(spark, table, ["day", "CurrentStatusCategory", "ClaimId"])
     stream = _landing_stream(spark, landing, STATUS_LOG_SCHEMA, files_per_batch)
-    _run(transitions_per_day_updates(stream), snaps, checkpoint, name="transitions_per_day")
+    _run(transitions_per_day_updates(stream), _publish(snaps), checkpoint, name="transitions_per_day")
     return snaps.read().groupBy("day", F.col("CurrentStatusCategory").alias("status_category")).agg(
         F.sum("transitions").cast("long").alias("transitions"),
         F.sum("auto_transitions").cast("long").alias("auto_transitions"),
@@ -109,9 +117,46 @@ def payout_totals(spark: SparkSession, landing: str, table: str, checkpoint: str
     """Per-reference completed totals and attempts, ignoring redelivered rows."""
     snaps = KeyedSnapshots(spark, table, ["ClaimReference", "PaymentReference"])
     stream = _landing_stream(spark, landing, PAYOUTS_SCHEMA, files_per_batch)
-    _run(payout_totals_updates(stream), snaps, checkpoint, name="payout_totals")
+    _run(payout_totals_updates(stream), _publish(snaps), checkpoint, name="payout_totals")
     return snaps.read().groupBy(F.col("ClaimReference").alias("claim_reference")).agg(
         F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("completed_amount_usd"),
         F.sum("completed_rows").cast("long").alias("completed_rows"),
         F.count("PaymentReference").alias("payment_attempts"),
         F.max("last_ts").alias("last_transaction_ts"))
+
+
+def _idle_spells(times: DataFrame, idle: dt.timedelta, until: dt.datetime) -> DataFrame:
+    """Times after which an open claim had no transition for longer than ``idle``, within the time before ``until``."""
+    steps = seq.sequence_within(times, "ClaimId", "TransitionDate")
+    due = F.col("TransitionDate") + F.lit(idle)
+    resumed = F.col(seq.NEXT)
+    return steps.filter(~F.col("ended") & (due < F.coalesce(resumed, F.lit(until)))).select(
+        "ClaimId", F.col("TransitionDate").alias("idle_since"), F.col("category").alias("status_category"), due.alias("alert_at"), resumed.alias("resumed_at"))
+
+
+def idle_claim_alerts(spark: SparkSession, landing: str, table: str, checkpoint: str, *, until: dt.datetime,
+                      idle: dt.timedelta = dt.timedelta(days=14), files_per_batch: int = 1) -> DataFrame:
+    """Follow the status log and keep an alert for each time that an open claim stood still for longer than ``idle``.
+
+    Each micro-batch judges the claims that it touches again and replaces their alerts, so a
+    late transition withdraws an alert that it disproves, and one that moves a claim closes
+    its alert. A claim that no further row reaches is alerted once ``idle`` has passed
+    before ``until``, the present; transitions from then on are ignored. What the stream has
+    seen lies in ``table``/times, the alerts in ``table``/alerts.
+    """
+    times, alerts = KeyedSnapshots(spark, f"{table}/times", ["ClaimId", "TransitionDate"]), KeyedSnapshots(spark, f"{table}/alerts", "ClaimId")
+    rows = _landing_stream(spark, landing, STATUS_LOG_SCHEMA, files_per_batch).filter(
+        F.col("ClaimId").isNotNull() & (F.col("TransitionDate") < F.lit(until)))
+    seen = rows.groupBy("ClaimId", "TransitionDate").agg(
+        F.max("CurrentStatusCategory").alias("category"), F.max(rules.is_terminal("CurrentStatusCategory")).alias("ended"))
+
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        times.upsert(batch, batch_id)
+        touched = times.parts().filter(F.col(BATCH) == batch_id).select("ClaimId").distinct()
+        found = _idle_spells(times.read().join(touched, "ClaimId", "left_semi"), idle, until)
+        # a claim without alerts keeps one empty row, which replaces those it had
+        alerts.upsert(touched.join(found, "ClaimId", "left"), batch_id)
+        _compact_at_times(batch_id, times, alerts)
+
+    _run(seen, judge, checkpoint, name="idle_claim_alerts")
+    return alerts.read().filter(F.col("idle_since").isNotNull()).select(F.col("ClaimId").alias("claim_id"), "idle_since", "status_category", "alert_at", "resumed_at")

@@ -6,7 +6,7 @@ import os
 
 import duckdb
 
-RAW = ("raw_claims", "raw_claim_logs", "raw_claim_payouts")
+RAW = ("raw_claims", "raw_claim_logs", "raw_claim_payouts", "raw_claim_assignments", "raw_claim_estimates")
 
 
 def duck(folder, tables=RAW):
