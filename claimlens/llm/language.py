@@ -16,13 +16,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.llm.texts import Block, blocks
+from claimlens.session import work_dir
 
-#: Documents to learn from for each language, and characters taken of each.
-SAMPLE, SNIPPET = 400, 256
+#: Documents to learn from for each language, and pieces taken of each, from anywhere in its text.
+SAMPLE, PIECES = 400, 4
 UNITS, PIECE = 8, 64
 UNKNOWN = "und"
 
@@ -162,14 +163,22 @@ def probabilities(model: Tagger, block: Block, pieces_at_once: int = 2048) -> np
 
 def learn_languages(documents: DataFrame, *, text: str = "text", language: str = "lang", key: str = "doc_id",
                     sample: int = SAMPLE) -> Tagger:
-    """Train on a snippet of about ``sample`` documents for each language; rows without text or language teach nothing."""
+    """Train on pieces of about ``sample`` documents for each language, twice as many at most.
+
+    Rows without text or language teach nothing. However many languages there are, each has
+    its own full sample.
+    """
+    spark = documents.sparkSession
+    path = f"{work_dir(spark, 'languages')}/counts"
     rows = documents.select(F.col(key).alias("key"), F.col(language).alias("language"), F.col(text).alias("text")).filter("text IS NOT NULL AND language IS NOT NULL")
-    counts = rows.groupBy("language").agg(F.count(F.lit(1)).alias("n"))
+    # stored, so that Spark knows how small it is and need not shuffle the texts by language
+    rows.groupBy("language").agg(F.count(F.lit(1)).alias("n")).write.parquet(path)
     pick = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / float(1 << 30)
-    at = F.pmod(F.xxhash64(F.lit("at"), "key"), F.greatest(F.length("text") - SNIPPET, F.lit(0)) + 1).cast("int") + 1
-    taken = rows.join(counts, "language").filter(pick < F.lit(float(sample)) / F.col("n")).select(
-        "language", F.substr("text", at, F.lit(SNIPPET)).alias("snippet"))
-    found = sorted(tuple(r) for r in taken.limit(100 * sample).collect())
+    starts = [F.pmod(F.xxhash64(F.lit(i), "key"), F.greatest(F.length("text") - PIECE, F.lit(0)) + 1).cast("int") + 1 for i in range(PIECES)]
+    taken = rows.join(spark.read.parquet(path), "language").filter(pick < F.lit(float(sample)) / F.col("n")).select(
+        "language", F.array_join(F.array(*(F.substr("text", at, F.lit(PIECE)) for at in starts)), " ").alias("snippet"), pick.alias("pick"))
+    order = F.row_number().over(Window.partitionBy("language").orderBy("pick", "snippet"))
+    found = sorted(tuple(r) for r in taken.withColumn("nth", order).filter(F.col("nth") <= 2 * sample).select("language", "snippet").collect())
     return train([t for _, t in found], [name for name, _ in found])
 
 

@@ -52,3 +52,13 @@ def test_nothing_to_learn_from(spark):
     assert identify_languages(empty, model).count() == 0
     one = spark.createDataFrame([(1, "words", None, None, None)], SCHEMA)
     assert identify_languages(one, model).select(F.col("language.lang")).first()[0] == "und"
+
+
+def test_every_language_gets_its_own_sample(spark, monkeypatch):
+    from claimlens.llm import language as module
+    taught = {}
+    monkeypatch.setattr(module, "train", lambda texts, names: taught.update({n: names.count(n) for n in names}))
+    languages = [f"l{i}" for i in range(300)]
+    rows = [(i, f"{name} text {i}", name, "", 0) for i, name in enumerate(languages * 8)] + [(7, "the same id", "hot", "", 0)] * 500
+    learn_languages(spark.createDataFrame(rows, SCHEMA), sample=10)
+    assert all(taught[name] == 8 for name in languages) and taught.get("hot", 0) <= 20
