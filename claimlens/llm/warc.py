@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 END = "\r\n\r\n"
-RECORDS_PER_FILE = 10_000
+#: Most records of an archive, and most bytes of their payloads, as a reader takes an archive whole.
+RECORDS_PER_FILE, BYTES_PER_FILE = 10_000, 1 << 30
 HEX_DIGITS, BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -70,6 +71,7 @@ def write_archives(pages: DataFrame, path: str, *, date: str = "1970-01-01T00:00
     ``date`` is the capture time to state (WARC requires one). Control characters and
     spaces in a URL, which would break a header, are left out; a null URL is ``urn:page``.
     """
+    longest = pages.agg(F.max(F.octet_length(columns.get("html", "html")))).first()[0] or 1
     rows = resolved_pages(pages, **columns)
     revisit = F.col("refers_to").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
@@ -91,7 +93,7 @@ def write_archives(pages: DataFrame, path: str, *, date: str = "1970-01-01T00:00
     (rows.withColumn("block", block)
      .select(F.concat(F.lit("WARC/1.1\r\n"), *lines, F.lit("\r\n"), F.col("block")).alias("value"))
      .write.option("lineSep", END).option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED")
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+     .option("maxRecordsPerFile", max(1, min(RECORDS_PER_FILE, BYTES_PER_FILE // max(longest, 1)))).text(path))
 
 
 def records(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -151,8 +153,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 def resolve_revisits(archived: DataFrame) -> DataFrame:
     """Each record with the page and payload size of the response that holds its payload."""
     responses = (archived.filter("record_type = 'response'")
-                 .select(F.col("record_id").alias("refers_to"), F.col("page").alias("response_page"),
+                 .select(F.col("record_id").alias("held_by"), F.col("page").alias("response_page"),
                          F.col("payload_bytes").alias("response_bytes")))
-    return (archived.join(responses, "refers_to", "left")
-            .select("record_id", "record_type", "url", "page", "digest", "response_page",
-                    F.coalesce("payload_bytes", "response_bytes").alias("payload_bytes")))
+    # a response holds its own payload: rows that refer to nothing would all meet in one task
+    joined = archived.withColumn("held_by", F.coalesce("refers_to", "record_id")).join(responses, "held_by", "left")
+    return joined.select("record_id", "record_type", "url", "page", "digest", F.when(F.col("refers_to").isNotNull(), F.col("response_page")).alias("response_page"),
+                         F.coalesce("payload_bytes", "response_bytes").alias("payload_bytes"))

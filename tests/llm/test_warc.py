@@ -58,3 +58,11 @@ def test_small_payloads_can_stay_responses(spark):
 def test_empty_table(spark, tmp_path):
     write_archives(spark.createDataFrame([], SCHEMA), str(tmp_path / "none"))
     assert read_archives(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_archives_stay_small_enough_to_read(spark, tmp_path, monkeypatch):
+    from claimlens.llm import warc
+    monkeypatch.setattr(warc, "BYTES_PER_FILE", 1_000_000)
+    write_archives(spark.createDataFrame(pages(), SCHEMA).coalesce(1), str(tmp_path / "archives"))
+    sizes = [len(gzip.open(file).read()) for file in (tmp_path / "archives").glob("part-*")]
+    assert len(sizes) > 10 and max(sizes) < 1_100_000
