@@ -184,9 +184,10 @@ def fingerprint_links(fingerprints: DataFrame, bits: int) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, *, length: int = 3, bits: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Each document's id with its ``fingerprint`` (a signed long) and ``component_id``.
+    """Each document's id with its ``fingerprint`` (a signed long), ``component`` and ``component_id``.
 
-    That is the smallest id that a chain of links reaches. Texts are linked if their
+    A component is named by its least fingerprint; ``component_id`` is the smallest id that a
+    chain of links reaches. Texts are linked if their
     fingerprints differ in ``bits`` bits or fewer; texts without words, null included, share
     fingerprint 0. Null ids are never the smallest; a group of none but null ids has a null
     component. An empty table gives an empty result.
@@ -200,21 +201,20 @@ def near_duplicates(documents: DataFrame, *, length: int = 3, bits: int = 2, key
     joined = classes.join(members, classes.fingerprint == members.node, "left").select(
         "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
     least = joined.groupBy("component").agg(F.min("least").alias("component_id"))
-    return rows.join(joined.join(least, "component").select("fingerprint", "component_id"), "fingerprint").select(key, "fingerprint", "component_id")
+    return rows.join(joined.join(least, "component").select("fingerprint", "component", "component_id"), "fingerprint").select(key, "fingerprint", "component", "component_id")
 
 
 def representatives(documents: DataFrame, *, length: int = 3, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id.
 
-    Of repeated rows one is kept. Documents without an id are kept once for each fingerprint,
-    unless one with an id is in their group.
+    Of repeated rows one is kept, and of documents without an id one in each group that has
+    no other. Groups whose smallest ids are equal keep a document each.
     """
     spark = documents.sparkSession
     groups = near_duplicates(documents.select(F.col(key).alias("key"), F.col(text).alias("text")), length=length, key="key", **options)
-    alone = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
-    first = groups.filter(F.col("key").eqNullSafe(F.col("component_id"))).groupBy("component_id", alone).agg(F.min("fingerprint").alias("fingerprint"))
+    first = groups.groupBy("component").agg(F.min(F.struct(F.col("key").isNull().alias("last"), "key", "fingerprint")).alias("id"))
     path = f"{work_dir(spark, 'representatives')}/first"
-    first.select(F.struct(F.col("component_id").alias("key"), "fingerprint").alias("id")).write.parquet(path)
+    first.select(F.struct("id.key", "id.fingerprint").alias("id")).write.parquet(path)
     # the fingerprint is computed again, which is cheaper than storing all texts beside it
     rows = packed(documents, id=F.struct(F.col(key).alias("key"), simhash(F.col(text), length).alias("fingerprint")))
     nth = F.row_number().over(Window.partitionBy("id").orderBy(F.lit(1)))

@@ -79,6 +79,13 @@ def test_one_of_each_group_stays(spark):
     assert kept.count() == groups.agg(F.countDistinct("component_id")).first()[0] + 1
 
 
+def test_groups_with_the_same_smallest_id_keep_a_document_each(spark):
+    rows = [(i, text, "", 0, "") for text in (texts()[10], texts()[-8]) for i in (1, 2, 3)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    assert near_duplicates(table).select("component").distinct().count() == 2
+    assert sorted(r["text"] for r in representatives(table).collect()) == sorted({r[1] for r in rows})
+
+
 def test_empty_table(spark):
     table = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(table).count() == 0 and representatives(table).count() == 0
