@@ -44,8 +44,13 @@ def mix(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Add the shard and slot of each document along a Hilbert curve over its metadata."""
-    return hilbert_shards(documents, document_dimensions(), SHARDS)
+    """Cut the documents into shards along a Hilbert curve over their metadata, and lay them out in that order.
+
+    Each file then holds few sources, languages and lengths, so readers can skip most files.
+    """
+    files = max(SHARDS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    sharded = hilbert_shards(documents, document_dimensions(), SHARDS)
+    return sharded.repartitionByRange(files, "shard", "slot").sortWithinPartitions("shard", "slot")
 
 
 STAGES = [
