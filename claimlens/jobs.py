@@ -255,63 +255,66 @@ def daily_payout_cashflow(spark, folder):
 
 # Ingest, merges and incremental upkeep ---------------------------------------
 
-def _ingested(spark, folder, name, columns):
-    """Run the ingest of one landing table into clean and quarantine tables under a work folder."""
+# ``store`` is the folder that holds a job's tables from one call to the next: a further call
+# replaces, replays or resumes what is there. Without it a job starts anew in a fresh folder.
+
+def _ingested(spark, folder, name, columns, store):
+    """Run the ingest of one landing table into the tables ``clean`` and ``quarantine`` of ``store``."""
     import os
     from claimlens.session import work_dir
     from claimlens.sources.ingest import ingest
     from claimlens.sources.readers import table_path
     configure(spark)
-    base = work_dir(spark, f"ingest-{name}")
+    base = store or work_dir(spark, f"ingest-{name}")
     checked = ingest(spark, name, table_path(folder, name), os.path.join(base, "clean"),
                      os.path.join(base, "quarantine"))
     return checked.select(*columns)
 
 
-def raw_claims_ingest_validate(spark, folder):
-    return _ingested(spark, folder, CLAIMS, [F.col("ClaimId").alias("claim_id"), "is_valid", "reason"])
+def raw_claims_ingest_validate(spark, folder, store: str | None = None):
+    return _ingested(spark, folder, CLAIMS, [F.col("ClaimId").alias("claim_id"), "is_valid", "reason"], store)
 
 
-def raw_status_log_ingest_validate(spark, folder):
+def raw_status_log_ingest_validate(spark, folder, store: str | None = None):
     return _ingested(spark, folder, STATUS_LOG,
                      [F.col("ClaimId").alias("claim_id"), F.col("TransitionDate").alias("transition_ts"),
-                      F.col("IngestedAt").alias("ingested_at"), "is_valid", "reason"])
+                      F.col("IngestedAt").alias("ingested_at"), "is_valid", "reason"], store)
 
 
-def raw_payouts_ingest_validate(spark, folder):
+def raw_payouts_ingest_validate(spark, folder, store: str | None = None):
     return _ingested(spark, folder, PAYOUTS,
                      [F.col("ClaimReference").alias("claim_reference"),
                       F.col("PaymentReference").alias("payment_reference"),
-                      F.col("TransactionDate").alias("transaction_ts"), "is_valid", "reason"])
+                      F.col("TransactionDate").alias("transaction_ts"), "is_valid", "reason"], store)
 
 
-def status_log_dedup_merge(spark, folder):
+def status_log_dedup_merge(spark, folder, store: str | None = None):
     from claimlens.plans.incremental import status_log_ledger
     from claimlens.session import work_dir
-    return status_log_ledger(spark, _raw(spark, folder)[STATUS_LOG], work_dir(spark, "status-ledger"))
+    return status_log_ledger(spark, _raw(spark, folder)[STATUS_LOG], store or work_dir(spark, "status-ledger"))
 
 
-def payout_ledger_dedup_merge(spark, folder):
+def payout_ledger_dedup_merge(spark, folder, store: str | None = None):
     from claimlens.plans.incremental import payout_ledger
     from claimlens.session import work_dir
-    return payout_ledger(spark, _raw(spark, folder)[PAYOUTS], work_dir(spark, "payout-ledger"))
+    return payout_ledger(spark, _raw(spark, folder)[PAYOUTS], store or work_dir(spark, "payout-ledger"))
 
 
-def claim_master_incremental_upsert(spark, folder):
-    """Incremental master over quarterly landing batches (the final target does not depend on batch size)."""
+def claim_master_incremental_upsert(spark, folder, store: str | None = None, unit: str = "quarter"):
+    """Incremental master over landing batches of a ``unit``: day, month or quarter (the target does not depend on it)."""
     from claimlens.plans.incremental import incremental_claim_master
     from claimlens.session import work_dir
     raw = _raw(spark, folder)
     return incremental_claim_master(spark, raw[CLAIMS], raw[STATUS_LOG], raw[PAYOUTS],
-                                    work_dir(spark, "master-upsert"), as_of=AS_OF, unit="quarter")
+                                    store or work_dir(spark, "master-upsert"), as_of=AS_OF, unit=unit)
 
 
-def claim_status_history_scd2(spark, folder):
-    """Status history merged into a stored table from quarterly landing batches."""
+def claim_status_history_scd2(spark, folder, store: str | None = None, unit: str = "quarter"):
+    """Status history merged into a stored table from landing batches of a ``unit``: day, month or quarter."""
     from claimlens.plans.incremental import history_columns, incremental_status_history
     from claimlens.session import work_dir
     return history_columns(incremental_status_history(
-        spark, _raw(spark, folder)[STATUS_LOG], work_dir(spark, "status-history"), unit="quarter"))
+        spark, _raw(spark, folder)[STATUS_LOG], store or work_dir(spark, "status-history"), unit=unit))
 
 
 # Approximate summaries, sampling, graphs and chains --------------------------------

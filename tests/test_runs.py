@@ -137,3 +137,23 @@ def test_published_content_equals_query_results(spark, sf0001):
                 .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                 .schema(df.schema).csv(path))
         same_rows(back.collect(), df.collect())
+
+
+def test_upkeep_jobs_go_on_in_their_store(spark, sf0001, tmp_path):
+    for job, unit in ((jobs.raw_claims_ingest_validate, None), (jobs.status_log_dedup_merge, None), (jobs.claim_status_history_scd2, "quarter")):
+        store = str(tmp_path / job.__name__)
+        options = {"unit": unit} if unit else {}
+        first = job(spark, sf0001, store=store, **options).collect()
+        before = {path.name for path in (tmp_path / job.__name__).rglob("*.parquet")}
+        same_rows(job(spark, sf0001, store=store, **options).collect(), first)
+        # a replay replaces tables or finds nothing new; it adds no second copy
+        assert len({path.name for path in (tmp_path / job.__name__).rglob("*.parquet")}) <= len(before)
+
+
+def test_command_line_keeps_a_store(spark, sf0001, tmp_path, capsys):
+    from claimlens.__main__ import main
+    for _ in range(2):
+        main(["raw_payouts_ingest_validate", sf0001, "--store", str(tmp_path)])
+    assert {path.name for path in tmp_path.iterdir()} == {"clean", "quarantine"}
+    with pytest.raises(SystemExit):
+        main(["fact_claim", sf0001, "--store", str(tmp_path)])
