@@ -18,6 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ from claimlens.session import work_dir
 #: Bits of the bitmap that says which phrases are frequent: 4 MB, whatever the corpus.
 FILTER_BITS = 25
 #: A stripe is merged in so many parts, so that no task gets all that follows a common word.
-PARTS = 16
+PARTS = 4
 #: Distinct phrases that a task adds up before it passes them on.
 PENDING = 1 << 19
 #: Bytes of text that a task looks at together.
@@ -40,7 +41,8 @@ _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _WORD[[0x09, 0x20]] = False
 _WORD[_BREAK] = False
 
-_STRIPES = "lang string, prefix string, part int, words array<string>, counts array<long>"
+# words and their counts are joined by spaces, which takes half the space of arrays
+_STRIPES = "lang string, prefix string, part int, words string, counts string"
 
 
 def _languages(langs: pa.Array) -> np.ndarray:
@@ -94,7 +96,7 @@ class _Phrases:
 def _stripes(length: int, frequent: np.ndarray | None):
     """A function for ``mapInArrow`` from (lang, text) to the stripes of prefixes one word shorter than ``length``.
 
-    The stripe of the empty prefix also counts all words, under null.
+    The stripe of the empty prefix also counts all words, under an empty word.
     """
     def flush(pending: list[pa.Table]) -> Iterator[pa.RecordBatch]:
         table = pa.concat_tables(pending).combine_chunks()
@@ -107,8 +109,8 @@ def _stripes(length: int, frequent: np.ndarray | None):
         bounds = pa.array(np.append(start, len(stripe)), pa.int32())
         heads = table.take(pa.array(start))
         text = lambda column: column.combine_chunks().cast(pa.string())
-        lists = [pa.ListArray.from_arrays(bounds, column) for column in (text(table["word"]), table["count"].combine_chunks())]
-        yield from pa.table([text(heads["lang"]), text(heads["prefix"]), heads["part"].combine_chunks(), *lists],
+        joined = [pc.binary_join(pa.ListArray.from_arrays(bounds, text(table[name])), " ") for name in ("word", "count")]
+        yield from pa.table([text(heads["lang"]), text(heads["prefix"]), heads["part"].combine_chunks(), *joined],
                             ["lang", "prefix", "part", "words", "counts"]).to_batches(1 << 16)
 
     def stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,11 +148,11 @@ def _taken(langs: pa.Array, block: Block, rows: np.ndarray) -> pa.Array:
 
 
 def _totals(langs: pa.Array, block: Block, phrases: _Phrases, schema: pa.Schema) -> pa.Table:
-    """All words of each language, as a word that is null."""
+    """All words of each language, as an empty word."""
     languages, first, counts = summed(phrases.languages, np.ones(len(phrases.row), np.int64))
-    nothing = pa.nulls(len(first), pa.large_string())
+    nothing = phrases.text(first, 0)
     return pa.table([languages, mixed(languages), _taken(langs, block, phrases.row[first]), np.zeros(len(first), np.int32), counts,
-                     phrases.text(first, 0), nothing], schema)
+                     nothing, nothing], schema)
 
 
 def _known(hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
@@ -193,11 +195,12 @@ def frequent_phrases(documents: DataFrame, *, longest: int = 5, least: int = 100
         count = _counter(length, shared)
         # merged by prefix and part, then by word within the same partitions
         stripes = rows.mapInArrow(count, _STRIPES).repartition("lang", "prefix", "part")
-        entries = stripes.select("lang", "prefix", "part", F.explode(F.arrays_zip("words", "counts")).alias("entry"))
-        merged = entries.groupBy("lang", "prefix", "part", F.col("entry.words").alias("word")).agg(F.sum("entry.counts").alias("n"))
-        phrase = F.when(F.col("prefix") == "", F.coalesce("word", F.lit(""))).otherwise(F.concat_ws(" ", "prefix", "word"))
-        kept = merged.filter((F.col("n") >= least) | F.col("word").isNull()).select(
-            "lang", F.when(F.col("word").isNull(), 0).otherwise(length).alias("length"), "prefix", phrase.alias("phrase"), "n")
+        entries = stripes.select("lang", "prefix", "part", F.explode(F.arrays_zip(
+            F.split("words", " ").alias("word"), F.split("counts", " ").alias("n"))).alias("entry"))
+        merged = entries.groupBy("lang", "prefix", "part", F.col("entry.word").alias("word")).agg(F.sum(F.col("entry.n").cast("long")).alias("n"))
+        phrase = F.when(F.col("prefix") == "", F.col("word")).otherwise(F.concat_ws(" ", "prefix", "word"))
+        kept = merged.filter((F.col("n") >= least) | (F.col("word") == "")).select(
+            "lang", F.when(F.col("word") == "", 0).otherwise(length).alias("length"), "prefix", phrase.alias("phrase"), "n")
         kept.write.parquet(f"{folder}/{length}")
         levels.append(spark.read.parquet(f"{folder}/{length}"))
     return reduce(DataFrame.union, levels)

@@ -60,11 +60,11 @@ def test_small_stretches_and_a_full_bitmap_change_nothing(monkeypatch):
         for length, frequent in ((1, None), (3, np.full(1 << module.FILTER_BITS - 6, (1 << 64) - 1, np.uint64))):
             for stripes in module._stripes(length, frequent)(iter([batch])):
                 for s in stripes.to_pylist():
-                    out.update({(s["lang"], s["prefix"], word): n for word, n in zip(s["words"], s["counts"])})
+                    out.update({(s["lang"], s["prefix"], word): int(n) for word, n in zip(s["words"].split(" "), s["counts"].split(" "))})
         return out
 
     whole = counted()
-    assert whole["de", "", None] > 15000 and whole["de", "a b", "c"] >= 3000
+    assert whole["de", "", ""] > 15000 and whole["de", "a b", "c"] >= 3000
     monkeypatch.setattr(module, "STRETCH", 100)
     monkeypatch.setattr(module, "PENDING", 50)
     assert counted() == whole
