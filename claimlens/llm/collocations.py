@@ -28,8 +28,8 @@ from claimlens.session import work_dir
 
 #: Bits of the bitmap that says which phrases are frequent: 4 MB, whatever the corpus.
 FILTER_BITS = 25
-#: A stripe is merged in so many parts, so that no task gets all that follows a common word.
-PARTS = 4
+#: The stripe of a phrase that occurs this often is merged in so many parts, so that no task gets all that follows it.
+COMMON, PARTS = 1_000_000, 64
 #: Distinct phrases that a task adds up before it passes them on.
 PENDING = 1 << 19
 #: Bytes of text that a task looks at together.
@@ -93,9 +93,11 @@ class _Phrases:
         return pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(bounds), pa.py_buffer(data))
 
 
-def _stripes(length: int, frequent: np.ndarray | None):
+def _stripes(length: int, frequent: np.ndarray | None = None, common: np.ndarray | None = None):
     """A function for ``mapInArrow`` from (lang, text) to the stripes of prefixes one word shorter than ``length``.
 
+    Bitmaps tell which phrases one word shorter are frequent, and which so common that
+    their stripes are cut into parts. The empty prefix always is.
     The stripe of the empty prefix also counts all words, under an empty word.
     """
     def flush(pending: list[pa.Table]) -> Iterator[pa.RecordBatch]:
@@ -126,8 +128,10 @@ def _stripes(length: int, frequent: np.ndarray | None):
                 at = np.flatnonzero(found)
                 hashes, first, counts = summed(phrases.hashes(length)[at], np.ones(len(at), np.int64))
                 at = at[first]
-                part = (phrases.words[at + length - 1] % np.uint64(PARTS)).astype(np.int32)
                 prefix = phrases.hashes(length - 1)[at]
+                part = (phrases.words[at + length - 1] % np.uint64(PARTS)).astype(np.int32)
+                if length > 1:
+                    part[~_known(prefix, common)] = 0
                 table = pa.table({
                     "hash": hashes, "stripe": mixed(prefix + part.astype(np.uint64)), "lang": _taken(batch.column(0), block, phrases.row[at]),
                     "part": part, "count": counts, "prefix": phrases.text(at, length - 1), "word": phrases.text(at + length - 1, 1)})
@@ -188,10 +192,11 @@ def frequent_phrases(documents: DataFrame, *, longest: int = 5, least: int = 100
     spark = documents.sparkSession
     folder = work_dir(spark, "phrases")
     rows = documents.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    levels, shared = [], None
+    levels, shared = [], []
     for length in range(1, longest + 1):
         if levels:
-            shared = spark.sparkContext.broadcast(_bitmap(levels[-1].filter(F.col("length") == length - 1).select("lang", "phrase"), length - 1))
+            before = levels[-1].filter(F.col("length") == length - 1)
+            shared = [spark.sparkContext.broadcast(_bitmap(before.filter(F.col("n") >= n).select("lang", "phrase"), length - 1)) for n in (least, COMMON)]
         count = _counter(length, shared)
         # merged by prefix and part, then by word within the same partitions
         stripes = rows.mapInArrow(count, _STRIPES).repartition("lang", "prefix", "part")
@@ -206,10 +211,10 @@ def frequent_phrases(documents: DataFrame, *, longest: int = 5, least: int = 100
     return reduce(DataFrame.union, levels)
 
 
-def _counter(length: int, shared):
-    """The stripes' function with the broadcast bitmap opened in the task."""
+def _counter(length: int, shared: list):
+    """The stripes' function with the broadcast bitmaps opened in the task."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _stripes(length, shared and shared.value)(batches)
+        return _stripes(length, *(bitmap.value for bitmap in shared))(batches)
     return count
 
 

@@ -43,7 +43,8 @@ def texts():
     return out
 
 
-def test_phrases_equal_brute_force(spark):
+def test_phrases_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(module, "COMMON", 300)
     rows = [(i, *row, "mine", "7") for i, row in enumerate(texts() * 2)]
     table = spark.createDataFrame(rows, SCHEMA).repartition(5)
     expected = slow_collocations([row[1:3] for row in rows], 5, 20, 50)
@@ -55,10 +56,12 @@ def test_small_stretches_and_a_full_bitmap_change_nothing(monkeypatch):
     rows = texts()
     batch = pa.record_batch([pa.array([lang or "und" for _, lang in rows]), pa.array([text for text, _ in rows])], ["lang", "text"])
 
+    full = np.full(1 << module.FILTER_BITS - 6, (1 << 64) - 1, np.uint64)
+
     def counted():
         out = Counter()
-        for length, frequent in ((1, None), (3, np.full(1 << module.FILTER_BITS - 6, (1 << 64) - 1, np.uint64))):
-            for stripes in module._stripes(length, frequent)(iter([batch])):
+        for length, bitmaps in ((1, ()), (3, (full, full))):
+            for stripes in module._stripes(length, *bitmaps)(iter([batch])):
                 for s in stripes.to_pylist():
                     out.update({(s["lang"], s["prefix"], word): int(n) for word, n in zip(s["words"].split(" "), s["counts"].split(" "))})
         return out
