@@ -1,16 +1,17 @@
 """An interpolated modified Kneser-Ney model, counted in Spark and mapped into memory by its users.
 
-Counting takes one shuffle of packed arrays for each order. The first brings equal
-n-grams of the highest order together, already summed in each task, by a hash of all
-their words; so a word that starts a third of all n-grams is spread over all tasks. Each
-further one adds up what they say about the n-grams that are a word shorter: after how
-many different words each occurs, and how many different words follow it once, twice or
-more often.
+Words are counted first and get numbers, the smaller the more frequent. N-grams are
+then counted in one shuffle for each order, as sorted and compressed columns of such
+numbers. The first brings equal n-grams of the highest order together, already summed in
+each task, by a hash of all their words; so a word that starts a third of all n-grams is
+spread over all tasks. Each further one adds up what they say about the n-grams that are
+a word shorter: after how many different words each occurs, and how many different words
+follow it once, twice or more often.
 
 The model is a folder of sorted arrays of hashes with their counts, cut by the
 hashes' first bits. Tasks that score texts map the arrays into memory and search
 them, so a machine holds one copy whatever its number of tasks, and reads only the
-pages it needs. Words are told apart by 48-bit hashes.
+pages it needs.
 """
 
 from __future__ import annotations
@@ -25,71 +26,99 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.arrays import mapped_array, shared_parts, summed, write_array
-from claimlens.llm.texts import SPACED, Block, blocks, mixed
+from claimlens.llm.hashed_counts import find_counts, row_hashes, write_counts
+from claimlens.llm.texts import SPACED, Block, blocks
 
 #: Words that a probability depends on at most, with the word itself.
 ORDER = 3
-#: N-grams that a task gathers before it sums and sends them.
+#: Words or n-grams that a task gathers before it sums and sends them.
 GRAMS_AT_ONCE = 2_000_000
-ID_BITS, ID_BYTES = 48, 6
-#: The token that ends every text, and what stands before its first word.
-END, START = np.uint64(1), np.uint64(2)
-#: Counts of an n-gram below the highest order: occurrences of its last word in it, different
-#: words before it, different words that follow it once, twice, and more often, and the sum
-#: of these words' counts. N-grams at the start of a text, which no word precedes, count by
-#: occurrences instead of words before. Occurrences are stored for single words only.
-COUNTS = 6
-CHUNK = "part long, ids binary, counts binary"
-
-
-def _tokens(block: Block, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram of ids that ends at each token (in columns), and the number of tokens of each text (its words and an end)."""
+#: The hash of the token that ends every text.
+END = np.uint64(1)
+#: Numbers of what stands before a text's first word and of words that the model lacks; its own words' numbers lie between.
+START, UNKNOWN = np.uint64(1), np.uint64((1 << 64) - 1)
+#: Counts of an n-gram below the highest order: different words before it, different words
+#: that follow it once, twice, and more often, and the sum of these words' counts. N-grams at
+#: the start of a text, which no word precedes, count by occurrences instead of words before.
+COUNTS = 5
+CHUNK = "part long, data binary"
+
+
+def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each token, and the number of tokens of each text (its words and an end)."""
     starts, ends, bounds = block.words(SPACED)
     sizes = np.diff(bounds) + 1
-    last = np.cumsum(sizes) - 1
     token = np.full(len(starts) + block.rows, END)
     inner = np.ones(len(token), bool)
-    inner[last] = False
-    token[inner] = np.maximum(block.hashes(starts, ends) >> np.uint64(64 - ID_BITS), START + np.uint64(1))
-    place = np.arange(len(token)) - np.repeat(last - sizes + 1, sizes)
-    return np.stack([np.where(place >= back, np.roll(token, back), START) for back in range(order - 1, -1, -1)]), sizes
+    inner[np.cumsum(sizes) - 1] = False
+    token[inner] = np.maximum(block.hashes(starts, ends), END + np.uint64(1))
+    return token, sizes
 
 
-def _gram_hash(grams: np.ndarray) -> np.ndarray:
-    out = mixed(grams[0])
-    for ids in grams[1:]:
-        out = mixed(out + ids)
-    return out
+def _grams(numbers: np.ndarray, sizes: np.ndarray, order: int) -> np.ndarray:
+    """The n-gram of numbers that ends at each token, in columns."""
+    place = np.arange(len(numbers)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return np.stack([np.where(place >= back, np.roll(numbers, back), START) for back in range(order - 1, -1, -1)])
 
 
-def _packed(ids: np.ndarray) -> np.ndarray:
-    return np.concatenate([i.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :ID_BYTES] for i in ids], axis=1)
+def _packed(columns: np.ndarray) -> bytes:
+    """Columns of numbers, the first of them ascending, without the bytes that are zero in a whole column."""
+    columns = np.array(columns, np.uint64, order="C")
+    columns[0, 1:] -= columns[0, :-1].copy()
+    used = [max(1, (int(c.max()).bit_length() + 7) // 8) for c in columns]
+    planes = np.concatenate([c.view(np.uint8).reshape(-1, 8).T[:n] for c, n in zip(columns, used)])
+    return np.array([columns.shape[1], *used], np.uint32).tobytes() + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
 def _unpacked(chunks: pa.ChunkedArray, width: int) -> np.ndarray:
-    data = np.frombuffer(b"".join(c.as_py() for c in chunks), np.uint8).reshape(-1, width, ID_BYTES)
-    whole = np.zeros((*data.shape[:2], 8), np.uint8)
-    whole[..., :ID_BYTES] = data
-    return np.ascontiguousarray(whole.view("<u8")[..., 0].T)
-
-
-def _byte_planes(counts: np.ndarray) -> bytes:
-    """Counts as all their lowest bytes, then all the next: most are small, and zeros compress well."""
-    return np.ascontiguousarray(counts).view(np.uint8).reshape(-1, counts.itemsize).T.tobytes()
+    out = [np.zeros((width, 0), np.uint64)]
+    for chunk in chunks:
+        data = chunk.as_py()
+        size, *used = np.frombuffer(data, np.uint32, width + 1).tolist()
+        planes = np.frombuffer(pa.decompress(data[4 * width + 4:], size * sum(used), codec="zstd"), np.uint8).reshape(-1, size)
+        columns = np.zeros((width, size, 8), np.uint8)
+        for column, n, end in zip(columns, used, np.cumsum(used)):
+            column[:, :n] = planes[end - n: end].T
+        columns = columns.view(np.uint64)[..., 0]
+        columns[0] = np.cumsum(columns[0])
+        out.append(columns)
+    return np.concatenate(out, axis=1)
+
+
+def _chunks(part: np.ndarray, columns: np.ndarray) -> pa.Table:
+    """One row for each part with its columns, sorted by the first."""
+    order = np.lexsort((columns[0], part))
+    part, columns = part[order], columns[:, order]
+    parts, first = np.unique(part, return_index=True)
+    return pa.table({"part": pa.array(parts.astype(np.int64)),
+                     "data": pa.array([_packed(columns[:, a:b]) for a, b in zip(first, np.append(first[1:], len(part)))], pa.binary())})
 
 
-def _counts(chunks: pa.ChunkedArray, dtype, width: int) -> np.ndarray:
-    planes = (np.frombuffer(c.as_py(), np.uint8).reshape(np.dtype(dtype).itemsize, -1) for c in chunks)
-    return np.concatenate([np.ascontiguousarray(p.T).view(dtype).reshape(width, -1) for p in planes], axis=1).astype(np.int64)
+def _by_part(keys: np.ndarray, part_bits: int) -> Iterator[tuple[int, slice]]:
+    """The parts that sorted hashes fall into, each with its range."""
+    parts, first = np.unique(keys >> np.uint64(64 - part_bits), return_index=True)
+    yield from zip(parts.tolist(), map(slice, first, np.append(first[1:], len(keys))))
 
 
-def _chunks(part: np.ndarray, ids: np.ndarray, counts: np.ndarray, dtype) -> pa.Table:
-    """One row for each part (given in order) with its ids and counts."""
-    parts, first = np.unique(part, return_index=True)
-    ends = np.append(first[1:], len(part))
-    return pa.table({"part": pa.array(parts.astype(np.int64)),
-                     "ids": pa.array([ids[a:b].tobytes() for a, b in zip(first, ends)], pa.binary()),
-                     "counts": pa.array([_byte_planes(counts[..., a:b].astype(dtype)) for a, b in zip(first, ends)], pa.binary())})
+@lru_cache(maxsize=None)
+def _words(folder: str, part: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A part's words: sorted hashes, each one's place by falling frequency, and from which place on which frequency holds."""
+    return (mapped_array(folder, f"words-{part}.hashes", np.uint64), mapped_array(folder, f"words-{part}.places", np.uint32),
+            mapped_array(folder, f"words-{part}.frequencies", np.int64).reshape(2, -1))
+
+
+def _numbered(folder: str, part_bits: int, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each token (given by hash), and how often it was counted."""
+    wanted, back = np.unique(tokens, return_inverse=True)
+    numbers, found = np.full(len(wanted), UNKNOWN), np.zeros(len(wanted), np.int64)
+    for part, own in _by_part(wanted, part_bits):
+        hashes, places, (starts, frequencies) = _words(folder, part)
+        if len(hashes):
+            at = np.minimum(np.searchsorted(hashes, wanted[own]), len(hashes) - 1)
+            known, place = hashes[at] == wanted[own], places[at].astype(np.int64)
+            numbers[own] = np.where(known, (place << part_bits) + part + int(START) + 1, UNKNOWN)
+            found[own] = np.where(known, frequencies[np.searchsorted(starts, place, "right") - 1], 0)
+    return numbers[back], found[back]
 
 
 @dataclass(frozen=True)
@@ -107,53 +136,39 @@ class LanguageModel:
     pairs: int
     counts: tuple[tuple[int, ...], ...]
 
-    def search(self, order: int, keys: np.ndarray) -> np.ndarray:
+    def search(self, order: int, grams: np.ndarray) -> np.ndarray:
         """The stored counts of each n-gram, 0 where the model lacks it."""
-        width = _width(order, len(self.counts))
-        wanted, back = np.unique(keys, return_inverse=True)
+        width = COUNTS if order < len(self.counts) else 1
+        wanted, back = np.unique(row_hashes(grams), return_inverse=True)
         out = np.zeros((width, len(wanted)), np.int64)
-        parts, first = np.unique(wanted >> np.uint64(64 - self.part_bits), return_index=True)
-        for part, a, b in zip(parts.tolist(), first, np.append(first[1:], len(wanted))):
-            hashes, counts = _arrays(self.folder, order, part, width)
-            if len(hashes):
-                at = np.minimum(np.searchsorted(hashes, wanted[a:b]), len(hashes) - 1)
-                out[:, a:b] = np.where(hashes[at] == wanted[a:b], counts[:, at], 0)
+        for part, own in _by_part(wanted, self.part_bits):
+            out[:, own] = find_counts(self.folder, f"{order}-{part}", wanted[own], width, self.part_bits)
         return out[:, back]
 
     def scores(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """For each text: tokens, known tokens, and log10 of its probability by add-one counts and by the model."""
         highest = len(self.counts)
-        grams, sizes = _tokens(block, highest)
-        of_token, context = np.split(self.search(1, _gram_hash(np.append(grams[-1:], grams[-2:-1], axis=1))), 2, axis=1)
-        probability = np.full(grams.shape[1], 1 / (self.vocabulary + 1))  # lowest order: every word and one unseen are as likely
+        tokens, sizes = _tokens(block)
+        numbers, frequency = _numbered(self.folder, self.part_bits, tokens)
+        grams = _grams(numbers, sizes, highest)
+        of_token, context = np.split(self.search(1, np.append(grams[-1:], grams[-2:-1], axis=1)), 2, axis=1)
+        probability = np.full(len(tokens), 1 / (self.vocabulary + 1))  # lowest order: every word and one unseen are as likely
         if self.pairs:
             n, taken = self.counts[0], discounts(self.counts[0])
             left = (taken[1:] * [n[0], n[1], self.vocabulary - n[0] - n[1]]).sum() / self.pairs
-            probability = (of_token[1] - taken[np.minimum(of_token[1], 3)]) / self.pairs + left * probability
+            probability = (of_token[0] - taken[np.minimum(of_token[0], 3)]) / self.pairs + left * probability
         for order in range(2, highest + 1):
-            keys = _gram_hash(grams[-order:])
             if order < highest:
-                found, following = np.split(self.search(order, np.append(keys, _gram_hash(grams[-order - 1: -1]))), 2, axis=1)
+                found, following = np.split(self.search(order, np.append(grams[-order:], grams[-order - 1: -1], axis=1)), 2, axis=1)
             else:
-                found, following = self.search(order, keys), None
+                found, following = self.search(order, grams), None
             count, taken, total = found[0], discounts(self.counts[order - 1]), context[-1]
             seen = np.maximum(total, 1)
             probability = np.where(total > 0, (count - taken[np.minimum(count, 3)]) / seen + taken[1:] @ context[-4:-1] / seen * probability, probability)
             context = following
-        add_one = np.log10((of_token[0] + 1) / (self.tokens + self.vocabulary + 1))
+        add_one = np.log10((frequency + 1) / (self.tokens + self.vocabulary + 1))
         first = np.cumsum(sizes) - sizes
-        return (sizes, *(np.add.reduceat(x, first) for x in ((of_token[0] > 0).astype(np.int64), add_one, np.log10(probability))))
-
-
-def _width(order: int, highest: int) -> int:
-    """How many counts are stored for n-grams of an order."""
-    return COUNTS if order == 1 else COUNTS - 1 if order < highest else 1
-
-
-@lru_cache(maxsize=None)
-def _arrays(folder: str, order: int, part: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    hashes = mapped_array(folder, f"{order}-{part}.hashes", np.uint64)
-    return hashes, mapped_array(folder, f"{order}-{part}.counts", np.int64 if order == 1 else np.uint32).reshape(width, len(hashes))
+        return (sizes, *(np.add.reduceat(x, first) for x in ((frequency > 0).astype(np.int64), add_one, np.log10(probability))))
 
 
 def discounts(counts: tuple[int, ...]) -> np.ndarray:
@@ -180,26 +195,45 @@ def train(documents: DataFrame, *, text: str = "text", order: int = ORDER) -> La
     """
     if order < 2:
         raise ValueError("order must be 2 or more")
-    spark = documents.sparkSession
-    part_bits, folder = shared_parts(spark, "language-model")
+    part_bits, folder = shared_parts(documents.sparkSession, "language-model")
     shift = np.uint64(64 - part_bits)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-
-        def chunks():
-            grams = np.concatenate(held, axis=1)
-            keys, first, counts = summed(_gram_hash(grams), np.ones(grams.shape[1], np.int64))
-            return _chunks(keys >> shift, _packed(grams[:, first]), counts, np.uint32).to_batches()
-        for batch in batches:
-            for block in blocks(batch.column(0), lower=True):
-                held.append(_tokens(block, order)[0])
-                size += held[-1].shape[1]
-                if size >= GRAMS_AT_ONCE:
-                    yield from chunks()
-                    held, size = [], 0
-        if held:
-            yield from chunks()
+    def counted(columns_of):
+        """Sum what a function finds in each block of texts, and send it to the parts."""
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held, size = [], 0
+
+            def chunks():
+                columns = np.concatenate(held, axis=1)
+                keys = columns[0] if len(columns) == 1 else row_hashes(columns)
+                keys, first, counts = summed(keys, np.ones(len(keys), np.int64))
+                return _chunks(keys >> shift, np.vstack([columns[:, first], counts.astype(np.uint64)])).to_batches()
+            for batch in batches:
+                for block in blocks(batch.column(0), lower=True):
+                    held.append(columns_of(block))
+                    size += held[-1].shape[1]
+                    if size >= GRAMS_AT_ONCE:
+                        yield from chunks()
+                        held, size = [], 0
+            if held:
+                yield from chunks()
+        return documents.select(text).mapInArrow(count, CHUNK)
+
+    def of_parts(chunks: DataFrame):
+        # packed parts are small, but not what they hold: a stated number keeps them from being put together
+        return chunks.repartition(1 << part_bits, "part").groupBy("part")
+
+    def number_words(part: pa.Table) -> pa.Table:
+        number = part.column("part")[0].as_py()
+        hashes, counts = _unpacked(part.column("data"), 2)
+        hashes, _, counts = summed(hashes, counts.astype(np.int64))
+        by_frequency = np.argsort(-counts, kind="stable")
+        places = np.empty(len(hashes), np.uint32)
+        places[by_frequency] = np.arange(len(hashes))
+        falling, starts = np.unique(-counts[by_frequency], return_index=True)
+        for name, values in (("hashes", hashes), ("places", places), ("frequencies", np.stack([starts, -falling]))):
+            write_array(folder, f"words-{number}.{name}", values)
+        return pa.table({"words": pa.array([len(hashes)]), "tokens": pa.array([int(counts.sum())])})
 
     def merge(level: int):
         """Store the n-grams of a level, and say what they mean for those that are a word shorter."""
@@ -207,43 +241,36 @@ def train(documents: DataFrame, *, text: str = "text", order: int = ORDER) -> La
             number = part.column("part")[0].as_py()
             if number < 0:
                 return part
-            grams = _unpacked(part.column("ids"), level)
-            width, dtype = (1, np.uint32) if level == order else (COUNTS, np.int64)
-            keys, first, counts = summed(_gram_hash(grams), _counts(part.column("counts"), dtype, width))
-            write_array(folder, f"{level}-{number}.hashes", keys)
-            write_array(folder, f"{level}-{number}.counts", np.minimum(counts[-_width(level, order):], (1 << 32) - 1).astype(np.uint32))
-            count = counts[min(1, width - 1)]
-            real = np.flatnonzero(count)  # what stands before a text is followed by words, but does not occur
-            grams, occurrences, count = grams[:, first[real]], counts[0][real], count[real]
+            columns = _unpacked(part.column("data"), level + (1 if level == order else COUNTS))
+            keys, first, counts = summed(row_hashes(columns[:level]), columns[level:].astype(np.int64))
+            write_counts(folder, f"{level}-{number}", keys, counts, part_bits)
+            real = np.flatnonzero(counts[0])  # what stands before a text is followed by words, but does not occur
+            grams, count = columns[:level, first[real]], counts[0][real]
+            # the corpus-wide counts ride along as a part of their own
+            totals = pa.table({"part": pa.array([-level]), "data": pa.array([np.array([*((count == k).sum() for k in (1, 2, 3, 4)), len(count)], np.int64).tobytes()], pa.binary())})
+            if level == 1:
+                return totals
             none = np.zeros_like(count)
-            said = np.concatenate([[occurrences, np.where(grams[1] == START, count, 1), none, none, none, none],
-                                   [none, none, count == 1, count == 2, count > 2, count]], axis=1)
+            said = np.concatenate([[np.where(grams[1] == START, count, 1), none, none, none, none],
+                                   [none, count == 1, count == 2, count > 2, count]], axis=1)
             shorter = np.concatenate([grams[1:], grams[:-1]], axis=1)
-            keys, first, said = summed(_gram_hash(shorter), said)
-            # the corpus-wide counts ride along as a part of their own
-            totals = np.array([*((count == k).sum() for k in (1, 2, 3, 4)), len(count)], np.int64)
-            return pa.concat_tables([_chunks(keys >> shift, _packed(shorter[:, first]), said, np.int64),
-                                     pa.table({"part": pa.array([-level]), "ids": pa.array([b""], pa.binary()), "counts": pa.array([totals.tobytes()], pa.binary())})])
+            keys, first, said = summed(row_hashes(shorter), said)
+            return pa.concat_tables([_chunks(keys >> shift, np.vstack([shorter[:, first], said.astype(np.uint64)])), totals])
         return merge_part
 
-    def merge_words(part: pa.Table) -> pa.Table:
-        number = part.column("part")[0].as_py()
-        if number < 0:
-            totals = np.sum([np.frombuffer(c.as_py(), np.int64) for c in part.column("counts")], axis=0).tolist() + [0]
-        else:
-            keys, _, counts = summed(_gram_hash(_unpacked(part.column("ids"), 1)), _counts(part.column("counts"), np.int64, COUNTS))
-            write_array(folder, f"1-{number}.hashes", keys)
-            write_array(folder, f"1-{number}.counts", counts)
-            totals = [*(int((counts[1] == k).sum()) for k in (1, 2, 3, 4)), int((counts[0] > 0).sum()), int(counts[0].sum())]
-        return pa.table({"level": pa.array([max(-number, 1)]), "totals": pa.array([totals], pa.list_(pa.int64()))})
-
-    counted = documents.select(text).mapInArrow(count, CHUNK)
-    for level in range(order, 1, -1):
-        counted = counted.groupBy("part").applyInArrow(merge(level), CHUNK)
-    totals = np.zeros((order, 6), np.int64)
-    for level, found in counted.groupBy("part").applyInArrow(merge_words, "level long, totals array<long>").collect():
-        totals[level - 1] += found
-    return LanguageModel(folder, part_bits, int(totals[0, 5]), int(totals[0, 4]), int(totals[1, 4]), tuple(map(tuple, totals[:, :4].tolist())))
+    words = of_parts(counted(lambda block: _tokens(block)[0][None])).applyInArrow(number_words, "words long, tokens long")
+    vocabulary, tokens = words.agg(F.sum("words"), F.sum("tokens")).first()
+
+    def grams_of(block: Block) -> np.ndarray:
+        hashes, sizes = _tokens(block)
+        return _grams(_numbered(folder, part_bits, hashes)[0], sizes, order)
+    chunks = counted(grams_of)
+    for level in range(order, 0, -1):
+        chunks = of_parts(chunks).applyInArrow(merge(level), CHUNK)
+    totals = np.zeros((order, 5), np.int64)
+    for level, data in chunks.collect():
+        totals[-level - 1] += np.frombuffer(data, np.int64).reshape(-1, 5).sum(axis=0)
+    return LanguageModel(folder, part_bits, tokens or 0, vocabulary or 0, int(totals[1, 4]), tuple(map(tuple, totals[:, :4].tolist())))
 
 
 def score_texts(documents: DataFrame, model: LanguageModel, *, text: str = "text", out: str = "lm") -> DataFrame:
