@@ -29,9 +29,31 @@ def shared_parts(spark: SparkSession, name: str) -> tuple[int, str]:
     return bits, re.sub("^file:/+", "file:///", qualified)
 
 
-def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted distinct keys, where each first stands, and the sum of its counts (last axis)."""
-    order = np.argsort(keys, kind="stable")
+def dealt_order(hashes: np.ndarray) -> np.ndarray:
+    """An order of 64-bit hashes by their first bits, as many as their places leave room for.
+
+    Plain values sort many times faster than places do, so each hash's last bits make way for its place.
+    """
+    places = np.uint64((1 << len(hashes).bit_length()) - 1)
+    return (np.sort(hashes & ~places | np.arange(len(hashes), dtype=np.uint64)) & places).astype(np.int64)
+
+
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The stable order of 64-bit hashes."""
+    order = dealt_order(hashes)
+    found = hashes[order]
+    if (found[1:] < found[:-1]).any():  # a few differ in their last bits only
+        order = order[np.argsort(found, kind="stable")]
+    return order
+
+
+def summed(keys: np.ndarray, counts: np.ndarray, order: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct keys, where each first stands, and the sum of its counts (last axis).
+
+    ``order`` is the keys' stable order, if known.
+    """
+    if order is None:
+        order = np.argsort(keys, kind="stable")
     keys = keys[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
     return keys[first], order[first], np.add.reduceat(counts[..., order], first, axis=-1) if len(first) else counts

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.arrays import mapped_array, shared_parts, summed, write_array
+from claimlens.llm.arrays import dealt_order, hash_order, mapped_array, shared_parts, summed, write_array
 from claimlens.llm.hashed_counts import find_counts, row_hashes, write_counts
 from claimlens.llm.texts import SPACED, Block, blocks
 
@@ -85,19 +85,27 @@ def _unpacked(chunks: pa.ChunkedArray, width: int) -> np.ndarray:
     return np.concatenate(out, axis=1)
 
 
-def _chunks(part: np.ndarray, columns: np.ndarray) -> pa.Table:
-    """One row for each part with its columns, sorted by the first."""
-    order = np.lexsort((columns[0], part))
-    part, columns = part[order], columns[:, order]
-    parts, first = np.unique(part, return_index=True)
-    return pa.table({"part": pa.array(parts.astype(np.int64)),
-                     "data": pa.array([_packed(columns[:, a:b]) for a, b in zip(first, np.append(first[1:], len(part)))], pa.binary())})
+def _by_part(keys: np.ndarray, part_bits: int) -> Iterator[tuple[int, slice]]:
+    """The parts that hashes in order of their first bits fall into, each with its range."""
+    parts = (keys >> np.uint64(64 - part_bits)).astype(np.int64)
+    ends = np.append(np.flatnonzero(parts[1:] != parts[:-1]) + 1, len(parts))[: len(parts)]
+    return zip(parts[ends - 1].tolist(), map(slice, np.append(0, ends[:-1]), ends))
 
 
-def _by_part(keys: np.ndarray, part_bits: int) -> Iterator[tuple[int, slice]]:
-    """The parts that sorted hashes fall into, each with its range."""
-    parts, first = np.unique(keys >> np.uint64(64 - part_bits), return_index=True)
-    yield from zip(parts.tolist(), map(slice, first, np.append(first[1:], len(keys))))
+def _sums(grams: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct hashes of n-grams, these n-grams, and the sums of their counts."""
+    keys, first, counts = summed(keys, counts, hash_order(keys))
+    return keys, grams[:, first], counts
+
+
+def _chunks(keys: np.ndarray, grams: np.ndarray, counts: np.ndarray, part_bits: int) -> pa.Table:
+    """One row for each part of sorted hashes, with its n-grams and counts as columns sorted by the first."""
+    parts, data = [], []
+    for part, own in _by_part(keys, part_bits):
+        columns = np.vstack([grams[:, own], counts[..., own].astype(np.uint64)])
+        parts.append(part)
+        data.append(_packed(columns[:, np.argsort(columns[0])]))
+    return pa.table({"part": pa.array(parts, pa.int64()), "data": pa.array(data, pa.binary())})
 
 
 @lru_cache(maxsize=None)
@@ -109,16 +117,16 @@ def _words(folder: str, part: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _numbered(folder: str, part_bits: int, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The number of each token (given by hash), and how often it was counted."""
-    wanted, back = np.unique(tokens, return_inverse=True)
-    numbers, found = np.full(len(wanted), UNKNOWN), np.zeros(len(wanted), np.int64)
+    order = dealt_order(tokens)
+    wanted, numbers, found = tokens[order], np.full(len(tokens), UNKNOWN), np.zeros(len(tokens), np.int64)
     for part, own in _by_part(wanted, part_bits):
         hashes, places, (starts, frequencies) = _words(folder, part)
         if len(hashes):
             at = np.minimum(np.searchsorted(hashes, wanted[own]), len(hashes) - 1)
             known, place = hashes[at] == wanted[own], places[at].astype(np.int64)
-            numbers[own] = np.where(known, (place << part_bits) + part + int(START) + 1, UNKNOWN)
-            found[own] = np.where(known, frequencies[np.searchsorted(starts, place, "right") - 1], 0)
-    return numbers[back], found[back]
+            numbers[order[own]] = np.where(known, (place << part_bits).astype(np.uint64) + START + np.uint64(part + 1), UNKNOWN)
+            found[order[own]] = np.where(known, frequencies[np.searchsorted(starts, place, "right") - 1], 0)
+    return numbers, found
 
 
 @dataclass(frozen=True)
@@ -139,11 +147,19 @@ class LanguageModel:
     def search(self, order: int, grams: np.ndarray) -> np.ndarray:
         """The stored counts of each n-gram, 0 where the model lacks it."""
         width = COUNTS if order < len(self.counts) else 1
-        wanted, back = np.unique(row_hashes(grams), return_inverse=True)
-        out = np.zeros((width, len(wanted)), np.int64)
-        for part, own in _by_part(wanted, self.part_bits):
-            out[:, own] = find_counts(self.folder, f"{order}-{part}", wanted[own], width, self.part_bits)
-        return out[:, back]
+        keys = row_hashes(grams)
+        places, out = dealt_order(keys), np.zeros((width, len(keys)), np.int64)
+        keys = keys[places]
+        for part, own in _by_part(keys, self.part_bits):
+            out[:, places[own]] = find_counts(self.folder, f"{order}-{part}", keys[own], width, self.part_bits)
+        return out
+
+    def with_context(self, order: int, grams: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The counts of the n-gram that ends at each token, and of the one that ends before it; ``first`` is where texts begin."""
+        found = self.search(order, np.append(grams[-order:], np.full((order, 1), START), axis=1))
+        context = np.concatenate([found[:, -1:], found[:, :-2]], axis=1)
+        context[:, first] = found[:, -1:]
+        return found[:, :-1], context
 
     def scores(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """For each text: tokens, known tokens, and log10 of its probability by add-one counts and by the model."""
@@ -151,23 +167,20 @@ class LanguageModel:
         tokens, sizes = _tokens(block)
         numbers, frequency = _numbered(self.folder, self.part_bits, tokens)
         grams = _grams(numbers, sizes, highest)
-        of_token, context = np.split(self.search(1, np.append(grams[-1:], grams[-2:-1], axis=1)), 2, axis=1)
+        first = np.cumsum(sizes) - sizes
+        of_token, context = self.with_context(1, grams, first)
         probability = np.full(len(tokens), 1 / (self.vocabulary + 1))  # lowest order: every word and one unseen are as likely
         if self.pairs:
             n, taken = self.counts[0], discounts(self.counts[0])
             left = (taken[1:] * [n[0], n[1], self.vocabulary - n[0] - n[1]]).sum() / self.pairs
             probability = (of_token[0] - taken[np.minimum(of_token[0], 3)]) / self.pairs + left * probability
         for order in range(2, highest + 1):
-            if order < highest:
-                found, following = np.split(self.search(order, np.append(grams[-order:], grams[-order - 1: -1], axis=1)), 2, axis=1)
-            else:
-                found, following = self.search(order, grams), None
+            found, following = self.with_context(order, grams, first) if order < highest else (self.search(order, grams), None)
             count, taken, total = found[0], discounts(self.counts[order - 1]), context[-1]
             seen = np.maximum(total, 1)
             probability = np.where(total > 0, (count - taken[np.minimum(count, 3)]) / seen + taken[1:] @ context[-4:-1] / seen * probability, probability)
             context = following
         add_one = np.log10((frequency + 1) / (self.tokens + self.vocabulary + 1))
-        first = np.cumsum(sizes) - sizes
         return (sizes, *(np.add.reduceat(x, first) for x in ((frequency > 0).astype(np.int64), add_one, np.log10(probability))))
 
 
@@ -196,7 +209,6 @@ def train(documents: DataFrame, *, text: str = "text", order: int = ORDER) -> La
     if order < 2:
         raise ValueError("order must be 2 or more")
     part_bits, folder = shared_parts(documents.sparkSession, "language-model")
-    shift = np.uint64(64 - part_bits)
 
     def counted(columns_of):
         """Sum what a function finds in each block of texts, and send it to the parts."""
@@ -205,16 +217,16 @@ def train(documents: DataFrame, *, text: str = "text", order: int = ORDER) -> La
 
             def chunks():
                 columns = np.concatenate(held, axis=1)
+                held.clear()
                 keys = columns[0] if len(columns) == 1 else row_hashes(columns)
-                keys, first, counts = summed(keys, np.ones(len(keys), np.int64))
-                return _chunks(keys >> shift, np.vstack([columns[:, first], counts.astype(np.uint64)])).to_batches()
+                return _chunks(*_sums(columns, np.ones(len(keys), np.int64), keys), part_bits).to_batches()
             for batch in batches:
                 for block in blocks(batch.column(0), lower=True):
                     held.append(columns_of(block))
                     size += held[-1].shape[1]
                     if size >= GRAMS_AT_ONCE:
                         yield from chunks()
-                        held, size = [], 0
+                        size = 0
             if held:
                 yield from chunks()
         return documents.select(text).mapInArrow(count, CHUNK)
@@ -226,7 +238,7 @@ def train(documents: DataFrame, *, text: str = "text", order: int = ORDER) -> La
     def number_words(part: pa.Table) -> pa.Table:
         number = part.column("part")[0].as_py()
         hashes, counts = _unpacked(part.column("data"), 2)
-        hashes, _, counts = summed(hashes, counts.astype(np.int64))
+        hashes, _, counts = summed(hashes, counts.astype(np.int64), hash_order(hashes))
         by_frequency = np.argsort(-counts, kind="stable")
         places = np.empty(len(hashes), np.uint32)
         places[by_frequency] = np.arange(len(hashes))
@@ -242,10 +254,11 @@ def train(documents: DataFrame, *, text: str = "text", order: int = ORDER) -> La
             if number < 0:
                 return part
             columns = _unpacked(part.column("data"), level + (1 if level == order else COUNTS))
-            keys, first, counts = summed(row_hashes(columns[:level]), columns[level:].astype(np.int64))
+            keys, grams, counts = _sums(columns[:level], columns[level:].astype(np.int64), row_hashes(columns[:level]))
+            del columns
             write_counts(folder, f"{level}-{number}", keys, counts, part_bits)
             real = np.flatnonzero(counts[0])  # what stands before a text is followed by words, but does not occur
-            grams, count = columns[:level, first[real]], counts[0][real]
+            grams, count = grams[:, real], counts[0][real]
             # the corpus-wide counts ride along as a part of their own
             totals = pa.table({"part": pa.array([-level]), "data": pa.array([np.array([*((count == k).sum() for k in (1, 2, 3, 4)), len(count)], np.int64).tobytes()], pa.binary())})
             if level == 1:
@@ -254,8 +267,7 @@ def train(documents: DataFrame, *, text: str = "text", order: int = ORDER) -> La
             said = np.concatenate([[np.where(grams[1] == START, count, 1), none, none, none, none],
                                    [none, count == 1, count == 2, count > 2, count]], axis=1)
             shorter = np.concatenate([grams[1:], grams[:-1]], axis=1)
-            keys, first, said = summed(row_hashes(shorter), said)
-            return pa.concat_tables([_chunks(keys >> shift, np.vstack([shorter[:, first], said.astype(np.uint64)])), totals])
+            return pa.concat_tables([_chunks(*_sums(shorter, said, row_hashes(shorter)), part_bits), totals])
         return merge_part
 
     words = of_parts(counted(lambda block: _tokens(block)[0][None])).applyInArrow(number_words, "words long, tokens long")

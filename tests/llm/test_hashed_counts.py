@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from claimlens.llm.arrays import hash_order
 from claimlens.llm.hashed_counts import find_counts, row_hashes, write_counts
 
 
@@ -31,3 +32,10 @@ def test_row_hashes_depend_on_the_order_of_columns():
     rows = np.array([[1, 2, 1], [2, 1, 2], [3, 3, 3]])
     first, second, third = row_hashes(rows).tolist()
     assert first == third != second
+
+
+@pytest.mark.parametrize("spread", [10, 1 << 20, 1 << 62])
+def test_hash_order_is_the_stable_order(spread):
+    hashes = np.random.default_rng(2).integers(0, spread, 5000, dtype=np.uint64)
+    assert (hash_order(hashes) == np.argsort(hashes, kind="stable")).all()
+    assert hash_order(hashes[:0]).tolist() == []
