@@ -1,9 +1,10 @@
+import hashlib
 import re
 
 import pytest
 
 from claimlens.llm import decontamination
-from claimlens.llm.decontamination import benchmark_matches, hit_words
+from claimlens.llm.decontamination import benchmark_matches, find_passages, hit_words, write_index
 
 SCHEMA = "doc_id long, text string, matches string, item_id int"
 ITEMS = "item_id long, text string, extra string"
@@ -35,9 +36,9 @@ def tables(spark):
     return spark.createDataFrame(rows, SCHEMA).repartition(3), rows, spark.createDataFrame(items, ITEMS), items
 
 
-@pytest.mark.parametrize("block_words", [2_000_000, 5])
-def test_equals_brute_force(spark, monkeypatch, block_words):
-    monkeypatch.setattr(decontamination, "BLOCK_WORDS", block_words)
+@pytest.mark.parametrize("size", [4 << 20, 20])
+def test_equals_brute_force(spark, monkeypatch, size):
+    monkeypatch.setattr(decontamination, "PART_BYTES", size)
     docs, rows, benchmark, items = tables(spark)
     found = benchmark_matches(docs, benchmark, window=4)
     got = [(r["doc_id"], r["matches"]["n_words"], r["n"], r["matches"]["items"])
@@ -52,6 +53,15 @@ def test_proximity_allows_words_off_their_place(spark):
     assert near == {1: True, 2: False, 3: False}
 
 
+def test_an_index_serves_several_benchmarks(spark, tmp_path):
+    docs, rows, benchmark, items = tables(spark)
+    write_index(docs, str(tmp_path / "index"))
+    for sought in (items[:3], items[3:]):
+        found = find_passages(str(tmp_path / "index"), spark.createDataFrame(sought, ITEMS), window=4)
+        got = {r["key"]: r["items"] for r in found.collect()}
+        assert got == {hashlib.md5((r[1] or "").encode()).digest(): brute(r[1], sought, 4)[2] for r in rows if brute(r[1], sought, 4)[1]}
+
+
 def test_empty_tables(spark):
     docs, rows, benchmark, _ = tables(spark)
     assert benchmark_matches(docs.limit(0), benchmark).count() == 0
