@@ -4,8 +4,7 @@ Moves between consecutive statuses of each claim are counted with a
 partially aggregated group-by over the whole log. The resulting count matrix
 has one row and column per distinct status, so it is bounded by the status
 vocabulary, not by the data; it is solved as one small linear system in a
-single grouped pandas task (``applyInPandas`` on one group). The number of
-states is checked against :data:`MAX_STATES` before solving.
+single grouped pandas task (``applyInPandas`` on one group).
 """
 
 from __future__ import annotations

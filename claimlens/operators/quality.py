@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from claimlens.functions import rules
 from claimlens.functions.measures import money_sum
 from claimlens.operators import sequencing as seq
+from claimlens.operators.master import left_join_non_null
 
 
 def _not_matching(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def claims_without_status_log(claims: DataFrame, logs: DataFrame, payouts: DataF
     lonely = claims.select("ClaimId", "ClaimReference").join(log_ids, "ClaimId", "left_anti")
     refs = (payouts.filter(F.col("ClaimReference").isNotNull()).select("ClaimReference").distinct()
             .withColumn("_paid", F.lit(True)))
-    flagged = lonely.join(refs, "ClaimReference", "left")
+    flagged = left_join_non_null(lonely, refs, "ClaimReference")
     return flagged.groupBy("ClaimId").agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.coalesce(F.max("_paid"), F.lit(False)).alias("has_payout"),

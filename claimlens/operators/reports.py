@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from claimlens.functions import rules
 from claimlens.functions.measures import days, lower_median, money_sum, rate_pct
+from claimlens.operators.master import left_join_non_null
 
 
 def stuck_claims_list(master: DataFrame, *, stuck_days: int = 14) -> DataFrame:
@@ -90,7 +91,7 @@ def claim_path_variants(steps: DataFrame) -> DataFrame:
 def payout_attempts_distribution(facts: DataFrame, payments: DataFrame) -> DataFrame:
     """Claims by number of payout attempts per vertical, with the completed share."""
     pay = payments.select("claim_reference", "total_payout_attempts", "has_completed_payout_flag")
-    joined = facts.select("insurance_vertical", "claim_reference").join(pay, "claim_reference", "left")
+    joined = left_join_non_null(facts.select("insurance_vertical", "claim_reference"), pay, "claim_reference")
     attempts = F.coalesce(F.col("total_payout_attempts"), F.lit(0)).cast("long")
     return joined.groupBy("insurance_vertical", attempts.alias("attempts")).agg(
         F.count(F.lit(1)).alias("claims"),
@@ -199,7 +200,7 @@ def daily_payout_cashflow(claims: DataFrame, payouts: DataFrame) -> DataFrame:
     done = payouts.filter(F.col("TransactionDate").isNotNull()
                           & rules.is_completed_payout("PayoutStatus"))
     verticals = claim_vertical(claims, "ClaimReference")
-    rows = done.join(verticals, "ClaimReference", "left")
+    rows = left_join_non_null(done, verticals, "ClaimReference")
     return rows.groupBy(F.to_date("TransactionDate").alias("day"), "insurance_vertical").agg(
         F.coalesce(money_sum("PayoutAmount"), F.lit(0.0)).alias("paid_usd"),
         F.count(F.lit(1)).alias("payments"),
@@ -261,23 +262,48 @@ def weekly_open_backlog(claims: DataFrame, logs: DataFrame, *, first_week_end=dt
                       & ((F.col("open_claims") > 0) | (F.col("new_claims") > 0)))
 
 
+def exact_medians(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """The exact median of a number in each group: ``group`` and ``median``.
+
+    Values are first counted in bins a thousandth of their size wide, which tells the bins
+    that hold the two middle values. Only values in these bins are then counted one by one,
+    so no task or buffer gets all values of a group. NULL values are left out.
+    """
+    size = F.floor(F.log1p(F.abs(F.col(value))) * 1000)
+    binned = rows.filter(F.col(value).isNotNull()).select(
+        F.col(group), F.col(value).cast("double").alias("_v"), F.when(F.col(value) < 0, -size).otherwise(size).alias("_bin"))
+    upwards = Window.partitionBy(group).orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0)
+    bins = (binned.groupBy(group, "_bin").agg(F.count(F.lit(1)).alias("_n"))
+            .withColumn("_upto", F.sum("_n").over(upwards)).withColumn("_all", F.sum("_n").over(Window.partitionBy(group))))
+    ranks = bins.select(group, "_bin", (F.col("_upto") - F.col("_n")).alias("_before"), "_upto",
+                        F.expr("(_all + 1) div 2").alias("_low"), F.expr("_all div 2 + 1").alias("_high"))
+    ranks = ranks.filter((F.col("_before") < F.col("_high")) & (F.col("_upto") >= F.col("_low"))).drop("_upto")
+    counted = (binned.join(ranks, [group, "_bin"])
+               .groupBy(group, "_bin", "_before", "_low", "_high", "_v").agg(F.count(F.lit(1)).alias("_n")))
+    within = Window.partitionBy(group, "_bin").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    last = F.col("_before") + F.sum("_n").over(within)
+    placed = counted.select(group, "_v", "_low", "_high", last.alias("_last"), (last - F.col("_n")).alias("_ahead"))
+
+    def at(rank: str):
+        return F.max(F.when((F.col("_ahead") < F.col(rank)) & (F.col("_last") >= F.col(rank)), F.col("_v")))
+    return placed.groupBy(group).agg(((at("_low") + at("_high")) / 2).alias("median"))
+
+
 def payout_amount_outliers(master: DataFrame, *, threshold: float = 3.5) -> DataFrame:
     """Paid claims whose total payout is extreme for their vertical and claim type.
 
     robust_z = (amount - median) / (1.4826 * MAD), with exact medians (the
-    mean of the two middle values for an even count). Spark's exact
-    percentile keeps one count per distinct amount of a group and merges
-    partial results, so memory follows the distinct amounts, not the rows.
-    Groups with a zero MAD give no rows.
+    mean of the two middle values for an even count). Groups with a zero MAD
+    give no rows.
     """
     paid = master.filter((F.col("fin_has_completed_payout_flag") == 1)
                          & F.col("fin_total_payout_amount_usd").isNotNull()).select(
         "claim_id", "claim_reference", "insurance_vertical", "claim_type_category",
         F.col("fin_total_payout_amount_usd").alias("amount_usd"),
         F.struct("insurance_vertical", "claim_type_category").alias("_g"))
-    med = paid.groupBy("_g").agg(F.percentile("amount_usd", 0.5).alias("_m"))
+    med = exact_medians(paid, "_g", "amount_usd").withColumnRenamed("median", "_m")
     dev = paid.join(med, "_g").withColumn("_ad", F.abs(F.col("amount_usd") - F.col("_m")))
-    mad = dev.groupBy("_g").agg(F.percentile("_ad", 0.5).alias("_mad"))
+    mad = exact_medians(dev, "_g", "_ad").withColumnRenamed("median", "_mad")
     scored = dev.join(mad.filter(F.col("_mad") > 0), "_g").withColumn(
         "robust_z", (F.col("amount_usd") - F.col("_m")) / (F.lit(1.4826) * F.col("_mad")))
     return scored.filter(F.abs("robust_z") > threshold).select(

@@ -1,6 +1,8 @@
 """Reports over a handful of made-up claims, with results worked out by hand."""
 
 import datetime as dt
+import random
+import statistics
 
 import pytest
 
@@ -81,3 +83,13 @@ def test_ids_with_a_newline_are_refused(spark):
     rows = claims(spark, ("a" * 64, "Pet"), ("a" * 64 + "\n", "Pet"))
     bad = {r.ClaimId: r.reason for r in validate_claims(rows.withColumn("ClaimReference", rows.ClaimId)).collect()}
     assert bad["a" * 64] is None and bad["a" * 64 + "\n"] is not None
+
+
+def test_exact_medians_equal_plain_medians(spark):
+    pick = random.Random(5)
+    groups = {"one": [3.5], "two": [1.0, 2.0], "far apart": [-1e9, -2.0, 7.25, 1e12], "equal": [4.0] * 50, "around zero": [-0.5, -0.25, 0.0, 0.25],
+              None: [round(pick.lognormvariate(6, 2), 2) for _ in range(2000)], "close": [1000 + i / 100 for i in range(501)] * 2}
+    rows = [(g, v) for g, values in groups.items() for v in values] + [("two", None), ("nothing", None)]
+    frame = spark.createDataFrame(rows, "g string, v double").selectExpr("struct(g) as g", "v")
+    got = {r["g"]["g"]: r["median"] for r in reports.exact_medians(frame, "g", "v").collect()}
+    assert got == {g: statistics.median(values) for g, values in groups.items()}
