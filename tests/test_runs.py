@@ -57,6 +57,21 @@ def test_csv_round_trip_and_overwrite(spark, sf0001):
     assert inferred.count() == claims.count()
 
 
+def test_single_csv_file_is_written_by_many_tasks(spark, tmp_path):
+    path = str(tmp_path / "rows.csv")
+    spark.sparkContext.setJobGroup("one-file", "")
+    try:
+        write_csv(spark.range(0, 100, 1, 4), path, single_file=True)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getJobInfo(job).stageIds for job in tracker.getJobIdsForGroup("one-file")]
+    assert all(len(ids) == 1 for ids in stages)  # no shuffle that brings all rows to one task
+    assert max(tracker.getStageInfo(ids[0]).numTasks for ids in stages) == 4
+    with open(path) as f:
+        assert f.read().split() == ["id", *map(str, range(100))]
+
+
 def test_spot_check_equals_slice_of_full_master(spark, sf0001):
     raw = raw_tables(spark, sf0001)
     ids = [r.ClaimId for r in raw["raw_claims"].select("ClaimId").distinct().orderBy("ClaimId").limit(25).collect()]
