@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,17 +46,16 @@ def validate(df: DataFrame, checks: Sequence[tuple[str, Column]], *,
     one with the earliest value of that column.
     """
     compared = [c for c in df.columns if c != order_within_copies]
-    grouped_cols = compared + ([order_within_copies] if order_within_copies else [])
-    counted = df.groupBy(*[F.col(f"`{c}`") for c in grouped_cols]).agg(F.count(F.lit(1)).alias("_n"))
+    order = [order_within_copies] if order_within_copies else []
+    # One struct is the key of both groupings and of the join, so the second grouping is not shuffled again to be joined.
+    keyed = df.select(F.struct(*[F.col(f"`{c}`") for c in compared]).alias("_key"), *order)
+    counted = keyed.groupBy("_key", *order).agg(F.count(F.lit(1)).alias("_n"))
     if order_within_copies:
-        earliest = (counted.groupBy(*[F.col(f"`{c}`") for c in compared])
-                    .agg(F.min(order_within_copies).alias("_keep_at")))
-        key = F.struct(*[F.col(f"`{c}`") for c in compared])
-        counted = (counted.withColumn("_key", key)
-                   .join(earliest.withColumn("_key", key).select("_key", "_keep_at"), "_key")
-                   .drop("_key"))
+        earliest = counted.groupBy("_key").agg(F.min(order_within_copies).alias("_keep_at"))
+        counted = counted.join(earliest, "_key").select("_key.*", *order, "_n", "_keep_at")
         keeps_one = F.col(order_within_copies) == F.col("_keep_at")
     else:
+        counted = counted.select("_key.*", "_n")
         keeps_one = F.lit(True)
     reason = first_failure(checks)
     # Copies are expanded block by block, so no array grows with the number of copies.
@@ -126,9 +126,12 @@ def ingest(spark: SparkSession, name: str, source: str, clean_path: str, quarant
     written (re-read from storage).
     """
     raw = read_table(spark, name, source, fmt=fmt, require_landing=(name != CLAIMS))
-    checked = VALIDATORS[name](raw)
-    write_parquet_table(checked.filter("is_valid").drop("is_valid", "reason"), clean_path)
-    write_parquet_table(checked.filter(~F.col("is_valid")).drop("is_valid"), quarantine_path)
+    checked = VALIDATORS[name](raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_parquet_table(checked.filter("is_valid").drop("is_valid", "reason"), clean_path)
+        write_parquet_table(checked.filter(~F.col("is_valid")).drop("is_valid"), quarantine_path)
+    finally:
+        checked.unpersist()
     clean = spark.read.parquet(clean_path).select("*", F.lit(True).alias("is_valid"),
                                                   F.lit(None).cast("string").alias("reason"))
     bad = spark.read.parquet(quarantine_path).select(*raw.columns, F.lit(False).alias("is_valid"), "reason")
