@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.operators import sequencing as seq
+from claimlens.operators.selection import ChosenKeys
 from claimlens.plans.merge import DedupLedger, KeyedSnapshots
 from claimlens.plans.pipeline import Pipeline
 
@@ -175,19 +176,18 @@ def merge_status_history(history: DataFrame, new_logs: DataFrame, **seq_options)
     (repeats collapse), and re-sequenced, which closes the open interval or
     splits the one a late transition falls in. Other claims keep their rows.
     """
-    touched = _claims_of(new_logs)
+    touched = _claims_of(new_logs).distinct()
     return (history.join(touched, "claim_id", "left_anti")
-            .unionByName(rebuilt_histories(history, new_logs, **seq_options)))
+            .unionByName(rebuilt_histories(history.join(touched, "claim_id", "left_semi"), new_logs, **seq_options)))
 
 
 def _claims_of(logs: DataFrame) -> DataFrame:
-    return logs.filter(F.col("ClaimId").isNotNull()).select(F.col("ClaimId").alias("claim_id")).distinct()
+    return logs.filter(F.col("ClaimId").isNotNull()).select(F.col("ClaimId").alias("claim_id"))
 
 
 def rebuilt_histories(history: DataFrame, new_logs: DataFrame, **seq_options) -> DataFrame:
-    """The histories of the claims that occur in ``new_logs``, with these transitions merged in."""
-    touched = _claims_of(new_logs)
-    old = history.join(touched, "claim_id", "left_semi").select(
+    """``history``, which holds only claims that occur in ``new_logs``, with these transitions merged in."""
+    old = history.select(
         F.col("claim_id").alias("ClaimId"), "ClaimReference", F.col("valid_from").alias("TransitionDate"),
         "TransitionType", F.col("status_category").alias("CurrentStatusCategory"),
         F.col("status_label").alias("CurrentStatusLabel"))
@@ -207,7 +207,7 @@ def incremental_status_history(spark: SparkSession, logs: DataFrame, path: str,
         if last is None:
             target.upsert(status_history(new), b)
         elif b > last:
-            target.upsert(rebuilt_histories(target.read(), new), b)
+            target.upsert(rebuilt_histories(target.read(ChosenKeys(_claims_of(new))), new), b)
         last = max(b, last or b)
     if last is None:
         return status_history(logs)

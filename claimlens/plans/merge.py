@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimlens.operators.selection import ChosenKeys
+
 BATCH = "batch"
 
 
@@ -111,7 +113,11 @@ class KeyedSnapshots(BatchedTable):
         """Replace the rows of every key present in ``rows``; idempotent per batch id."""
         self.write_batch(rows, batch_id)
 
-    def read(self) -> DataFrame:
-        newest = Window.partitionBy(F.struct(*[F.col(k) for k in self.keys]))
-        return (self.parts().withColumn("_newest", F.max(BATCH).over(newest))
+    def read(self, chosen: ChosenKeys | None = None) -> DataFrame:
+        """The merged table, or only its rows of chosen values of a key column."""
+        parts = self.parts() if chosen is None else chosen.rows(self.parts())
+        if self.base() == self.last_batch():
+            return parts.drop(BATCH)
+        newest = Window.partitionBy(*self.keys)
+        return (parts.withColumn("_newest", F.max(BATCH).over(newest))
                 .filter(F.col(BATCH) == F.col("_newest")).drop("_newest", BATCH))
