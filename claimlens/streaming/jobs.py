@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from claimlens.functions import rules
 from claimlens.operators import sequencing as seq
+from claimlens.operators.selection import ChosenKeys
 from claimlens.plans.merge import BATCH, KeyedSnapshots
 from claimlens.schemas import PAYOUTS_SCHEMA, STATUS_LOG_SCHEMA
 
@@ -152,10 +153,10 @@ def idle_claim_alerts(spark: SparkSession, landing: str, table: str, checkpoint:
 
     def judge(batch: DataFrame, batch_id: int) -> None:
         times.upsert(batch, batch_id)
-        touched = times.parts().filter(F.col(BATCH) == batch_id).select("ClaimId").distinct()
-        found = _idle_spells(times.read().join(touched, "ClaimId", "left_semi"), idle, until)
+        touched = ChosenKeys(times.parts().filter(F.col(BATCH) == batch_id).select("ClaimId"))
+        found = _idle_spells(times.read(touched), idle, until)
         # a claim without alerts keeps one empty row, which replaces those it had
-        alerts.upsert(touched.join(found, "ClaimId", "left"), batch_id)
+        alerts.upsert(touched.keys.join(found, "ClaimId", "left"), batch_id)
         _compact_at_times(batch_id, times, alerts)
 
     _run(seen, judge, checkpoint, name="idle_claim_alerts")
