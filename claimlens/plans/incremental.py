@@ -103,9 +103,8 @@ def payout_ledger(spark: SparkSession, payouts: DataFrame, path: str, *, unit: s
 def restrict_to_claim_ids(claims: DataFrame, logs: DataFrame, payouts: DataFrame,
                           ids: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Claims, transitions and payouts of the claim ids in ``ids`` (column ``ClaimId``)."""
-    ids = ids.select("ClaimId").filter(F.col("ClaimId").isNotNull()).distinct()
-    c = claims.join(ids, "ClaimId", "left_semi")
-    lg = logs.join(ids, "ClaimId", "left_semi")
+    chosen = ChosenKeys(ids.select("ClaimId"))
+    c, lg = chosen.rows(claims), chosen.rows(logs)
     refs = c.select("ClaimReference").filter(F.col("ClaimReference").isNotNull()).distinct()
     p = payouts.join(refs, "ClaimReference", "left_semi")
     return c, lg, p
@@ -130,9 +129,8 @@ def incremental_claim_master(spark: SparkSession, claims: DataFrame, logs: DataF
         if b <= last:
             continue
         now, so_far = landed_in("IngestedAt", b, unit)
-        touched = (logs.filter(now).select("ClaimId")
-                   .union(claims.join(payouts.filter(now).select("ClaimReference").distinct(),
-                                      "ClaimReference", "left_semi").select("ClaimId")))
+        paid = ChosenKeys(payouts.filter(now).select("ClaimReference"))
+        touched = logs.filter(now).select("ClaimId").union(paid.rows(claims).select("ClaimId"))
         c, lg, p = restrict_to_claim_ids(claims, logs.filter(so_far),
                                          payouts.filter(so_far), touched)
         target.upsert(Pipeline(c, lg, p, as_of=as_of, corrected=True).master, b)
