@@ -1,5 +1,7 @@
 """Merges, upserts and history: idempotent under replays and independent of batch size."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,3 +118,27 @@ def test_stored_history_equals_full_build(spark, raw):
     incremental_status_history(spark, early, path, unit="quarter")
     for _ in range(2):
         same_rows(history_columns(incremental_status_history(spark, logs, path, unit="quarter")).collect(), full)
+
+
+def test_ingest_validates_rows_once_for_both_tables(spark, tmp_path):
+    from claimlens.schemas import STATUS_LOG_SCHEMA
+    from claimlens.sources import ingest as module
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        seen.add(1)
+        return False
+
+    # Made-up transitions: one landed twice, one without a time.
+    at = [dt.datetime(2024, 1, day, tzinfo=dt.timezone.utc) for day in (1, 2, 3)]
+    rows = [("a" * 64, "r", at[0], "auto", "Submitted", "x", at[1]), ("a" * 64, "r", at[0], "auto", "Submitted", "x", at[2]),
+            ("b" * 64, None, None, "auto", "Submitted", "x", at[2])]
+    spark.createDataFrame(rows, STATUS_LOG_SCHEMA).write.parquet(str(tmp_path / "log"))
+    with pytest.MonkeyPatch.context() as patch:
+        checks = module.status_log_checks()
+        patch.setattr(module, "status_log_checks", lambda: [*checks, ("counted", counted("ClaimId"))])
+        got = module.ingest(spark, "raw_claim_logs", str(tmp_path / "log"), str(tmp_path / "clean"), str(tmp_path / "bad"))
+    found = sorted((r["ClaimId"][0], r["IngestedAt"].day, r["reason"] or "") for r in got.collect())
+    assert found == [("a", 2, ""), ("a", 3, "duplicate_row"), ("b", 3, "missing_time")]
+    assert seen.value == 3
