@@ -48,19 +48,21 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
 
 
 def claim_links(claims: DataFrame) -> DataFrame:
-    """Distinct (claim, key) memberships; a key is a tagged reference or quote id."""
+    """Distinct pairs of a claim and the least claim with the same reference or quote id, where that is another one.
+
+    Most references and quotes have one claim only. They link nothing and are left out here.
+    """
     refs = claims.select("ClaimId", F.concat(F.lit("ref:"), F.col("ClaimReference")).alias("key"))
     quotes = claims.select("ClaimId", F.concat(F.lit("quote:"), F.col("QuoteId")).alias("key"))
-    return (refs.union(quotes).filter(F.col("ClaimId").isNotNull() & F.col("key").isNotNull())
-            .distinct())
+    held = refs.union(quotes).filter(F.col("ClaimId").isNotNull() & F.col("key").isNotNull())
+    shared = held.groupBy("key").agg(F.min("ClaimId").alias("least"), F.max("ClaimId").alias("last")).filter("least < last")
+    return held.join(shared.select("key", "least"), "key").filter("ClaimId > least").select("ClaimId", "least").distinct()
 
 
 def linked_claim_clusters(claims: DataFrame) -> DataFrame:
     """Claims in clusters of two or more, with the cluster's least claim id and size."""
-    # tagged, so that no claim id equals a key
-    ends = claim_links(claims).select(F.concat(F.lit("claim:"), F.col("ClaimId")).alias("claim"), "key")
-    members = (connected_components(ends, "claim", "key").filter(F.col("node").startswith("claim:"))
-               .select(F.expr("substring(node, 7)").alias("claim_id"), "component"))
-    clusters = (members.groupBy("component").agg(F.min("claim_id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"))
-                .filter("cluster_size >= 2"))
-    return members.join(clusters, "component").select("claim_id", "cluster_id", "cluster_size")
+    checkpoint_dir(claims.sparkSession)
+    members = connected_components(claim_links(claims).checkpoint(), "ClaimId", "least")
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return members.join(sizes, "component").select(
+        F.col("node").alias("claim_id"), F.col("component").alias("cluster_id"), "cluster_size")

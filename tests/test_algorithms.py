@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from claimlens import jobs
 from claimlens.jobs import raw_tables
-from claimlens.operators.graph import linked_claim_clusters
+from claimlens.operators import graph
+from claimlens.operators.graph import connected_components, linked_claim_clusters
 from claimlens.operators.markov import absorption_probabilities, expected_steps_to_terminal, status_moves
 from claimlens.operators.sampling import claim_audit_sample
 from compare import duck
@@ -147,6 +148,16 @@ def test_clusters_on_built_rows(spark):
     assert got == [("A", "A", 3), ("B", "A", 3), ("C", "A", 3), ("F", "F", 2), ("G", "F", 2)]
 
 
+def test_claims_that_share_nothing_take_no_part_in_the_search(spark, monkeypatch):
+    searched = []
+    monkeypatch.setattr(graph, "connected_components", lambda edges, *ends: searched.append(edges.count()) or connected_components(edges, *ends))
+    rows = [(f"C{i:03}", f"R{i}", f"Q{i}") for i in range(200)] + [("Z", "R7", None), ("Z", "R7", "Q9")]
+    claims = spark.createDataFrame(rows, "ClaimId string, ClaimReference string, QuoteId string")
+    got = sorted(tuple(r) for r in linked_claim_clusters(claims).collect())
+    assert got == [("C007", "C007", 3), ("C009", "C007", 3), ("Z", "C007", 3)]
+    assert searched == [2]
+
+
 def test_chain_on_built_moves(spark):
     # Invented chain: from "a", half the moves go to "settled", half to "b"; from "b" all go back to
     # "a" once and to "declined" three times; moves out of terminal states are ignored.
