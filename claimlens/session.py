@@ -19,16 +19,17 @@ SESSION_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     # Coalesce shuffle partitions to the advisory size rather than keeping every core busy
-    # with tiny tasks; splits skewed join partitions above the same size.
+    # with tiny tasks; splits skewed join partitions above the same size. Shuffled rows take
+    # about eight times their compressed size when sorted or hashed: 256 MB a task here.
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
 
-def shuffle_partitions_for(shuffle_bytes: int, partition_bytes: int = 128 * 1024 ** 2) -> int:
+def shuffle_partitions_for(shuffle_bytes: int, partition_bytes: int = 32 * 1024 ** 2) -> int:
     """Initial shuffle partitions for a stage moving ``shuffle_bytes``.
 
     Adaptive execution only coalesces partitions, never splits a non-skewed

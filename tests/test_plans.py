@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimlens import jobs
+from claimlens.session import configure
 
 CORE = ["fact_claim_status", "agg_logs", "agg_payout", "int_claim_master", "kpi_step_timing",
         "kpi_workflow_efficiency", "kpi_bottleneck_analysis", "kpi_friction_correlation",
@@ -33,3 +35,10 @@ def test_filters_reach_the_scan(spark, sf0001):
     plan = plan_text(jobs.kpi_summary_point_in_time(spark, sf0001))
     assert re.search(r"PushedFilters: \[[^\]]*LessThan\(IngestedAt", plan)
     assert re.search(r"PushedFilters: \[[^\]]*LessThan\(ReportedDate", plan)
+
+
+def test_tasks_get_no_more_rows_than_they_can_sort_in_memory(spark):
+    # 6 million random keys take about 70 MB when shuffled
+    configure(spark)
+    counted = spark.range(6_000_000).groupBy(F.xxhash64("id").alias("key")).count()
+    assert counted.select(F.spark_partition_id()).distinct().count() > 1
