@@ -1,8 +1,9 @@
 """The wide claim master: facts, current step, workflow and payout rollups.
 
-Three left joins keyed by claim: the workflow rollup and the current step on
-``claim_id`` (one shuffle of each side on the same key), then the payout
-rollup on ``claim_reference``. Claims whose reference is NULL can never match
+Three left joins: the payout rollup on ``claim_reference``, then the workflow
+rollup and the current step on ``claim_id`` (one shuffle of each side on the
+same key). The master thus lies by claim, and what groups or joins it by claim
+needs no further shuffle. Claims whose reference is NULL can never match
 a payout; they are spread over the join's partitions by a row hash instead of
 piling into the single partition that NULL keys hash to.
 """
@@ -80,12 +81,7 @@ def claim_master(facts: DataFrame, steps: DataFrame | None, workflow: DataFrame,
         *([*(F.col(f"last_step.{c}").alias(n) for n, c in latest.items()),
            days("last_step.transition_ts", as_of_date(as_of)).cast("int").alias("ops_days_in_latest_step")] if corrected else []),
     )
-    joined = facts.select(*CLAIM_COLUMNS).join(wf, "claim_id", "left")
-    if not corrected:
-        current = steps.filter(F.col("is_current_step")).select(
-            "claim_id", *(F.col(c).alias(n) for n, c in latest.items()),
-            F.col("days_in_step").alias("ops_days_in_latest_step"))
-        joined = joined.join(current, "claim_id", "left")
+    joined = facts.select(*CLAIM_COLUMNS)
     if payments is not None:
         pay = payments.select("claim_reference", *[F.col(c).alias(f"_p_{c}") for c in _PAYMENT_FIELDS])
         joined = left_join_non_null(joined, pay, "claim_reference")
@@ -95,6 +91,12 @@ def claim_master(facts: DataFrame, steps: DataFrame | None, workflow: DataFrame,
                   "total_payouts": "long"}
         joined = joined.select("*", *[F.lit(None).cast(absent.get(c, "int")).alias(f"_p_{c}")
                                       for c in _PAYMENT_FIELDS])
+    joined = joined.join(wf, "claim_id", "left")
+    if not corrected:
+        current = steps.filter(F.col("is_current_step")).select(
+            "claim_id", *(F.col(c).alias(n) for n, c in latest.items()),
+            F.col("days_in_step").alias("ops_days_in_latest_step"))
+        joined = joined.join(current, "claim_id", "left")
 
     def fin(name):
         return F.coalesce(F.col(f"_p_{name}"), F.lit(0))

@@ -55,20 +55,24 @@ def master_changes(claims: DataFrame, logs: DataFrame, payouts: DataFrame, befor
     The master is computed from what had been reported and had landed by each time. Days in
     the latest step grow by themselves and are not compared; money is compared in cents.
     """
-    def master_at(time: dt.datetime, suffix: str) -> DataFrame:
+    def master_at(time: dt.datetime, name: str) -> DataFrame:
         landed = F.col("IngestedAt") < F.lit(time)
         master = Pipeline(claims.filter(F.col("ReportedDate") < F.lit(time.date())), logs.filter(landed), payouts.filter(landed),
                           as_of=as_of, corrected=True).master
         cents = F.round(F.col("fin_total_payout_amount_usd") * 100).cast("long")
         compared = [c for c in master.columns if c not in ("claim_id", "ops_days_in_latest_step")]
-        # a struct keeps null as a value of the set
         return master.withColumn("fin_total_payout_amount_usd", cents).groupBy("claim_id").agg(
-            *(F.sort_array(F.collect_set(F.struct(c))).alias(c + suffix) for c in compared))
+            F.sort_array(F.collect_set(F.struct(*compared))).alias(name))
+
+    def values(rows: str, column: str):
+        # a struct keeps null as a value of the set
+        return F.sort_array(F.array_distinct(F.transform(rows, lambda row: F.struct(row.getField(column)))))
 
-    old, new = master_at(before, "_old"), master_at(after, "")
-    compared = new.columns[1:]
-    both = new.join(old.withColumn("_known", F.lit(True)), "claim_id", "left")
-    known = F.col("_known").isNotNull()
-    changed = F.array_compact(F.array(*(F.when(known & (F.col(c) != F.col(f"{c}_old")), F.lit(c)) for c in compared)))
+    old, new = master_at(before, "old"), master_at(after, "new")
+    compared = new.schema["new"].dataType.elementType.names
+    # most claims have the same rows at both times, and their columns need no look
+    both = new.join(old, "claim_id", "left").filter(F.col("old").isNull() | (F.col("old") != F.col("new")))
+    known = F.col("old").isNotNull()
+    changed = F.array_compact(F.array(*(F.when(known & (values("new", c) != values("old", c)), F.lit(c)) for c in compared)))
     return (both.select("claim_id", F.when(known, "changed").otherwise("new").alias("change"), changed.alias("changed_columns"))
             .filter((F.col("change") == "new") | (F.size("changed_columns") > 0)))

@@ -9,6 +9,7 @@ from claimlens.operators import finance, outcomes
 from claimlens.operators.facts import renamed_steps
 from claimlens.operators.rollups import workflow_rollup
 from claimlens.plans.canonical import master_changes, rebuild_canonical
+from claimlens.plans.pipeline import Pipeline
 from claimlens.schemas import CLAIMS, PAYOUTS, SCHEMAS, STATUS_LOG
 
 DAY = dt.date(2024, 1, 1)
@@ -108,3 +109,27 @@ def test_changes_of_the_master(spark):
         ("a", "changed", ["ops_last_transition_ts", "ops_avg_days_between_steps", "ops_total_steps_count", "ops_time_to_latest_status"])]
     assert {r.change for r in master_changes(known, logs, none, month(1), month(3), as_of="2024-06-30").collect()} == {"new"}
     assert master_changes(known, logs, none, month(3), month(3), as_of="2024-06-30").count() == 0
+
+
+def test_the_master_lies_by_claim(spark):
+    none = spark.createDataFrame([], SCHEMAS[PAYOUTS])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        master = Pipeline(claims(spark, ("a", "ra", "q", "Pet", DAY)), log(spark, ("a", "ra", 0, "Submitted", "x")), none,
+                          as_of="2024-06-30", corrected=True).master
+        shuffles = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+                    for df in (master, master.groupBy("claim_id").agg(F.collect_set(F.struct(*master.columns))))]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert shuffles[0] == shuffles[1] > 0
+
+
+def test_values_that_only_change_places_are_no_change(spark):
+    # two versions of one claim swap their quotes: each column keeps its set of values
+    day = lambda d: dt.date(2024, 1, d)
+    rows = [("a", "r1", "q1", day(1)), ("a", "r2", "q2", day(1)), ("a", "r1", "q2", dt.date(2024, 2, 9)), ("b", "r", None, day(1)), ("b", "r", "q", dt.date(2024, 2, 9))]
+    known = spark.createDataFrame([(c, r, q, "Pet", "Open", "Illness", reported, None, None, None) for c, r, q, reported in rows], SCHEMAS[CLAIMS])
+    month = lambda m: dt.datetime(2024, m, 1, tzinfo=dt.timezone.utc)
+    none = [spark.createDataFrame([], SCHEMAS[name]) for name in (STATUS_LOG, PAYOUTS)]
+    got = master_changes(known, *none, month(2), month(3), as_of="2024-06-30").collect()
+    assert {r.claim_id: r.changed_columns for r in got} == {"a": ["reported_date"], "b": ["quote_id", "reported_date"]}
