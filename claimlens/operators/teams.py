@@ -1,7 +1,7 @@
 """Where claims wait and with whom: status histories beside the assignments to teams and handlers.
 
 A claim's time is cut wherever its status or its assignment changes. Each piece then has
-one status and one assignment, both found by an as-of join.
+one status and one assignment, both found by one as-of join.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from claimlens.functions import rules
 from claimlens.operators import sequencing as seq
-from claimlens.operators.as_of import in_force
+from claimlens.operators.as_of import in_force_each
 from claimlens.operators.reports import week_end
 
 
@@ -32,13 +32,14 @@ def held_pieces(logs: DataFrame, assignments: DataFrame, status: Column, *, befo
     recent = F.col("at").isNotNull() & (F.col("at") < before) & F.col("ClaimId").isNotNull()
     entered = logs.select("ClaimId", F.col("TransitionDate").alias("at"), status.alias("state")).filter(recent)
     given = assignments.select("ClaimId", F.col("AssignedAt").alias("at"), F.struct("TeamName", "HandlerId").alias("state")).filter(recent)
-    changes = entered.select("ClaimId", "at").union(given.select("ClaimId", "at")).distinct()
+    # a chunk's changes lie in one task, which then passes on one row for the chunk
+    changes = seq.chunked(entered.select("ClaimId", "at").union(given.select("ClaimId", "at")), "ClaimId", "at", seq.DEFAULT_CHUNK_SECONDS)
+    changes = changes.select("ClaimId", "at", "_chunk").repartition("ClaimId", "_chunk").distinct().select("ClaimId", "at")
     pieces = seq.sequence_within(changes, "ClaimId", "at").select("ClaimId", "at", F.col(seq.NEXT).alias("until"))
-    with_status = in_force(pieces, entered, "ClaimId", "at", **options).filter(F.col("since").isNotNull())
-    with_status = with_status.select("ClaimId", "at", "until", F.col("since").alias("entered"), F.col("state").alias("status"))
-    return in_force(with_status, given, "ClaimId", "at", **options).select(
-        "ClaimId", "at", "until", F.col("entered").alias("since"), "status", F.col("since").isNotNull().alias("assigned"),
-        team_name("state.TeamName").alias("team"), F.col("state.HandlerId").alias("handler"))
+    found = in_force_each(pieces, {"entered": entered, "given": given}, "ClaimId", "at", **options).filter(F.col("entered").isNotNull())
+    return found.select(
+        "ClaimId", "at", "until", "entered.since", F.col("entered.state").alias("status"), F.col("given").isNotNull().alias("assigned"),
+        team_name("given.state.TeamName").alias("team"), F.col("given.state.HandlerId").alias("handler"))
 
 
 def team_bottlenecks(logs: DataFrame, assignments: DataFrame, *, as_of: dt.date, **options) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimlens import jobs
 from claimlens.operators import hazards, linkage
-from claimlens.operators.as_of import payout_status_in_force
+from claimlens.operators.as_of import in_force_each, payout_status_in_force
 from claimlens.operators.conformance import STANDARD, workflow_conformance
 from claimlens.operators.reserve_range import reserve_range
 from claimlens.operators.sequences import frequent_status_sequences, status_paths
@@ -68,6 +68,24 @@ def test_status_in_force_equals_looking_it_up(spark):
     same_rows(got.collect(), expected)
 
 
+def test_states_of_several_tables_are_looked_up_together(spark):
+    pick = random.Random(4)
+    times = lambda count: [(pick.choice(["hot", "a", "b", None]), pick.choice([None, *range(0, 900, 6)])) for _ in range(count)]
+    events, colours, sizes = times(150), [(*t, pick.choice(["red", "blue"])) for t in times(90)], [(*t, pick.randrange(9)) for t in times(60)]
+    table = lambda rows, kind: spark.createDataFrame([(k, at(h), s) for k, h, s in rows], f"id string, at timestamp, state {kind}")
+    asked = spark.createDataFrame([(k, at(h), i) for i, (k, h) in enumerate(events)], "id string, at timestamp, n int")
+
+    def latest(states, key, hours):
+        found = [(h, s) for k, h, s in states if k == key is not None and None not in (h, hours) and h <= hours]
+        return (at(max(found)[0]).timestamp(), max(found)[1]) if found else None
+    found = in_force_each(asked, {"colour": table(colours, "string"), "size": table(sizes, "int")}, "id", "at", chunk_seconds=86_400 * 5)
+    told = lambda state: state and (state.since.timestamp(), state.state)
+    assert {r.n: (told(r["colour"]), told(r["size"])) for r in found.collect()} == {
+        i: (latest(colours, k, h), latest(sizes, k, h)) for i, (k, h) in enumerate(events)}
+    # one shuffle for the events, one for the chunks, and two to carry states from chunk to chunk
+    assert found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") <= 4
+
+
 def test_status_in_force_equals_reference_sql(spark, sf0001):
     check_against_sql(jobs.payout_status_in_force(spark, sf0001), duck(sf0001), sql_text("payout_status_in_force"))
 
