@@ -56,7 +56,7 @@ def summed(keys: np.ndarray, counts: np.ndarray, order: np.ndarray | None = None
         order = np.argsort(keys, kind="stable")
     keys = keys[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-    return keys[first], order[first], np.add.reduceat(counts[..., order], first, axis=-1) if len(first) else counts
+    return keys[first], order[first], np.add.reduceat(counts.take(order, axis=-1), first, axis=-1) if len(first) else counts
 
 
 def write_array(folder: str, name: str, values: np.ndarray) -> None:

@@ -95,7 +95,7 @@ def _by_part(keys: np.ndarray, part_bits: int) -> Iterator[tuple[int, slice]]:
 def _sums(grams: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted distinct hashes of n-grams, these n-grams, and the sums of their counts."""
     keys, first, counts = summed(keys, counts, hash_order(keys))
-    return keys, grams[:, first], counts
+    return keys, grams.take(first, axis=1), counts
 
 
 def _chunks(keys: np.ndarray, grams: np.ndarray, counts: np.ndarray, part_bits: int) -> pa.Table:
@@ -104,10 +104,19 @@ def _chunks(keys: np.ndarray, grams: np.ndarray, counts: np.ndarray, part_bits:
     for part, own in _by_part(keys, part_bits):
         columns = np.vstack([grams[:, own], counts[..., own].astype(np.uint64)])
         parts.append(part)
-        data.append(_packed(columns[:, np.argsort(columns[0])]))
+        data.append(_packed(columns.take(np.argsort(columns[0]), axis=1)))
     return pa.table({"part": pa.array(parts, pa.int64()), "data": pa.array(data, pa.binary())})
 
 
+def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes by their first bits, equal neighbours once, and where each given one stands among them."""
+    order, places = dealt_order(hashes), np.empty(len(hashes), np.int64)
+    hashes = hashes[order]
+    new = np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)]
+    places[order] = np.cumsum(new) - 1
+    return hashes[new], places
+
+
 @lru_cache(maxsize=None)
 def _words(folder: str, part: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A part's words: sorted hashes, each one's place by falling frequency, and from which place on which frequency holds."""
@@ -117,16 +126,16 @@ def _words(folder: str, part: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _numbered(folder: str, part_bits: int, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The number of each token (given by hash), and how often it was counted."""
-    order = dealt_order(tokens)
-    wanted, numbers, found = tokens[order], np.full(len(tokens), UNKNOWN), np.zeros(len(tokens), np.int64)
+    wanted, places = _distinct(tokens)
+    numbers, found = np.full(len(wanted), UNKNOWN), np.zeros(len(wanted), np.int64)
     for part, own in _by_part(wanted, part_bits):
-        hashes, places, (starts, frequencies) = _words(folder, part)
+        hashes, at_place, (starts, frequencies) = _words(folder, part)
         if len(hashes):
             at = np.minimum(np.searchsorted(hashes, wanted[own]), len(hashes) - 1)
-            known, place = hashes[at] == wanted[own], places[at].astype(np.int64)
-            numbers[order[own]] = np.where(known, (place << part_bits).astype(np.uint64) + START + np.uint64(part + 1), UNKNOWN)
-            found[order[own]] = np.where(known, frequencies[np.searchsorted(starts, place, "right") - 1], 0)
-    return numbers, found
+            known, place = hashes[at] == wanted[own], at_place[at].astype(np.int64)
+            numbers[own] = np.where(known, (place << part_bits).astype(np.uint64) + START + np.uint64(part + 1), UNKNOWN)
+            found[own] = np.where(known, frequencies[np.searchsorted(starts, place, "right") - 1], 0)
+    return numbers[places], found[places]
 
 
 @dataclass(frozen=True)
@@ -147,12 +156,10 @@ class LanguageModel:
     def search(self, order: int, grams: np.ndarray) -> np.ndarray:
         """The stored counts of each n-gram, 0 where the model lacks it."""
         width = COUNTS if order < len(self.counts) else 1
-        keys = row_hashes(grams)
-        places, out = dealt_order(keys), np.zeros((width, len(keys)), np.int64)
-        keys = keys[places]
-        for part, own in _by_part(keys, self.part_bits):
-            out[:, places[own]] = find_counts(self.folder, f"{order}-{part}", keys[own], width, self.part_bits)
-        return out
+        keys, places = _distinct(row_hashes(grams))
+        found = [np.zeros((width, 0), np.int64)]
+        found += (find_counts(self.folder, f"{order}-{part}", keys[own], width, self.part_bits) for part, own in _by_part(keys, self.part_bits))
+        return np.concatenate(found, axis=1).take(places, axis=1)
 
     def with_context(self, order: int, grams: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The counts of the n-gram that ends at each token, and of the one that ends before it; ``first`` is where texts begin."""
@@ -258,7 +265,7 @@ def train(documents: DataFrame, *, text: str = "text", order: int = ORDER) -> La
             del columns
             write_counts(folder, f"{level}-{number}", keys, counts, part_bits)
             real = np.flatnonzero(counts[0])  # what stands before a text is followed by words, but does not occur
-            grams, count = grams[:, real], counts[0][real]
+            grams, count = grams.take(real, axis=1), counts[0][real]
             # the corpus-wide counts ride along as a part of their own
             totals = pa.table({"part": pa.array([-level]), "data": pa.array([np.array([*((count == k).sum() for k in (1, 2, 3, 4)), len(count)], np.int64).tobytes()], pa.binary())})
             if level == 1:

@@ -79,6 +79,15 @@ def test_probabilities_of_all_next_words_add_up_to_one():
             assert math.isclose(sum(plain.probability(*before, w) for w in [*plain.counts, "one unseen"]), 1, rel_tol=1e-9)
 
 
+def test_repeated_ngrams_are_looked_up_once(spark, monkeypatch):
+    model = train(spark.createDataFrame([(i, t, "mine", 1) for i, t in enumerate(corpus())], SCHEMA))
+    looked_up, find = [], language_model.find_counts
+    monkeypatch.setattr(language_model, "find_counts", lambda folder, name, keys, *rest: looked_up.append(len(keys)) or find(folder, name, keys, *rest))
+    sizes, _, _, score = model.scores(next(blocks(pa.array(["the cat sat " * 1000] * 3))))
+    assert sizes.tolist() == [3001] * 3 and score[0] == score[1] == score[2]
+    assert sum(looked_up) < 50
+
+
 def test_nothing_to_learn_from(spark):
     model = train(spark.createDataFrame([], SCHEMA))
     assert model.tokens == 0
