@@ -1,9 +1,11 @@
 """Mine phrases whose words stand together far more often than by chance.
 
 Every prefix of a phrase keys a *stripe*: a counter of the words that follow it. A task
-adds up the stripes of its texts, Spark merges them entry by entry, and the merged
-stripes say how often each phrase occurs, how often its beginnings do, and whether a
-longer phrase takes up all of a shorter one's occurrences.
+adds up the stripes of its texts, Spark brings equal prefixes together, where their
+stripes are merged, and the merged stripes say how often each phrase occurs, how often
+its beginnings do, and whether a longer phrase takes up all of a shorter one's
+occurrences. Stripes travel in bundles: a text has so many different prefixes that a row
+for each would cost more than what it holds.
 
 Phrases grow by one word at a time. A phrase can only be frequent if what remains
 without its first or its last word is; tasks look that up in a bitmap of fixed size.
@@ -22,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlens.llm.arrays import summed
+from claimlens.llm.arrays import hash_order, summed
 from claimlens.llm.texts import Block, blocks, mixed
 from claimlens.session import work_dir
 
@@ -30,6 +32,8 @@ from claimlens.session import work_dir
 FILTER_BITS = 25
 #: The stripe of a phrase that occurs this often is merged in so many parts, so that no task gets all that follows it.
 COMMON, PARTS = 1_000_000, 64
+#: Stripes are dealt to so many bundles for each language, or to as many as there are shuffle partitions, if more.
+BUNDLES = 256
 #: Distinct phrases that a task adds up before it passes them on.
 PENDING = 1 << 19
 #: Bytes of text that a task looks at together.
@@ -41,8 +45,10 @@ _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _WORD[[0x09, 0x20]] = False
 _WORD[_BREAK] = False
 
-# words and their counts are joined by spaces, which takes half the space of arrays
-_STRIPES = "lang string, prefix string, part int, words string, counts string"
+# words and their counts are joined by spaces, and those of a bundle's stripes by line ends, which no word holds:
+# that takes half the space of arrays
+_BUNDLES = "lang string, bundle int, prefixes string, words string, counts string"
+_ENTRIES = "lang string, prefix string, word string, n long"
 
 
 def _languages(langs: pa.Array) -> np.ndarray:
@@ -94,7 +100,7 @@ class _Phrases:
 
 
 def _stripes(length: int, frequent: np.ndarray | None = None, common: np.ndarray | None = None):
-    """A function for ``mapInArrow`` from (lang, text) to the stripes of prefixes one word shorter than ``length``.
+    """A function from batches of (lang, text) to the stripes of prefixes one word shorter than ``length``.
 
     Bitmaps tell which phrases one word shorter are frequent, and which so common that
     their stripes are cut into parts. The empty prefix always is.
@@ -112,8 +118,8 @@ def _stripes(length: int, frequent: np.ndarray | None = None, common: np.ndarray
         heads = table.take(pa.array(start))
         text = lambda column: column.combine_chunks().cast(pa.string())
         joined = [pc.binary_join(pa.ListArray.from_arrays(bounds, text(table[name])), " ") for name in ("word", "count")]
-        yield from pa.table([text(heads["lang"]), text(heads["prefix"]), heads["part"].combine_chunks(), *joined],
-                            ["lang", "prefix", "part", "words", "counts"]).to_batches(1 << 16)
+        yield pa.record_batch([text(heads["lang"]), text(heads["prefix"]), heads["stripe"].combine_chunks(), *joined],
+                              ["lang", "prefix", "stripe", "words", "counts"])
 
     def stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
@@ -147,6 +153,38 @@ def _stripes(length: int, frequent: np.ndarray | None = None, common: np.ndarray
     return stripes
 
 
+def _bundled(stripes: pa.RecordBatch, bundles: int) -> pa.RecordBatch:
+    """One row for each language and bundle that the stripes fall into."""
+    langs = stripes["lang"].dictionary_encode()
+    key = (stripes["stripe"].to_numpy() % np.uint64(bundles)).astype(np.int64) * len(langs.dictionary) + langs.indices.to_numpy()
+    order = np.argsort(key, kind="stable")
+    key = key[order]
+    start = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    bounds = pa.array(np.append(start, len(key)), pa.int32())
+    joined = [pc.binary_join(pa.ListArray.from_arrays(bounds, stripes[name].take(pa.array(order))), "\n") for name in ("prefix", "words", "counts")]
+    return pa.record_batch([stripes["lang"].take(pa.array(order[start])), pa.array(key[start] // len(langs.dictionary), pa.int32()), *joined],
+                           ["lang", "bundle", "prefixes", "words", "counts"])
+
+
+def _merger(least: int):
+    """A function for ``applyInArrow`` that adds up a bundle's stripes and keeps entries of ``least`` or more, and totals."""
+    def merge(bundle: pa.Table) -> pa.Table:
+        def split(name: str) -> pa.Array:
+            return pc.split_pattern(bundle[name].cast(pa.large_string()).combine_chunks(), "\n").flatten()
+        prefixes, stripes = split("prefixes").dictionary_encode(), pc.split_pattern(split("words"), " ")
+        words = stripes.flatten().dictionary_encode()
+        counts = pc.split_pattern(split("counts"), " ").flatten().cast(pa.int64()).to_numpy()
+        prefix = np.repeat(prefixes.indices.to_numpy(), stripes.value_lengths().to_numpy()).astype(np.uint64)
+        entries = mixed(prefix << np.uint64(32) | words.indices.to_numpy().astype(np.uint64))  # still one value for each pair
+        _, first, n = summed(entries, counts, hash_order(entries))
+        kept = (n >= least) | (words.indices.to_numpy()[first] == pc.index(words.dictionary, "").as_py())
+        first = first[kept]
+        text = lambda coded, at: coded.dictionary.take(pa.array(at)).cast(pa.string())
+        return pa.table({"lang": bundle["lang"][:1].take(pa.array(np.zeros(len(first), np.int64))), "prefix": text(prefixes, prefix[first]),
+                         "word": text(words, words.indices.to_numpy()[first]), "n": n[kept]})
+    return merge
+
+
 def _taken(langs: pa.Array, block: Block, rows: np.ndarray) -> pa.Array:
     return langs.take(pa.array(block.first + rows)).cast(pa.large_string())
 
@@ -192,29 +230,29 @@ def frequent_phrases(documents: DataFrame, *, longest: int = 5, least: int = 100
     spark = documents.sparkSession
     folder = work_dir(spark, "phrases")
     rows = documents.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     levels, shared = [], []
     for length in range(1, longest + 1):
         if levels:
             before = levels[-1].filter(F.col("length") == length - 1)
             shared = [spark.sparkContext.broadcast(_bitmap(before.filter(F.col("n") >= n).select("lang", "phrase"), length - 1)) for n in (least, COMMON)]
-        count = _counter(length, shared)
-        # merged by prefix and part, then by word within the same partitions
-        stripes = rows.mapInArrow(count, _STRIPES).repartition("lang", "prefix", "part")
-        entries = stripes.select("lang", "prefix", "part", F.explode(F.arrays_zip(
-            F.split("words", " ").alias("word"), F.split("counts", " ").alias("n"))).alias("entry"))
-        merged = entries.groupBy("lang", "prefix", "part", F.col("entry.word").alias("word")).agg(F.sum(F.col("entry.n").cast("long")).alias("n"))
+        # a stated number of partitions keeps bundles, which are small but hold much, from being put together
+        bundles = rows.mapInArrow(_counter(length, max(BUNDLES, partitions), shared), _BUNDLES).repartition(partitions, "lang", "bundle")
+        merged = bundles.groupBy("lang", "bundle").applyInArrow(_merger(least), _ENTRIES)
         phrase = F.when(F.col("prefix") == "", F.col("word")).otherwise(F.concat_ws(" ", "prefix", "word"))
-        kept = merged.filter((F.col("n") >= least) | (F.col("word") == "")).select(
+        kept = merged.select(
             "lang", F.when(F.col("word") == "", 0).otherwise(length).alias("length"), "prefix", phrase.alias("phrase"), "n")
         kept.write.parquet(f"{folder}/{length}")
         levels.append(spark.read.parquet(f"{folder}/{length}"))
     return reduce(DataFrame.union, levels)
 
 
-def _counter(length: int, shared: list):
-    """The stripes' function with the broadcast bitmaps opened in the task."""
+def _counter(length: int, bundles: int, shared: list):
+    """A function for ``mapInArrow`` from (lang, text) to bundled stripes, with the broadcast bitmaps opened in the task."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _stripes(length, *(bitmap.value for bitmap in shared))(batches)
+        for stripes in _stripes(length, *(bitmap.value for bitmap in shared))(batches):
+            if stripes.num_rows:
+                yield _bundled(stripes, bundles)
     return count
 
 

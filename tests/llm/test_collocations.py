@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -73,5 +74,23 @@ def test_small_stretches_and_a_full_bitmap_change_nothing(monkeypatch):
     assert counted() == whole
 
 
+def test_a_task_sends_a_row_for_each_bundle_not_for_each_prefix():
+    texts = [" ".join(f"w{i * j % 997}" for j in range(200)) for i in range(1, 200)]
+    batch = pa.record_batch([pa.array(["en", "de"] * 99 + ["en"]), pa.array(texts)], ["lang", "text"])
+    full = SimpleNamespace(value=np.full(1 << module.FILTER_BITS - 6, (1 << 64) - 1, np.uint64))
+    sent = pa.Table.from_batches(module._counter(2, 8, [full, full])(iter([batch])))
+    assert sent.num_rows == 2 * 8
+
+    expected = Counter()
+    for lang, text in zip(batch["lang"].to_pylist(), texts):
+        words = text.split(" ")
+        expected.update(zip([lang] * len(words), words, words[1:]))
+    found = {}
+    for i in range(sent.num_rows):
+        for r in module._merger(2)(pa.concat_tables([sent[i: i + 1]] * 2)).to_pylist():
+            found[r["lang"], r["prefix"], r["word"]] = r["n"] // 2
+    assert found == expected
+
+
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
